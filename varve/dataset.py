@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.delta_replica import DeltaReplica
 from varve.operators.reconcile import control_counts, verdicts
 from varve.replica import Replica
 from varve.sources.layout import Storage
@@ -46,17 +47,25 @@ class DataSet:
     def increment(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.source_dir}/{self.name}_incr.parquet")
 
-    def replica(self, spark: SparkSession) -> Replica:
-        return Replica.open(spark, self.replica_path, self.storage, self.spec)
+    @property
+    def _kind(self) -> type[Replica | DeltaReplica]:
+        return DeltaReplica if self.file_format == "delta" else Replica
+
+    def replica(self, spark: SparkSession) -> Replica | DeltaReplica:
+        return self._kind.open(spark, self.replica_path, self.storage, self.spec)
 
-    def load(self, spark: SparkSession) -> Replica:
+    def load(self, spark: SparkSession) -> Replica | DeltaReplica:
         """Copy the snapshot into a fresh replica."""
-        return Replica.load(self.snapshot(spark), self.replica_path, self.storage, self.spec)
+        return self._kind.load(self.snapshot(spark), self.replica_path, self.storage, self.spec)
 
-    def merge(self, spark: SparkSession, increment_name: str | None = None) -> Replica:
-        """Merge the increment, once: in place into Parquet, through staging into ORC."""
+    def merge(self, spark: SparkSession, delivery: str | None = None) -> Replica | DeltaReplica:
+        """Merge the increment: through staging into ORC, in place into the other formats.
+
+        One that was merged before, going by the name `delivery` or else by its rows, is skipped.
+        """
         replica = self.replica(spark)
-        replica.merge(self.increment(spark), increment_name, staged=self.file_format == "orc")
+        how = {"staged": True} if self.file_format == "orc" else {}
+        replica.merge(self.increment(spark), delivery, **how)
         return replica
 
     def check(self, spark: SparkSession, merged: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.functions.values import first_that_applies
+from varve.functions.values import bag_fingerprint, first_that_applies
 from varve.spec import STANDARD, HistorySpec
 
 
@@ -34,6 +34,12 @@ def prepare(increment: DataFrame, schema: StructType, spec: HistorySpec = STANDA
     return align(spec.with_months(increment), schema)
 
 
+def fingerprint(increment: DataFrame, schema: StructType, spec: HistorySpec = STANDARD) -> str:
+    """A name that depends only on the rows which the increment brings to a replica."""
+    rows = prepare(increment, schema, spec)
+    return rows.agg(bag_fingerprint(rows.schema)).first()[0]
+
+
 def _breaks(spec: HistorySpec) -> dict[str, Column]:
     start, end = F.col(spec.valid_from), F.col(spec.valid_to)
     return {

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.schemas import new_columns
-from varve.functions.values import bag_fingerprint
 from varve.operators.exclusion import KeySet
-from varve.operators.increment import prepare, rejection_reason, require
+from varve.operators.increment import fingerprint, prepare, rejection_reason, require
 from varve.plans import maintenance, merging
 from varve.sources import publish as publishing
 from varve.sources.layout import PARQUET, Partition, Storage, partition_values
@@ -44,9 +43,7 @@ class Replica:
         cls, rows: DataFrame, path: str, storage: Storage = PARQUET, spec: HistorySpec = STANDARD
     ) -> Replica:
         """Store a snapshot in place of whatever `path` held. Months are derived only if absent."""
-        if not set(spec.partition_by) <= set(rows.columns):
-            rows = spec.with_months(rows)
-        replica = cls(Table.create(rows, path, spec.partition_by, storage), spec)
+        replica = cls(Table.create(spec.filed(rows), path, spec.partition_by, storage), spec)
         log.info("loaded %s", path)
         return replica
 
@@ -111,13 +108,8 @@ class Replica:
         undoable: bool = False,
     ) -> Publication | None:
         """Prepare a merge without changing a stored row yet. None if it was applied before."""
-        if name is None:
-            rows = prepare(increment, self.table.layout.schema, self.spec)
-            name = rows.agg(bag_fingerprint(rows.schema)).first()[0]
-
-        def plan() -> Change:
-            return merging.plan_merge(self.table, increment, self.spec, undoable=undoable)
-
+        name = name or fingerprint(increment, self.table.layout.schema, self.spec)
+        plan = partial(merging.plan_merge, self.table, increment, self.spec, undoable=undoable)
         return publishing.begin(self.table, ChangeId(name, (0,)), plan, staged)
 
     def _adopt_columns(self, increment: DataFrame) -> DataFrame:

@@ -84,9 +84,10 @@ class Layout:
         ]
         return f"concat_ws('/', {', '.join(levels)})"
 
-    def lies_in(self, partitions: Collection[Partition]) -> Column:
+    def lies_in(self, partitions: Collection[Partition]) -> str:
+        """The SQL condition that a row belongs to one of the partitions."""
         names = ", ".join(f"'{partition}'" for partition in sorted(partitions))
-        return F.expr(f"{self._partition_sql} IN ({names})" if names else "false")
+        return f"{self._partition_sql} IN ({names})" if names else "false"
 
     def partition_clause(self, folder: str) -> str:
         """How SQL names a partition, or all partitions below a folder of a higher level."""

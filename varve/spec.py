@@ -93,5 +93,9 @@ class HistorySpec:
             {self.from_month: F.last_day(self.valid_from), self.to_month: F.last_day(self.valid_to)}
         )
 
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """Rows with months: their own if they have any, even wrong ones, else derived ones."""
+        return rows if set(self.partition_by) <= set(rows.columns) else self.with_months(rows)
+
 
 STANDARD = HistorySpec()
