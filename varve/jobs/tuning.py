@@ -39,6 +39,12 @@ def closure_volume_forecast(
     return forecast_closures(bank.read(spark, data_dir, "loan_replica"), first, last, "product")
 
 
+MERGED_ACCOUNT_TOTALS_SQL = f"""
+    SELECT count(*) AS row_count, count(*) FILTER (eff_to_month = {bank.OPEN_END_SQL}) AS open_rows,
+        coalesce(sum(balance), 0) AS balance_sum, coalesce(sum(length(note)), 0) AS note_chars
+    FROM ({bank.ACCOUNTS_AFTER_MERGE_SQL})"""
+
+
 def format_codec_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load, merge and read the accounts in each format and codec; report contents and size.
 

@@ -35,6 +35,12 @@ def archive_closed_partitions(
     )
 
 
+FEED_PARTITION_TOTALS_SQL = f"""
+    SELECT {bank.PARTITION_TEXT_SQL}, count(*) AS row_count, count(DISTINCT batch_no) AS batches,
+        sum(balance)::DECIMAL(28, 2) AS balance_sum
+    FROM ({bank.with_months_sql("FROM loan_feed")}) GROUP BY ALL"""
+
+
 def compact_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the loan feed batch by batch, compact the small files, and report on each partition."""
     feed = STANDARD.with_months(bank.read(spark, data_dir, "loan_feed"))
