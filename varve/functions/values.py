@@ -32,6 +32,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def bit(place: Column) -> Column:
+    """The bigint in which only the bit at `place` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def first_that_applies(labels: dict[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     hits = [F.when(condition, label) for label, condition in labels.items()]

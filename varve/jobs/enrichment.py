@@ -11,8 +11,6 @@ from varve.functions.dates import dates_as_text
 from varve.functions.values import or_zero
 from varve.jobs import bank
 from varve.operators import temporal
-from varve.operators.joins import splittable_join
-from varve.operators.merge import merge
 from varve.spec import STANDARD
 
 _POSTING = ("posting_id", "loan_id", "value_dt", "amount")
@@ -29,7 +27,7 @@ ENRICHED_POSTINGS_SQL = f"""
 
 def postings_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each posting with the loan version that was valid on its value date."""
-    postings = bank.read(spark, data_dir, "loan_postings").select(*_POSTING).distinct()
+    postings = bank.read(spark, data_dir, "loan_postings").select(*_POSTING)
     loans = bank.read(spark, data_dir, "loan_replica")
     terms = ["holder_id", "branch_id", "product", "status", "rate_bp"]
     enriched = temporal.as_of_join(postings, ["loan_id"], "value_dt", loans, terms)
@@ -62,7 +60,7 @@ def temporal_join_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     holders = bank.read(spark, data_dir, "holder_replica").select(
         "id", "change_no", "segment", "address.city", *STANDARD.period
     )
-    shared = temporal.intersect(loans.distinct(), ["holder_id"], holders.distinct(), "holder")
+    shared = temporal.intersect(loans, ["holder_id"], holders, "holder")
     return dates_as_text(
         shared.select(
             F.col("change_no").alias("loan_change_no"),
@@ -99,15 +97,19 @@ def restated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     later batch counts, and the replica's own comes last.
     """
     terms = ["status", "rate_bp"]
+    loans = bank.read(spark, data_dir, "loan_replica")
+    loans = loans.withColumn("batch_no", F.lit(None).cast("int"))
     feed = STANDARD.with_months(bank.read(spark, data_dir, "loan_feed"))
-    loans = bank.read(spark, data_dir, "loan_replica").withColumn("batch_no", F.lit(None).cast("int"))
-    before = splittable_join(loans, feed.select("id").distinct(), ["id"], "left_semi")
-    states = [
-        rows.withColumn("rank", F.struct("change_no", "batch_no"))
-        for rows in (before, merge(before, feed))
-    ]
-    postings = bank.read(spark, data_dir, "loan_postings").select(*_POSTING)
-    spec = replace(STANDARD, sequence="rank")
-    changed = temporal.restated(postings, ["loan_id"], "value_dt", *states, terms, spec)
-    values = [F.col(side)[name].alias(f"{side}_{name}") for name in terms for side in ("old", "new")]
-    return dates_as_text(changed.select(*_POSTING, *values).distinct())
+    rank = F.struct("change_no", "batch_no")
+    changed = temporal.restated(
+        bank.read(spark, data_dir, "loan_postings").select(*_POSTING),
+        on=["loan_id"],
+        day="value_dt",
+        history=loans.withColumn("rank", rank),
+        increment=feed.withColumn("rank", rank),
+        payload=terms,
+        spec=replace(STANDARD, sequence="rank"),
+    )
+    sides = ("old", "new")
+    values = [F.col(side)[name].alias(f"{side}_{name}") for name in terms for side in sides]
+    return dates_as_text(changed.select(*_POSTING, *values))

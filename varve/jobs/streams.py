@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from varve.functions.dates import dates_as_text
 from varve.jobs import bank
 from varve.jobs.enrichment import ENRICHED_POSTINGS_SQL
+from varve.operators.lookup import VersionLookup
 from varve.operators.range_join import TimeGrid
-from varve.operators.timeline import resolve
 from varve.plans.totals import Totals
 from varve.sources.folder import Folder
 from varve.sources.scratch import materialize, passing_scratch
@@ -155,7 +155,7 @@ def stream_postings_as_of(
 
     def summarise(postings: DataFrame, _received: DataFrame) -> DataFrame:
         return (
-            grid.look_up(postings, ["loan_id"], "value_dt", timeline, "version")
+            lookup.add_to(postings, ["loan_id"], "value_dt", "version")
             .groupBy(
                 F.last_day("value_dt").alias("value_month"),
                 F.col("version").isNotNull().alias("has_version"),
@@ -177,6 +177,6 @@ def stream_postings_as_of(
         )
 
     with passing_scratch(spark, "timeline") as scratch:
-        timeline = materialize(resolve(loans, ["product", "status"]), scratch).rows
+        lookup = VersionLookup(grid, materialize(VersionLookup.of(loans, ["product", "status"], grid).packs, scratch).rows)
         _deliver(bank.read(spark, data_dir, "loan_postings"), _day_number("booked_at"), sink)
     return dates_as_text(Table.open(spark, path).read())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.values import all_of
+from varve.functions.values import all_of, bit
 from varve.operators.joins import BROADCAST_ROWS, splittable_join
 
 _WORDS = [f"_word{position}" for position in range(8)]
@@ -36,7 +36,7 @@ class BloomFilter:
     def of(cls, keys: DataFrame, on: Sequence[str], key_count: int) -> BloomFilter:
         """Summarise up to `key_count` keys. Probes must have the same column types."""
         block_count = blocks_for(key_count)
-        words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits(on))]
+        words = [F.bit_or(mask).alias(word) for word, mask in zip(_WORDS, _masks(on))]
         return cls(on, block_count, keys.groupBy(_block(on, block_count)).agg(*words))
 
     def flag(self, rows: DataFrame, name: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -46,7 +46,8 @@ class BloomFilter:
             joined = placed.join(F.broadcast(self.blocks), "_block", "left")
         else:
             joined = splittable_join(placed, self.blocks, ["_block"])
-        hit = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits(self.on)))
+        masks = _masks(self.on)
+        hit = all_of(F.col(word).bitwiseAND(mask) != 0 for word, mask in zip(_WORDS, masks))
         return joined.select(*rows.columns, F.coalesce(hit, F.lit(False)).alias(name))
 
 
@@ -54,8 +55,8 @@ def _block(on: Sequence[str], block_count: int) -> Column:
     return F.pmod(F.xxhash64(*on), F.lit(block_count)).alias("_block")
 
 
-def _bits(on: Sequence[str]) -> list[Column]:
+def _masks(on: Sequence[str]) -> list[Column]:
     """One bit for each word, chosen by six bits each of a second hash."""
     second = F.xxhash64(F.lit("bits"), *on)
     places = [F.shiftright(second, 6 * word).bitwiseAND(63).cast("int") for word in range(8)]
-    return [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    return [bit(place) for place in places]

@@ -1,4 +1,4 @@
-"""Take the rows with certain keys out of a large table while shuffling as little of it as can be."""
+"""Pick or leave out the rows with certain keys, shuffling as little of the table as can be."""
 
 from __future__ import annotations
 
@@ -32,7 +32,14 @@ class KeySet:
     where: Column | None = None
     broadcast_rows: int = BROADCAST_ROWS
 
+    @classmethod
+    def counted(cls, rows: DataFrame, on: Sequence[str]) -> KeySet:
+        """The keys that `rows` hold in the columns `on`. Counting them runs a Spark job."""
+        keys = rows.select(*on)
+        return cls(keys, on, keys.count())
+
     def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that match, each as often as `rows` holds it."""
         if self._needs_screen:
             rows = self._screen(rows).where("_candidate").drop("_candidate")
         return self._join(rows, "left_semi")

@@ -34,10 +34,24 @@ def splittable_join(
     shuffle of its own. The result has the columns of `rows`, then the lookup's other columns.
     """
     theirs = [f"_lookup_{name}" for name in on]
-    conditions = [F.xxhash64(*on) == F.xxhash64(*theirs)]
+    conditions = [_hashes_agree(rows, lookup, on, theirs)]
     for ours, other in zip(map(F.col, on), map(F.col, theirs)):
         conditions.append(ours.eqNullSafe(other) if null_safe else ours == other)
     if where is not None:
         conditions.append(where)
     renamed = lookup.withColumnsRenamed(dict(zip(on, theirs)))
     return rows.join(renamed, all_of(conditions), how).drop(*theirs)
+
+
+def _hashes_agree(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], theirs: Sequence[str]
+) -> Column:
+    """Equal values hash differently as int and as bigint, so both sides take the wider type."""
+    if all(rows.schema[name].dataType == lookup.schema[name].dataType for name in on):
+        return F.xxhash64(*on) == F.xxhash64(*theirs)
+    wider = rows.select(*on).union(lookup.select(*on)).schema
+
+    def hashed(names: Sequence[str]) -> Column:
+        return F.xxhash64(*[F.col(name).cast(key.dataType) for name, key in zip(names, wider)])
+
+    return hashed(on) == hashed(theirs)

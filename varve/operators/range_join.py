@@ -1,9 +1,14 @@
 """Joins on a key and a range of days.
 
 A plain join on the key compares every row with every version of its key. That is the cheapest
-way for the usual key with a handful of versions, and quadratic for a busy one. So the history of
-each busy key is cut into cells, one for each month in which one of its versions starts, and rows
-are joined on key and cell. Other keys have a single cell. Cells also spread a hot key over tasks.
+way for the usual key with a handful of each, but for a busy key it is quadratic and lands in one
+task. So busy keys are counted first, and split in two ways:
+
+- their time is cut into *cells*, one for each month in which one of their versions starts or
+  ends, so that a row meets only the versions near it;
+- their rows are dealt into *shares*, each of which gets its own copy of the versions.
+
+Rows then join on key, cell and share. Every other key has a single cell and a single share.
 """
 
 from __future__ import annotations
@@ -13,56 +18,72 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from varve.functions.arrays import count_up_to
 from varve.functions.values import or_zero
 from varve.operators.joins import broadcast_if_small, splittable_join
 from varve.sources.scratch import materialize
 from varve.spec import STANDARD, HistorySpec
 
 BUSY_VERSIONS = 32
+ROWS_PER_SHARE = 20_000
+_MOST_SHARES = 1024
 
 
 @dataclass(frozen=True)
 class TimeGrid:
-    """The days on which the cells of busy keys begin. Any grid gives the same join results."""
+    """The busy keys, each with the `_cuts` between its cells and its number of `_shares`.
 
-    cuts: DataFrame
+    A grid only spreads the work: any grid gives the same join results.
+    """
+
+    busy_keys: DataFrame
     spec: HistorySpec
 
     @classmethod
     def of(
-        cls, versions: DataFrame, spec: HistorySpec = STANDARD, busy_versions: int = BUSY_VERSIONS
+        cls,
+        versions: DataFrame,
+        probes: DataFrame | None = None,
+        spec: HistorySpec = STANDARD,
+        busy_versions: int = BUSY_VERSIONS,
+        rows_per_share: int = ROWS_PER_SHARE,
     ) -> TimeGrid:
-        months = F.sort_array(F.collect_set(F.trunc(spec.valid_from, "month")))
+        """Find the busy keys. `probes` are the key columns of the rows that will be joined."""
+        both = versions.where(spec.has_days).select(*spec.keys, *spec.period)
+        if probes is not None:
+            both = both.unionByName(probes.toDF(*spec.keys), allowMissingColumns=True)
+        months = F.array_union(*[F.collect_set(F.trunc(day, "month")) for day in spec.period])
+        probe_count = F.count_if(F.col(spec.valid_from).isNull())
+        shares = F.least(F.floor(probe_count / rows_per_share) + 1, F.lit(_MOST_SHARES))
         busy = (
-            versions.where(spec.has_key & spec.has_days)
+            both.where(spec.has_key)
             .groupBy(*spec.keys)
-            .agg(F.count("*").alias("_versions"), months.alias("_cuts"))
-            .where(F.col("_versions") > busy_versions)
+            .agg(
+                F.count(spec.valid_from).alias("_versions"),
+                F.sort_array(months).alias("_cuts"),
+                shares.alias("_shares"),
+            )
+            .where((F.col("_versions") > busy_versions) | (F.col("_shares") > 1))
             .drop("_versions")
         )
         stored = materialize(busy, cuts=or_zero(F.sum(F.array_size("_cuts"))))
-        return cls(broadcast_if_small(stored.rows, stored.figures["cuts"]), spec)
-
-    def look_up(
-        self,
-        facts: DataFrame,
-        on: Sequence[str],
-        day: str,
-        timeline: DataFrame,
-        into: str,
-        how: str = "left",
-    ) -> DataFrame:
-        """Add the timeline's row that is valid on each fact's `day` as the struct `into`, or null.
+        return cls(broadcast_if_small(stored.rows, stored.count + stored.figures["cuts"]), spec)
 
-        `on` are the facts' columns for the timeline's keys. A key's periods must not overlap.
-        """
-        found, when = F.col(into), F.col(day)
-        valid = (found[self.spec.valid_from] <= when) & (when < found[self.spec.valid_to])
-        placed = self._with_cuts(facts, on).withColumn("_cell", _cell_of(when))
-        cells = self._versions_by_cell(timeline, on, into)
-        joined = splittable_join(placed, cells, [*on, "_cell"], how, where=valid)
-        return joined.select(*facts.columns, into)
+    def attach(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Add the `_cuts` and `_shares` of the key in the columns `on`; null unless it is busy."""
+        return splittable_join(rows, self.busy_keys.toDF(*on, "_cuts", "_shares"), on)
+
+    def spread(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Copy each row into every `_cell` that its period reaches, from its `_first_cell` on."""
+        last_cell = cell_of(F.date_sub(self.spec.valid_to, 1))
+        cells = F.sequence("_first_cell", F.greatest("_first_cell", last_cell))
+        return (
+            self.attach(rows, on)
+            .withColumn("_first_cell", cell_of(F.col(self.spec.valid_from)))
+            .withColumn("_cell", F.explode(cells))
+        )
 
     def overlapping(
         self, rows: DataFrame, on: Sequence[str], versions: DataFrame, into: str, how: str = "inner"
@@ -72,47 +93,40 @@ class TimeGrid:
         With `how` 'left', rows without a partner are kept once. For that, the versions of a key
         must either cover the whole calendar or be absent.
         """
-        start, end = self.spec.period
-        partner = F.col(into)
-        share_a_day = F.greatest(start, partner[start]) < F.least(end, partner[end])
-        # Two periods may share many cells. They are paired in the one where the later starts.
-        in_first_shared_cell = F.col("_row_starts_here") | F.col("_version_starts_here")
+        spec, partner = self.spec, F.col(into)
+        start, end = spec.period
+        partners = self.spread(versions.where(spec.has_key & spec.has_days), spec.keys).select(
+            *[F.col(key).alias(name) for key, name in zip(spec.keys, on)],
+            "_cell",
+            every_share(),
+            F.col("_first_cell").alias("_partner_first_cell"),
+            F.struct(*[name for name in versions.columns if name not in spec.keys]).alias(into),
+        )
+        have_a_common_day = F.greatest(start, partner[start]) < F.least(end, partner[end])
+        # Two periods may meet in many cells. They are paired in the one where the later starts.
+        meet_first = F.col("_cell") == F.greatest("_first_cell", "_partner_first_cell")
         pairs = splittable_join(
-            self._spread(rows, on, "_row_starts_here"),
-            self._versions_by_cell(versions, on, into),
-            [*on, "_cell"],
+            self.spread(rows, on).select("*", one_share(rows)),
+            partners,
+            [*on, "_cell", "_share"],
             how,
-            where=self.spec.has_days & share_a_day & in_first_shared_cell,
+            where=spec.has_days & have_a_common_day & meet_first,
         )
-        wanted = partner.isNotNull() | F.col("_row_starts_here")
+        wanted = partner.isNotNull() | (F.col("_cell") == F.col("_first_cell"))
         return pairs.where(wanted).select(*rows.columns, into)
 
-    def _with_cuts(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        return splittable_join(rows, self.cuts.toDF(*on, "_cuts"), on)
 
-    def _spread(self, rows: DataFrame, on: Sequence[str], starts_here: str) -> DataFrame:
-        """One copy of a row for each cell that its period reaches into, and at least one."""
-        first = _cell_of(F.col(self.spec.valid_from))
-        last = _cell_of(F.date_sub(self.spec.valid_to, 1))
-        cells = F.sequence("_first_cell", F.greatest("_first_cell", last))
-        return (
-            self._with_cuts(rows, on)
-            .withColumn("_first_cell", first)
-            .select(*rows.columns, F.posexplode(cells).alias("_nth", "_cell"))
-            .withColumn(starts_here, F.col("_nth") == 0)
-            .drop("_nth")
-        )
+def cell_of(day: Column) -> Column:
+    """The number of a day's cell, in a row that has the grid attached."""
+    return count_up_to(F.col("_cuts"), day)
 
-    def _versions_by_cell(self, versions: DataFrame, on: Sequence[str], into: str) -> DataFrame:
-        keys = self.spec.keys
-        usable = versions.where(self.spec.has_key & self.spec.has_days)
-        return self._spread(usable, keys, "_version_starts_here").select(
-            *[F.col(key).alias(name) for key, name in zip(keys, on)],
-            "_cell",
-            "_version_starts_here",
-            F.struct(*[name for name in versions.columns if name not in keys]).alias(into),
-        )
+
+def one_share(rows: DataFrame) -> Column:
+    """The `_share` that a row is dealt to. Its input partition tells copies of a row apart."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return or_zero(F.pmod(F.xxhash64(F.spark_partition_id(), *plain), "_shares")).alias("_share")
 
 
-def _cell_of(day: Column) -> Column:
-    return or_zero(F.array_size(F.filter("_cuts", lambda cut: cut <= day)))
+def every_share() -> Column:
+    """One copy of a row for each `_share` of its key."""
+    return F.explode(F.sequence(F.lit(0), or_zero(F.col("_shares") - 1))).alias("_share")

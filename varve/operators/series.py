@@ -1,36 +1,26 @@
-"""Aggregate a history over time without ever making a row per key and day."""
+"""Aggregate a history over time without ever making a row per key and day.
+
+The days of a month on which a version is valid are the bits of one integer: bit n stands for the
+month's day n, and bit 0 for the last day of the month before. Where versions overlap, a version
+counts on those of its days that no newer one has, which is one bit operation for a whole month.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.dates import month_starts
-from varve.functions.values import or_zero
+from varve.functions.values import bit, or_zero
 from varve.operators.state import latest
-from varve.operators.timeline import resolve
 from varve.spec import STANDARD, HistorySpec
 
 _ONE_DAY = timedelta(days=1)
 
 
-def clip(history: DataFrame, first: date, last: date, spec: HistorySpec = STANDARD) -> DataFrame:
-    """The versions valid at some time from `first` to `last`, cut down to those days."""
-    start, end = spec.period
-    bounds = {start: F.greatest(start, F.lit(first)), end: F.least(end, F.lit(last + _ONE_DAY))}
-    return history.where(spec.valid_during(first, last)).withColumns(bounds)
-
-
-def _per_month(periods: DataFrame, spec: HistorySpec) -> DataFrame:
-    """One copy of a row for each month that its period reaches into, named by its `month_end`."""
-    months = month_starts(F.col(spec.valid_from), F.date_sub(spec.valid_to, 1))
-    spread = periods.withColumn("_month_start", F.explode(months))
-    return spread.withColumn("month_end", F.last_day("_month_start"))
-
-
 def month_end_states(
     history: DataFrame,
     first: date,
@@ -39,11 +29,14 @@ def month_end_states(
     spec: HistorySpec = STANDARD,
 ) -> DataFrame:
     """The payload of each key's newest valid version on each `month_end` from `first` to `last`."""
-    valid = _per_month(clip(history, first, last, spec), spec).where(
-        F.col("month_end") < F.col(spec.valid_to)
+    start, end = map(F.col, spec.period)
+    valid = (
+        _clip(history, first, last, spec)
+        .where(F.last_day(start) < end)
+        .withColumn("_month", F.explode(month_starts(start, F.add_months(end, -1))))
+        .select(*spec.keys, F.last_day("_month").alias("month_end"), spec.sequence, *payload)
     )
-    narrow = valid.select("month_end", *spec.keys, spec.sequence, *payload)
-    return latest(narrow, ["month_end", *spec.keys], [spec.sequence])
+    return latest(valid, [*spec.keys, "month_end"], [spec.sequence])
 
 
 def daily_totals(
@@ -51,41 +44,38 @@ def daily_totals(
 ) -> DataFrame:
     """For each `day`: the keys that are `live`, `entered` and `exited`, and the `total` amount.
 
-    Each period adds itself on its first day and takes itself off after its last. Only the daily
-    sums of these steps, one row per calendar day, reach the running total.
+    Versions with the same pattern of days are added up before the patterns are spread over days.
     """
-    eve = first - _ONE_DAY
-    timeline = resolve(clip(history, eve, last, spec), [amount], spec)
-    steps = F.stack(
-        F.lit(2), spec.valid_from, F.lit(1), amount, spec.valid_to, F.lit(-1), -F.col(amount)
+    counting, key_days = F.col("_counting"), F.col("_key_days")
+    patterns = {
+        "live": counting,
+        "entered": _without(counting, F.shiftleft(key_days, 1)),
+        "exited": _without(F.shiftleft(counting, 1), key_days),
+    }
+
+    def sum_on_its_days(pattern: str, measure: str) -> Column:
+        has_the_day = F.bit_get(pattern, F.dayofmonth("day")) == 1
+        return or_zero(F.sum(F.when(has_the_day, F.col(measure))))
+
+    per_pattern_and_day = (
+        _counting_days(history, first - _ONE_DAY, last, amount, spec)
+        .withColumn("_key_days", F.bit_or(counting).over(Window.partitionBy(*spec.keys, "_month")))
+        .groupBy("_month", *[days.alias(name) for name, days in patterns.items()])
+        .agg(F.count("*").alias("_versions"), F.sum(amount).alias("_amount"))
+        .withColumn("day", F.explode(F.sequence("_month", F.last_day("_month"))))
+        .where(F.col("day").between(first, last))
     )
-    per_day = (
-        timeline.select(*spec.keys, steps.alias("day", "_step", "_amount"))
-        .groupBy(*spec.keys, "day")
-        .agg(F.sum("_step").alias("_step"), F.sum("_amount").alias("_amount"))
-        .groupBy("day")
-        .agg(
-            F.count_if(F.col("_step") > 0).alias("entered"),
-            F.count_if(F.col("_step") < 0).alias("exited"),
-            F.sum("_amount").alias("_amount"),
-        )
+    sum_type = per_pattern_and_day.schema["_amount"].dataType
+    every_day = history.sparkSession.range(0, (last - first).days + 1, numPartitions=1).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("day")
     )
-    calendar = history.sparkSession.range(0, (last - eve).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(eve), F.col("id").cast("int")).alias("day")
-    )
-    sum_type = history.select(F.sum(amount)).schema[0].dataType
-    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        calendar.join(per_day, "day", "left")
-        .fillna(0, ["entered", "exited"])
-        .select(
-            "day",
-            F.sum(F.col("entered") - F.col("exited")).over(so_far).alias("live"),
-            "entered",
-            "exited",
-            or_zero(F.sum("_amount").over(so_far)).cast(sum_type).alias("total"),
+        per_pattern_and_day.unionByName(every_day, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(
+            *[sum_on_its_days(name, "_versions").alias(name) for name in patterns],
+            sum_on_its_days("live", "_amount").cast(sum_type).alias("total"),
         )
-        .where(F.col("day") >= F.lit(first))
     )
 
 
@@ -96,20 +86,58 @@ def monthly_averages(
 
     `valid_days` counts the days with a version and `amount_days` those that have an amount too.
     """
-    timeline = resolve(clip(history, first, last, spec), [amount], spec)
-    days = F.datediff(
-        F.least(spec.valid_to, F.date_add("month_end", 1)),
-        F.greatest(spec.valid_from, "_month_start"),
-    )
-    amount_days = F.sum(F.when(F.col(amount).isNotNull(), F.col("_days")))
+    weight = F.col("_weight")
+    amount_days = F.sum(F.when(F.col(amount).isNotNull(), weight))
     return (
-        _per_month(timeline, spec)
-        .withColumn("_days", days.cast("tinyint"))
-        .groupBy(*spec.keys, "month_end")
+        _counting_days(history, first, last, amount, spec)
+        .withColumn("_weight", F.bit_count(F.shiftright("_counting", 1)).cast("tinyint"))
+        .where(weight > 0)
+        .groupBy(*spec.keys, "_month")
         .agg(
-            F.sum("_days").alias("valid_days"),
+            F.last_day("_month").alias("month_end"),
+            F.sum(weight).alias("valid_days"),
             or_zero(amount_days).alias("amount_days"),
-            (F.sum(F.col(amount) * F.col("_days")).cast("double") / amount_days).alias("average"),
+            (F.sum(F.col(amount) * weight).cast("double") / amount_days).alias("average"),
             F.max(amount).alias("highest"),
         )
+        .drop("_month")
     )
+
+
+def _counting_days(
+    history: DataFrame, first: date, last: date, amount: str, spec: HistorySpec
+) -> DataFrame:
+    """Each version's amount for each `_month`, with the bits of the days on which it counts.
+
+    Versions with the same days are reduced to the newest first, so however many rows a key has,
+    the window of one of its months holds at most 528.
+    """
+    start, end = map(F.col, spec.period)
+
+    def bit_of(day: Column) -> Column:
+        return bit(F.greatest(F.datediff(day, "_month") + 1, F.lit(0)))
+
+    newest_first = Window.partitionBy(*spec.keys, "_month").orderBy(F.desc(spec.sequence))
+    taken = F.bit_or("_days").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    valid_days = bit_of(F.least(end, F.add_months("_month", 1))) - bit_of(start)
+    return (
+        _clip(history, first, last, spec)
+        .withColumn("_month", F.explode(month_starts(start, end)))
+        .groupBy(*spec.keys, "_month", valid_days.alias("_days"))
+        .agg(
+            F.max(spec.sequence).alias(spec.sequence),
+            F.max_by(amount, spec.sequence).alias(amount),
+        )
+        .withColumn("_counting", _without(F.col("_days"), or_zero(taken)))
+    )
+
+
+def _clip(history: DataFrame, first: date, last: date, spec: HistorySpec) -> DataFrame:
+    """The versions valid at some time from `first` to `last`, cut down to those days."""
+    start, end = spec.period
+    bounds = {start: F.greatest(start, F.lit(first)), end: F.least(end, F.lit(last + _ONE_DAY))}
+    return history.where(spec.valid_during(first, last)).withColumns(bounds)
+
+
+def _without(days: Column, other_days: Column) -> Column:
+    return days.bitwiseAND(F.bitwise_not(other_days))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.dates import after_all_days, before_all_days
-from varve.functions.values import all_present, or_zero
+from varve.functions.arrays import count_up_to
+from varve.functions.values import all_present, differ, or_zero
+from varve.operators.exclusion import KeySet
 from varve.operators.joins import splittable_join
+from varve.operators.lookup import VersionLookup
+from varve.operators.merge import merge
 from varve.operators.range_join import TimeGrid
-from varve.operators.timeline import differing_periods, resolve, unite
+from varve.operators.timeline import cut_calendar, unite
 from varve.sources.scratch import materialize
 from varve.spec import STANDARD, HistorySpec
 
@@ -25,32 +27,45 @@ def as_of_join(
     payload: Sequence[str],
     spec: HistorySpec = STANDARD,
 ) -> DataFrame:
-    """Give each fact the struct `version`: the newest one valid on its `day`, or null.
+    """Give each distinct fact the struct `version`: the newest one valid on its `day`, or null.
 
-    Overlaps are settled in the history before the join, so no fact is lost or multiplied and the
-    facts need no aggregation afterwards. The struct holds what `timeline.resolve` returns.
+    `on` are the facts' columns for the history's keys. The struct has the sequence number, the
+    payload, and `valid_versions`, which is above 1 where the history overlaps.
     """
-    timeline = resolve(history, payload, spec)
-    return TimeGrid.of(history, spec).look_up(facts, on, day, timeline, "version")
+    lookup = VersionLookup.of(history, payload, TimeGrid.of(history, facts.select(*on), spec))
+    return lookup.add_to(facts.distinct(), on, day, "version")
 
 
 def restated(
     facts: DataFrame,
     on: Sequence[str],
     day: str,
-    before: DataFrame,
-    after: DataFrame,
+    history: DataFrame,
+    increment: DataFrame,
     payload: Sequence[str],
     spec: HistorySpec = STANDARD,
 ) -> DataFrame:
-    """The facts whose payload differs between two states of a history, as structs `old`, `new`.
+    """The distinct facts whose payload a merge of the increment changes, as structs `old`, `new`.
 
-    The two states are compared first, so the facts meet only the periods that changed, once.
+    A merge alters a key's history only from the earliest start in the increment on. Facts and
+    versions before that day, and those of other keys, are left out ahead of any shuffle.
     """
-    old, new = resolve(before, payload, spec), resolve(after, payload, spec)
-    changed = materialize(differing_periods(old, new, payload, spec)).rows
-    hit = TimeGrid.of(changed, spec).look_up(facts, on, day, changed, "_change", how="inner")
-    return hit.select(*facts.columns, "_change.old", "_change.new")
+    earliest = F.min(spec.valid_from).alias("_since")
+    reach = materialize(increment.groupBy(*spec.keys).agg(earliest))
+
+    def within_reach(rows: DataFrame, keys: Sequence[str], when: str) -> DataFrame:
+        is_late_enough = F.col(when) >= F.col("_since")
+        altered = KeySet(reach.rows.toDF(*keys, "_since"), keys, reach.count, is_late_enough)
+        return altered.matching(rows).distinct()
+
+    columns = [*spec.keys, *spec.period, *spec.partition_by, spec.sequence, *payload]
+    before = materialize(within_reach(history.select(columns), spec.keys, spec.valid_to)).rows
+    added = increment.select(columns)
+    grid = TimeGrid.of(before.union(added), facts.select(*on), spec)
+    looked_up = within_reach(facts, on, day)
+    for name, state in {"old": before, "new": merge(before, added, spec)}.items():
+        looked_up = VersionLookup.of(state, payload, grid).add_to(looked_up, on, day, name)
+    return looked_up.where(differ(F.col("old"), F.col("new"), payload))
 
 
 def intersect(
@@ -62,41 +77,14 @@ def intersect(
 ) -> DataFrame:
     """Pair each version with those of another history that it points to and shares days with.
 
-    The partner is the struct `into`, and the period is narrowed to the shared days.
+    The partner is the struct `into`, and the period is narrowed to the shared days. Copies of a
+    row count once on both sides, as they would otherwise multiply each other.
     """
-    pairs = TimeGrid.of(other, spec).overlapping(history, on, other, into)
+    grid = TimeGrid.of(other, history.select(*on), spec)
+    pairs = grid.overlapping(history.distinct(), on, other.distinct(), into)
     return _narrow_to(pairs, F.col(into), spec)
 
 
-def _narrow_to(rows: DataFrame, partner: Column, spec: HistorySpec) -> DataFrame:
-    start, end = spec.period
-    return rows.withColumns(
-        {start: F.greatest(start, partner[start]), end: F.least(end, partner[end])}
-    )
-
-
-def _fill_calendar(periods: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Add the stretches before, between and after each key's periods, which must not overlap.
-
-    `_covered` is true for the given periods. Other columns mean nothing in the added rows.
-    """
-    start, end = spec.period
-    in_order = Window.partitionBy(*spec.keys).orderBy(start)
-    stretches = F.stack(
-        F.lit(3),
-        *(F.when(F.col("_is_first"), before_all_days()), start, F.lit(False)),
-        *(start, end, F.lit(True)),
-        *(end, F.coalesce("_next_start", after_all_days()), F.lit(False)),
-    )
-    others = [name for name in periods.columns if name not in spec.period]
-    return (
-        periods.withColumn("_is_first", F.row_number().over(in_order) == 1)
-        .withColumn("_next_start", F.lead(start).over(in_order))
-        .select(*others, stretches.alias(start, end, "_covered"))
-        .where(spec.has_days)
-    )
-
-
 def splice(
     history: DataFrame,
     corrections: DataFrame,
@@ -107,47 +95,78 @@ def splice(
     """Cut versions wherever a correction starts or ends, and set `columns` on the days covered.
 
     Corrections have the history's key and period columns. Where they overlap, the highest
-    `order` wins. Rows without a valid day pass uncut. All months are derived anew.
+    `order` wins. Rows without a valid day pass uncut, and the rows of keys without corrections
+    take no part in the join. All months are derived anew.
     """
-    timeline = resolve(corrections, columns, replace(spec, sequence=order))
-    calendar = _fill_calendar(timeline.select(*spec.keys, *spec.period, *columns), spec)
-    pieces = TimeGrid.of(corrections, spec).overlapping(history, spec.keys, calendar, "_fix", "left")
-    fix = F.col("_fix")
-    values = {name: F.when(fix["_covered"], fix[name]).otherwise(F.col(name)) for name in columns}
-    return spec.with_months(_narrow_to(pieces, fix, spec).withColumns(values).drop("_fix"))
+    corrected_keys = KeySet.counted(corrections, spec.keys)
+    to_cut = corrected_keys.matching(history)
+    grid = TimeGrid.of(corrections, to_cut.select(*spec.keys), spec)
+    winners = VersionLookup.of(corrections.withColumn(spec.sequence, F.col(order)), columns, grid)
+    calendar = winners.add_to(cut_calendar(corrections, spec), spec.keys, spec.valid_from, "fix")
+
+    pieces = grid.overlapping(to_cut, spec.keys, calendar, "_piece", how="left")
+    fix = F.col("_piece.fix")
+    values = {name: F.when(fix.isNotNull(), fix[name]).otherwise(F.col(name)) for name in columns}
+    cut = _narrow_to(pieces, F.col("_piece"), spec).withColumns(values).drop("_piece")
+    return spec.with_months(corrected_keys.others(history).unionByName(cut))
+
+
+def _narrow_to(rows: DataFrame, partner: Column, spec: HistorySpec) -> DataFrame:
+    start, end = spec.period
+    return rows.withColumns(
+        {start: F.greatest(start, partner[start]), end: F.least(end, partner[end])}
+    )
 
 
 def uncovered(
     history: DataFrame, on: Sequence[str], target: DataFrame, spec: HistorySpec = STANDARD
 ) -> DataFrame:
-    """The versions that point to a key of `target` which isn't valid on some of their days.
+    """The distinct versions that point to a key of `target` which isn't valid on all their days.
 
-    Adds `first_uncovered_dt`, `uncovered_days` and `key_known`. Each target key gets a running
-    count of its valid days, so a version needs two lookups, however many gaps it spans.
+    Adds `first_uncovered_dt`, `uncovered_days` and `key_known`. Each target key has a running
+    count of its valid days, so a version needs two binary searches, however many gaps it spans.
     """
     start, end = spec.period
-    so_far = Window.partitionBy(*spec.keys).orderBy(start)
-    valid_days = F.when(F.col("_covered"), F.datediff(end, start))
-    before = F.sum(valid_days).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    calendar = _fill_calendar(unite(target.where(spec.has_key), spec.keys, spec), spec)
-    calendar = calendar.withColumn("_valid_before", or_zero(before))
+    stretches = F.col("_stretches")
+    at_start, at_end = F.col("_at_start"), F.col("_at_end")
 
-    grid = TimeGrid.of(target, spec)
-    pointing = history.where(all_present(on) & spec.has_days)
-    located = grid.look_up(pointing, on, start, calendar, "_at_start")
-    located = grid.look_up(located, on, end, calendar, "_at_end")
+    def last_stretch_begun_by(day: str) -> Column:
+        return F.get(stretches, count_up_to(F.col("_starts"), F.col(day)) - 1)
 
     def valid_days_before(day: str, stretch: Column) -> Column:
-        within = F.when(stretch["_covered"], F.datediff(day, stretch[start]))
-        return or_zero(stretch["_valid_before"]) + or_zero(within)
-
-    at_start = F.col("_at_start")
-    covered = valid_days_before(end, F.col("_at_end")) - valid_days_before(start, at_start)
-    first = F.when(at_start["_covered"], at_start[end]).otherwise(F.col(start))
-    lacking = located.select(
-        *history.columns,
-        first.alias("first_uncovered_dt"),
-        (F.datediff(end, start) - covered).alias("uncovered_days"),
-    ).where(F.col("uncovered_days") > 0)
-    known = target.select(*spec.keys).distinct().toDF(*on).withColumn("key_known", F.lit(True))
-    return splittable_join(lacking, known, on).fillna({"key_known": False})
+        within = F.datediff(F.least(day, stretch[end]), stretch[start])
+        return or_zero(stretch["_days_before"] + within)
+
+    covered_days = valid_days_before(end, at_end) - valid_days_before(start, at_start)
+    coverage = _coverage(target, spec).toDF(*on, "_stretches", "_starts")
+    return (
+        splittable_join(history.where(all_present(on) & spec.has_days).distinct(), coverage, on)
+        .withColumn("_at_start", last_stretch_begun_by(start))
+        .withColumn("_at_end", last_stretch_begun_by(end))
+        .select(
+            *history.columns,
+            F.greatest(start, at_start[end]).alias("first_uncovered_dt"),
+            (F.datediff(end, start) - covered_days).alias("uncovered_days"),
+            stretches.isNotNull().alias("key_known"),
+        )
+        .where(F.col("uncovered_days") > 0)
+    )
+
+
+def _coverage(target: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Each key with its unbroken valid stretches in order, if any, and an array of their starts.
+
+    Stretches lie at least a day apart, so the calendar bounds the arrays, not the table's size.
+    """
+    start, end = spec.period
+    keyed = target.where(spec.has_key)
+    in_order = Window.partitionBy(*spec.keys).orderBy(start)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        unite(keyed, spec.keys, spec)
+        .withColumn("_days_before", or_zero(F.sum(F.datediff(end, start)).over(earlier)))
+        .groupBy(*spec.keys)
+        .agg(F.sort_array(F.collect_list(F.struct(start, end, "_days_before"))).alias("_found"))
+    )
+    known = keyed.select(*spec.keys).distinct().join(stretches, list(spec.keys), "left")
+    return known.select(*spec.keys, F.coalesce("_found", F.array()), F.col("_found")[start])

@@ -1,4 +1,4 @@
-"""Turn versions that may overlap into a timeline that has one winner on every day."""
+"""Turn periods that may overlap and repeat into stretches of days that don't."""
 
 from __future__ import annotations
 
@@ -7,132 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.values import differ
+from varve.functions.dates import after_all_days, before_all_days
 from varve.spec import STANDARD, HistorySpec
 
-# The pieces _first to _after - 1 as aligned blocks of 1, 2, 4, ... pieces, at most two of a size.
-# On level k, whole blocks run from ceil(_first / 2^k) to floor(_after / 2^k); an odd one at
-# either edge has no partner to form a block of the next level with.
-_ALIGNED_BLOCKS = """
-    flatten(transform(
-        transform(
-            sequence(0, length(bin(_after - _first)) - 1),
-            k -> named_struct('k', k, 'low', ((_first - 1) >> k) + 1, 'high', _after >> k)),
-        level -> transform(
-            array_compact(array(
-                if(level.low < level.high AND level.low % 2 = 1, level.low, NULL),
-                if(level.low < level.high AND level.high % 2 = 1, level.high - 1, NULL))),
-            block -> named_struct(
-                '_piece', block << level.k, '_size', 1 << level.k, '_day', CAST(NULL AS DATE)))))
-"""
-
-
-def resolve(versions: DataFrame, payload: Sequence[str], spec: HistorySpec = STANDARD) -> DataFrame:
-    """Cut each key's periods wherever one starts or ends, and keep each piece's winning version.
-
-    The highest sequence number wins. The result has the keys, the piece's period, the winner's
-    sequence number and payload, and `valid_versions`, the distinct sequence numbers valid on it.
-    A key's pieces never overlap.
-
-    Versions with the same period are reduced to one before any window, so the rows of a key that
-    meet in a task are bounded by the calendar, not by the size of the table.
-    """
-    start, end = F.col(spec.valid_from), F.col(spec.valid_to)
-    in_order = Window.partitionBy(*spec.keys).orderBy(*spec.period)
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (reach > start) | (F.lead(start).over(in_order) < end)
-    periods = (
-        versions.where(spec.has_key & spec.has_days)
-        .withColumn("_version", F.struct(spec.sequence, *payload))
-        .groupBy(*spec.keys, *spec.period)
-        .agg(_winner(spec), F.count_distinct(spec.sequence).alias("valid_versions"))
-        .withColumn("_contested", F.coalesce(overlaps, F.lit(False)))
-    )
-    alone = periods.where(~F.col("_contested")).drop("_contested")
-    pieces = alone.unionByName(_settle(periods.where("_contested"), spec))
-    return pieces.select(*spec.keys, *spec.period, "_version.*", "valid_versions")
-
-
-def _winner(spec: HistorySpec) -> Column:
-    return F.max_by("_version", F.col("_version")[spec.sequence]).alias("_version")
-
-
-def _settle(contested: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Find the winner of every piece without pairing each period with each piece that it spans.
-
-    A key's start and end days are numbered, which numbers the pieces between them. Each period
-    claims a few aligned blocks of pieces, as in a segment tree. Claims on a block are reduced to
-    one before the block is spread over its pieces, so n periods cost n log n.
-    """
-    keys = list(spec.keys)
-    strongest = [
-        _winner(spec),
-        F.sum("valid_versions").alias("valid_versions"),
-        F.max("_day").alias("_day"),
-    ]
-    numbered = (
-        contested.withColumn("_day", F.explode(F.array(*spec.period)))
-        .withColumn("_piece", F.dense_rank().over(Window.partitionBy(keys).orderBy("_day")))
-        .groupBy(*keys, *spec.period)
-        .agg(
-            _winner(spec),
-            F.max("valid_versions").alias("valid_versions"),
-            F.min("_piece").alias("_first"),
-            F.max("_piece").alias("_after"),
-        )
-    )
-    # Two claims without a version tell the pieces at a period's edges on which day they start.
-    day_marks = [
-        F.struct(F.col(piece).alias("_piece"), F.lit(1).alias("_size"), F.col(day).alias("_day"))
-        for piece, day in zip(("_first", "_after"), spec.period)
-    ]
-    is_block = F.col("_day").isNull()
-    claims = numbered.select(
-        "*", F.inline(F.concat(F.array(*day_marks), F.expr(_ALIGNED_BLOCKS)))
-    ).withColumns({name: F.when(is_block, F.col(name)) for name in ("_version", "valid_versions")})
-    last_piece = F.col("_piece") + F.col("_size") - 1
-    next_day = F.lead("_day").over(Window.partitionBy(keys).orderBy("_piece"))
-    return (
-        claims.groupBy(*keys, "_piece", "_size")
-        .agg(*strongest)
-        .withColumn("_piece", F.explode(F.sequence("_piece", last_piece)))
-        .groupBy(*keys, "_piece")
-        .agg(*strongest)
-        .withColumns({spec.valid_from: F.col("_day"), spec.valid_to: next_day})
-        .where(F.col("_version").isNotNull())
-        .select(*keys, *spec.period, "_version", "valid_versions")
-    )
-
-
-def differing_periods(
-    old: DataFrame, new: DataFrame, payload: Sequence[str], spec: HistorySpec = STANDARD
-) -> DataFrame:
-    """The periods on which two timelines disagree, with both payloads as structs `old`, `new`."""
-
-    def turns(timeline: DataFrame, name: str) -> DataFrame:
-        takes_effect = F.struct(F.lit(True).alias("starts"), F.struct(*payload).alias("payload"))
-        lapses = F.struct(F.lit(False).alias("starts"), F.lit(None).alias("payload"))
-        both = F.array(
-            F.struct(F.col(spec.valid_from), takes_effect.alias(name)),
-            F.struct(F.col(spec.valid_to).alias(spec.valid_from), lapses.alias(name)),
-        )
-        return timeline.select(*spec.keys, F.inline(both))
-
-    sides = ("old", "new")
-    in_order = Window.partitionBy(*spec.keys).orderBy(spec.valid_from)
-    return (
-        turns(old, "old")
-        .unionByName(turns(new, "new"), allowMissingColumns=True)
-        .groupBy(spec.version_key)
-        .agg(*[F.max_by(side, F.col(side)["starts"]).alias(side) for side in sides])
-        .select(
-            *spec.version_key,
-            F.lead(spec.valid_from).over(in_order).alias(spec.valid_to),
-            *[F.last(side, True).over(in_order)["payload"].alias(side) for side in sides],
-        )
-        .where(differ(F.col("old"), F.col("new"), payload))
-    )
-
 
 def unite(
     rows: DataFrame, by: Sequence[str], spec: HistorySpec = STANDARD, **additive: Column
@@ -144,14 +21,14 @@ def unite(
     """
     start, end = spec.period
     in_order = Window.partitionBy(*by).orderBy(start)
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_a_gap = F.count_if(F.col("_reach") < F.col(start))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.where(spec.has_days)
         .groupBy(*by, start)
         .agg(F.max(end).alias(end), *[figure.alias(name) for name, figure in additive.items()])
-        .withColumn("_reach", reach)
-        .withColumn("_stretch", after_a_gap.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_reach", F.max(end).over(earlier))
+        .withColumn("_stretch", F.count_if(F.col("_reach") < F.col(start)).over(so_far))
         .groupBy(*by, "_stretch")
         .agg(
             F.min(start).alias(start),
@@ -160,3 +37,18 @@ def unite(
         )
         .drop("_stretch")
     )
+
+
+def cut_calendar(rows: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
+    """Cut the whole calendar into pieces for each key, wherever one of its periods starts or ends.
+
+    The result has the keys and the period of each piece, also of those that no row covers.
+    """
+    start, end = spec.period
+    next_edge = F.lead(start).over(Window.partitionBy(*spec.keys).orderBy(start))
+    return (
+        rows.where(spec.has_key & spec.has_days)
+        .select(*spec.keys, F.explode(F.array(before_all_days(), start, end)).alias(start))
+        .distinct()
+        .withColumn(end, F.coalesce(next_edge, after_all_days()))
+    )
