@@ -7,13 +7,17 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import OPEN, Version, bag, frame
+from tests.support import OPEN, Version, bag, frame, merged
+from varve import STANDARD
 from varve.operators import temporal
+from varve.operators.lookup import VersionLookup
 from varve.operators.range_join import TimeGrid
-from varve.operators.timeline import differing_periods, resolve, unite
+from varve.operators.timeline import unite
 
 DAYS = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(150)]
 IDS = [None, 1, 2, 3, 4]
+EVERY_DAY = [(key, day) for key in IDS for day in DAYS]
+FACT_SCHEMA = "loan bigint, day date"
 
 seeds = pytest.mark.parametrize("seed", range(3))
 grids = pytest.mark.parametrize("busy_versions", [0, 10, 1000], ids=["all", "some", "none"])
@@ -42,17 +46,26 @@ def day_by_day(periods) -> list[tuple]:
     return [(row[0], day, *row[3:]) for row in rows for day in DAYS if row[1] <= day < row[2]]
 
 
+def looked_up(spark, rows: list[Version], facts: list[tuple], **limits: int):
+    history, dated = frame(spark, rows), frame(spark, facts, FACT_SCHEMA)
+    grid = TimeGrid.of(history, dated.select("loan"), **limits)
+    found = VersionLookup.of(history, ["value"], grid).add_to(dated, ["loan"], "day", "v")
+    return bag(found.select("loan", "day", "v.change_no", "v.value", "v.valid_versions"))
+
+
+def winners(rows: list[Version], facts: list[tuple]):
+    return bag((*fact, *(winner(rows, *fact) or [None] * 3)) for fact in facts)
+
+
 @seeds
 def test_each_day_has_its_newest_version_once(spark, seed):
     rows = tangle(seed)
-    expected = [(key, day, *won) for key in IDS for day in DAYS if (won := winner(rows, key, day))]
-    assert bag(day_by_day(resolve(frame(spark, rows), ["value"]))) == bag(expected)
+    assert looked_up(spark, rows, EVERY_DAY) == winners(rows, EVERY_DAY)
 
 
 def test_deeply_nested_versions(spark):
     rows = [Version(1, DAYS[n], DAYS[-n - 1], str(n), n) for n in range(70)]
-    expected = [(1, day, *winner(rows, 1, day)) for day in DAYS[:-1]]
-    assert bag(day_by_day(resolve(frame(spark, rows), ["value"]))) == bag(expected)
+    assert looked_up(spark, rows, EVERY_DAY) == winners(rows, EVERY_DAY)
 
 
 @seeds
@@ -64,30 +77,33 @@ def test_united_stretches_cover_the_same_days_and_never_touch(spark, seed):
     assert not {(s.id, s.eff_from_dt) for s in stretches} & {(s.id, s.eff_to_dt) for s in stretches}
 
 
-def test_differing_periods(spark):
-    old, new = tangle(1), tangle(2)
-    timelines = [resolve(frame(spark, rows), ["value"]) for rows in (old, new)]
-    found = differing_periods(*timelines, ["value"])
+@seeds
+def test_restated_facts_are_those_whose_value_the_merge_changes(spark, seed):
+    stored = tangle(seed)
+    closures = [row._replace(eff_to_dt=DAYS[110]) for row in stored if row.is_open]
+    increment = [row._replace(change_no=100 + n) for n, row in enumerate(closures + tangle(9, 12))]
     values = [
-        (key, day, *[(winner(rows, key, day) or (None, None))[1] for rows in (old, new)])
-        for key in IDS
-        for day in DAYS
+        (*fact, *[(winner(rows, *fact) or (0, None))[1] for rows in (stored, merged(stored, increment))])
+        for fact in EVERY_DAY
     ]
-    flat = found.select("id", "eff_from_dt", "eff_to_dt", "old.value", "new.value")
-    assert bag(day_by_day(flat)) == bag(row for row in values if row[2] != row[3])
+    history, arriving = (STANDARD.with_months(frame(spark, rows)) for rows in (stored, increment))
+    facts = frame(spark, EVERY_DAY, FACT_SCHEMA)
+    found = temporal.restated(facts, ["loan"], "day", history, arriving, ["value"])
+    flat = found.select("loan", "day", "old.value", "new.value")
+    assert bag(flat) == bag(row for row in values if row[2] != row[3])
 
 
 @grids
 def test_look_up_keeps_every_fact_once(spark, busy_versions):
     rows = tangle(4)
     facts = [(key, day) for key in IDS for day in [*DAYS, DAYS[0], None, date(1900, 1, 1), OPEN]]
-    history = frame(spark, rows)
-    found = TimeGrid.of(history, busy_versions=busy_versions).look_up(
-        frame(spark, facts, "loan bigint, day date"), ["loan"], "day", resolve(history, ["value"]), "v"
-    )
-    expected = [(*fact, *(winner(rows, *fact) or [None] * 3)) for fact in facts]
-    columns = ["loan", "day", "v.change_no", "v.value", "v.valid_versions"]
-    assert bag(found.select(columns)) == bag(expected)
+    found = looked_up(spark, rows, facts, busy_versions=busy_versions)
+    assert found == winners(rows, facts)
+
+
+def test_facts_dealt_into_shares_find_the_same_versions(spark):
+    rows = tangle(4)
+    assert looked_up(spark, rows, EVERY_DAY, rows_per_share=40) == winners(rows, EVERY_DAY)
 
 
 @grids

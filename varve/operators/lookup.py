@@ -45,10 +45,11 @@ class VersionLookup:
         placed = self.grid.attach(facts, on).select(
             *facts.columns, cell_of(F.col(day)).alias("_cell"), one_share(facts)
         )
+        packs = self.packs.withColumnsRenamed(dict(zip(self.grid.spec.keys, on)))
         valid = F.col("_valid")
         found = F.array_max(valid["version"]).withField("valid_versions", _version_count(valid))
         return (
-            splittable_join(placed, self.packs, [*on, "_cell", "_share"])
+            splittable_join(placed, packs, [*on, "_cell", "_share"])
             .withColumn("_valid", _valid_on(F.col(day)))
             .select(*facts.columns, found.alias(into))
         )

@@ -89,7 +89,7 @@ def plan_undo(table: Table, latest_change: Attempt) -> Change:
     The rows that it added are still in files of their own, so they are told from equal rows of
     earlier deliveries by file name, without a join.
     """
-    added_files = latest_change.staged_files
+    added_files = latest_change.added_files
     names = sorted({name for names in added_files.values() for name in names})
     return Change(
         replaced=set(added_files),

@@ -79,6 +79,7 @@ class Attempt:
     in_place: bool
     undoable: bool
     old_files: dict[Partition, list[str]]
+    added_files: dict[Partition, list[str]]
     staged_files: dict[Partition, list[str]]
     older_job_folders: list[str]
     undoes: int | None = None
@@ -240,11 +241,13 @@ def _keep_undo_rows(table: Table, rows: DataFrame) -> None:
 
 
 def _stage(table: Table, change_id: ChangeId, change: Change, staged: bool) -> Attempt:
-    rows = change.all_new_rows if staged else change.added
     staging = Table(table.folder.new_scratch(_STAGING_PREFIX), table.layout)
     try:
-        if rows is not None:
-            staging.append(rows)
+        if change.added is not None:
+            staging.append(change.added)
+        added_files = staging.files()
+        if staged and change.rewritten is not None:
+            staging.append(change.rewritten)
         if change.removed is not None:
             _keep_undo_rows(table, change.removed)
     except Exception:
@@ -255,9 +258,10 @@ def _stage(table: Table, change_id: ChangeId, change: Change, staged: bool) -> A
         batches=list(change_id.batches),
         staging=staging.path.rpartition("/")[2],
         in_place=not staged and change.rewritten is not None,
-        undoable=change.removed is not None and not staged,
+        undoable=change.removed is not None,
         old_files=table.files(change.replaced),
-        staged_files=staging.files(),
+        added_files=added_files,
+        staged_files=staging.files() if staged else added_files,
         older_job_folders=_job_folders(table),
     )
 
