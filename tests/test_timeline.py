@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
 from tests.support import OPEN, Version, bag, frame, merged
 from varve import STANDARD
 from varve.operators import temporal
-from varve.operators.lookup import VersionLookup
 from varve.operators.range_join import TimeGrid
 from varve.operators.timeline import unite
 
 DAYS = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(150)]
 IDS = [None, 1, 2, 3, 4]
-EVERY_DAY = [(key, day) for key in IDS for day in DAYS]
-FACT_SCHEMA = "loan bigint, day date"
+EVERY_DAY = [(number, *fact) for number, fact in enumerate(product(IDS, DAYS))]
+FACT_SCHEMA = "number int, loan bigint, day date"
 
 seeds = pytest.mark.parametrize("seed", range(3))
 grids = pytest.mark.parametrize("busy_versions", [0, 10, 1000], ids=["all", "some", "none"])
@@ -49,12 +49,12 @@ def day_by_day(periods) -> list[tuple]:
 def looked_up(spark, rows: list[Version], facts: list[tuple], **limits: int):
     history, dated = frame(spark, rows), frame(spark, facts, FACT_SCHEMA)
     grid = TimeGrid.of(history, dated.select("loan"), **limits)
-    found = VersionLookup.of(history, ["value"], grid).add_to(dated, ["loan"], "day", "v")
-    return bag(found.select("loan", "day", "v.change_no", "v.value", "v.valid_versions"))
+    payload = ["change_no", "value"]
+    return bag(temporal.as_of_join(dated, ["loan"], "day", history, payload, grid=grid))
 
 
 def winners(rows: list[Version], facts: list[tuple]):
-    return bag((*fact, *(winner(rows, *fact) or [None] * 3)) for fact in facts)
+    return bag((*fact, *(winner(rows, *fact[1:]) or (None, None, 0))) for fact in facts)
 
 
 @seeds
@@ -82,9 +82,10 @@ def test_restated_facts_are_those_whose_value_the_merge_changes(spark, seed):
     stored = tangle(seed)
     closures = [row._replace(eff_to_dt=DAYS[110]) for row in stored if row.is_open]
     increment = [row._replace(change_no=100 + n) for n, row in enumerate(closures + tangle(9, 12))]
+    states = (stored, merged(stored, increment))
     values = [
-        (*fact, *[(winner(rows, *fact) or (0, None))[1] for rows in (stored, merged(stored, increment))])
-        for fact in EVERY_DAY
+        (key, day, *[(winner(rows, key, day) or (0, None))[1] for rows in states])
+        for _, key, day in EVERY_DAY
     ]
     history, arriving = (STANDARD.with_months(frame(spark, rows)) for rows in (stored, increment))
     facts = frame(spark, EVERY_DAY, FACT_SCHEMA)
@@ -96,12 +97,13 @@ def test_restated_facts_are_those_whose_value_the_merge_changes(spark, seed):
 @grids
 def test_look_up_keeps_every_fact_once(spark, busy_versions):
     rows = tangle(4)
-    facts = [(key, day) for key in IDS for day in [*DAYS, DAYS[0], None, date(1900, 1, 1), OPEN]]
-    found = looked_up(spark, rows, facts, busy_versions=busy_versions)
+    days = [*DAYS, DAYS[0], None, date(1900, 1, 1), OPEN]
+    facts = [(number, *fact) for number, fact in enumerate(product(IDS, days))]
+    found = looked_up(spark, rows, facts + facts[::7], busy_versions=busy_versions)
     assert found == winners(rows, facts)
 
 
-def test_facts_dealt_into_shares_find_the_same_versions(spark):
+def test_keys_that_are_busy_through_their_facts_find_the_same_versions(spark):
     rows = tangle(4)
     assert looked_up(spark, rows, EVERY_DAY, rows_per_share=40) == winners(rows, EVERY_DAY)
 
@@ -109,9 +111,10 @@ def test_facts_dealt_into_shares_find_the_same_versions(spark):
 @grids
 def test_overlapping_pairs_come_exactly_once(spark, busy_versions):
     left, right = tangle(5), tangle(6)
-    partners = frame(spark, right)
-    grid = TimeGrid.of(partners, busy_versions=busy_versions)
-    pairs = grid.overlapping(frame(spark, left), ["id"], partners, "partner")
+    right += [Version(1, date(1900, 1, 1), DAYS[40], "early", 100)]
+    rows, partners = frame(spark, left), frame(spark, right)
+    grid = TimeGrid.of(partners, rows.select("id"), busy_versions=busy_versions, rows_per_share=20)
+    pairs = grid.overlapping(rows, ["id"], partners, "partner")
     expected = [
         (ours.change_no, theirs.change_no)
         for ours in left
@@ -124,7 +127,7 @@ def test_overlapping_pairs_come_exactly_once(spark, busy_versions):
 def test_facts_may_hold_the_key_in_a_narrower_type(spark):
     history = frame(spark, [Version(1, DAYS[0])])
     facts = frame(spark, [(1, DAYS[5])], "loan int, day date")
-    assert temporal.as_of_join(facts, ["loan"], "day", history, ["value"]).first().version.value == "v"
+    assert temporal.as_of_join(facts, ["loan"], "day", history, ["value"]).first().value == "v"
 
 
 @seeds

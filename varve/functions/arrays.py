@@ -15,5 +15,8 @@ def count_up_to(ascending: Column, value: Column) -> Column:
         further = count + bit(power).cast("int")
         return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
 
-    powers = F.sequence(F.log2(F.array_size(ascending)).cast("int"), F.lit(0))
-    return or_zero(F.aggregate(powers, F.lit(0), leap))
+    size = F.array_size(ascending)
+    powers = F.sequence(F.log2(size).cast("int"), F.lit(0))
+    # Spark interprets the search, so the common array of one element goes around it.
+    without_search = (F.get(ascending, 0) <= value).cast("int")
+    return or_zero(F.when(size > 1, F.aggregate(powers, F.lit(0), leap)).otherwise(without_search))

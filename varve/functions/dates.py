@@ -14,9 +14,10 @@ def month_end(day: date) -> date:
     return day.replace(day=calendar.monthrange(day.year, day.month)[1])
 
 
-def month_starts(first: Column, last: Column) -> Column:
-    """The first days of all months from that of `first` to that of `last`, as an array."""
-    return F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+def month_starts(first: date, last: date) -> list[date]:
+    """The first days of all months from that of `first` to that of `last`."""
+    numbers = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    return [date(number // 12, number % 12 + 1, 1) for number in numbers]
 
 
 def before_all_days() -> Column:

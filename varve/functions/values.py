@@ -54,7 +54,7 @@ def differing_names(old: Column, new: Column, fields: Sequence[str]) -> Column:
 
 
 def differences(old: Column, new: Column, fields: Sequence[str]) -> Column:
-    """An array of (column_name, old_value, new_value), as text, for each field that differs."""
+    """An array of (column_name, old_value, new_value) as text; null for fields that are equal."""
 
     def entry(name: str) -> Column:
         return F.struct(
@@ -63,8 +63,7 @@ def differences(old: Column, new: Column, fields: Sequence[str]) -> Column:
             new[name].cast("string").alias("new_value"),
         )
 
-    entries = [F.when(differ(old, new, [name]), entry(name)) for name in fields]
-    return F.array_compact(F.array(*entries))
+    return F.array(*[F.when(differ(old, new, [name]), entry(name)) for name in fields])
 
 
 def bag_fingerprint(schema: StructType) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import dates_as_text
-from varve.functions.values import or_zero
 from varve.jobs import bank
 from varve.operators import temporal
 from varve.spec import STANDARD
@@ -29,15 +28,8 @@ def postings_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each posting with the loan version that was valid on its value date."""
     postings = bank.read(spark, data_dir, "loan_postings").select(*_POSTING)
     loans = bank.read(spark, data_dir, "loan_replica")
-    terms = ["holder_id", "branch_id", "product", "status", "rate_bp"]
-    enriched = temporal.as_of_join(postings, ["loan_id"], "value_dt", loans, terms)
-    return dates_as_text(
-        enriched.select(
-            *_POSTING,
-            *[f"version.{name}" for name in ("change_no", *terms)],
-            or_zero("version.valid_versions").alias("valid_versions"),
-        )
-    )
+    terms = ["change_no", "holder_id", "branch_id", "product", "status", "rate_bp"]
+    return dates_as_text(temporal.as_of_join(postings, ["loan_id"], "value_dt", loans, terms))
 
 
 LOANS_WITH_HOLDERS_SQL = """

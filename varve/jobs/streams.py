@@ -7,21 +7,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from varve.functions.dates import dates_as_text
 from varve.jobs import bank
 from varve.jobs.enrichment import ENRICHED_POSTINGS_SQL
-from varve.operators.lookup import VersionLookup
+from varve.operators.exclusion import KeySet
 from varve.operators.range_join import TimeGrid
+from varve.operators.temporal import as_of_join
 from varve.plans.totals import Totals
 from varve.sources.folder import Folder
-from varve.sources.scratch import materialize, passing_scratch
+from varve.sources.layout import Layout
 from varve.sources.table import Table
 from varve.streaming import changes, increments, totals
 from varve.streaming.deliveries import equal_spans, replay
 
 DELIVERIES = 3
 
+_POSTING_TOTALS_SCHEMA = (
+    "value_month date, has_version boolean, product string, status string,"
+    " postings bigint, amount_sum decimal(28,2)"
+)
+
 
 def _fresh_output_folder(spark: SparkSession, out_dir: str | None) -> str:
     out = bank.output_folder(spark, out_dir)
@@ -149,18 +156,22 @@ def stream_postings_as_of(
 ) -> DataFrame:
     """Keep monthly totals of arriving postings by the product and status valid on their date."""
     out = _fresh_output_folder(spark, out_dir)
-    path = f"{out}/posting_totals"
+    layout = Layout.of(StructType.fromDDL(_POSTING_TOTALS_SCHEMA), ["value_month"])
+    table = Table.open_or_start(spark, f"{out}/posting_totals", layout)
+    terms = ["product", "status"]
     loans = bank.read(spark, data_dir, "loan_replica")
-    grid = TimeGrid.of(loans)
+    postings = bank.read(spark, data_dir, "loan_postings")
+    # The busy loans are looked for once. A grid that is out of date costs time, but no result.
+    grid = TimeGrid.of(loans, postings.select("loan_id"))
 
-    def summarise(postings: DataFrame, _received: DataFrame) -> DataFrame:
+    def summarise(fresh: DataFrame, _received: DataFrame) -> DataFrame:
+        posted_to = KeySet.counted(fresh.withColumnRenamed("loan_id", "id"), ["id"])
         return (
-            lookup.add_to(postings, ["loan_id"], "value_dt", "version")
+            as_of_join(fresh, ["loan_id"], "value_dt", posted_to.matching(loans), terms, grid=grid)
             .groupBy(
                 F.last_day("value_dt").alias("value_month"),
-                F.col("version").isNotNull().alias("has_version"),
-                F.col("version.product").alias("product"),
-                F.col("version.status").alias("status"),
+                (F.col("valid_versions") > 0).alias("has_version"),
+                *terms,
             )
             .agg(F.count("*").alias("postings"), F.sum("amount").alias("amount_sum"))
         )
@@ -168,15 +179,12 @@ def stream_postings_as_of(
     def sink(stream: DataFrame) -> DataStreamWriter:
         return totals.maintain_totals(
             stream.select("posting_id", "loan_id", "value_dt", "amount"),
-            path,
-            partition_by=["value_month"],
+            table,
             totals=Totals("postings", sums=("amount_sum",)),
             summarise=summarise,
             order="posting_id",
             state_dir=f"{out}/state",
         )
 
-    with passing_scratch(spark, "timeline") as scratch:
-        lookup = VersionLookup(grid, materialize(VersionLookup.of(loans, ["product", "status"], grid).packs, scratch).rows)
-        _deliver(bank.read(spark, data_dir, "loan_postings"), _day_number("booked_at"), sink)
-    return dates_as_text(Table.open(spark, path).read())
+    _deliver(postings, _day_number("booked_at"), sink)
+    return dates_as_text(table.read())

@@ -72,26 +72,31 @@ def _keys_at(
     history: DataFrame, cutoffs: list[date], horizon_days: int, group: str, spec: HistorySpec
 ) -> DataFrame:
     """What was known of each valid key on each cut-off day, and whether it closed in time."""
-    start, cutoff, today = F.col(spec.valid_from), F.col("_cutoff"), F.lit(max(cutoffs))
+    start, today = F.col(spec.valid_from), F.lit(max(cutoffs))
     end = F.when(F.col(spec.valid_to) > today, F.lit(spec.open_end)).otherwise(F.col(spec.valid_to))
-    closes = end <= F.date_add(cutoff, horizon_days)
-    valid_row = F.when(end > cutoff, F.struct(start, closes.alias("_closes"), group))
-    keys = (
-        history.where(spec.has_key)
-        .withColumn("_cutoff", F.explode(F.array(*map(F.lit, cutoffs))))
-        .where(start <= cutoff)
-        .groupBy(*spec.keys, "_cutoff")
-        .agg(
-            F.count("*").alias("_versions"),
-            F.max(F.datediff(cutoff, start) + 1).alias("_days_known"),
+
+    def known_on(cutoff: Column) -> Column:
+        has_begun = start <= cutoff
+        closes = (end <= F.date_add(cutoff, horizon_days)).alias("_closes")
+        valid_row = F.when(has_begun & (end > cutoff), F.struct(start, closes, group))
+        return F.struct(
+            cutoff.alias("_cutoff"),
+            F.count_if(has_begun).alias("_versions"),
+            (F.datediff(cutoff, F.min(start)) + 1).alias("_days_known"),
             F.max(valid_row).alias("_valid"),
         )
+
+    keys = (
+        history.where(spec.has_key & (start <= today))
+        .groupBy(*spec.keys)
+        .agg(F.array(*[known_on(F.lit(cutoff)) for cutoff in cutoffs]).alias("_known"))
+        .select(*spec.keys, F.inline("_known"))
         .where(F.col("_valid").isNotNull())
         .select(*spec.keys, "_cutoff", "_versions", "_days_known", "_valid.*")
         # Rows beyond one a day are copies or amendments, and would swamp the group's rate.
         .withColumn("_versions", F.least("_versions", "_days_known"))
     )
-    measures = ["_versions", F.col("_days_known") + horizon_days, F.datediff(cutoff, start) + 1]
+    measures = ["_versions", F.col("_days_known") + horizon_days, F.datediff("_cutoff", start) + 1]
     return keys.withColumns(dict(zip(_OWN_FEATURES, map(_coarse_log, measures))))
 
 

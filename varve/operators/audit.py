@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varve.functions.values import all_present, first_that_applies
 from varve.operators.increment import is_broken
 from varve.operators.state import latest
-from varve.operators.timeline import unite
+from varve.operators.timeline import counted_periods, earlier_reach, unite
 from varve.spec import STANDARD, HistorySpec
 
 
@@ -60,16 +60,18 @@ def open_row_findings(history: DataFrame, spec: HistorySpec = STANDARD) -> DataF
 def overlaps(history: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
     """The longest stretches on which a key has two or more valid versions; copies count once.
 
-    A running sum over each day's net change of valid versions finds them without a self-join.
+    Only versions that share a day with another one matter. A running sum over each day's net
+    change in their number finds the stretches without a self-join.
     """
-    keys = list(spec.keys)
+    keys, (start, end) = list(spec.keys), map(F.col, spec.period)
+    next_start = F.lead(start).over(Window.partitionBy(keys).orderBy(start))
+    steps = F.stack(F.lit(2), start, F.col("versions"), end, -F.col("versions"))
     so_far = Window.partitionBy(keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
-    steps = F.stack(F.lit(2), spec.valid_from, F.lit(1), spec.valid_to, F.lit(-1))
     crowded, was_crowded = F.col("_depth") > 1, F.col("_depth") - F.col("_step") > 1
     return (
-        history.where(spec.has_key & spec.has_days)
-        .select(*keys, *spec.period, spec.sequence)
-        .distinct()
+        counted_periods(history.where(spec.has_key), keys, spec)
+        .withColumn("_shares_a_day", (earlier_reach(keys, spec) > start) | (next_start < end))
+        .where("_shares_a_day")
         .select(*keys, steps.alias("_day", "_step"))
         .groupBy(*keys, "_day")
         .agg(F.sum("_step").alias("_step"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from varve.operators.bloom import BloomFilter, blocks_for
 from varve.operators.joins import BROADCAST_ROWS, splittable_join
@@ -23,7 +24,7 @@ class KeySet:
     - beyond that, both sides are shuffled.
 
     A row matches if it equals a key in the columns `on` and `where` holds for the two. Nulls
-    never match.
+    never match. `within` holds for every match, and lets file statistics skip the rest.
     """
 
     keys: DataFrame
@@ -31,15 +32,21 @@ class KeySet:
     count: int
     where: Column | None = None
     broadcast_rows: int = BROADCAST_ROWS
+    within: Column | None = None
 
     @classmethod
     def counted(cls, rows: DataFrame, on: Sequence[str]) -> KeySet:
         """The keys that `rows` hold in the columns `on`. Counting them runs a Spark job."""
         keys = rows.select(*on)
-        return cls(keys, on, keys.count())
+        if not isinstance(keys.schema[0].dataType, IntegralType):
+            return cls(keys, on, keys.count())
+        count, lowest, highest = keys.agg(F.count("*"), F.min(on[0]), F.max(on[0])).first()
+        return cls(keys, on, count, within=F.col(on[0]).between(lowest, highest))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that match, each as often as `rows` holds it."""
+        if self.within is not None:
+            rows = rows.where(self.within)
         if self._needs_screen:
             rows = self._screen(rows).where("_candidate").drop("_candidate")
         return self._join(rows, "left_semi")

@@ -58,7 +58,8 @@ def payload_drift(
         "inner",
         where=differ(old, new, payload),
     )
-    return pairs.select(*identity, F.inline(differences(old, new, payload))).distinct()
+    compared = pairs.select(*identity, F.inline(differences(old, new, payload)))
+    return compared.dropna(subset="column_name").distinct()
 
 
 def delivery_report(

@@ -34,9 +34,9 @@ def splittable_join(
     shuffle of its own. The result has the columns of `rows`, then the lookup's other columns.
     """
     theirs = [f"_lookup_{name}" for name in on]
-    conditions = [_hashes_agree(rows, lookup, on, theirs)]
-    for ours, other in zip(map(F.col, on), map(F.col, theirs)):
-        conditions.append(ours.eqNullSafe(other) if null_safe else ours == other)
+    pairs = zip(map(F.col, on), map(F.col, theirs))
+    conditions = [ours.eqNullSafe(other) if null_safe else ours == other for ours, other in pairs]
+    conditions.append(_hashes_agree(rows, lookup, on, theirs))
     if where is not None:
         conditions.append(where)
     renamed = lookup.withColumnsRenamed(dict(zip(on, theirs)))

@@ -1,113 +1,83 @@
 """Look up the version that was valid on a day, in a history that may overlap and repeat.
 
-The versions of each grid cell are gathered into one short array, a *pack*. A fact joins exactly
-one pack and picks its version from it, so no fact is lost or multiplied, and the facts, usually
-the larger side, need no aggregation afterwards.
+The facts of a quiet key meet all its few versions, and an aggregation that reuses the join's
+shuffle picks the newest. A busy key is reduced to its distinct days and periods first, which the
+calendar bounds, and its facts then fetch the answer for their day with an equi-join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.values import all_of, or_zero
 from varve.operators.joins import splittable_join
-from varve.operators.range_join import TimeGrid, cell_of, every_share, one_share
-
-
-@dataclass(frozen=True)
-class VersionLookup:
-    """A history as `packs`, one for each key, cell and share of the `grid`."""
-
-    grid: TimeGrid
-    packs: DataFrame
-
-    @classmethod
-    def of(cls, history: DataFrame, payload: Sequence[str], grid: TimeGrid) -> VersionLookup:
-        """Pack a history that the grid was made for. The payload must hold no maps."""
-        spec = grid.spec
-        usable = history.where(spec.has_key & spec.has_days).select(
-            *spec.keys, *spec.period, F.struct(spec.sequence, *payload).alias("_version")
-        )
-        versions = grid.attach(usable, spec.keys)
-        is_busy = F.col("_cuts").isNotNull()
-        quiet_packs = _pack_quiet_keys(versions.where(~is_busy), grid)
-        return cls(grid, quiet_packs.unionByName(_pack_busy_keys(versions.where(is_busy), grid)))
-
-    def add_to(self, facts: DataFrame, on: Sequence[str], day: str, into: str) -> DataFrame:
-        """Add the newest version that is valid on each fact's `day`, or null, as the struct `into`.
-
-        `on` are the facts' columns for the history's keys. The struct has the sequence number,
-        the payload, and `valid_versions`, the number of distinct versions valid on that day.
-        """
-        placed = self.grid.attach(facts, on).select(
-            *facts.columns, cell_of(F.col(day)).alias("_cell"), one_share(facts)
-        )
-        packs = self.packs.withColumnsRenamed(dict(zip(self.grid.spec.keys, on)))
-        valid = F.col("_valid")
-        found = F.array_max(valid["version"]).withField("valid_versions", _version_count(valid))
-        return (
-            splittable_join(placed, packs, [*on, "_cell", "_share"])
-            .withColumn("_valid", _valid_on(F.col(day)))
-            .select(*facts.columns, found.alias(into))
-        )
-
-
-def _pack_quiet_keys(versions: DataFrame, grid: TimeGrid) -> DataFrame:
-    """The grid has counted that these keys have few rows, so each pack simply holds them all."""
-    start, end = map(F.col, grid.spec.period)
-    entry = _entry(start, end, F.col("_version"), F.lit(1).cast("bigint"))
-    packs = versions.groupBy(*grid.spec.keys).agg(F.collect_set(entry).alias("_pack"))
-    return packs.withColumns({"_cell": F.lit(0), "_share": F.lit(0)})
-
-
-def _pack_busy_keys(versions: DataFrame, grid: TimeGrid) -> DataFrame:
-    """Reduce any number of versions to one winner for each stretch between a cell's edges.
-
-    Versions with the same period are reduced to one, and again once they are cut to their cells.
-    All edges inside a cell lie in one month, which leaves at most 528 periods to gather.
+from varve.operators.range_join import TimeGrid
+
+
+def look_up(
+    facts: DataFrame,
+    on: Sequence[str],
+    day: str,
+    history: DataFrame,
+    wanted: Sequence[str],
+    grid: TimeGrid,
+) -> DataFrame:
+    """Each distinct fact with the history's `wanted` columns as they were on its `day`.
+
+    `on` are the facts' columns for the history's keys. Each wanted column comes from the newest
+    valid version in which it isn't null, so values that may be null belong in a struct.
+    `valid_versions` counts the distinct versions that are valid on the day.
     """
-    keys, (start, end) = grid.spec.keys, grid.spec.period
-    newest = F.max("_version").alias("_version")
-    periods = versions.groupBy(*keys, start, end).agg(
-        newest, F.count_distinct(F.col("_version")[grid.spec.sequence]).alias("_count")
+    spec = grid.spec
+    keys = [f"_key_{name}" for name in spec.keys]
+    usable = history.where(spec.has_key & spec.has_days)
+    versions = grid.attach(
+        usable.select(*spec.keys, *spec.period, spec.sequence, *wanted).toDF(
+            *keys, "_start", "_end", "_sequence", *wanted
+        ),
+        keys,
+    ).withColumns({name: _ranked(name) for name in wanted})
+    placed = grid.attach(facts, on)
+
+    same_key = all_of(F.col(ours) == F.col(theirs) for ours, theirs in zip(on, keys))
+    is_valid = same_key & (F.col("_start") <= F.col(day)) & (F.col(day) < F.col("_end"))
+    newest = [F.max_by(name, f"{name}.rank").alias(name) for name in wanted]
+    version_count = F.count_distinct("_sequence").alias("valid_versions")
+
+    quiet_facts = (
+        placed.where(~grid.is_busy)
+        .join(versions.where(~grid.is_busy), is_valid, "left")
+        .groupBy(facts.columns)
+        .agg(*newest, version_count)
     )
-    cut_to_cell = {
-        start: F.greatest(start, F.get("_cuts", F.col("_cell") - 1)),
-        end: F.least(end, F.get("_cuts", "_cell")),
-    }
-    entry = _entry(*map(F.col, (start, end, "_version", "_count")))
-
-    def stretch_from(edge: Column, place: Column) -> Column:
-        valid = _valid_on(edge)
-        winner = F.array_max(valid["version"])
-        return _entry(edge, F.get("_edges", place + 1), winner, _version_count(valid))
 
-    return (
-        grid.spread(periods, keys)
-        .withColumns(cut_to_cell)
-        .groupBy(*keys, "_cell", "_shares", start, end)
-        .agg(newest, F.sum("_count").alias("_count"))
-        .groupBy(*keys, "_cell", "_shares")
-        .agg(F.collect_list(entry).alias("_pack"))
-        .withColumn("_edges", F.sort_array(F.array_union("_pack.start", "_pack.end")))
-        .withColumn("_pack", F.transform("_edges", stretch_from))
-        .select(*keys, "_cell", "_pack", every_share())
+    busy_facts = placed.where(grid.is_busy)
+    periods = (
+        versions.where(grid.is_busy)
+        .groupBy(*keys, "_start", "_end", "_cells", "_last_start")
+        .agg(*newest, version_count)
     )
-
-
-def _entry(start: Column, end: Column, version: Column, count: Column) -> Column:
-    """An element of a pack: the newest of `count` versions that are valid for a whole period."""
-    return F.struct(
-        start.alias("start"), end.alias("end"), version.alias("version"), count.alias("count")
+    same_cell = F.col("_cell") == F.col("_own_cell")
+    answers = (
+        busy_facts.select(*on, day, grid.cell_of(day).alias("_own_cell"))
+        .distinct()
+        .join(grid.spread(periods, "_start", "_end"), is_valid & same_cell)
+        .groupBy(*on, day)
+        .agg(*newest, F.sum("valid_versions").alias("valid_versions"))
     )
+    answered = splittable_join(busy_facts.select(facts.columns).distinct(), answers, [*on, day])
 
-
-def _valid_on(day: Column) -> Column:
-    return F.filter("_pack", lambda entry: (entry["start"] <= day) & (day < entry["end"]))
+    return quiet_facts.unionByName(answered).select(
+        *facts.columns,
+        *[F.col(f"{name}.value").alias(name) for name in wanted],
+        or_zero("valid_versions").alias("valid_versions"),
+    )
 
 
-def _version_count(entries: Column) -> Column:
-    return F.aggregate(entries["count"], F.lit(0).cast("bigint"), lambda total, more: total + more)
+def _ranked(name: str) -> Column:
+    """A value along with its version's sequence number, so that it can be compared later on."""
+    ranked = F.struct(F.col("_sequence").alias("rank"), F.col(name).alias("value"))
+    return F.when(F.col(name).isNotNull(), ranked)

@@ -41,6 +41,15 @@ def survivors(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STAN
     return splittable_join(replica.where(spec.is_open), closures, spec.twin_key, "left_anti")
 
 
+def mark_superseded(
+    replica: DataFrame, increment: DataFrame, spec: HistorySpec = STANDARD
+) -> DataFrame:
+    """All rows of the replica, each with whether it is `superseded`."""
+    closures = closed_keys(increment, spec).distinct().withColumn("superseded", F.lit(True))
+    is_hit = F.coalesce(spec.is_open & F.col("superseded"), F.lit(False))
+    return splittable_join(replica, closures, spec.twin_key).withColumn("superseded", is_hit)
+
+
 def merge(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
     """The replica after the merge. Its closed history takes no part in the join."""
     history = replica.where(spec.is_not_open)
@@ -91,11 +100,10 @@ def change_feed(replica: DataFrame, increment: DataFrame, spec: HistorySpec = ST
 
 def dry_run(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
     """For each affected start month: how many open rows it has, loses and keeps."""
-    closures = closed_keys(increment, spec).distinct().withColumn("_closed", F.lit(True))
     stored = (
-        splittable_join(replica.where(spec.is_open), closures, spec.twin_key)
+        mark_superseded(replica.where(spec.is_open), increment, spec)
         .groupBy(spec.from_month)
-        .agg(F.count("*").alias("open_rows"), F.count("_closed").alias("superseded_rows"))
+        .agg(F.count("*").alias("open_rows"), F.count_if("superseded").alias("superseded_rows"))
     )
     held, lost = or_zero("open_rows"), or_zero("superseded_rows")
     return (

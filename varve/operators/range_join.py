@@ -4,8 +4,8 @@ A plain join on the key compares every row with every version of its key. That i
 way for the usual key with a handful of each, but for a busy key it is quadratic and lands in one
 task. So busy keys are counted first, and split in two ways:
 
-- their time is cut into *cells*, one for each month in which one of their versions starts or
-  ends, so that a row meets only the versions near it;
+- their time is cut into spans of about a month, which go in turn to some *cells*, so that a row
+  meets only the versions near it;
 - their rows are dealt into *shares*, each of which gets its own copy of the versions.
 
 Rows then join on key, cell and share. Every other key has a single cell and a single share.
@@ -20,20 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from varve.functions.arrays import count_up_to
 from varve.functions.values import or_zero
 from varve.operators.joins import broadcast_if_small, splittable_join
 from varve.sources.scratch import materialize
 from varve.spec import STANDARD, HistorySpec
 
-BUSY_VERSIONS = 32
-ROWS_PER_SHARE = 20_000
+BUSY_VERSIONS = 64
+ROWS_PER_SHARE = 5_000
+_DAYS_PER_SPAN = 32
+_MOST_CELLS = 64
 _MOST_SHARES = 1024
 
 
 @dataclass(frozen=True)
 class TimeGrid:
-    """The busy keys, each with the `_cuts` between its cells and its number of `_shares`.
+    """The busy keys, each with its `_cells`, its `_shares` and the `_last_start` of a version.
 
     A grid only spreads the work: any grid gives the same join results.
     """
@@ -45,45 +46,55 @@ class TimeGrid:
     def of(
         cls,
         versions: DataFrame,
-        probes: DataFrame | None = None,
+        probes: DataFrame,
         spec: HistorySpec = STANDARD,
         busy_versions: int = BUSY_VERSIONS,
         rows_per_share: int = ROWS_PER_SHARE,
     ) -> TimeGrid:
         """Find the busy keys. `probes` are the key columns of the rows that will be joined."""
-        both = versions.where(spec.has_days).select(*spec.keys, *spec.period)
-        if probes is not None:
-            both = both.unionByName(probes.toDF(*spec.keys), allowMissingColumns=True)
-        months = F.array_union(*[F.collect_set(F.trunc(day, "month")) for day in spec.period])
-        probe_count = F.count_if(F.col(spec.valid_from).isNull())
+        start = F.col(spec.valid_from)
+        version_count, probe_count = F.count(start), F.count_if(start.isNull())
+        spans = _span(F.max(start)) - _span(F.min(start)) + 1
+        cells = F.least(F.floor(version_count / (busy_versions + 1)) + 1, spans, F.lit(_MOST_CELLS))
         shares = F.least(F.floor(probe_count / rows_per_share) + 1, F.lit(_MOST_SHARES))
         busy = (
-            both.where(spec.has_key)
+            versions.where(spec.has_days)
+            .select(*spec.keys, start)
+            .unionByName(probes.toDF(*spec.keys), allowMissingColumns=True)
+            .where(spec.has_key)
             .groupBy(*spec.keys)
             .agg(
-                F.count(spec.valid_from).alias("_versions"),
-                F.sort_array(months).alias("_cuts"),
+                cells.alias("_cells"),
                 shares.alias("_shares"),
+                F.max(start).alias("_last_start"),
+                version_count.alias("_versions"),
             )
             .where((F.col("_versions") > busy_versions) | (F.col("_shares") > 1))
             .drop("_versions")
         )
-        stored = materialize(busy, cuts=or_zero(F.sum(F.array_size("_cuts"))))
-        return cls(broadcast_if_small(stored.rows, stored.count + stored.figures["cuts"]), spec)
+        stored = materialize(busy)
+        return cls(broadcast_if_small(stored.rows, stored.count), spec)
+
+    @property
+    def is_busy(self) -> Column:
+        """Whether a row that has the grid attached belongs to a busy key."""
+        return F.col("_cells").isNotNull()
 
     def attach(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Add the `_cuts` and `_shares` of the key in the columns `on`; null unless it is busy."""
-        return splittable_join(rows, self.busy_keys.toDF(*on, "_cuts", "_shares"), on)
-
-    def spread(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Copy each row into every `_cell` that its period reaches, from its `_first_cell` on."""
-        last_cell = cell_of(F.date_sub(self.spec.valid_to, 1))
-        cells = F.sequence("_first_cell", F.greatest("_first_cell", last_cell))
-        return (
-            self.attach(rows, on)
-            .withColumn("_first_cell", cell_of(F.col(self.spec.valid_from)))
-            .withColumn("_cell", F.explode(cells))
-        )
+        """Add the grid's columns for the key in the columns `on`; null unless it is busy."""
+        busy_keys = self.busy_keys.withColumnsRenamed(dict(zip(self.spec.keys, on)))
+        return splittable_join(rows, busy_keys, on)
+
+    def cell_of(self, day: Column | str) -> Column:
+        """The cell of a day, in a row that has the grid attached."""
+        return or_zero(F.pmod(_span(F.least(day, "_last_start")), "_cells"))
+
+    def spread(self, attached: DataFrame, start: str, end: str) -> DataFrame:
+        """Copy each row into every `_cell` that its period reaches."""
+        first, last = (_span(F.least(day, "_last_start")) for day in (start, F.date_sub(end, 1)))
+        more_cells = F.least(F.greatest(last - first, F.lit(0)), or_zero(F.col("_cells") - 1))
+        copies = attached.withColumn("_cell", F.explode(F.sequence(F.lit(0), more_cells)))
+        return copies.withColumn("_cell", or_zero(F.pmod(first + F.col("_cell"), "_cells")))
 
     def overlapping(
         self, rows: DataFrame, on: Sequence[str], versions: DataFrame, into: str, how: str = "inner"
@@ -93,40 +104,39 @@ class TimeGrid:
         With `how` 'left', rows without a partner are kept once. For that, the versions of a key
         must either cover the whole calendar or be absent.
         """
-        spec, partner = self.spec, F.col(into)
+        spec, partner, cell = self.spec, F.col(into), F.col("_cell")
         start, end = spec.period
-        partners = self.spread(versions.where(spec.has_key & spec.has_days), spec.keys).select(
+        usable = self.attach(versions.where(spec.has_key & spec.has_days), spec.keys)
+        partners = self.spread(usable, start, end).select(
             *[F.col(key).alias(name) for key, name in zip(spec.keys, on)],
-            "_cell",
-            every_share(),
-            F.col("_first_cell").alias("_partner_first_cell"),
+            cell,
+            _every_share(),
             F.struct(*[name for name in versions.columns if name not in spec.keys]).alias(into),
         )
-        have_a_common_day = F.greatest(start, partner[start]) < F.least(end, partner[end])
         # Two periods may meet in many cells. They are paired in the one where the later starts.
-        meet_first = F.col("_cell") == F.greatest("_first_cell", "_partner_first_cell")
+        later_start = F.greatest(start, partner[start])
+        meet_here = (later_start < F.least(end, partner[end])) & (cell == self.cell_of(later_start))
         pairs = splittable_join(
-            self.spread(rows, on).select("*", one_share(rows)),
+            self.spread(self.attach(rows, on), start, end).select("*", _one_share(rows)),
             partners,
             [*on, "_cell", "_share"],
             how,
-            where=spec.has_days & have_a_common_day & meet_first,
+            where=spec.has_days & meet_here,
         )
-        wanted = partner.isNotNull() | (F.col("_cell") == F.col("_first_cell"))
+        wanted = partner.isNotNull() | (cell == self.cell_of(start))
         return pairs.where(wanted).select(*rows.columns, into)
 
 
-def cell_of(day: Column) -> Column:
-    """The number of a day's cell, in a row that has the grid attached."""
-    return count_up_to(F.col("_cuts"), day)
+def _span(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / _DAYS_PER_SPAN)
 
 
-def one_share(rows: DataFrame) -> Column:
-    """The `_share` that a row is dealt to. Its input partition tells copies of a row apart."""
+def _one_share(rows: DataFrame) -> Column:
+    """The `_share` that a row is dealt to. It depends on the row alone, so a retry deals alike."""
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return or_zero(F.pmod(F.xxhash64(F.spark_partition_id(), *plain), "_shares")).alias("_share")
+    return or_zero(F.pmod(F.xxhash64(*plain), "_shares")).alias("_share")
 
 
-def every_share() -> Column:
+def _every_share() -> Column:
     """One copy of a row for each `_share` of its key."""
     return F.explode(F.sequence(F.lit(0), or_zero(F.col("_shares") - 1))).alias("_share")

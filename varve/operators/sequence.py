@@ -1,19 +1,21 @@
 """Work on the succession of a key's versions.
 
-Rows are reduced to one per key and start day before any window. However many rows a key has,
-its window holds no more of them than the history has days.
+Each operator shuffles the history once. A hot key is reduced to one row per start day on the way,
+so however many rows it has, its window holds no more of them than the history has days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.functions.values import all_present, differences
+from varve.operators.skew import gather
 from varve.operators.state import latest
-from varve.operators.timeline import unite
+from varve.operators.timeline import counted_periods, stretches
 from varve.spec import STANDARD, HistorySpec
 
 
@@ -23,7 +25,8 @@ def one_per_start(
     """The newest image of each version, with its key, sequence number and `columns`."""
     keyed = history.where(all_present(spec.version_key))
     narrow = keyed.select(*spec.version_key, spec.sequence, *columns)
-    return latest(narrow, spec.version_key, [spec.sequence])
+    newest = partial(latest, by=spec.version_key, order=[spec.sequence])
+    return newest(gather(narrow, spec.keys, newest))
 
 
 def _by_start(spec: HistorySpec) -> WindowSpec:
@@ -51,8 +54,9 @@ def rechain(history: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
 
 def collapse(history: DataFrame, tracked: Sequence[str], spec: HistorySpec = STANDARD) -> DataFrame:
     """Join neighbouring versions that agree in the tracked columns; `versions` counts them."""
-    versions = F.count_distinct(spec.sequence)
-    return unite(history.where(spec.has_key), [*spec.keys, *tracked], spec, versions=versions)
+    by = [*spec.keys, *tracked]
+    periods = counted_periods(history.where(spec.has_key), by, spec)
+    return stretches(periods, by, spec, F.sum("versions").alias("versions"))
 
 
 def attribute_changes(
@@ -65,6 +69,7 @@ def attribute_changes(
         .withColumn("_old", F.lag("_new").over(_by_start(spec)))
         .where(F.col("_old").isNotNull())
         .select(*spec.version_key, F.inline(differences(F.col("_old"), F.col("_new"), payload)))
+        .dropna(subset="column_name")
     )
 
 

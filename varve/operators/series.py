@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.dates import month_starts
+from varve.functions.dates import month_end, month_starts
 from varve.functions.values import bit, or_zero
+from varve.operators.skew import gather
 from varve.operators.state import latest
 from varve.spec import STANDARD, HistorySpec
 
@@ -28,15 +30,14 @@ def month_end_states(
     payload: Sequence[str],
     spec: HistorySpec = STANDARD,
 ) -> DataFrame:
-    """The payload of each key's newest valid version on each `month_end` from `first` to `last`."""
-    start, end = map(F.col, spec.period)
-    valid = (
-        _clip(history, first, last, spec)
-        .where(F.last_day(start) < end)
-        .withColumn("_month", F.explode(month_starts(start, F.add_months(end, -1))))
-        .select(*spec.keys, F.last_day("_month").alias("month_end"), spec.sequence, *payload)
+    """The payload of each key's newest valid version on each `month_end` of the period."""
+    sees_a_month_end = F.last_day(spec.valid_from) < F.col(spec.valid_to)
+    return (
+        _counting_days(history.where(sees_a_month_end), first, last, payload, spec)
+        .withColumn("month_end", F.last_day("_month"))
+        .where(_has_day("_counting", "month_end"))
+        .select(*spec.keys, "month_end", *payload)
     )
-    return latest(valid, [*spec.keys, "month_end"], [spec.sequence])
 
 
 def daily_totals(
@@ -54,12 +55,10 @@ def daily_totals(
     }
 
     def sum_on_its_days(pattern: str, measure: str) -> Column:
-        has_the_day = F.bit_get(pattern, F.dayofmonth("day")) == 1
-        return or_zero(F.sum(F.when(has_the_day, F.col(measure))))
+        return or_zero(F.sum(F.when(_has_day(pattern, "day"), F.col(measure))))
 
     per_pattern_and_day = (
-        _counting_days(history, first - _ONE_DAY, last, amount, spec)
-        .withColumn("_key_days", F.bit_or(counting).over(Window.partitionBy(*spec.keys, "_month")))
+        _counting_days(history, first - _ONE_DAY, last, [amount], spec)
         .groupBy("_month", *[days.alias(name) for name, days in patterns.items()])
         .agg(F.count("*").alias("_versions"), F.sum(amount).alias("_amount"))
         .withColumn("day", F.explode(F.sequence("_month", F.last_day("_month"))))
@@ -89,7 +88,7 @@ def monthly_averages(
     weight = F.col("_weight")
     amount_days = F.sum(F.when(F.col(amount).isNotNull(), weight))
     return (
-        _counting_days(history, first, last, amount, spec)
+        _counting_days(history, first, last, [amount], spec)
         .withColumn("_weight", F.bit_count(F.shiftright("_counting", 1)).cast("tinyint"))
         .where(weight > 0)
         .groupBy(*spec.keys, "_month")
@@ -105,33 +104,55 @@ def monthly_averages(
 
 
 def _counting_days(
-    history: DataFrame, first: date, last: date, amount: str, spec: HistorySpec
+    history: DataFrame, first: date, last: date, payload: Sequence[str], spec: HistorySpec
 ) -> DataFrame:
-    """Each version's amount for each `_month`, with the bits of the days on which it counts.
+    """Each version's payload for each `_month` in which it counts, on the days `_counting`.
 
-    Versions with the same days are reduced to the newest first, so however many rows a key has,
-    the window of one of its months holds at most 528.
+    `_key_days` are the days of that month on which any version of the key is valid. The months
+    are columns until the one window over a key's versions is done, and become rows only then.
     """
-    start, end = map(F.col, spec.period)
-
-    def bit_of(day: Column) -> Column:
-        return bit(F.greatest(F.datediff(day, "_month") + 1, F.lit(0)))
-
-    newest_first = Window.partitionBy(*spec.keys, "_month").orderBy(F.desc(spec.sequence))
-    taken = F.bit_or("_days").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-    valid_days = bit_of(F.least(end, F.add_months("_month", 1))) - bit_of(start)
+    months = month_starts(first, last + _ONE_DAY)
+    clipped = _clip(history, first, last, spec).select(
+        *spec.keys, *spec.period, spec.sequence, *payload
+    )
+    newest_of_each_period = partial(latest, by=[*spec.keys, *spec.period], order=[spec.sequence])
+
+    newest_first = Window.partitionBy(*spec.keys).orderBy(F.desc(spec.sequence))
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    valid_days = {f"_days_{month:%Y_%m}": _valid_days(month, spec) for month in months}
+    counting = [_without(F.col(days), or_zero(F.bit_or(days).over(newer))) for days in valid_days]
+    key_days = [F.bit_or(days).over(whole_key) for days in valid_days]
     return (
-        _clip(history, first, last, spec)
-        .withColumn("_month", F.explode(month_starts(start, end)))
-        .groupBy(*spec.keys, "_month", valid_days.alias("_days"))
-        .agg(
-            F.max(spec.sequence).alias(spec.sequence),
-            F.max_by(amount, spec.sequence).alias(amount),
+        gather(clipped, spec.keys, newest_of_each_period)
+        .withColumns(valid_days)
+        .withColumns({"_counting": F.array(*counting), "_key_days": F.array(*key_days)})
+        .select(*spec.keys, *payload, "_key_days", F.posexplode("_counting").alias("_at", "_days"))
+        .where(F.col("_days") != 0)
+        .select(
+            *spec.keys,
+            *payload,
+            F.get(F.lit(months), "_at").alias("_month"),
+            F.col("_days").alias("_counting"),
+            F.get("_key_days", "_at").alias("_key_days"),
         )
-        .withColumn("_counting", _without(F.col("_days"), or_zero(taken)))
     )
 
 
+def _valid_days(month: date, spec: HistorySpec) -> Column:
+    """The bits of a version's period within the month that starts on `month`."""
+    eve, after_last_bit = F.lit(month - _ONE_DAY), F.lit(month_end(month).day + 1)
+    start, end = (
+        bit(F.least(F.greatest(F.datediff(day, eve), F.lit(0)), after_last_bit))
+        for day in spec.period
+    )
+    return end - start
+
+
+def _has_day(days: str, day: str) -> Column:
+    return F.bit_get(days, F.dayofmonth(day)) == 1
+
+
 def _clip(history: DataFrame, first: date, last: date, spec: HistorySpec) -> DataFrame:
     """The versions valid at some time from `first` to `last`, cut down to those days."""
     start, end = spec.period

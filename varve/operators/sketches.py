@@ -55,20 +55,18 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """The non-null values that fill at least `share` of a column, as text, with their rows.
 
     A first pass keeps 2 / `share` counters per column (Misra and Gries), which cannot miss such
-    a value. A second counts only these candidates, so what is broadcast and shuffled is bounded
+    a value. A second counts only these candidates, so what is collected and shuffled is bounded
     by `share`, not by the table.
     """
-    summary = rows.stat.freqItems(list(columns), share / 2).toDF(*columns)
-    candidates = (
-        summary.select([F.col(name).cast("array<string>") for name in columns])
-        .unpivot([], list(columns), "column_name", "values")
-        .select("column_name", F.explode("values").alias("value"))
-    )
-    values = rows.select([F.col(name).cast("string") for name in columns]).unpivot(
-        [], list(columns), "column_name", "value"
-    )
+    candidates = rows.stat.freqItems(list(columns), share / 2).first()
+    as_text = [
+        F.when(F.col(name).isin(values), F.col(name).cast("string")).alias(name)
+        for name, values in zip(columns, candidates)
+    ]
     return (
-        values.join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
+        rows.select(as_text)
+        .unpivot([], list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("row_count"))
         .where(F.col("row_count") / rows.agg(F.count("*")).scalar() >= share)

@@ -11,8 +11,8 @@ from varve.functions.arrays import count_up_to
 from varve.functions.values import all_present, differ, or_zero
 from varve.operators.exclusion import KeySet
 from varve.operators.joins import splittable_join
-from varve.operators.lookup import VersionLookup
-from varve.operators.merge import merge
+from varve.operators.lookup import look_up
+from varve.operators.merge import mark_superseded
 from varve.operators.range_join import TimeGrid
 from varve.operators.timeline import cut_calendar, unite
 from varve.sources.scratch import materialize
@@ -26,14 +26,18 @@ def as_of_join(
     history: DataFrame,
     payload: Sequence[str],
     spec: HistorySpec = STANDARD,
+    grid: TimeGrid | None = None,
 ) -> DataFrame:
-    """Give each distinct fact the struct `version`: the newest one valid on its `day`, or null.
+    """Give each distinct fact the payload of the newest version that is valid on its `day`.
 
-    `on` are the facts' columns for the history's keys. The struct has the sequence number, the
-    payload, and `valid_versions`, which is above 1 where the history overlaps.
+    `on` are the facts' columns for the history's keys. `valid_versions` is above 1 where the
+    history overlaps, and 0 where the fact has no version and so a null payload. Pass a `grid`
+    to use the same one for many joins.
     """
-    lookup = VersionLookup.of(history, payload, TimeGrid.of(history, facts.select(*on), spec))
-    return lookup.add_to(facts.distinct(), on, day, "version")
+    grid = grid or TimeGrid.of(history, facts.select(*on), spec)
+    versions = history.withColumn("_version", F.struct(*payload))
+    found = look_up(facts, on, day, versions, ["_version"], grid)
+    return found.select(*facts.columns, "_version.*", "valid_versions")
 
 
 def restated(
@@ -48,7 +52,8 @@ def restated(
     """The distinct facts whose payload a merge of the increment changes, as structs `old`, `new`.
 
     A merge alters a key's history only from the earliest start in the increment on. Facts and
-    versions before that day, and those of other keys, are left out ahead of any shuffle.
+    versions before that day, and those of other keys, are left out first. One look-up then serves
+    both states.
     """
     earliest = F.min(spec.valid_from).alias("_since")
     reach = materialize(increment.groupBy(*spec.keys).agg(earliest))
@@ -56,16 +61,20 @@ def restated(
     def within_reach(rows: DataFrame, keys: Sequence[str], when: str) -> DataFrame:
         is_late_enough = F.col(when) >= F.col("_since")
         altered = KeySet(reach.rows.toDF(*keys, "_since"), keys, reach.count, is_late_enough)
-        return altered.matching(rows).distinct()
+        return altered.matching(rows)
 
-    columns = [*spec.keys, *spec.period, *spec.partition_by, spec.sequence, *payload]
-    before = materialize(within_reach(history.select(columns), spec.keys, spec.valid_to)).rows
-    added = increment.select(columns)
-    grid = TimeGrid.of(before.union(added), facts.select(*on), spec)
-    looked_up = within_reach(facts, on, day)
-    for name, state in {"old": before, "new": merge(before, added, spec)}.items():
-        looked_up = VersionLookup.of(state, payload, grid).add_to(looked_up, on, day, name)
-    return looked_up.where(differ(F.col("old"), F.col("new"), payload))
+    identity, state = [*spec.keys, *spec.period, spec.sequence], F.struct(*payload)
+    stored = mark_superseded(within_reach(history, spec.keys, spec.valid_to), increment, spec)
+    versions = materialize(
+        stored.select(
+            *identity, state.alias("old"), F.when(~F.col("superseded"), state).alias("new")
+        )
+    ).rows.unionByName(increment.select(*identity, state.alias("new")), allowMissingColumns=True)
+    affected = materialize(within_reach(facts, on, day)).rows
+
+    grid = TimeGrid.of(versions, affected.select(*on), spec)
+    found = look_up(affected, on, day, versions, ["old", "new"], grid)
+    return found.where(differ(F.col("old"), F.col("new"), payload)).drop("valid_versions")
 
 
 def intersect(
@@ -101,8 +110,8 @@ def splice(
     corrected_keys = KeySet.counted(corrections, spec.keys)
     to_cut = corrected_keys.matching(history)
     grid = TimeGrid.of(corrections, to_cut.select(*spec.keys), spec)
-    winners = VersionLookup.of(corrections.withColumn(spec.sequence, F.col(order)), columns, grid)
-    calendar = winners.add_to(cut_calendar(corrections, spec), spec.keys, spec.valid_from, "fix")
+    fixes = corrections.withColumns({spec.sequence: F.col(order), "fix": F.struct(*columns)})
+    calendar = look_up(cut_calendar(fixes, spec), spec.keys, spec.valid_from, fixes, ["fix"], grid)
 
     pieces = grid.overlapping(to_cut, spec.keys, calendar, "_piece", how="left")
     fix = F.col("_piece.fix")
@@ -121,7 +130,7 @@ def _narrow_to(rows: DataFrame, partner: Column, spec: HistorySpec) -> DataFrame
 def uncovered(
     history: DataFrame, on: Sequence[str], target: DataFrame, spec: HistorySpec = STANDARD
 ) -> DataFrame:
-    """The distinct versions that point to a key of `target` which isn't valid on all their days.
+    """The versions that point to a key of `target` which isn't valid on all their days.
 
     Adds `first_uncovered_dt`, `uncovered_days` and `key_known`. Each target key has a running
     count of its valid days, so a version needs two binary searches, however many gaps it spans.
@@ -140,7 +149,7 @@ def uncovered(
     covered_days = valid_days_before(end, at_end) - valid_days_before(start, at_start)
     coverage = _coverage(target, spec).toDF(*on, "_stretches", "_starts")
     return (
-        splittable_join(history.where(all_present(on) & spec.has_days).distinct(), coverage, on)
+        splittable_join(history.where(all_present(on) & spec.has_days), coverage, on)
         .withColumn("_at_start", last_stretch_begun_by(start))
         .withColumn("_at_end", last_stretch_begun_by(end))
         .select(

@@ -8,33 +8,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.dates import after_all_days, before_all_days
+from varve.operators.skew import gather
 from varve.spec import STANDARD, HistorySpec
 
 
-def unite(
-    rows: DataFrame, by: Sequence[str], spec: HistorySpec = STANDARD, **additive: Column
-) -> DataFrame:
-    """Join the periods of each group that touch or overlap into longest unbroken stretches.
+def unite(rows: DataFrame, by: Sequence[str], spec: HistorySpec = STANDARD) -> DataFrame:
+    """Join the periods of each group that touch or overlap into longest unbroken stretches."""
+    start, end = spec.period
+
+    def longest_of_each_start(periods: DataFrame) -> DataFrame:
+        return periods.groupBy(*by, start).agg(F.max(end).alias(end))
+
+    periods = rows.where(spec.has_days).select(*by, start, end)
+    return stretches(gather(periods, by, longest_of_each_start), by, spec)
+
 
-    `additive` names aggregates that are taken for each start day and added up over a stretch.
-    Reducing to one row per start day first bounds each group's window by the calendar.
+def counted_periods(rows: DataFrame, by: Sequence[str], spec: HistorySpec = STANDARD) -> DataFrame:
+    """The periods of each group, gathered by group. Each stands for some distinct `versions`.
+
+    A hot group has each period once, so the calendar bounds its size.
     """
+    sequence = F.col(spec.sequence)
+
+    def one_of_each_period(periods: DataFrame) -> DataFrame:
+        return periods.groupBy(*by, *spec.period).agg(
+            F.max(sequence).alias(spec.sequence), F.count_distinct(sequence).alias("versions")
+        )
+
+    in_order = Window.partitionBy(*by).orderBy(spec.valid_from, sequence)
+    periods = rows.where(spec.has_days).select(
+        *by, *spec.period, sequence, F.lit(1).cast("bigint").alias("versions")
+    )
+    return (
+        gather(periods, by, one_of_each_period)
+        .withColumn("_is_copy", F.lag(sequence).over(in_order).eqNullSafe(sequence))
+        .where(~F.col("_is_copy"))
+        .select(*by, *spec.period, "versions")
+    )
+
+
+def earlier_reach(by: Sequence[str], spec: HistorySpec = STANDARD) -> Column:
+    """The latest end among the group's periods that come before this one; null for the first."""
+    in_order = Window.partitionBy(*by).orderBy(spec.valid_from)
+    return F.max(spec.valid_to).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def stretches(
+    gathered: DataFrame, by: Sequence[str], spec: HistorySpec, *figures: Column
+) -> DataFrame:
+    """The unbroken stretches of periods that are gathered by group, with their `figures`."""
     start, end = spec.period
-    in_order = Window.partitionBy(*by).orderBy(start)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by).orderBy(start).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.where(spec.has_days)
-        .groupBy(*by, start)
-        .agg(F.max(end).alias(end), *[figure.alias(name) for name, figure in additive.items()])
-        .withColumn("_reach", F.max(end).over(earlier))
-        .withColumn("_stretch", F.count_if(F.col("_reach") < F.col(start)).over(so_far))
+        gathered.withColumn("_follows_a_gap", earlier_reach(by, spec) < F.col(start))
+        .withColumn("_stretch", F.count_if("_follows_a_gap").over(so_far))
         .groupBy(*by, "_stretch")
-        .agg(
-            F.min(start).alias(start),
-            F.max(end).alias(end),
-            *[F.sum(name).alias(name) for name in additive],
-        )
+        .agg(F.min(start).alias(start), F.max(end).alias(end), *figures)
         .drop("_stretch")
     )
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
+from functools import reduce
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.values import all_present
+from varve.operators.bloom import KEYS_PER_BLOCK
 from varve.operators.exclusion import KeySet
 from varve.operators.increment import prepare
+from varve.operators.joins import BROADCAST_ROWS
 from varve.operators.merge import closed_keys, fold_batches
 from varve.operators.state import latest
 from varve.plans.maintenance import plan_delete
-from varve.sources.layout import Layout, Partition
+from varve.sources.layout import Layout, Partition, partition_values
 from varve.sources.publish import Attempt, Change, undo_rows
 from varve.sources.table import Table
 from varve.spec import STANDARD, HistorySpec
@@ -36,26 +41,51 @@ def plan_closures(
     spec: HistorySpec = STANDARD,
     where: Column | None = None,
     undoable: bool = False,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> Change:
     """Remove the open twins of `closures` for which `where` holds, and append `added`.
 
     Only the open partitions of months in which a closure starts are read and rewritten, all in
-    one job. Closed history is neither listed nor read, and partitions that merely gain rows keep
-    their files.
+    one job. Closed history isn't read, and partitions that merely gain rows keep their files.
+
+    The months with the fewest closures share one broadcast, as many of them as fit into it. Each
+    further month has a shuffle join of its own. Its survivors come out of that apart from those
+    of other months, so they make full files without a second shuffle.
     """
     layout = table.layout
     closures = closures.where(all_present(spec.twin_key))
     affected = layout.row_counts(closures.withColumn(spec.to_month, F.lit(spec.open_month)))
-    twins = KeySet(closures, spec.twin_key, sum(affected.values()), where)
     open_rows = table.read(affected)
+
+    def twins_in(partitions: Collection[Partition], limit: int) -> tuple[KeySet, DataFrame]:
+        months = [date.fromisoformat(partition_values(p)[spec.from_month]) for p in partitions]
+        in_months = F.col(spec.from_month).isin(months)
+        count = sum(affected[partition] for partition in partitions)
+        keys = KeySet(closures.where(in_months), spec.twin_key, count, where, limit)
+        return keys, open_rows.where(in_months)
+
+    light = _lightest(affected, broadcast_rows * KEYS_PER_BLOCK)
+    keys, rows = twins_in(light, broadcast_rows)
+    survivors, superseded = [keys.others(rows, regroup=layout.cluster)], [keys.matching(rows)]
+    for heavy in sorted(affected.keys() - light):
+        keys, rows = twins_in([heavy], limit=0)
+        survivors.append(keys.others(rows))
+        superseded.append(keys.matching(rows))
     return Change(
         replaced=set(affected),
-        rewritten=twins.others(open_rows, regroup=layout.cluster),
+        rewritten=reduce(DataFrame.union, survivors),
         added=layout.cluster(added),
-        removed=twins.matching(open_rows) if undoable else None,
+        removed=reduce(DataFrame.union, superseded) if undoable else None,
     )
 
 
+def _lightest(counts: Mapping[Partition, int], budget: int) -> set[Partition]:
+    """As many partitions as there is room for, those with the lowest counts first."""
+    ascending = sorted(counts, key=counts.get)
+    totals = accumulate(counts[partition] for partition in ascending)
+    return {partition for partition, total in zip(ascending, totals) if total <= budget}
+
+
 def plan_merge(
     table: Partitioned,
     increment: DataFrame,
@@ -78,7 +108,7 @@ def plan_upsert(
     Stored rows may be misfiled, so the key columns of the whole table are searched for them.
     """
     usable = feed.where(all_present([*spec.version_key, spec.valid_to]))
-    keys = KeySet(usable.select(spec.version_key), spec.version_key, usable.count())
+    keys = KeySet.counted(usable, spec.version_key)
     winners = prepare(latest(usable, spec.version_key, order), table.layout.schema, spec)
     return replace(plan_delete(table, keys), added=table.layout.cluster(winners))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from varve.operators.exclusion import KeySet
 from varve.sources.layout import Layout
 from varve.sources.publish import Change, ChangeId, publish
 from varve.sources.table import Table
@@ -45,15 +46,12 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return marked.where(~F.col("_seen")).drop("_seen")
 
 
-def lowest(rows: DataFrame, column: str) -> Any:
-    return rows.agg(F.min(column)).first()[0]
-
-
 class Ledger:
     """What each micro-batch brought, in Parquet files ordered by a column that grows over time.
 
     A batch looks back only as far as its lowest value of that column, and file statistics skip
     the rest. So the memory of a stream costs disk, not executor memory, and is rarely read.
+    What is shuffled grows with the batch, not with the ledger.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, schema: StructType, order: str):
@@ -69,13 +67,15 @@ class Ledger:
         ordered.write.mode("overwrite").parquet(f"{self._table.path}/{partition}")
         return self._table.read([partition]).drop(_BATCH_COLUMN)
 
+    def read(self, up_to_batch: int) -> DataFrame:
+        rows = self._table.read().where(F.col(_BATCH_COLUMN) <= up_to_batch)
+        return rows.drop(_BATCH_COLUMN)
+
     def since(self, value: Any, up_to_batch: int) -> DataFrame:
         """The recorded rows from `value` on."""
-        recent = F.col(self._order) >= F.lit(value)
-        rows = self._table.read().where(recent & (F.col(_BATCH_COLUMN) <= up_to_batch))
-        return rows.drop(_BATCH_COLUMN)
+        return self.read(up_to_batch).where(F.col(self._order) >= F.lit(value))
 
     def admit(self, batch: MicroBatch) -> DataFrame:
         """Record and return the distinct rows that no earlier batch has brought."""
-        earlier = self.since(lowest(batch.rows, self._order), batch.number - 1)
-        return self.record(unseen(batch.rows, earlier), batch.number)
+        alike = KeySet.counted(batch.rows, [self._order]).matching(self.read(batch.number - 1))
+        return self.record(unseen(batch.rows, alike), batch.number)

@@ -13,6 +13,7 @@ from varve.operators import changelog
 from varve.operators.changelog import LogSpec
 from varve.operators.exclusion import KeySet
 from varve.operators.state import latest
+from varve.plans.maintenance import plan_delete
 from varve.sources.layout import Layout
 from varve.sources.publish import Change
 from varve.sources.scratch import Stored, materialize, passing_scratch
@@ -58,32 +59,29 @@ def maintain_versions(stream: DataFrame, path: str, log: LogSpec, state_dir: str
 
 
 def maintain_current_state(
-    stream: DataFrame, path: str, log: LogSpec, state_dir: str, shards: int = 8
+    stream: DataFrame, path: str, log: LogSpec, state_dir: str
 ) -> DataStreamWriter:
-    """Keep the last change of each live key in a table at `path`, partitioned by `shard`.
+    """Keep the last change of each live key in a table at `path`, filed by its `change_month`.
 
     Spark's state store holds each key's last change, deletes included, so that an older change
-    arriving late can neither overwrite a row nor bring a deleted one back. A batch rewrites the
-    shards that its keys hash to; their number must stay the same for the life of the table.
+    arriving late can neither overwrite a row nor bring a deleted one back. A batch rewrites only
+    the months in which its keys had last changed.
     """
     spark, keys = stream.sparkSession, log.history.keys
-    last_changes = latest(stream, keys, log.order).withColumn("shard", F.pmod(F.hash(*keys), shards))
-    layout = Layout.of(last_changes.schema, ["shard"])
+    month = F.last_day(F.to_date(log.changed_at))
+    last_changes = latest(stream, keys, log.order).withColumn("change_month", month)
+    layout = Layout.of(last_changes.schema, ["change_month"])
     table = Table.open_or_start(spark, path, layout)
 
     def plan(changed: Stored) -> Change:
-        touched = set(changed.figures["partitions"])
         outdated = KeySet(changed.rows.select(*keys), keys, changed.count)
-        return Change(
-            replaced=touched,
-            rewritten=outdated.others(table.read(touched), regroup=layout.cluster),
-            added=layout.cluster(changed.rows.where(~log.is_delete)),
-        )
+        live = changed.rows.where(~log.is_delete)
+        return replace(plan_delete(table, outdated), added=layout.cluster(live))
 
     def apply(batch: MicroBatch) -> None:
         with passing_scratch(spark, "changes") as scratch:
             # Even a batch that is applied already must be computed: that commits Spark's state.
-            changed = materialize(batch.rows, scratch, partitions=F.collect_set(layout.partition))
+            changed = materialize(batch.rows, scratch)
             batch.publish_to(table, lambda _: plan(changed))
 
     return for_each_batch(last_changes, state_dir, apply).outputMode("update")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from varve.operators.exclusion import KeySet
 from varve.operators.increment import is_broken, prepare
 from varve.operators.merge import drop_overtaken, latest_closures
 from varve.plans.merging import plan_closures
@@ -16,7 +17,7 @@ from varve.sources.layout import Layout
 from varve.sources.publish import Change
 from varve.sources.table import Table
 from varve.spec import STANDARD, HistorySpec
-from varve.streaming.batches import Ledger, MicroBatch, for_each_batch, lowest, unseen
+from varve.streaming.batches import Ledger, MicroBatch, for_each_batch, unseen
 
 
 def merge_into(stream: DataFrame, replica: Replica, state_dir: str) -> DataStreamWriter:
@@ -30,7 +31,9 @@ def merge_into(stream: DataFrame, replica: Replica, state_dir: str) -> DataStrea
 
     def plan(batch: MicroBatch) -> Change:
         fresh = ledger.admit(batch)
-        no_older = ledger.since(lowest(fresh, spec.sequence), batch.number)
+        count, oldest = fresh.agg(F.count("*"), F.min(spec.sequence)).first()
+        own_keys = KeySet(fresh.select(*spec.keys), spec.keys, count)
+        no_older = own_keys.matching(ledger.since(oldest, batch.number))
         return plan_closures(
             table,
             closures=latest_closures(fresh, spec.sequence, spec),
@@ -59,13 +62,13 @@ def land(
     staging = Table.open_or_start(stream.sparkSession, staging_path, layout)
     quarantine = Table.open_or_start(stream.sparkSession, quarantine_path, layout)
 
-    def plan(table: Table, belongs: Column, oldest: int | None, batch: MicroBatch) -> Change:
-        landed = table.read().where(F.col(spec.sequence) >= F.lit(oldest))
-        return Change(added=layout.cluster(unseen(batch.rows.where(belongs), landed)))
+    def plan(table: Table, belongs: Column, numbers: KeySet, batch: MicroBatch) -> Change:
+        fresh = unseen(batch.rows.where(belongs), numbers.matching(table.read()))
+        return Change(added=layout.cluster(fresh))
 
     def apply(batch: MicroBatch) -> None:
-        oldest = lowest(batch.rows, spec.sequence)
-        batch.publish_to(staging, partial(plan, staging, ~is_broken(spec), oldest))
-        batch.publish_to(quarantine, partial(plan, quarantine, is_broken(spec), oldest))
+        numbers = KeySet.counted(batch.rows, [spec.sequence])
+        batch.publish_to(staging, partial(plan, staging, ~is_broken(spec), numbers))
+        batch.publish_to(quarantine, partial(plan, quarantine, is_broken(spec), numbers))
 
     return for_each_batch(rows, state_dir, apply)

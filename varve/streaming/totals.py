@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from varve.functions.dates import whole_seconds_between
 from varve.functions.schemas import no_rows
 from varve.operators.changelog import LogSpec
 from varve.plans.totals import Totals
+from varve.sources.folder import Folder
 from varve.sources.layout import Layout
 from varve.sources.publish import Change
 from varve.sources.scratch import passing_scratch
@@ -24,30 +26,24 @@ Summary = Callable[[DataFrame, DataFrame], DataFrame]
 
 def maintain_totals(
     stream: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
+    table: Table,
     totals: Totals,
     summarise: Summary,
     order: str,
     state_dir: str,
 ) -> DataStreamWriter:
-    """Fold the summary of each batch into the table at `path`.
+    """Fold the summary of each batch, which has the table's columns, into `table`.
 
     `order` is a column that is never null and roughly grows with time, such as the rows' id.
     """
-    spark = stream.sparkSession
-    nothing = no_rows(spark, stream.schema)
-    layout = Layout.of(summarise(nothing, nothing).schema, partition_by)
-    table = Table.open_or_start(spark, path, layout)
-    ledger = Ledger(spark, state_dir, stream.schema, order)
-
-    def apply(batch: MicroBatch) -> None:
-        with passing_scratch(spark, "totals") as scratch:
+    ledger = Ledger(table.spark, state_dir, stream.schema, order)
 
-            def plan(batch: MicroBatch) -> Change:
-                return totals.plan(table, summarise(ledger.admit(batch), batch.rows), scratch)
+    def plan(scratch: Folder, batch: MicroBatch) -> Change:
+        return totals.plan(table, summarise(ledger.admit(batch), batch.rows), scratch)
 
-            batch.publish_to(table, plan)
+    def apply(batch: MicroBatch) -> None:
+        with passing_scratch(table.spark, "totals") as scratch:
+            batch.publish_to(table, partial(plan, scratch))
 
     return for_each_batch(stream, state_dir, apply)
 
@@ -59,8 +55,8 @@ def monitor_changes(
     lag = whole_seconds_between(log.changed_at, log.received_at)
     is_first = F.col("_is_first")
 
-    def summarise(first_arrivals: DataFrame, received: DataFrame) -> DataFrame:
-        rows = first_arrivals.withColumn("_is_first", F.lit(True)).unionByName(
+    def summarise(fresh: DataFrame, received: DataFrame) -> DataFrame:
+        rows = fresh.withColumn("_is_first", F.lit(True)).unionByName(
             received.withColumn("_is_first", F.lit(False))
         )
         figures = rows.groupBy(F.to_date(log.changed_at).alias("change_dt"), log.operation).agg(
@@ -71,7 +67,10 @@ def monitor_changes(
         )
         return figures.withColumn("change_month", F.last_day("change_dt"))
 
-    sequence = log.history.sequence
-    arrivals = stream.select(sequence, log.operation, log.changed_at, log.received_at)
+    spark, sequence = stream.sparkSession, log.history.sequence
+    changes = stream.select(sequence, log.operation, log.changed_at, log.received_at)
+    nothing = no_rows(spark, changes.schema)
+    layout = Layout.of(summarise(nothing, nothing).schema, ["change_month"])
+    table = Table.open_or_start(spark, path, layout)
     totals = Totals("received_rows", sums=("changes", "late_changes"), maxima=("max_lag_seconds",))
-    return maintain_totals(arrivals, path, ["change_month"], totals, summarise, sequence, state_dir)
+    return maintain_totals(changes, table, totals, summarise, sequence, state_dir)
