@@ -64,7 +64,7 @@ class _Maker:
         return self.pick("a", "a", "a", "A", " a", "", "я🗝", None)
 
     def money(self) -> Decimal | None:
-        return self.pick(Decimal("-0.50"), Decimal("0.00"), Decimal("10.25"), Decimal("10.25"), None)
+        return self.pick(*map(Decimal, ["-0.50", "0.00", "10.25", "10.25"]), None)
 
     def moment(self) -> datetime:
         offset = timedelta(days=self.random.randint(0, 40), hours=self.pick(0, 0, 2, 23))

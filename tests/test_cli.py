@@ -26,9 +26,10 @@ def source(spark, tmp_path) -> str:
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "delta"])
 def test_load_merge_check(spark, source, tmp_path, capsys, caplog, file_format):
-    if file_format == "delta" and "delta" not in (spark.conf.get("spark.sql.extensions", None) or ""):
+    extensions = spark.conf.get("spark.sql.extensions", None) or ""
+    if file_format == "delta" and "delta" not in extensions:
         pytest.skip("the session has no Delta Lake extension")
-    where = ["--source", source, "--target", str(tmp_path), "--name", "tiny", "--format", file_format]
+    where = [f"--source={source}", f"--target={tmp_path}", "--name=tiny", f"--format={file_format}"]
     commands = [["load"], ["check", "--before-merge"], ["check"], ["merge"], ["merge"], ["check"]]
     with caplog.at_level(logging.INFO, "varve"):
         for command in commands:

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tests.support import bag, duck
-from varve.jobs import bank, estimates, loading
+from varve.jobs import bank, bank_sql, estimates, loading
 
 
 @pytest.fixture(params=["medium_lake", "messy_lake"])
@@ -49,8 +49,8 @@ def test_the_screen_misses_nothing_and_flags_few_others(spark, lake):
     exact = duck(lake).sql(f"""
         SELECT id, EXISTS (
             FROM account_incr i WHERE i.id = a.id AND i.eff_from_dt = a.eff_from_dt
-                AND last_day(i.eff_to_dt) <> {bank.OPEN_END_SQL})
-        FROM account_init a WHERE eff_to_month = {bank.OPEN_END_SQL}""")
+                AND last_day(i.eff_to_dt) <> {bank_sql.OPEN_END})
+        FROM account_init a WHERE eff_to_month = {bank_sql.OPEN_END}""")
     closed = dict(exact.fetchall())
     flags = estimates.approx_superseded_screen(spark, lake).collect()
     assert sorted(row.id for row in flags) == sorted(closed)
@@ -60,7 +60,7 @@ def test_the_screen_misses_nothing_and_flags_few_others(spark, lake):
 
 
 def test_a_sample_holds_whole_histories_of_a_tenth_of_the_ids(spark, lake, tmp_path):
-    columns = f"id, {bank.ACCOUNT_COLUMNS_SQL}, {bank.PERIOD_TEXT_SQL}"
+    columns = f"id, {bank_sql.ACCOUNT_COLUMNS}, {bank_sql.PERIOD_TEXT}"
     everything = duck(lake).sql(f"""
         SELECT 'init', {columns} FROM account_init
         UNION ALL SELECT 'incr', {columns} FROM account_incr WHERE id IS NOT NULL""")

@@ -46,7 +46,8 @@ def test_roots(spark, parents):
     for node in parents:
         path = path_up(parents, node)
         cyclic = parents[path[-1]] in parents
-        expected.append((node, None, None, True) if cyclic else (node, path[-1], len(path) - 1, False))
+        root, depth = (None, None) if cyclic else (path[-1], len(path) - 1)
+        expected.append((node, root, depth, cyclic))
     nodes = frame(spark, parents.items(), "id bigint, up bigint")
     assert bag(graph.roots(nodes, "id", "up")) == bag(expected)
 

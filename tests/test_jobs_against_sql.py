@@ -10,6 +10,7 @@ import pytest
 from tests.support import bag, duck
 from varve.jobs import (
     auditing,
+    dimensions,
     enrichment,
     estimates,
     history,
@@ -74,6 +75,11 @@ STATED = {
     enrichment.postings_as_of_join: enrichment.ENRICHED_POSTINGS_SQL,
     enrichment.temporal_join_holders: enrichment.LOANS_WITH_HOLDERS_SQL,
     enrichment.restated_postings: enrichment.RESTATED_POSTINGS_SQL,
+    dimensions.surrogate_version_keys: dimensions.VERSION_NUMBERS_SQL,
+    dimensions.infer_missing_holders: dimensions.MISSING_HOLDER_PERIODS_SQL,
+    dimensions.status_with_context: dimensions.STATUS_CONTEXT_SQL,
+    history.bitemporal_history: history.LOANS_WITH_BATCHES_SQL,
+    marts.balance_roll_forward: marts.BALANCE_MOVEMENTS_SQL,
     marts.month_end_mart: marts.MONTH_END_TOTALS_SQL,
     marts.daily_portfolio: marts.DAILY_TOTALS_SQL,
     marts.average_daily_balance: marts.MONTHLY_BALANCES_SQL,

@@ -18,7 +18,7 @@ def test_compaction_keeps_rows_and_ends_with_one_file_each(spark, messy_lake, tm
 
 def test_formats_and_codecs_differ_only_in_size_and_time(spark, messy_lake, tmp_path):
     report = tuning.format_codec_study(spark, messy_lake, str(tmp_path)).collect()
-    totals = duck(messy_lake).sql(tuning.MERGED_ACCOUNT_TOTALS_SQL).fetchone()
+    (totals,) = duck(messy_lake).sql(tuning.MERGED_ACCOUNT_TOTALS_SQL).fetchall()
     variants = list(product(("parquet", "orc"), ("snappy", "zstd")))
     assert bag(row[:6] for row in report) == bag((*variant, *totals) for variant in variants)
     for row in report:

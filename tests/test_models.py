@@ -5,13 +5,14 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from datetime import date
 from itertools import product
+from math import prod
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import OPEN, Version, bag, duck, frame, month_of
-from varve.jobs import bank, tuning
+from varve.jobs import bank, bank_sql, tuning
 from varve.models.closure_forecast import forecast_closures
 from varve.models.closure_risk import closure_risk
 from varve.models.merge_tuning import MergeSetting, rank_settings
@@ -21,7 +22,8 @@ FIRST_DAY, TODAY = date(2023, 7, 1), date(2024, 5, 31)
 
 def as_known_today(loans):
     end = F.when(F.col("eff_to_dt") > TODAY, OPEN).otherwise(F.col("eff_to_dt"))
-    return loans.where(F.col("eff_from_dt") <= TODAY).withColumn("eff_to_dt", end).drop("eff_to_month")
+    begun = loans.where(F.col("eff_from_dt") <= TODAY)
+    return begun.withColumn("eff_to_dt", end).drop("eff_to_month")
 
 
 def test_risk_ranks_and_sizes_next_months_closures(spark, medium_lake):
@@ -38,7 +40,7 @@ def test_risk_ranks_and_sizes_next_months_closures(spark, medium_lake):
 
 
 def test_every_valid_loan_gets_a_risk(spark, messy_lake):
-    valid = bank.loans_on_sql(f"SELECT DATE '{TODAY}' AS day")
+    valid = bank_sql.loans_on(f"SELECT DATE '{TODAY}' AS day")
     expected = duck(messy_lake).sql(f"SELECT id, eff_to_dt <= DATE '2024-06-30' FROM ({valid})")
     rows = tuning.closure_risk_model(spark, messy_lake).collect()
     assert bag(row[:2] for row in rows) == bag(expected.fetchall())
@@ -48,7 +50,8 @@ def test_every_valid_loan_gets_a_risk(spark, messy_lake):
 def test_risk_is_blind_to_the_future(spark, small_lake):
     loans = bank.read(spark, small_lake, "loan_replica")
     seeing = dict(closure_risk(loans, TODAY, 30, "product").collect())
-    blind = dict(closure_risk(as_known_today(loans).drop("change_no"), TODAY, 30, "product").collect())
+    known = as_known_today(loans).drop("change_no")
+    blind = dict(closure_risk(known, TODAY, 30, "product").collect())
     assert len(set(seeing.values())) > 10
     assert blind == pytest.approx(seeing)
 
@@ -62,7 +65,8 @@ def test_forecast_is_close_to_next_months_closures(spark, medium_lake):
 def test_forecast_counts_each_closure_once_and_is_blind_to_the_future(spark, messy_lake):
     expected = duck(messy_lake).sql(f"""
         SELECT product,
-            count(DISTINCT change_no) FILTER (eff_to_dt BETWEEN '{FIRST_DAY}' AND '{TODAY}') AS past,
+            count(DISTINCT change_no) FILTER (eff_to_dt BETWEEN '{FIRST_DAY}' AND '{TODAY}')
+                AS past,
             count(DISTINCT change_no) FILTER (last_day(eff_to_dt) = '2024-06-30')
         FROM loan_replica GROUP BY product HAVING past > 0""")
     rows = tuning.closure_volume_forecast(spark, messy_lake).collect()
@@ -91,7 +95,7 @@ def test_tuning_finds_a_fastest_setting_that_was_never_tried(spark):
     # Made-up timings in which each of the three settings has a factor of its own.
     factor = {"snappy": 1, "zstd": 1.3, 1000: 2, 8000: 1, 4: 1, 16: 1.2}
     grid = list(product(("snappy", "zstd"), (1000, 8000), (4, 16)))
-    seconds = {values: 10 * factor[values[0]] * factor[values[1]] * factor[values[2]] for values in grid}
+    seconds = {values: 10 * prod(factor[value] for value in values) for values in grid}
     tried = [(*grid[place], seconds[grid[place]]) for place in (0, 3, 5, 6)]
     trials = frame(spark, tried, "codec string, rows_per_file bigint, tasks int, seconds double")
     ranked = rank_settings(trials, [MergeSetting(*values) for values in grid]).collect()

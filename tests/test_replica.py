@@ -219,7 +219,8 @@ def test_a_catalog_table_lists_new_partitions_and_not_emptied_ones(spark, path,
 def test_versions_appear_whole_and_share_untouched_files(spark, path):
     table = VersionedTable(spark, path)
     table.load(STANDARD.with_months(frame(spark, STORED)), STANDARD.partition_by)
-    rival, first_files, early_reader = VersionedTable(spark, path), data_files(path), table.version()
+    rival = VersionedTable(spark, path)
+    first_files, early_reader = data_files(path), table.version()
     draft = table.version().changed_by(plan_merge(table.version(), frame(spark, BATCHES[1])))
     assert versions(VersionedTable(spark, path).version().read()) == bag(STORED)
 

@@ -7,15 +7,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import OPEN, Version, bag, data_files, frame, plan_of, settings
+from tests.support import OPEN, Version, bag, data_files, frame, plan_of, settings, versions
 from varve import STANDARD, Replica
 from varve.jobs import auditing, enrichment, history, marts, previews, reconciling
 from varve.operators.exclusion import KeySet
 from varve.operators.joins import splittable_join
-from varve.operators.merge import survivors
-from varve.plans.merging import plan_merge
+from varve.operators.merge import closed_keys, survivors
+from varve.plans.merging import plan_closures, plan_merge
 
 JAN, FEB, MAR = (date(2024, month, 10) for month in (1, 2, 3))
+BROADCAST, SHUFFLE = "BroadcastHashJoin", "SortMergeJoin"
 
 # Lets kilobytes behave as gigabytes do under the default settings.
 AS_IF_LARGE = {
@@ -52,7 +53,7 @@ def test_a_merge_reads_only_affected_open_partitions_and_shuffles_none(spark, tm
 
 @pytest.mark.parametrize(
     ("broadcast_rows", "joins"),
-    [(2000, {"BroadcastHashJoin"}), (50, {"BroadcastHashJoin", "SortMergeJoin"}), (1, {"SortMergeJoin"})],
+    [(2000, {BROADCAST}), (50, {BROADCAST, SHUFFLE}), (1, {SHUFFLE})],
     ids=["keys_broadcast", "filter_broadcast", "nothing_broadcast"],
 )
 def test_the_number_of_keys_picks_the_join_but_not_the_result(spark, broadcast_rows, joins):
@@ -66,7 +67,7 @@ def test_the_number_of_keys_picks_the_join_but_not_the_result(spark, broadcast_r
         others = key_set.others(table)
         assert bag(others) == bag(rows) - hit
         assert bag(key_set.matching(table)) == hit
-    assert {name for name in ("BroadcastHashJoin", "SortMergeJoin") if name in plan_of(others)} == joins
+    assert {name for name in (BROADCAST, SHUFFLE) if name in plan_of(others)} == joins
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, lopsided):
@@ -77,20 +78,60 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, lopsided):
     assert "skew=true" in plan_of(totals)
 
 
-def test_a_hot_version_is_split_in_the_merge(spark, lopsided):
+def test_a_hot_version_is_split_when_the_closures_are_too_many_to_broadcast(spark, lopsided):
     closures = STANDARD.with_months(frame(spark, [Version(1, JAN, FEB), Version(2, JAN, FEB)]))
+    keys = KeySet(closed_keys(closures), STANDARD.twin_key, count=2, broadcast_rows=0)
     with settings(spark, AS_IF_LARGE):
-        kept = survivors(lopsided, closures)
+        kept = keys.others(lopsided)
         assert len(kept.collect()) == 59_998
     assert "skew=true" in plan_of(kept)
 
 
+def test_a_hot_version_is_not_shuffled_for_a_few_closures(spark, lopsided):
+    closures = STANDARD.with_months(frame(spark, [Version(1, JAN, FEB), Version(2, JAN, FEB)]))
+    with settings(spark, AS_IF_LARGE):
+        kept = survivors(lopsided, closures)
+        assert len(kept.collect()) == 59_998
+    assert "ShuffleQueryStage" not in plan_of(kept)
+
+
+def test_heavy_months_are_shuffled_once_and_light_ones_share_a_broadcast(spark, tmp_path):
+    stored = [Version(key, start) for key in range(300) for start in (JAN, FEB, MAR)]
+    closing = {JAN: range(3), FEB: range(100), MAR: range(0, 300, 2)}
+    gone = [Version(key, start) for start, keys in closing.items() for key in keys]
+    closures = STANDARD.with_months(frame(spark, gone)).select(STANDARD.twin_key)
+    table = Replica.load(frame(spark, stored), str(tmp_path)).table
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        change = plan_closures(table, closures, undoable=True, broadcast_rows=1)
+        placed = change.rewritten.withColumn("task", F.spark_partition_id())
+        planned, rows = plan_of(placed), placed.collect()
+    assert bag(row[:5] for row in rows) == bag(stored) - bag(gone)
+    assert versions(change.removed) == bag(gone)
+    assert len({(row.task, row.eff_from_month) for row in rows}) == len({row.task for row in rows})
+    assert (planned.count(SHUFFLE), planned.count("REBALANCE")) == (3, 1)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, lopsided):
     with settings(spark, AS_IF_LARGE):
-        Replica.load(lopsided, str(tmp_path))
+        Replica.load(lopsided, str(tmp_path), computed=True)
     assert len(data_files(tmp_path)) == 8
 
 
+def test_counted_rows_are_cut_evenly_even_if_most_are_copies(spark, tmp_path):
+    rows = spark.range(0, 400_000, numPartitions=64).select(
+        F.when(F.col("id") < 100, F.col("id")).otherwise(0).alias("id"),
+        F.when(F.col("id") < 50, FEB).when(F.col("id") >= 100, JAN).alias("eff_from_dt"),
+        F.lit(OPEN).alias("eff_to_dt"),
+    )
+    stored = Replica.load(rows, str(tmp_path)).read()
+    files = stored.groupBy("eff_from_dt", "_metadata.file_name").count().collect()
+    small = [(day, count) for day, _, count in files if day != JAN]
+    assert bag(small) == bag([(FEB, 50), (None, 50)])
+    large = [count for day, _, count in files if day == JAN]
+    assert sum(large) == 399_900
+    assert len(large) > 1 and max(large) < 1.2 * min(large)
+
+
 @pytest.mark.parametrize(
     "job",
     [

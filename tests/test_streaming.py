@@ -31,7 +31,7 @@ def random_deliveries(monkeypatch) -> None:
 
 @pytest.fixture
 def crashes(monkeypatch) -> list[Exception]:
-    """Fail the second publication half-way and a later one just after its end; restart each time."""
+    """Fail the second publication half-way and the next just after its end; restart each time."""
     finish, start, calls, seen = Publication.finish, DataStreamWriter.start, count(1), []
 
     def failing(publication: Publication) -> None:

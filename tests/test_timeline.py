@@ -72,7 +72,8 @@ def test_deeply_nested_versions(spark):
 def test_united_stretches_cover_the_same_days_and_never_touch(spark, seed):
     rows = [row for row in tangle(seed) if row.id]
     united = unite(frame(spark, rows), ["id"])
-    assert bag(day_by_day(united)) == bag({(r.id, day) for r in rows for day in DAYS if r.covers(day)})
+    covered = {(row.id, day) for row in rows for day in DAYS if row.covers(day)}
+    assert bag(day_by_day(united)) == bag(covered)
     stretches = united.collect()
     assert not {(s.id, s.eff_from_dt) for s in stretches} & {(s.id, s.eff_to_dt) for s in stretches}
 

@@ -16,12 +16,14 @@ from varve.dataset import DataSet
 from varve.operators.reconcile import verdicts
 from varve.session import build_session
 
+_HELPER_MODULES = {"bank", "bank_sql"}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs in `varve.jobs`, by name."""
     found = {}
     for listed in pkgutil.iter_modules(jobs.__path__):
-        if listed.name == "bank":
+        if listed.name in _HELPER_MODULES:
             continue
         module = importlib.import_module(f"{jobs.__name__}.{listed.name}")
         for name, member in vars(module).items():

@@ -75,7 +75,8 @@ class DataSet:
         """
         increment = self.increment(spark) if merged else None
         stored = self.replica(spark).read()
-        counts = materialize(control_counts(self.snapshot(spark), increment, stored, self.spec)).rows
+        counted = control_counts(self.snapshot(spark), increment, stored, self.spec)
+        counts = materialize(counted).rows
         for ok, message in verdicts(counts).select("ok", "message").collect():
             log.log(logging.INFO if ok else logging.WARNING, "%s: %s", self.replica_path, message)
         return counts

@@ -5,12 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators import audit, temporal
 from varve.spec import STANDARD
 
+
+def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take control totals and the share of rows of each loan partition."""
+    loans = bank.read(spark, data_dir, "loan_replica")
+    return dates_as_text(audit.profile_partitions(loans, "balance"))
+
+
+def duplicate_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find loan versions stored more than once, and tell repeats from stale rows and conflicts."""
+    return dates_as_text(audit.duplicate_keys(bank.read(spark, data_dir, "loan_replica")))
+
+
+def open_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the loans that have several open rows, or none."""
+    return dates_as_text(audit.open_row_findings(bank.read(spark, data_dir, "loan_replica")))
+
+
+def validity_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which a loan has several valid versions, which would multiply facts."""
+    return dates_as_text(audit.overlaps(bank.read(spark, data_dir, "loan_replica")))
+
+
+def validity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the holes in a loan's history, the trace of versions that a load lost."""
+    return dates_as_text(audit.gaps(bank.read(spark, data_dir, "loan_replica")))
+
+
+def uncovered_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find loan versions that name a customer who has no valid version on some of their days."""
+    loans = bank.read(spark, data_dir, "loan_replica")
+    pointers = loans.select("change_no", "id", "holder_id", *STANDARD.period)
+    holders = bank.read(spark, data_dir, "holder_replica")
+    found = temporal.uncovered(pointers, ["holder_id"], holders)
+    report = found.drop(*STANDARD.period).withColumnRenamed("key_known", "holder_known")
+    return dates_as_text(report.distinct())
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
 PARTITION_PROFILE_SQL = f"""
-    SELECT {bank.PARTITION_TEXT_SQL}, count(*) AS row_count,
+    SELECT {bank_sql.PARTITION_TEXT}, count(*) AS row_count,
         count(*) / (SELECT count(*) FROM loan_replica) AS row_share,
         count(DISTINCT id) AS id_count, min(id) AS min_id, max(id) AS max_id,
         sum(balance)::DECIMAL(28, 2) AS balance_sum,
@@ -18,45 +57,27 @@ PARTITION_PROFILE_SQL = f"""
             OR eff_to_month IS DISTINCT FROM last_day(eff_to_dt)) AS misfiled_rows
     FROM loan_replica GROUP BY 1, 2"""
 
-
-def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take control totals and the share of rows of each loan partition."""
-    loans = bank.read(spark, data_dir, "loan_replica")
-    return dates_as_text(audit.profile_partitions(loans, "balance"))
-
-
 DUPLICATE_KEYS_SQL = f"""
     SELECT id, eff_from_dt::VARCHAR AS eff_from_dt, count(*) AS row_count,
         count(DISTINCT change_no) AS distinct_rows,
-        count(*) FILTER (eff_to_month = {bank.OPEN_END_SQL}) AS open_rows,
-        count(*) FILTER (eff_to_month <> {bank.OPEN_END_SQL}) AS closed_rows,
+        count(*) FILTER (eff_to_month = {bank_sql.OPEN_END}) AS open_rows,
+        count(*) FILTER (eff_to_month <> {bank_sql.OPEN_END}) AS closed_rows,
         CASE WHEN distinct_rows = 1 THEN 'repeated'
-            WHEN open_rows > 0 AND closed_rows > 0 THEN 'open_and_closed' ELSE 'conflict' END AS cause
+            WHEN open_rows > 0 AND closed_rows > 0 THEN 'open_and_closed'
+            ELSE 'conflict' END AS cause
     FROM loan_replica WHERE id IS NOT NULL AND eff_from_dt IS NOT NULL
     GROUP BY 1, 2 HAVING row_count > 1"""
 
-
-def duplicate_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find loan versions stored more than once; tell repeated loads from stale rows and conflicts."""
-    return dates_as_text(audit.duplicate_keys(bank.read(spark, data_dir, "loan_replica")))
-
-
 OPEN_ROW_FINDINGS_SQL = f"""
     SELECT id, if(open_rows = 0, 'none_open', 'many_open') AS finding, * EXCLUDE id
     FROM (
         SELECT id, count(*) AS row_count,
-            count(*) FILTER (eff_to_month = {bank.OPEN_END_SQL}) AS open_rows,
+            count(*) FILTER (eff_to_month = {bank_sql.OPEN_END}) AS open_rows,
             max(eff_from_dt)::VARCHAR AS last_from_dt,
-            (max(eff_to_dt) FILTER (eff_to_month <> {bank.OPEN_END_SQL}))::VARCHAR AS last_closed_dt
+            (max(eff_to_dt) FILTER (eff_to_month <> {bank_sql.OPEN_END}))::VARCHAR AS last_closed_dt
         FROM loan_replica WHERE id IS NOT NULL GROUP BY id)
     WHERE open_rows <> 1"""
 
-
-def open_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the loans that have several open rows, or none."""
-    return dates_as_text(audit.open_row_findings(bank.read(spark, data_dir, "loan_replica")))
-
-
 # Each stretch between two neighbouring start or end days of a loan, with the versions valid on it.
 _STRETCHES_SQL = """
     WITH periods AS (
@@ -64,9 +85,10 @@ _STRETCHES_SQL = """
         WHERE id IS NOT NULL AND eff_from_dt < eff_to_dt),
     days AS (SELECT DISTINCT id, unnest([eff_from_dt, eff_to_dt]) AS day FROM periods)
     SELECT id, day, lead(day) OVER (PARTITION BY id ORDER BY day) AS until,
-        (SELECT count(*) FROM periods p WHERE p.id = d.id AND eff_from_dt <= day AND day < eff_to_dt)
-            AS versions
+        (SELECT count(*) FROM periods p
+            WHERE p.id = d.id AND eff_from_dt <= day AND day < eff_to_dt) AS versions
     FROM days d"""
+
 OVERLAPS_SQL = f"""
     SELECT id, min(day)::VARCHAR AS overlap_from, max(until)::VARCHAR AS overlap_to,
         max(versions) AS max_versions
@@ -75,22 +97,10 @@ OVERLAPS_SQL = f"""
         FROM ({_STRETCHES_SQL}))
     WHERE versions >= 2 GROUP BY id, calm_before"""
 
-
-def validity_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a loan has several valid versions, which would multiply facts."""
-    return dates_as_text(audit.overlaps(bank.read(spark, data_dir, "loan_replica")))
-
-
 GAPS_SQL = f"""
     SELECT id, day::VARCHAR AS gap_from, until::VARCHAR AS gap_to, until - day AS gap_days
     FROM ({_STRETCHES_SQL}) WHERE versions = 0 AND until IS NOT NULL"""
 
-
-def validity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the holes in a loan's history, the trace of versions that a load lost."""
-    return dates_as_text(audit.gaps(bank.read(spark, data_dir, "loan_replica")))
-
-
 UNCOVERED_LOANS_SQL = """
     WITH loans AS (
         SELECT DISTINCT change_no, id, holder_id, eff_from_dt, eff_to_dt FROM loan_replica
@@ -108,14 +118,6 @@ UNCOVERED_LOANS_SQL = """
         EXISTS (FROM holder_replica h WHERE h.id = p.holder_id) AS holder_known
     FROM pieces p
     WHERE NOT EXISTS (
-        FROM holder_replica h WHERE h.id = p.holder_id AND h.eff_from_dt <= day AND day < h.eff_to_dt)
+        FROM holder_replica h
+        WHERE h.id = p.holder_id AND h.eff_from_dt <= day AND day < h.eff_to_dt)
     GROUP BY change_no, id, holder_id"""
-
-
-def uncovered_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find loan versions that name a customer who has no valid version on some of their days."""
-    loans = bank.read(spark, data_dir, "loan_replica")
-    pointers = loans.select("change_no", "id", "holder_id", *STANDARD.period)
-    found = temporal.uncovered(pointers, ["holder_id"], bank.read(spark, data_dir, "holder_replica"))
-    report = found.drop(*STANDARD.period).withColumnRenamed("key_known", "holder_known")
-    return dates_as_text(report.distinct())

@@ -1,8 +1,4 @@
-"""What the jobs know about the bank's lake, and the SQL that several of them share.
-
-Beside a job stands, where SQL can say it, a plain DuckDB statement of the same result. It is
-written for clarity rather than scale, and the tests compare the job with it.
-"""
+"""What the jobs know about the bank's lake."""
 
 from __future__ import annotations
 
@@ -50,75 +46,5 @@ def write(rows: DataFrame, path: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes its tables: `out_dir`, or else a new folder in the shared scratch space."""
+    """Where a job writes its tables: `out_dir`, or a new folder in the shared scratch space."""
     return out_dir or new_scratch(spark, "job").path
-
-
-ACCOUNT_COLUMNS_SQL = ", ".join(ACCOUNT_PAYLOAD)
-LOAN_COLUMNS_SQL = ", ".join(LOAN_PAYLOAD)
-PERIOD_TEXT_SQL = "eff_from_dt::VARCHAR AS eff_from_dt, eff_to_dt::VARCHAR AS eff_to_dt"
-MONTHS_TEXT_SQL = "eff_from_month::VARCHAR AS eff_from_month, eff_to_month::VARCHAR AS eff_to_month"
-PARTITION_TEXT_SQL = (
-    "eff_to_month::VARCHAR AS eff_to_month, eff_from_month::VARCHAR AS eff_from_month"
-)
-OPEN_END_SQL = "DATE '5999-12-31'"
-
-
-def stored_rows_sql(rows: str) -> str:
-    """The rows of a replica with their dates as text."""
-    return f"SELECT * REPLACE ({PERIOD_TEXT_SQL}, {MONTHS_TEXT_SQL}) FROM ({rows})"
-
-
-def with_months_sql(rows: str) -> str:
-    return f"""
-        SELECT *, last_day(eff_from_dt) AS eff_from_month, last_day(eff_to_dt) AS eff_to_month
-        FROM ({rows})"""
-
-
-def is_superseded_sql(increment: str, also: str = "true") -> str:
-    """The row `r` is open and has a closed twin `c` in the increment."""
-    return f"""EXISTS (
-        FROM ({increment}) c
-        WHERE r.eff_to_month = {OPEN_END_SQL} AND c.eff_to_month <> {OPEN_END_SQL}
-          AND c.id = r.id AND c.eff_from_dt = r.eff_from_dt AND c.eff_from_month = r.eff_from_month
-          AND {also})"""
-
-
-def merged_sql(replica: str, increment: str) -> str:
-    return f"""
-        SELECT r.* FROM {replica} r WHERE NOT {is_superseded_sql(increment)}
-        UNION ALL BY NAME FROM ({increment})"""
-
-
-def batches_merged_sql(feed: str) -> str:
-    """loan_replica after merging the batches of a feed one after the other."""
-    batches = with_months_sql(feed)
-    return f"""
-        SELECT r.* FROM loan_replica r WHERE NOT {is_superseded_sql(batches)}
-        UNION ALL BY NAME
-        SELECT r.* EXCLUDE (batch_no) FROM ({batches}) r
-        WHERE NOT {is_superseded_sql(batches, "c.batch_no > r.batch_no")}"""
-
-
-def loans_on_sql(days: str) -> str:
-    """The version that counts for each loan on each `day`."""
-    return f"""
-        SELECT day, l.* FROM ({days}) JOIN loan_replica l ON eff_from_dt <= day AND day < eff_to_dt
-        WHERE id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY change_no DESC) = 1"""
-
-
-def differences_sql(pairs: str, identity: str, columns: tuple[str, ...]) -> str:
-    """One row for each column in which the structs `old` and `new` of a pair differ."""
-    return " UNION ALL ".join(
-        f"""SELECT {identity}, '{name}' AS column_name,
-                old.{name}::VARCHAR AS old_value, new.{name}::VARCHAR AS new_value
-            FROM {pairs} WHERE old.{name} IS DISTINCT FROM new.{name}"""
-        for name in columns
-    )
-
-
-ACCOUNT_INCREMENT_SQL = with_months_sql(
-    f"SELECT id, {ACCOUNT_COLUMNS_SQL}, eff_from_dt, eff_to_dt FROM account_incr"
-)
-ACCOUNTS_AFTER_MERGE_SQL = merged_sql("account_init", ACCOUNT_INCREMENT_SQL)

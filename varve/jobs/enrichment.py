@@ -8,20 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators import temporal
 from varve.spec import STANDARD
 
 _POSTING = ("posting_id", "loan_id", "value_dt", "amount")
-_POSTINGS_SQL = f"SELECT DISTINCT {', '.join(_POSTING)} FROM loan_postings"
-_VALID_FOR_POSTING_SQL = "id = loan_id AND eff_from_dt <= value_dt AND value_dt < eff_to_dt"
-
-ENRICHED_POSTINGS_SQL = f"""
-    SELECT posting_id, loan_id, value_dt::VARCHAR AS value_dt, amount,
-        change_no, holder_id, branch_id, product, status, rate_bp,
-        count(DISTINCT change_no) OVER (PARTITION BY posting_id) AS valid_versions
-    FROM ({_POSTINGS_SQL}) LEFT JOIN loan_replica ON {_VALID_FOR_POSTING_SQL}
-    QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY change_no DESC) = 1"""
 
 
 def postings_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +23,6 @@ def postings_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates_as_text(temporal.as_of_join(postings, ["loan_id"], "value_dt", loans, terms))
 
 
-LOANS_WITH_HOLDERS_SQL = """
-    SELECT DISTINCT l.change_no AS loan_change_no, h.change_no AS holder_change_no,
-        l.id AS loan_id, holder_id, status, balance, segment, address.city,
-        greatest(l.eff_from_dt, h.eff_from_dt)::VARCHAR AS eff_from_dt,
-        least(l.eff_to_dt, h.eff_to_dt)::VARCHAR AS eff_to_dt
-    FROM loan_replica l JOIN holder_replica h
-        ON h.id = l.holder_id AND l.eff_from_dt < h.eff_to_dt AND h.eff_from_dt < l.eff_to_dt
-    WHERE l.id IS NOT NULL AND l.eff_from_dt < l.eff_to_dt AND h.eff_from_dt < h.eff_to_dt"""
-
-
 def temporal_join_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each loan version with each version of its customer that it shares days with."""
     loans = (
@@ -63,25 +44,6 @@ def temporal_join_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-RESTATED_POSTINGS_SQL = f"""
-    WITH before AS (
-        SELECT p.*, status, rate_bp
-        FROM ({_POSTINGS_SQL}) p LEFT JOIN loan_replica ON {_VALID_FOR_POSTING_SQL}
-        QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY change_no DESC) = 1),
-    after AS (
-        SELECT posting_id, status, rate_bp
-        FROM ({_POSTINGS_SQL})
-        LEFT JOIN ({bank.merged_sql("loan_replica", bank.with_months_sql("FROM loan_feed"))})
-            ON {_VALID_FOR_POSTING_SQL}
-        QUALIFY row_number() OVER (
-            PARTITION BY posting_id ORDER BY change_no DESC, batch_no DESC NULLS LAST) = 1)
-    SELECT posting_id, loan_id, value_dt::VARCHAR AS value_dt, amount,
-        b.status AS old_status, a.status AS new_status,
-        b.rate_bp AS old_rate_bp, a.rate_bp AS new_rate_bp
-    FROM before b JOIN after a USING (posting_id)
-    WHERE b.status IS DISTINCT FROM a.status OR b.rate_bp IS DISTINCT FROM a.rate_bp"""
-
-
 def restated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the postings whose loan status or rate is different once the feed is merged.
 
@@ -105,3 +67,44 @@ def restated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = ("old", "new")
     values = [F.col(side)[name].alias(f"{side}_{name}") for name in terms for side in sides]
     return dates_as_text(changed.select(*_POSTING, *values))
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+_POSTINGS_SQL = f"SELECT DISTINCT {', '.join(_POSTING)} FROM loan_postings"
+
+_VALID_FOR_POSTING_SQL = "id = loan_id AND eff_from_dt <= value_dt AND value_dt < eff_to_dt"
+
+ENRICHED_POSTINGS_SQL = f"""
+    SELECT posting_id, loan_id, value_dt::VARCHAR AS value_dt, amount,
+        change_no, holder_id, branch_id, product, status, rate_bp,
+        count(DISTINCT change_no) OVER (PARTITION BY posting_id) AS valid_versions
+    FROM ({_POSTINGS_SQL}) LEFT JOIN loan_replica ON {_VALID_FOR_POSTING_SQL}
+    QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY change_no DESC) = 1"""
+
+LOANS_WITH_HOLDERS_SQL = """
+    SELECT DISTINCT l.change_no AS loan_change_no, h.change_no AS holder_change_no,
+        l.id AS loan_id, holder_id, status, balance, segment, address.city,
+        greatest(l.eff_from_dt, h.eff_from_dt)::VARCHAR AS eff_from_dt,
+        least(l.eff_to_dt, h.eff_to_dt)::VARCHAR AS eff_to_dt
+    FROM loan_replica l JOIN holder_replica h
+        ON h.id = l.holder_id AND l.eff_from_dt < h.eff_to_dt AND h.eff_from_dt < l.eff_to_dt
+    WHERE l.id IS NOT NULL AND l.eff_from_dt < l.eff_to_dt AND h.eff_from_dt < h.eff_to_dt"""
+
+RESTATED_POSTINGS_SQL = f"""
+    WITH before AS (
+        SELECT p.*, status, rate_bp
+        FROM ({_POSTINGS_SQL}) p LEFT JOIN loan_replica ON {_VALID_FOR_POSTING_SQL}
+        QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY change_no DESC) = 1),
+    after AS (
+        SELECT posting_id, status, rate_bp
+        FROM ({_POSTINGS_SQL})
+        LEFT JOIN ({bank_sql.merged("loan_replica", bank_sql.with_months("FROM loan_feed"))})
+            ON {_VALID_FOR_POSTING_SQL}
+        QUALIFY row_number() OVER (
+            PARTITION BY posting_id ORDER BY change_no DESC, batch_no DESC NULLS LAST) = 1)
+    SELECT posting_id, loan_id, value_dt::VARCHAR AS value_dt, amount,
+        b.status AS old_status, a.status AS new_status,
+        b.rate_bp AS old_rate_bp, a.rate_bp AS new_rate_bp
+    FROM before b JOIN after a USING (posting_id)
+    WHERE b.status IS DISTINCT FROM a.status OR b.rate_bp IS DISTINCT FROM a.rate_bp"""

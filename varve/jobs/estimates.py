@@ -39,16 +39,19 @@ def approx_superseded_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates_as_text(summary.flag(snapshot.where(STANDARD.is_open).select(key), "candidate"))
 
 
-FREQUENT_VALUES_SQL = """
-    SELECT column_name, key_value, count(*) AS approx_rows
-    FROM (
-        UNPIVOT (SELECT COLUMNS('^(id|holder_id|branch_id|eff_from_dt)$')::VARCHAR FROM loan_replica)
-        ON COLUMNS(*) INTO NAME column_name VALUE key_value)
-    GROUP BY ALL HAVING 100 * count(*) >= (SELECT count(*) FROM loan_replica)"""
-
-
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the values that fill at least `share` of the loan rows and so skew joins and files."""
     loans = bank.read(spark, data_dir, "loan_replica")
     hot = sketches.frequent_values(loans, ["id", "holder_id", "branch_id", "eff_from_dt"], share)
     return hot.withColumnsRenamed({"value": "key_value", "row_count": "approx_rows"})
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+FREQUENT_VALUES_SQL = """
+    SELECT column_name, key_value, count(*) AS approx_rows
+    FROM (
+        UNPIVOT (
+            SELECT COLUMNS('^(id|holder_id|branch_id|eff_from_dt)$')::VARCHAR FROM loan_replica)
+        ON COLUMNS(*) INTO NAME column_name VALUE key_value)
+    GROUP BY ALL HAVING 100 * count(*) >= (SELECT count(*) FROM loan_replica)"""

@@ -8,14 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
-from varve.operators import sequence, state
-
-CURRENT_LOANS_SQL = f"""
-    SELECT id, {bank.LOAN_COLUMNS_SQL}, change_no, eff_from_dt::VARCHAR AS eff_from_dt,
-        count(*) OVER (PARTITION BY id) AS open_rows
-    FROM loan_replica WHERE id IS NOT NULL AND eff_to_month = {bank.OPEN_END_SQL}
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_no DESC) = 1"""
+from varve.jobs import bank, bank_sql
+from varve.operators import merge, sequence, state
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,31 +18,12 @@ def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates_as_text(state.current(loans, bank.LOAN_PAYLOAD))
 
 
-LOANS_ON_A_DAY_SQL = f"""
-    SELECT id, {bank.LOAN_COLUMNS_SQL}, change_no, {bank.PERIOD_TEXT_SQL}
-    FROM ({bank.loans_on_sql("SELECT DATE '2024-03-15' AS day")})"""
-
-
 def state_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 15)) -> DataFrame:
     """Reconstruct the source's loan table as it stood on a past day."""
     loans = bank.read(spark, data_dir, "loan_replica")
     return dates_as_text(state.as_of(loans, day, bank.LOAN_PAYLOAD))
 
 
-_CHANGED_NAMES_SQL = ", ".join(
-    f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in bank.LOAN_PAYLOAD
-)
-NET_CHANGES_SQL = f"""
-    SELECT id,
-        CASE WHEN o.day IS NULL THEN 'added' WHEN n.day IS NULL THEN 'removed' ELSE 'changed' END
-            AS kind,
-        if(kind = 'changed', concat_ws(',', {_CHANGED_NAMES_SQL}), NULL) AS changed_columns,
-        o.balance AS old_balance, n.balance AS new_balance
-    FROM ({bank.loans_on_sql("SELECT DATE '2023-12-31' AS day")}) o
-    FULL JOIN ({bank.loans_on_sql("SELECT DATE '2024-06-30' AS day")}) n USING (id)
-    WHERE changed_columns IS DISTINCT FROM ''"""
-
-
 def changes_between_dates(
     spark: SparkSession,
     data_dir: str,
@@ -62,27 +37,74 @@ def changes_between_dates(
     return changes.select("id", "kind", "changed_columns", *balances)
 
 
-_ONE_PER_START_SQL = """
-    FROM loan_replica WHERE id IS NOT NULL AND eff_from_dt IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id, eff_from_dt ORDER BY change_no DESC) = 1"""
-_IN_ORDER_SQL = "(PARTITION BY id ORDER BY eff_from_dt)"
-
-ATTRIBUTE_CHANGES_SQL = f"""
-    WITH pairs AS (
-        SELECT id, eff_from_dt, v AS new, lag(v) OVER {_IN_ORDER_SQL} AS old
-        FROM ({_ONE_PER_START_SQL}) v QUALIFY old IS NOT NULL)
-    {bank.differences_sql("pairs", "id, eff_from_dt::VARCHAR AS eff_from_dt", bank.LOAN_PAYLOAD)}"""
-
-
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn loan versions into an audit trail with one row for each change of each column."""
     loans = bank.read(spark, data_dir, "loan_replica")
     return dates_as_text(sequence.attribute_changes(loans, bank.LOAN_PAYLOAD))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each loan status leads to each other one, and after how many days."""
+    matrix = sequence.transitions(bank.read(spark, data_dir, "loan_replica"), "status")
+    return matrix.withColumnsRenamed(
+        {"from_value": "from_status", "to_value": "to_status", "keys": "loans"}
+    )
+
+
+def rechain_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild end dates from the next version's start, so that no loan has gaps or overlaps."""
+    return dates_as_text(sequence.rechain(bank.read(spark, data_dir, "loan_replica")))
+
+
+def collapse_unchanged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the loan history to the changes of holder, branch, status and rate."""
+    loans = bank.read(spark, data_dir, "loan_replica")
+    return dates_as_text(sequence.collapse(loans, ["holder_id", "branch_id", "status", "rate_bp"]))
+
+
+def bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each loan row which batch added and which removed it, to replay any past report."""
+    loans, feed = (bank.read(spark, data_dir, name) for name in ("loan_replica", "loan_feed"))
+    return dates_as_text(merge.stored_between(loans, feed, "batch_no"))
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+CURRENT_LOANS_SQL = f"""
+    SELECT id, {bank_sql.LOAN_COLUMNS}, change_no, eff_from_dt::VARCHAR AS eff_from_dt,
+        count(*) OVER (PARTITION BY id) AS open_rows
+    FROM loan_replica WHERE id IS NOT NULL AND eff_to_month = {bank_sql.OPEN_END}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_no DESC) = 1"""
+
+LOANS_ON_A_DAY_SQL = f"""
+    SELECT id, {bank_sql.LOAN_COLUMNS}, change_no, {bank_sql.PERIOD_TEXT}
+    FROM ({bank_sql.loans_on("SELECT DATE '2024-03-15' AS day")})"""
+
+_CHANGED_NAMES_SQL = ", ".join(
+    f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in bank.LOAN_PAYLOAD
+)
+
+NET_CHANGES_SQL = f"""
+    SELECT id,
+        CASE WHEN o.day IS NULL THEN 'added' WHEN n.day IS NULL THEN 'removed' ELSE 'changed' END
+            AS kind,
+        if(kind = 'changed', concat_ws(',', {_CHANGED_NAMES_SQL}), NULL) AS changed_columns,
+        o.balance AS old_balance, n.balance AS new_balance
+    FROM ({bank_sql.loans_on("SELECT DATE '2023-12-31' AS day")}) o
+    FULL JOIN ({bank_sql.loans_on("SELECT DATE '2024-06-30' AS day")}) n USING (id)
+    WHERE changed_columns IS DISTINCT FROM ''"""
+
+_IN_ORDER_SQL = "(PARTITION BY id ORDER BY eff_from_dt)"
+
+ATTRIBUTE_CHANGES_SQL = f"""
+    WITH pairs AS (
+        SELECT id, eff_from_dt, v AS new, lag(v) OVER {_IN_ORDER_SQL} AS old
+        FROM ({bank_sql.ONE_LOAN_PER_START}) v QUALIFY old IS NOT NULL)
+    {bank_sql.differences("pairs", "id, eff_from_dt::VARCHAR AS eff_from_dt", bank.LOAN_PAYLOAD)}"""
+
 STATUS_MATRIX_SQL = f"""
     WITH spells AS (
-        FROM ({_ONE_PER_START_SQL})
+        FROM ({bank_sql.ONE_LOAN_PER_START})
         QUALIFY row_number() OVER {_IN_ORDER_SQL} = 1
             OR status IS DISTINCT FROM lag(status) OVER {_IN_ORDER_SQL}),
     steps AS (
@@ -90,18 +112,10 @@ STATUS_MATRIX_SQL = f"""
             lead(eff_from_dt) OVER {_IN_ORDER_SQL} - eff_from_dt AS days
         FROM spells QUALIFY days IS NOT NULL)
     SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT id) AS loans,
-        avg(days) AS avg_days, count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS from_share
+        avg(days) AS avg_days,
+        count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS from_share
     FROM steps GROUP BY from_status, to_status"""
 
-
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each loan status leads to each other one, and after how many days."""
-    matrix = sequence.transitions(bank.read(spark, data_dir, "loan_replica"), "status")
-    return matrix.withColumnsRenamed(
-        {"from_value": "from_status", "to_value": "to_status", "keys": "loans"}
-    )
-
-
 RECHAINED_LOANS_SQL = f"""
     SELECT id, eff_from_dt::VARCHAR AS eff_from_dt, version_no, change_no,
         stored::VARCHAR AS old_eff_to_dt, until::VARCHAR AS eff_to_dt,
@@ -112,14 +126,8 @@ RECHAINED_LOANS_SQL = f"""
             coalesce(
                 lead(eff_from_dt) OVER {_IN_ORDER_SQL},
                 if(eff_to_dt < eff_from_dt, eff_from_dt, eff_to_dt),
-                {bank.OPEN_END_SQL}) AS until
-        FROM ({_ONE_PER_START_SQL}))"""
-
-
-def rechain_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild end dates from the next version's start, so that no loan has gaps or overlaps."""
-    return dates_as_text(sequence.rechain(bank.read(spark, data_dir, "loan_replica")))
-
+                {bank_sql.OPEN_END}) AS until
+        FROM ({bank_sql.ONE_LOAN_PER_START}))"""
 
 COLLAPSED_LOANS_SQL = """
     WITH versions AS (
@@ -132,14 +140,19 @@ COLLAPSED_LOANS_SQL = """
                 AND e.eff_from_dt < v.eff_from_dt AND v.eff_from_dt <= e.eff_to_dt) AS begins
         FROM versions v),
     numbered AS (
-        SELECT *, count(*) FILTER (begins) OVER (PARTITION BY id, tracked ORDER BY eff_from_dt) AS run
+        SELECT *,
+            count(*) FILTER (begins) OVER (PARTITION BY id, tracked ORDER BY eff_from_dt) AS run
         FROM marked)
     SELECT id, tracked.*, min(eff_from_dt)::VARCHAR AS eff_from_dt,
         max(eff_to_dt)::VARCHAR AS eff_to_dt, count(*) AS versions
     FROM numbered GROUP BY id, tracked, run"""
 
-
-def collapse_unchanged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the loan history to the changes of holder, branch, status and rate."""
-    loans = bank.read(spark, data_dir, "loan_replica")
-    return dates_as_text(sequence.collapse(loans, ["holder_id", "branch_id", "status", "rate_bp"]))
+LOANS_WITH_BATCHES_SQL = bank_sql.stored_rows(f"""
+    WITH feed AS ({bank_sql.with_months("FROM loan_feed")})
+    SELECT r.* EXCLUDE batch_no, batch_no AS added_by, (
+        SELECT min(c.batch_no) FROM feed c
+        WHERE r.eff_to_month = {bank_sql.OPEN_END} AND c.eff_to_month <> {bank_sql.OPEN_END}
+            AND c.id = r.id AND c.eff_from_dt = r.eff_from_dt
+            AND c.eff_from_month = r.eff_from_month
+            AND (r.batch_no IS NULL OR c.batch_no > r.batch_no)) AS removed_by
+    FROM (FROM loan_replica UNION ALL BY NAME FROM feed) r""")

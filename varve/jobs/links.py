@@ -8,10 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.values import or_zero
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators import graph, state
 from varve.spec import STANDARD
 
+
+def refinance_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give loans that replace each other one lasting key: the original loan of their chain."""
+    loans = bank.read(spark, data_dir, "loan_replica").where(STANDARD.has_key)
+    newest = state.latest(loans.select("id", "prev_id", "change_no"), ["id"], ["change_no"])
+    return graph.roots(newest, "id", "prev_id").withColumnRenamed("root", "root_id")
+
+
+def holder_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve duplicate customer records to one master id through their same-as links."""
+    members = graph.components(bank.read(spark, data_dir, "holder_replica"), "id", "same_as_id")
+    sized = graph.with_component_totals(members, F.count("*").alias("group_size"))
+    return sized.withColumnRenamed("component", "master_id")
+
+
+def branch_rollup_as_of(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 3, 31)
+) -> DataFrame:
+    """Roll loans and balances up the branch tree as it stood on the reporting day."""
+    own_business = (
+        state.as_of(bank.read(spark, data_dir, "loan_replica"), day, ["branch_id", "balance"])
+        .groupBy("branch_id")
+        .agg(F.count("*").alias("loans"), F.sum("balance").alias("balance_sum"))
+    )
+    valid = bank.read(spark, data_dir, "branch_replica").where(STANDARD.valid_on(day))
+    tree = state.latest(valid.select("id", "parent_id", "eff_from_dt"), ["id"], ["eff_from_dt"])
+    measures = {"branches": F.lit(1).cast("bigint")}
+    measures |= {name: or_zero(name) for name in ("loans", "balance_sum")}
+    branches = tree.withColumnRenamed("id", "branch_id").join(own_business, "branch_id", "left")
+    nodes = branches.withColumns(measures)
+    return graph.subtree_totals(nodes, "branch_id", "parent_id", list(measures))
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
 LOAN_ROOTS_SQL = """
     WITH RECURSIVE loans AS (
         SELECT id, prev_id FROM loan_replica WHERE id IS NOT NULL
@@ -23,14 +58,6 @@ LOAN_ROOTS_SQL = """
         SELECT l.id, root_id, depth + 1 FROM loans l JOIN rooted r ON l.prev_id = r.id)
     SELECT id, root_id, depth, root_id IS NULL AS cyclic FROM loans LEFT JOIN rooted USING (id)"""
 
-
-def refinance_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give loans that replace each other one lasting key: the original loan of their chain."""
-    loans = bank.read(spark, data_dir, "loan_replica").where(STANDARD.has_key)
-    newest = state.latest(loans.select("id", "prev_id", "change_no"), ["id"], ["change_no"])
-    return graph.roots(newest, "id", "prev_id").withColumnRenamed("root", "root_id")
-
-
 HOLDER_GROUPS_SQL = """
     WITH RECURSIVE holders AS (SELECT DISTINCT id FROM holder_replica WHERE id IS NOT NULL),
     pointers AS (
@@ -44,14 +71,6 @@ HOLDER_GROUPS_SQL = """
     SELECT id, min(origin) AS master_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
     FROM reach GROUP BY id"""
 
-
-def holder_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve duplicate customer records to one master id through their same-as links."""
-    members = graph.components(bank.read(spark, data_dir, "holder_replica"), "id", "same_as_id")
-    sized = graph.with_component_totals(members, F.count("*").alias("group_size"))
-    return sized.withColumnRenamed("component", "master_id")
-
-
 BRANCH_TOTALS_SQL = f"""
     WITH RECURSIVE branches AS (
         SELECT id, parent_id FROM branch_replica
@@ -63,23 +82,6 @@ BRANCH_TOTALS_SQL = f"""
         SELECT top, s.parent_id, b.id FROM subtrees s JOIN branches b ON b.parent_id = member)
     SELECT top AS branch_id, parent_id, count(DISTINCT member) AS branches, count(l.id) AS loans,
         coalesce(sum(balance), 0)::DECIMAL(28, 2) AS balance_sum
-    FROM subtrees LEFT JOIN ({bank.loans_on_sql("SELECT DATE '2024-03-31' AS day")}) l
+    FROM subtrees LEFT JOIN ({bank_sql.loans_on("SELECT DATE '2024-03-31' AS day")}) l
         ON l.branch_id = member
     GROUP BY top, parent_id"""
-
-
-def branch_rollup_as_of(
-    spark: SparkSession, data_dir: str, day: date = date(2024, 3, 31)
-) -> DataFrame:
-    """Roll loans and balances up the branch tree as it stood on the reporting day."""
-    own_business = (
-        state.as_of(bank.read(spark, data_dir, "loan_replica"), day, ["branch_id", "balance"])
-        .groupBy("branch_id")
-        .agg(F.count("*").alias("loans"), F.sum("balance").alias("balance_sum"))
-    )
-    valid = bank.read(spark, data_dir, "branch_replica").where(STANDARD.valid_on(day))
-    tree = state.latest(valid.select("id", "parent_id", "eff_from_dt"), ["id"], ["eff_from_dt"])
-    measures = {"branches": F.lit(1).cast("bigint")}
-    measures |= {name: or_zero(name) for name in ("loans", "balance_sum")}
-    branches = tree.withColumnRenamed("id", "branch_id").join(own_business, "branch_id", "left")
-    return graph.subtree_totals(branches.withColumns(measures), "branch_id", "parent_id", [*measures])

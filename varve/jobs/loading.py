@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from varve.dataset import DataSet
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators.changelog import versions_from_log
 from varve.operators.sketches import in_key_sample
 from varve.operators.state import increment_towards
 from varve.replica import Replica
-from varve.sources.layout import ORC
+from varve.sources.layout import ORC, Layout
 from varve.sources.table import Table
 from varve.spec import STANDARD
 
-LOADED_ACCOUNTS_SQL = bank.stored_rows_sql("FROM account_init")
-
 
 def init_load_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the account snapshot into a fresh Parquet replica partitioned by validity months."""
@@ -33,61 +31,29 @@ def init_load_orc(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return dates_as_text(accounts.load(spark).read())
 
 
-STORED_LOANS_SQL = bank.stored_rows_sql("FROM loan_replica")
-
-
 def migrate_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move the loans from ORC filed by start month first to Parquet filed by end month first."""
     out = bank.output_folder(spark, out_dir)
     loans = bank.read(spark, data_dir, "loan_replica")
-    old = Table.create(loans, f"{out}/loan_orc", [STANDARD.from_month, STANDARD.to_month], ORC)
+    start_month_first = [STANDARD.from_month, STANDARD.to_month]
+    old = Table.create(loans, f"{out}/loan_orc", start_month_first, ORC, Layout.balance)
     return dates_as_text(Replica.migrate(old, f"{out}/loan").read())
 
 
-CARD_VERSIONS_SQL = bank.stored_rows_sql(
-    bank.with_months_sql(f"""
-        WITH days AS (
-            SELECT id, changed_at::DATE AS day,
-                CASE WHEN op <> 'D' THEN struct_pack(holder_id, status, credit_limit) END AS state
-            FROM card_changelog
-            QUALIFY row_number() OVER (
-                PARTITION BY id, changed_at::DATE ORDER BY changed_at DESC, change_no DESC) = 1),
-        turns AS (
-            FROM days QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY day)),
-        runs AS (SELECT *, lead(day) OVER (PARTITION BY id ORDER BY day) AS next_day FROM turns)
-        SELECT id, state.*, day AS eff_from_dt, coalesce(next_day, {bank.OPEN_END_SQL}) AS eff_to_dt
-        FROM runs WHERE state IS NOT NULL""")
-)
-
-
 def versions_from_changelog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build a replica of card versions from the raw log of inserts, updates and deletes."""
-    versions = versions_from_log(bank.read(spark, data_dir, "card_changelog"), bank.CARD_LOG)
-    return dates_as_text(Replica.load(versions, f"{bank.output_folder(spark, out_dir)}/card").read())
-
-
-EXTRACT_INCREMENT_SQL = f"""
-    WITH held AS (
-        FROM loan_replica WHERE id IS NOT NULL AND eff_to_month = {bank.OPEN_END_SQL}
-        QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_no DESC) = 1),
-    unchanged AS (
-        SELECT id, {bank.LOAN_COLUMNS_SQL} FROM held
-        INTERSECT SELECT id, {bank.LOAN_COLUMNS_SQL} FROM loan_extract)
-    SELECT id, if(id IN (SELECT id FROM loan_extract), 'closed', 'ended') AS kind,
-        {bank.LOAN_COLUMNS_SQL}, eff_from_dt::VARCHAR AS eff_from_dt, '2024-08-12' AS eff_to_dt
-    FROM held ANTI JOIN unchanged USING (id)
-    UNION ALL
-    SELECT id, if(id IN (SELECT id FROM held), 'changed', 'new'),
-        {bank.LOAN_COLUMNS_SQL}, '2024-08-12', '5999-12-31'
-    FROM loan_extract ANTI JOIN unchanged USING (id)"""
+    changes = bank.read(spark, data_dir, "card_changelog")
+    path = f"{bank.output_folder(spark, out_dir)}/card"
+    cards = Replica.load(versions_from_log(changes, bank.CARD_LOG), path, computed=True)
+    return dates_as_text(cards.read())
 
 
 def increment_from_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = date(2024, 8, 12)
 ) -> DataFrame:
-    """Derive a loan increment from the full extract of `day`, for a source that sends no changes."""
+    """Derive a loan increment from the extract of `day`, for a source that sends no changes."""
     loans = bank.read(spark, data_dir, "loan_replica")
     increment = increment_towards(loans, bank.read(spark, data_dir, "loan_extract"), day)
     path = f"{bank.output_folder(spark, out_dir)}/loan_incr.parquet"
@@ -107,3 +73,41 @@ def sample_histories(
         return stored.select(origin, "id", *bank.ACCOUNT_PAYLOAD, *STANDARD.period)
 
     return dates_as_text(sample("init").union(sample("incr")))
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+LOADED_ACCOUNTS_SQL = bank_sql.stored_rows("FROM account_init")
+
+STORED_LOANS_SQL = bank_sql.stored_rows("FROM loan_replica")
+
+CARD_VERSIONS_SQL = bank_sql.stored_rows(
+    bank_sql.with_months(f"""
+        WITH days AS (
+            SELECT id, changed_at::DATE AS day,
+                CASE WHEN op <> 'D' THEN struct_pack(holder_id, status, credit_limit) END AS state
+            FROM card_changelog
+            QUALIFY row_number() OVER (
+                PARTITION BY id, changed_at::DATE ORDER BY changed_at DESC, change_no DESC) = 1),
+        turns AS (
+            FROM days
+            QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY day)),
+        runs AS (SELECT *, lead(day) OVER (PARTITION BY id ORDER BY day) AS next_day FROM turns)
+        SELECT id, state.*, day AS eff_from_dt, coalesce(next_day, {bank_sql.OPEN_END}) AS eff_to_dt
+        FROM runs WHERE state IS NOT NULL""")
+)
+
+EXTRACT_INCREMENT_SQL = f"""
+    WITH held AS (
+        FROM loan_replica WHERE id IS NOT NULL AND eff_to_month = {bank_sql.OPEN_END}
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_no DESC) = 1),
+    unchanged AS (
+        SELECT id, {bank_sql.LOAN_COLUMNS} FROM held
+        INTERSECT SELECT id, {bank_sql.LOAN_COLUMNS} FROM loan_extract)
+    SELECT id, if(id IN (SELECT id FROM loan_extract), 'closed', 'ended') AS kind,
+        {bank_sql.LOAN_COLUMNS}, eff_from_dt::VARCHAR AS eff_from_dt, '2024-08-12' AS eff_to_dt
+    FROM held ANTI JOIN unchanged USING (id)
+    UNION ALL
+    SELECT id, if(id IN (SELECT id FROM held), 'changed', 'new'),
+        {bank_sql.LOAN_COLUMNS}, '2024-08-12', '5999-12-31'
+    FROM loan_extract ANTI JOIN unchanged USING (id)"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import dates_as_text
 from varve.functions.values import or_zero
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators import series
 from varve.operators.merge import superseded
 from varve.plans.totals import Totals
@@ -22,15 +22,6 @@ FIRST_DAY = date(2023, 7, 1)
 LAST_DAY = date(2024, 6, 30)
 _MART_SHARDS = 4
 
-_DAYS_SQL = f"""
-    SELECT day::DATE AS day
-    FROM generate_series(DATE '{FIRST_DAY}', DATE '{LAST_DAY}', INTERVAL 1 DAY) AS days(day)"""
-
-MONTH_END_TOTALS_SQL = f"""
-    SELECT day::VARCHAR AS month_end, branch_id, product, count(*) AS loans,
-        count(DISTINCT holder_id) AS holders, sum(balance)::DECIMAL(28, 2) AS balance_sum
-    FROM ({bank.loans_on_sql(f"{_DAYS_SQL} WHERE day = last_day(day)")}) GROUP BY ALL"""
-
 
 def month_end_mart(
     spark: SparkSession,
@@ -41,8 +32,9 @@ def month_end_mart(
 ) -> DataFrame:
     """Store loans, customers and balances at every month end, by branch and product."""
     loans = bank.read(spark, data_dir, "loan_replica")
+    reported = ["branch_id", "product", "holder_id", "balance"]
     mart = (
-        series.month_end_states(loans, first, last, ["branch_id", "product", "holder_id", "balance"])
+        series.month_end_states(loans, first, last, reported)
         .groupBy("month_end", "branch_id", "product")
         .agg(
             F.count("*").alias("loans"),
@@ -54,18 +46,6 @@ def month_end_mart(
     return dates_as_text(Table.create(mart, path, ["month_end"]).read())
 
 
-DAILY_TOTALS_SQL = f"""
-    WITH today AS ({bank.loans_on_sql(_DAYS_SQL)}),
-    eve AS (
-        SELECT day + 1 AS day, id, change_no
-        FROM ({bank.loans_on_sql(f"SELECT day - 1 AS day FROM ({_DAYS_SQL})")}))
-    SELECT day::VARCHAR AS report_dt, count(today.change_no) AS loans,
-        count(today.change_no) FILTER (eve.change_no IS NULL) AS entered,
-        count(eve.change_no) FILTER (today.change_no IS NULL) AS exited,
-        coalesce(sum(balance), 0)::DECIMAL(28, 2) AS balance_sum
-    FROM today FULL JOIN eve USING (day, id) FULL JOIN ({_DAYS_SQL}) USING (day) GROUP BY 1"""
-
-
 def daily_portfolio(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
@@ -75,13 +55,6 @@ def daily_portfolio(
     return dates_as_text(days.withColumnsRenamed(names))
 
 
-MONTHLY_BALANCES_SQL = f"""
-    SELECT id, last_day(day)::VARCHAR AS month_end, count(*) AS valid_days,
-        count(balance) AS balance_days, sum(balance)::DOUBLE / count(balance) AS avg_balance,
-        max(balance) AS max_balance
-    FROM ({bank.loans_on_sql(_DAYS_SQL)}) GROUP BY ALL"""
-
-
 def average_daily_balance(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
@@ -92,10 +65,12 @@ def average_daily_balance(
     return dates_as_text(months.withColumnsRenamed(names))
 
 
-OPEN_ACCOUNT_TOTALS_SQL = f"""
-    SELECT branch_id, currency, status, count(*) AS open_rows,
-        coalesce(sum(balance), 0)::DECIMAL(28, 2) AS balance_sum
-    FROM ({bank.ACCOUNTS_AFTER_MERGE_SQL}) WHERE eff_to_month = {bank.OPEN_END_SQL} GROUP BY ALL"""
+def balance_roll_forward(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """Explain each product's monthly change in balance by new, ended, moved and changed loans."""
+    loans = bank.read(spark, data_dir, "loan_replica")
+    return dates_as_text(series.roll_forward(loans, first, last, "product", "balance"))
 
 
 def _open_account_totals(accounts: DataFrame) -> DataFrame:
@@ -121,3 +96,59 @@ def mart_incremental_refresh(
     with passing_scratch(spark, "mart") as scratch:
         publish(mart, ChangeId("account_incr", (0,)), lambda: totals.plan(mart, delta, scratch))
     return mart.read().drop("shard")
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+_DAYS_SQL = f"""
+    SELECT day::DATE AS day
+    FROM generate_series(DATE '{FIRST_DAY}', DATE '{LAST_DAY}', INTERVAL 1 DAY) AS days(day)"""
+
+MONTH_END_TOTALS_SQL = f"""
+    SELECT day::VARCHAR AS month_end, branch_id, product, count(*) AS loans,
+        count(DISTINCT holder_id) AS holders, sum(balance)::DECIMAL(28, 2) AS balance_sum
+    FROM ({bank_sql.loans_on(f"{_DAYS_SQL} WHERE day = last_day(day)")}) GROUP BY ALL"""
+
+DAILY_TOTALS_SQL = f"""
+    WITH today AS ({bank_sql.loans_on(_DAYS_SQL)}),
+    eve AS (
+        SELECT day + 1 AS day, id, change_no
+        FROM ({bank_sql.loans_on(f"SELECT day - 1 AS day FROM ({_DAYS_SQL})")}))
+    SELECT day::VARCHAR AS report_dt, count(today.change_no) AS loans,
+        count(today.change_no) FILTER (eve.change_no IS NULL) AS entered,
+        count(eve.change_no) FILTER (today.change_no IS NULL) AS exited,
+        coalesce(sum(balance), 0)::DECIMAL(28, 2) AS balance_sum
+    FROM today FULL JOIN eve USING (day, id) FULL JOIN ({_DAYS_SQL}) USING (day) GROUP BY 1"""
+
+MONTHLY_BALANCES_SQL = f"""
+    SELECT id, last_day(day)::VARCHAR AS month_end, count(*) AS valid_days,
+        count(balance) AS balance_days, sum(balance)::DOUBLE / count(balance) AS avg_balance,
+        max(balance) AS max_balance
+    FROM ({bank_sql.loans_on(_DAYS_SQL)}) GROUP BY ALL"""
+
+BALANCE_MOVEMENTS_SQL = f"""
+    WITH month_ends AS ({_DAYS_SQL} WHERE day = last_day(day)),
+    closing AS ({bank_sql.loans_on("FROM month_ends")}),
+    opening AS (
+        SELECT * REPLACE (last_day(day + 1) AS day)
+        FROM ({bank_sql.loans_on("SELECT day - day(day)::INT AS day FROM month_ends")})),
+    pairs AS (
+        SELECT day, o.product AS was, c.product AS now, o.balance AS old, c.balance AS new,
+            o.change_no IS NOT NULL AS opens, c.change_no IS NOT NULL AS closes,
+            CASE WHEN NOT (opens AND closes) THEN 'edge'
+                WHEN was IS DISTINCT FROM now THEN 'move' ELSE 'stay' END AS how
+        FROM opening o FULL JOIN closing c USING (day, id)),
+    sides AS (
+        SELECT day, was AS product, how, coalesce(old, 0) AS old, 0 AS new FROM pairs WHERE opens
+        UNION ALL SELECT day, now, how, 0, coalesce(new, 0) FROM pairs WHERE closes)
+    SELECT day::VARCHAR AS month_end, product, sum(old) AS opening,
+        sum(if(how = 'edge', new, 0)) AS entered, sum(if(how = 'edge', old, 0)) AS exited,
+        sum(if(how = 'move', new, 0)) AS moved_in, sum(if(how = 'move', old, 0)) AS moved_out,
+        sum(if(how = 'stay', new, 0)) - sum(if(how = 'stay', old, 0)) AS changed,
+        sum(new) AS closing
+    FROM sides GROUP BY ALL"""
+
+OPEN_ACCOUNT_TOTALS_SQL = f"""
+    SELECT branch_id, currency, status, count(*) AS open_rows,
+        coalesce(sum(balance), 0)::DECIMAL(28, 2) AS balance_sum
+    FROM ({bank_sql.ACCOUNTS_AFTER_MERGE}) WHERE eff_to_month = {bank_sql.OPEN_END} GROUP BY ALL"""

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from varve.dataset import DataSet
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.plans.merging import plan_merge
 from varve.replica import Replica
 from varve.sources import catalog
 from varve.sources.versions import VersionedTable
 from varve.spec import STANDARD
 
-MERGED_ACCOUNTS_SQL = bank.stored_rows_sql(bank.ACCOUNTS_AFTER_MERGE_SQL)
 
-
-def scd2_merge_in_place(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scd2_merge_in_place(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the account increment into a Parquet replica, rewriting only affected partitions."""
     accounts = DataSet(data_dir, bank.output_folder(spark, out_dir), "account", "parquet")
     accounts.load(spark)
@@ -35,11 +35,6 @@ def scd2_merge_staged_orc(
     return dates_as_text(accounts.merge(spark, "account_incr").read())
 
 
-MERGED_LOANS_SQL = bank.stored_rows_sql(
-    bank.merged_sql("loan_replica", bank.with_months_sql("SELECT * EXCLUDE batch_no FROM loan_feed"))
-)
-
-
 def merge_into_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table_name: str | None = None
 ) -> DataFrame:
@@ -52,20 +47,6 @@ def merge_into_history(
     return dates_as_text(spark.table(name).select(*others, STANDARD.from_month, STANDARD.to_month))
 
 
-_JUDGED_INCREMENT_SQL = f"""
-    SELECT *, CASE
-        WHEN id IS NULL THEN 'null_id'
-        WHEN eff_from_dt IS NULL THEN 'null_from'
-        WHEN eff_to_dt IS NULL THEN 'null_to'
-        WHEN eff_to_dt < eff_from_dt THEN 'inverted'
-        WHEN eff_to_dt >= DATE '5999-12-01' AND eff_to_dt <> {bank.OPEN_END_SQL} THEN 'bad_sentinel'
-        END AS reason
-    FROM ({bank.ACCOUNT_INCREMENT_SQL})"""
-MERGED_AND_QUARANTINED_SQL = bank.stored_rows_sql(f"""
-    {bank.merged_sql("account_init", f"{_JUDGED_INCREMENT_SQL} WHERE reason IS NULL")}
-    UNION ALL BY NAME {_JUDGED_INCREMENT_SQL} WHERE reason IS NOT NULL""")
-
-
 def merge_with_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -78,9 +59,6 @@ def merge_with_quarantine(
     return dates_as_text(replica.read().unionByName(rejected, allowMissingColumns=True))
 
 
-CAUGHT_UP_LOANS_SQL = bank.stored_rows_sql(bank.batches_merged_sql("FROM loan_feed"))
-
-
 def merge_batches_in_order(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -94,16 +72,6 @@ def merge_batches_in_order(
     return dates_as_text(resumed.read())
 
 
-UPSERTED_LOANS_SQL = bank.stored_rows_sql(f"""
-    WITH winners AS (
-        SELECT * EXCLUDE batch_no FROM ({bank.with_months_sql("FROM loan_feed")})
-        WHERE id IS NOT NULL AND eff_from_dt IS NOT NULL AND eff_to_dt IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY id, eff_from_dt ORDER BY change_no DESC, batch_no DESC) = 1)
-    FROM loan_replica ANTI JOIN winners USING (id, eff_from_dt)
-    UNION ALL BY NAME FROM winners""")
-
-
 def upsert_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the loan feed by version key, so that its latest image of each version wins."""
     replica = bank.store(spark, data_dir, "loan_replica", out_dir)
@@ -111,14 +79,6 @@ def upsert_versions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return dates_as_text(replica.read())
 
 
-MERGED_HOLDERS_SQL = f"""
-    SELECT id, full_name, segment, address.city, address.street, address IS NULL AS address_null,
-        if(tags IS NULL, NULL, coalesce(array_to_string(tags, ','), '')) AS tags,
-        erase_flag, updated_at, same_as_id, risk_grade, change_no,
-        {bank.PERIOD_TEXT_SQL}, {bank.MONTHS_TEXT_SQL}
-    FROM ({bank.merged_sql("holder_replica", bank.with_months_sql("FROM holder_incr"))})"""
-
-
 def merge_with_schema_change(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -135,15 +95,6 @@ def merge_with_schema_change(
     return dates_as_text(flat)
 
 
-VERSION_TOTALS_SQL = f"""
-    SELECT table_version, {bank.PARTITION_TEXT_SQL},
-        count(*) AS row_count, sum(balance)::DECIMAL(28, 2) AS balance_sum
-    FROM (
-        SELECT 0 AS table_version, * FROM account_init
-        UNION ALL SELECT 1, * FROM ({bank.ACCOUNTS_AFTER_MERGE_SQL}))
-    GROUP BY ALL"""
-
-
 def merge_atomic_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -163,3 +114,54 @@ def merge_atomic_publish(
         .groupBy("table_version", *STANDARD.partition_by)
         .agg(F.count("*").alias("row_count"), F.sum("balance").alias("balance_sum"))
     )
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+MERGED_ACCOUNTS_SQL = bank_sql.stored_rows(bank_sql.ACCOUNTS_AFTER_MERGE)
+
+MERGED_LOANS_SQL = bank_sql.stored_rows(
+    bank_sql.merged(
+        "loan_replica", bank_sql.with_months("SELECT * EXCLUDE batch_no FROM loan_feed")
+    )
+)
+
+_JUDGED_INCREMENT_SQL = f"""
+    SELECT *, CASE
+        WHEN id IS NULL THEN 'null_id'
+        WHEN eff_from_dt IS NULL THEN 'null_from'
+        WHEN eff_to_dt IS NULL THEN 'null_to'
+        WHEN eff_to_dt < eff_from_dt THEN 'inverted'
+        WHEN eff_to_dt >= DATE '5999-12-01' AND eff_to_dt <> {bank_sql.OPEN_END} THEN 'bad_sentinel'
+        END AS reason
+    FROM ({bank_sql.ACCOUNT_INCREMENT})"""
+
+MERGED_AND_QUARANTINED_SQL = bank_sql.stored_rows(f"""
+    {bank_sql.merged("account_init", f"{_JUDGED_INCREMENT_SQL} WHERE reason IS NULL")}
+    UNION ALL BY NAME {_JUDGED_INCREMENT_SQL} WHERE reason IS NOT NULL""")
+
+CAUGHT_UP_LOANS_SQL = bank_sql.stored_rows(bank_sql.batches_merged("FROM loan_feed"))
+
+UPSERTED_LOANS_SQL = bank_sql.stored_rows(f"""
+    WITH winners AS (
+        SELECT * EXCLUDE batch_no FROM ({bank_sql.with_months("FROM loan_feed")})
+        WHERE id IS NOT NULL AND eff_from_dt IS NOT NULL AND eff_to_dt IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY id, eff_from_dt ORDER BY change_no DESC, batch_no DESC) = 1)
+    FROM loan_replica ANTI JOIN winners USING (id, eff_from_dt)
+    UNION ALL BY NAME FROM winners""")
+
+MERGED_HOLDERS_SQL = f"""
+    SELECT id, full_name, segment, address.city, address.street, address IS NULL AS address_null,
+        if(tags IS NULL, NULL, coalesce(array_to_string(tags, ','), '')) AS tags,
+        erase_flag, updated_at, same_as_id, risk_grade, change_no,
+        {bank_sql.PERIOD_TEXT}, {bank_sql.MONTHS_TEXT}
+    FROM ({bank_sql.merged("holder_replica", bank_sql.with_months("FROM holder_incr"))})"""
+
+VERSION_TOTALS_SQL = f"""
+    SELECT table_version, {bank_sql.PARTITION_TEXT},
+        count(*) AS row_count, sum(balance)::DECIMAL(28, 2) AS balance_sum
+    FROM (
+        SELECT 0 AS table_version, * FROM account_init
+        UNION ALL SELECT 1, * FROM ({bank_sql.ACCOUNTS_AFTER_MERGE}))
+    GROUP BY ALL"""

@@ -5,57 +5,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators import inspection, merge
 
-_IS_SUPERSEDED_SQL = bank.is_superseded_sql(bank.ACCOUNT_INCREMENT_SQL)
+
+def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the open account partitions that the merge affects, and the rows that go and stay."""
+    return dates_as_text(merge.dry_run(*bank.account_delivery(spark, data_dir)))
+
+
+def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows that the account merge removes, closes and adds, for downstream consumers."""
+    changes = merge.change_feed(*bank.account_delivery(spark, data_dir))
+    return dates_as_text(bank.write(changes, f"{bank.output_folder(spark, out_dir)}/changes"))
+
+
+def classify_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each row of the account increment what it will do to the replica."""
+    return dates_as_text(inspection.classify(*bank.account_delivery(spark, data_dir)))
+
+
+def closure_payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find account closures that would rewrite history, as they differ from their open version."""
+    snapshot, increment = bank.account_delivery(spark, data_dir)
+    return dates_as_text(inspection.payload_drift(snapshot, increment, bank.ACCOUNT_PAYLOAD))
+
+
+def feed_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the closed, broken, repeated, resent and late rows and the new ids of each delivery."""
+    loans, feed = (bank.read(spark, data_dir, name) for name in ("loan_replica", "loan_feed"))
+    return inspection.delivery_report(loans, feed, "batch_no")
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+_IS_SUPERSEDED_SQL = bank_sql.is_superseded(bank_sql.ACCOUNT_INCREMENT)
 
 MERGE_IMPACT_SQL = f"""
     WITH closing AS (
-        SELECT eff_from_month, count(*) AS closed_rows FROM ({bank.ACCOUNT_INCREMENT_SQL})
-        WHERE eff_to_month <> {bank.OPEN_END_SQL} AND eff_from_month IS NOT NULL GROUP BY ALL),
+        SELECT eff_from_month, count(*) AS closed_rows FROM ({bank_sql.ACCOUNT_INCREMENT})
+        WHERE eff_to_month <> {bank_sql.OPEN_END} AND eff_from_month IS NOT NULL GROUP BY ALL),
     stored AS (
         SELECT eff_from_month, {_IS_SUPERSEDED_SQL} AS superseded
-        FROM account_init r WHERE eff_to_month = {bank.OPEN_END_SQL})
+        FROM account_init r WHERE eff_to_month = {bank_sql.OPEN_END})
     SELECT eff_from_month::VARCHAR AS eff_from_month, closed_rows, count(superseded) AS open_rows,
         count(*) FILTER (superseded) AS superseded_rows,
         open_rows - superseded_rows AS surviving_rows,
         open_rows > 0 AND surviving_rows = 0 AS emptied
     FROM closing LEFT JOIN stored USING (eff_from_month) GROUP BY 1, 2"""
 
-
-def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the open account partitions that the merge affects, and the rows that go and stay."""
-    return dates_as_text(merge.dry_run(*bank.account_delivery(spark, data_dir)))
-
-
-MERGE_CHANGES_SQL = bank.stored_rows_sql(f"""
+MERGE_CHANGES_SQL = bank_sql.stored_rows(f"""
     WITH removed AS (SELECT r.* FROM account_init r WHERE {_IS_SUPERSEDED_SQL})
     SELECT 'removed' AS change_type, * FROM removed
     UNION ALL
-    SELECT if(i.eff_to_month <> {bank.OPEN_END_SQL} AND EXISTS (
+    SELECT if(i.eff_to_month <> {bank_sql.OPEN_END} AND EXISTS (
             FROM removed r WHERE r.id = i.id AND r.eff_from_dt = i.eff_from_dt
                 AND r.eff_from_month = i.eff_from_month),
         'closing', 'added'), i.*
-    FROM ({bank.ACCOUNT_INCREMENT_SQL}) i""")
-
-
-def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the rows that the account merge removes, closes and adds, for downstream consumers."""
-    changes = merge.change_feed(*bank.account_delivery(spark, data_dir))
-    return dates_as_text(bank.write(changes, f"{bank.output_folder(spark, out_dir)}/changes"))
-
+    FROM ({bank_sql.ACCOUNT_INCREMENT}) i""")
 
 INCREMENT_CLASSES_SQL = f"""
     WITH facts AS (
-        SELECT *, eff_to_month = {bank.OPEN_END_SQL} AS is_open,
+        SELECT *, eff_to_month = {bank_sql.OPEN_END} AS is_open,
             EXISTS (
                 FROM account_init a
                 WHERE a.id = i.id AND a.eff_from_dt = i.eff_from_dt
-                    AND a.eff_from_month = i.eff_from_month AND a.eff_to_month = {bank.OPEN_END_SQL}
+                    AND a.eff_from_month = i.eff_from_month AND a.eff_to_month = {bank_sql.OPEN_END}
             ) AS has_twin
-        FROM ({bank.ACCOUNT_INCREMENT_SQL}) i)
-    SELECT id, {bank.PERIOD_TEXT_SQL},
+        FROM ({bank_sql.ACCOUNT_INCREMENT}) i)
+    SELECT id, {bank_sql.PERIOD_TEXT},
         CASE
             WHEN id IS NULL OR (eff_to_dt >= eff_from_dt) IS NOT TRUE THEN 'invalid'
             WHEN id NOT IN (SELECT id FROM account_init) THEN 'new_id'
@@ -65,26 +83,13 @@ INCREMENT_CLASSES_SQL = f"""
         count(*) OVER (PARTITION BY id, eff_from_dt) AS key_rows
     FROM facts"""
 
-
-def classify_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each row of the account increment what it will do to the replica."""
-    return dates_as_text(inspection.classify(*bank.account_delivery(spark, data_dir)))
-
-
 PAYLOAD_DRIFT_SQL = f"""
     WITH pairs AS (
         SELECT a.id, a.eff_from_dt, i.eff_to_dt, a AS old, i AS new
         FROM account_init a JOIN account_incr i ON a.id = i.id AND a.eff_from_dt = i.eff_from_dt
-        WHERE a.eff_to_month = {bank.OPEN_END_SQL} AND last_day(i.eff_to_dt) <> {bank.OPEN_END_SQL})
+        WHERE a.eff_to_month = {bank_sql.OPEN_END} AND last_day(i.eff_to_dt) <> {bank_sql.OPEN_END})
     SELECT DISTINCT *
-    FROM ({bank.differences_sql("pairs", f"id, {bank.PERIOD_TEXT_SQL}", bank.ACCOUNT_PAYLOAD)})"""
-
-
-def closure_payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find account closures that would rewrite history, as they differ from their open version."""
-    snapshot, increment = bank.account_delivery(spark, data_dir)
-    return dates_as_text(inspection.payload_drift(snapshot, increment, bank.ACCOUNT_PAYLOAD))
-
+    FROM ({bank_sql.differences("pairs", f"id, {bank_sql.PERIOD_TEXT}", bank.ACCOUNT_PAYLOAD)})"""
 
 DELIVERY_REPORT_SQL = f"""
     WITH facts AS (
@@ -96,17 +101,11 @@ DELIVERY_REPORT_SQL = f"""
             EXISTS (FROM loan_replica r WHERE r.id = f.id) AS stored
         FROM loan_feed f)
     SELECT batch_no, count(*) AS row_count,
-        count(*) FILTER (eff_to_dt = {bank.OPEN_END_SQL}) AS open_rows,
-        count(*) FILTER (eff_to_dt <> {bank.OPEN_END_SQL}) AS closed_rows,
+        count(*) FILTER (eff_to_dt = {bank_sql.OPEN_END}) AS open_rows,
+        count(*) FILTER (eff_to_dt <> {bank_sql.OPEN_END}) AS closed_rows,
         count(*) FILTER (id IS NULL OR (eff_to_dt >= eff_from_dt) IS NOT TRUE) AS broken_rows,
         count(*) - count(DISTINCT change_no) AS repeated_rows,
         count(*) FILTER (resent) AS resent_rows,
         count(*) FILTER (NOT resent AND highest_before > change_no) AS late_rows,
         count(DISTINCT id) FILTER (NOT stored AND highest_before IS NULL) AS new_ids
     FROM facts GROUP BY batch_no"""
-
-
-def feed_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the closed, broken, repeated, resent and late rows and the new ids of each delivery."""
-    loans, feed = (bank.read(spark, data_dir, name) for name in ("loan_replica", "loan_feed"))
-    return inspection.delivery_report(loans, feed, "batch_no")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.dataset import DataSet
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators import reconcile
 from varve.operators.increment import prepare
 from varve.operators.merge import fold_batches, merge
@@ -23,18 +23,6 @@ def _loaded_and_merged(
     return accounts
 
 
-CONTROL_COUNTS_SQL = f"""
-    SELECT *, init_rows + new_rows = open_result AS open_ok, closed_incr = closed_result AS closed_ok
-    FROM (
-        SELECT (SELECT count(*) FROM account_init) AS init_rows,
-            (SELECT count(*) FROM account_incr WHERE id > (SELECT count(*) FROM account_init))
-                AS new_rows,
-            (SELECT count(*) FROM account_incr WHERE eff_to_dt <> {bank.OPEN_END_SQL}) AS closed_incr,
-            count(*) FILTER (eff_to_month = {bank.OPEN_END_SQL}) AS open_result,
-            count(*) FILTER (eff_to_month <> {bank.OPEN_END_SQL}) AS closed_result
-        FROM ({bank.ACCOUNTS_AFTER_MERGE_SQL}))"""
-
-
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the control counts that the account merge will give, without storing anything."""
     snapshot, increment = bank.account_delivery(spark, data_dir)
@@ -48,37 +36,11 @@ def reconcile_counts_orc(
     return _loaded_and_merged(spark, data_dir, out_dir, "orc").check(spark)
 
 
-VERDICTS_SQL = f"""
-    WITH counts AS ({CONTROL_COUNTS_SQL}),
-    checks(check_name, title, expected, actual) AS (
-        SELECT 'open', 'Open', init_rows + new_rows, open_result FROM counts
-        UNION ALL SELECT 'closed', 'Closed', closed_incr, closed_result FROM counts)
-    SELECT check_name, expected, actual, expected = actual AS ok,
-        if(ok, title || ' records match: ' || actual,
-            'ERROR: Expected ' || check_name || ' records: ' || expected || ', actual: ' || actual)
-            AS message
-    FROM checks"""
-
-
 def reconcile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Say in one line each whether the open and the closed rows of the merged accounts add up."""
     return reconcile.verdicts(_loaded_and_merged(spark, data_dir, out_dir, "parquet").check(spark))
 
 
-STAGE_CHECKS_SQL = f"""
-    WITH stages AS (
-        SELECT 'loaded' AS stage, count(*) AS expected_open,
-            count(*) FILTER (eff_to_month = {bank.OPEN_END_SQL}) AS open_rows, 0 AS expected_closed,
-            count(*) FILTER (eff_to_month <> {bank.OPEN_END_SQL}) AS closed_rows
-        FROM account_init
-        UNION ALL
-        SELECT 'merged', init_rows + new_rows, open_result, closed_incr, closed_result
-        FROM ({CONTROL_COUNTS_SQL}))
-    SELECT unnest(['parquet', 'orc']) AS file_format, *,
-        expected_open = open_rows AND expected_closed = closed_rows AS ok
-    FROM stages"""
-
-
 def load_merge_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run load, check, merge and check on the accounts, once in Parquet and once in ORC."""
     out = bank.output_folder(spark, out_dir)
@@ -105,6 +67,60 @@ def load_merge_check(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return reduce(DataFrame.union, lines)
 
 
+def reconcile_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain a failed open-row check by the accounts whose open rows differ from the expected."""
+    snapshot, increment = bank.account_delivery(spark, data_dir)
+    return reconcile.open_rows_by_id(snapshot, increment, merge(snapshot, increment))
+
+
+def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the loans after all batches with the source's full extract, by key and by value."""
+    loans = bank.read(spark, data_dir, "loan_replica")
+    backlog = fold_batches(bank.read(spark, data_dir, "loan_feed"), "batch_no")
+    caught_up = merge(loans, prepare(backlog, loans.schema))
+    extract = bank.read(spark, data_dir, "loan_extract")
+    return reconcile.against_extract(caught_up, extract, bank.LOAN_PAYLOAD)
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+CONTROL_COUNTS_SQL = f"""
+    SELECT *, init_rows + new_rows = open_result AS open_ok,
+        closed_incr = closed_result AS closed_ok
+    FROM (
+        SELECT (SELECT count(*) FROM account_init) AS init_rows,
+            (SELECT count(*) FROM account_incr WHERE id > (SELECT count(*) FROM account_init))
+                AS new_rows,
+            (SELECT count(*) FROM account_incr WHERE eff_to_dt <> {bank_sql.OPEN_END})
+                AS closed_incr,
+            count(*) FILTER (eff_to_month = {bank_sql.OPEN_END}) AS open_result,
+            count(*) FILTER (eff_to_month <> {bank_sql.OPEN_END}) AS closed_result
+        FROM ({bank_sql.ACCOUNTS_AFTER_MERGE}))"""
+
+VERDICTS_SQL = f"""
+    WITH counts AS ({CONTROL_COUNTS_SQL}),
+    checks(check_name, title, expected, actual) AS (
+        SELECT 'open', 'Open', init_rows + new_rows, open_result FROM counts
+        UNION ALL SELECT 'closed', 'Closed', closed_incr, closed_result FROM counts)
+    SELECT check_name, expected, actual, expected = actual AS ok,
+        if(ok, title || ' records match: ' || actual,
+            'ERROR: Expected ' || check_name || ' records: ' || expected || ', actual: ' || actual)
+            AS message
+    FROM checks"""
+
+STAGE_CHECKS_SQL = f"""
+    WITH stages AS (
+        SELECT 'loaded' AS stage, count(*) AS expected_open,
+            count(*) FILTER (eff_to_month = {bank_sql.OPEN_END}) AS open_rows, 0 AS expected_closed,
+            count(*) FILTER (eff_to_month <> {bank_sql.OPEN_END}) AS closed_rows
+        FROM account_init
+        UNION ALL
+        SELECT 'merged', init_rows + new_rows, open_result, closed_incr, closed_result
+        FROM ({CONTROL_COUNTS_SQL}))
+    SELECT unnest(['parquet', 'orc']) AS file_format, *,
+        expected_open = open_rows AND expected_closed = closed_rows AS ok
+    FROM stages"""
+
 OPEN_ROWS_BY_ID_SQL = f"""
     SELECT id, count(*) FILTER (origin = 'init') AS init_rows,
         count(*) FILTER (origin = 'incr') AS incr_rows,
@@ -113,36 +129,20 @@ OPEN_ROWS_BY_ID_SQL = f"""
     FROM (
         SELECT id, 'init' AS origin FROM account_init
         UNION ALL SELECT id, 'incr' FROM account_incr
-        UNION ALL SELECT id, 'open' FROM ({bank.ACCOUNTS_AFTER_MERGE_SQL})
-        WHERE eff_to_month = {bank.OPEN_END_SQL})
+        UNION ALL SELECT id, 'open' FROM ({bank_sql.ACCOUNTS_AFTER_MERGE})
+        WHERE eff_to_month = {bank_sql.OPEN_END})
     GROUP BY id
     HAVING init_rows + if(id > (SELECT count(*) FROM account_init), incr_rows, 0) <> open_rows"""
 
-
-def reconcile_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain a failed open-row check by the accounts whose open rows differ from the expected."""
-    snapshot, increment = bank.account_delivery(spark, data_dir)
-    return reconcile.open_rows_by_id(snapshot, increment, merge(snapshot, increment))
-
-
 SOURCE_FINDINGS_SQL = f"""
     WITH held AS (
-        SELECT id, count(*) AS open_rows, first(struct_pack({bank.LOAN_COLUMNS_SQL})) AS ours
-        FROM ({bank.batches_merged_sql("FROM loan_feed")})
-        WHERE id IS NOT NULL AND eff_to_month = {bank.OPEN_END_SQL} GROUP BY id),
-    live AS (SELECT id, struct_pack({bank.LOAN_COLUMNS_SQL}) AS theirs FROM loan_extract)
+        SELECT id, count(*) AS open_rows, first(struct_pack({bank_sql.LOAN_COLUMNS})) AS ours
+        FROM ({bank_sql.batches_merged("FROM loan_feed")})
+        WHERE id IS NOT NULL AND eff_to_month = {bank_sql.OPEN_END} GROUP BY id),
+    live AS (SELECT id, struct_pack({bank_sql.LOAN_COLUMNS}) AS theirs FROM loan_extract)
     SELECT id,
         CASE WHEN ours IS NULL THEN 'missing' WHEN theirs IS NULL THEN 'surplus'
             WHEN open_rows > 1 THEN 'multiple' WHEN ours IS DISTINCT FROM theirs THEN 'differs'
         END AS finding,
         coalesce(open_rows, 0) AS open_rows
     FROM held FULL JOIN live USING (id) WHERE finding IS NOT NULL"""
-
-
-def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the loans after all batches with the source's full extract, by key and by value."""
-    loans = bank.read(spark, data_dir, "loan_replica")
-    backlog = fold_batches(bank.read(spark, data_dir, "loan_feed"), "batch_no")
-    caught_up = merge(loans, prepare(backlog, loans.schema))
-    extract = bank.read(spark, data_dir, "loan_extract")
-    return reconcile.against_extract(caught_up, extract, bank.LOAN_PAYLOAD)

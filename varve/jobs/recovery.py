@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.replica import Replica
 from varve.sources.layout import ORC, partition_values
 
@@ -44,11 +44,6 @@ def merge_restart_staged(
     return dates_as_text(restarted.read())
 
 
-LOANS_BEFORE_LAST_BATCH_SQL = bank.stored_rows_sql(
-    bank.batches_merged_sql("FROM loan_feed WHERE batch_no < (SELECT max(batch_no) FROM loan_feed)")
-)
-
-
 def merge_rollback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all batches of the loan feed, then undo the last one from what is stored."""
     replica = bank.store(spark, data_dir, "loan_replica", out_dir)
@@ -59,20 +54,6 @@ def merge_rollback(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return dates_as_text(replica.read())
 
 
-SYNC_ACTIONS_SQL = f"""
-    WITH copies AS (
-        SELECT * EXCLUDE side, count_if(side = 'standby') AS held, count_if(side = 'primary') AS due
-        FROM (
-            SELECT *, 'standby' AS side FROM account_init
-            UNION ALL SELECT *, 'primary' FROM ({bank.ACCOUNTS_AFTER_MERGE_SQL}))
-        GROUP BY ALL)
-    SELECT {bank.PARTITION_TEXT_SQL},
-        CASE WHEN sum(held) = 0 THEN 'added' WHEN sum(due) = 0 THEN 'dropped'
-            WHEN bool_and(held = due) THEN 'same' ELSE 'replaced' END AS sync_action,
-        sum(held)::BIGINT AS rows_before, sum(due)::BIGINT AS rows_after
-    FROM copies GROUP BY 1, 2"""
-
-
 def sync_standby_replica(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -94,3 +75,23 @@ def sync_standby_replica(
         "eff_to_month string, eff_from_month string, sync_action string,"
         " rows_before bigint, rows_after bigint",
     )
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+LOANS_BEFORE_LAST_BATCH_SQL = bank_sql.stored_rows(
+    bank_sql.batches_merged("FROM loan_feed WHERE batch_no < (SELECT max(batch_no) FROM loan_feed)")
+)
+
+SYNC_ACTIONS_SQL = f"""
+    WITH copies AS (
+        SELECT * EXCLUDE side, count_if(side = 'standby') AS held, count_if(side = 'primary') AS due
+        FROM (
+            SELECT *, 'standby' AS side FROM account_init
+            UNION ALL SELECT *, 'primary' FROM ({bank_sql.ACCOUNTS_AFTER_MERGE}))
+        GROUP BY ALL)
+    SELECT {bank_sql.PARTITION_TEXT},
+        CASE WHEN sum(held) = 0 THEN 'added' WHEN sum(due) = 0 THEN 'dropped'
+            WHEN bool_and(held = due) THEN 'same' ELSE 'replaced' END AS sync_action,
+        sum(held)::BIGINT AS rows_before, sum(due)::BIGINT AS rows_after
+    FROM copies GROUP BY 1, 2"""

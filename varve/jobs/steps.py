@@ -6,44 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators import merge, reconcile
 from varve.plans.merging import plan_merge
 from varve.replica import Replica
 from varve.sources.layout import NULL_IN_FOLDER, ORC, Layout
 from varve.spec import STANDARD
 
-_IS_OPEN_SQL = f"eff_to_month = {bank.OPEN_END_SQL}"
-_INCREMENT_SQL = f"FROM ({bank.ACCOUNT_INCREMENT_SQL})"
-_CLOSURES_SQL = f"{_INCREMENT_SQL} WHERE NOT {_IS_OPEN_SQL}"
-_IS_AFFECTED_SQL = f"""
-    {_IS_OPEN_SQL} AND EXISTS (FROM ({_CLOSURES_SQL}) c WHERE c.eff_from_month = r.eff_from_month)"""
-_AFFECTED_SQL = f"FROM account_init r WHERE {_IS_AFFECTED_SQL}"
-_SURVIVORS_SQL = f"{_AFFECTED_SQL} AND NOT {bank.is_superseded_sql(bank.ACCOUNT_INCREMENT_SQL)}"
-
-DELIVERED_INCREMENT_SQL = f"SELECT * REPLACE ({bank.PERIOD_TEXT_SQL}) FROM account_incr"
-
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the increment as the source delivered it."""
     return dates_as_text(bank.read(spark, data_dir, "account_incr"))
 
 
-INCREMENT_WITH_MONTHS_SQL = bank.stored_rows_sql(bank.with_months_sql("FROM account_incr"))
-
-
 def add_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the months under which each increment row will be filed."""
     return dates_as_text(STANDARD.with_months(bank.read(spark, data_dir, "account_incr")))
 
 
-INCREMENT_FOLDERS_SQL = f"""
-    SELECT id, {bank.MONTHS_TEXT_SQL},
-        'eff_to_month=' || coalesce(eff_to_month::VARCHAR, '{NULL_IN_FOLDER}')
-        || '/eff_from_month=' || coalesce(eff_from_month::VARCHAR, '{NULL_IN_FOLDER}') AS folder
-    {_INCREMENT_SQL}"""
-
-
 def period_as_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each increment row's months as text, and the partition folder that they make."""
     increment = STANDARD.with_months(bank.read(spark, data_dir, "account_incr"))
@@ -51,9 +31,6 @@ def period_as_string(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates_as_text(increment.select("id", STANDARD.from_month, STANDARD.to_month, folder))
 
 
-ALIGNED_INCREMENT_SQL = bank.stored_rows_sql(_INCREMENT_SQL)
-
-
 def align_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the increment the replica's columns, order and types."""
     _, increment = bank.account_delivery(spark, data_dir)
@@ -67,53 +44,30 @@ def rebalance_layout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return dates_as_text(Replica.load(increment, path).read())
 
 
-CLOSURES_BY_MONTH_SQL = bank.stored_rows_sql(_CLOSURES_SQL)
-
-
 def closed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the increment rows that the merge takes for closures: those with a real end month."""
     _, increment = bank.account_delivery(spark, data_dir)
     return dates_as_text(increment.where(STANDARD.is_closed))
 
 
-CLOSURES_BY_DAY_SQL = bank.stored_rows_sql(
-    f"{_INCREMENT_SQL} WHERE eff_to_dt <> {bank.OPEN_END_SQL}"
-)
-
-
 def closed_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the increment rows that the count check takes for closed: all but the exact open end."""
     _, increment = bank.account_delivery(spark, data_dir)
     return dates_as_text(increment.where(reconcile.is_closed_by_day()))
 
 
-NEW_ACCOUNT_ROWS_SQL = bank.stored_rows_sql(
-    f"{_INCREMENT_SQL} WHERE id > (SELECT count(*) FROM account_init)"
-)
-
-
 def new_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the increment rows that the count check takes for new accounts."""
     snapshot, increment = bank.account_delivery(spark, data_dir)
     return dates_as_text(increment.where(reconcile.is_new_id(snapshot)))
 
 
-CLOSED_KEYS_SQL = f"""
-    SELECT id, eff_from_dt::VARCHAR AS eff_from_dt, eff_from_month::VARCHAR AS eff_from_month
-    {_CLOSURES_SQL}"""
-
-
 def closed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the closures down to the columns by which their open twins are found."""
     _, increment = bank.account_delivery(spark, data_dir)
     return dates_as_text(merge.closed_keys(increment))
 
 
-AFFECTED_MONTHS_SQL = f"""
-    SELECT eff_from_month::VARCHAR AS eff_from_month, count(*) AS closed_rows
-    {_CLOSURES_SQL} AND eff_from_month IS NOT NULL GROUP BY ALL ORDER BY 1"""
-
-
 def affected_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the start months whose open partitions the merge will rewrite, oldest first."""
     _, increment = bank.account_delivery(spark, data_dir)
@@ -125,26 +79,17 @@ def _affected_rows(snapshot: DataFrame, increment: DataFrame) -> DataFrame:
     return snapshot.where(STANDARD.is_open & F.col(STANDARD.from_month).isin(months))
 
 
-AFFECTED_ROWS_SQL = bank.stored_rows_sql(_AFFECTED_SQL)
-
-
 def target_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the only stored rows that the merge reads: the open rows of the affected months."""
     return dates_as_text(_affected_rows(*bank.account_delivery(spark, data_dir)))
 
 
-SURVIVING_ROWS_SQL = bank.stored_rows_sql(_SURVIVORS_SQL)
-
-
 def survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the open rows of the affected months that no closure supersedes."""
     snapshot, increment = bank.account_delivery(spark, data_dir)
     return dates_as_text(merge.survivors(_affected_rows(snapshot, increment), increment))
 
 
-WRITTEN_ROWS_SQL = bank.stored_rows_sql(f"{_SURVIVORS_SQL} UNION ALL {_INCREMENT_SQL}")
-
-
 def union_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all rows that the merge writes: the survivors and the whole increment."""
     snapshot, increment = bank.account_delivery(spark, data_dir)
@@ -156,11 +101,6 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates_as_text(merge.merge(*bank.account_delivery(spark, data_dir)))
 
 
-OPEN_AFTER_MERGE_SQL = bank.stored_rows_sql(
-    f"FROM ({bank.ACCOUNTS_AFTER_MERGE_SQL}) WHERE {_IS_OPEN_SQL}"
-)
-
-
 def open_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the account versions that are open after the merge."""
     merged = merge.merge(*bank.account_delivery(spark, data_dir))
@@ -177,9 +117,6 @@ def orc_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return dates_as_text(rows.select(replica.table.layout.schema.names))
 
 
-APPENDED_ACCOUNTS_SQL = bank.stored_rows_sql(f"FROM account_init UNION ALL {_INCREMENT_SQL}")
-
-
 def append_increment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Only append the increment to a stored replica, leaving the superseded rows in it."""
     table = bank.store(spark, data_dir, "account_init", out_dir).table
@@ -187,26 +124,84 @@ def append_increment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return dates_as_text(table.read())
 
 
-OVERWRITTEN_ACCOUNTS_SQL = bank.stored_rows_sql(f"""
-    FROM account_init ANTI JOIN ({_SURVIVORS_SQL}) USING (eff_to_month, eff_from_month)
-    UNION ALL {_SURVIVORS_SQL}""")
-
-
 def dynamic_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Only overwrite partitions with their survivors, which leaves a month without any as it is."""
     table = bank.store(spark, data_dir, "account_init", out_dir).table
-    table.overwrite_partitions(plan_merge(table, bank.read(spark, data_dir, "account_incr")).rewritten)
+    change = plan_merge(table, bank.read(spark, data_dir, "account_incr"))
+    table.overwrite_partitions(change.rewritten)
     return dates_as_text(table.read())
 
 
-ACCOUNTS_WITHOUT_EMPTIED_MONTHS_SQL = bank.stored_rows_sql(f"""
-    FROM account_init r
-    WHERE NOT ({_IS_AFFECTED_SQL}) OR eff_from_month IN (SELECT eff_from_month {_SURVIVORS_SQL})""")
-
-
 def partition_drop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Only drop the partitions in which no row survives, the part that an overwrite cannot do."""
     table = bank.store(spark, data_dir, "account_init", out_dir).table
     change = plan_merge(table, bank.read(spark, data_dir, "account_incr"))
     table.drop_partitions(set(change.replaced) - table.layout.row_counts(change.rewritten).keys())
     return dates_as_text(table.read())
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+_IS_OPEN_SQL = f"eff_to_month = {bank_sql.OPEN_END}"
+
+_INCREMENT_SQL = f"FROM ({bank_sql.ACCOUNT_INCREMENT})"
+
+_CLOSURES_SQL = f"{_INCREMENT_SQL} WHERE NOT {_IS_OPEN_SQL}"
+
+_IS_AFFECTED_SQL = f"""
+    {_IS_OPEN_SQL}
+    AND EXISTS (FROM ({_CLOSURES_SQL}) c WHERE c.eff_from_month = r.eff_from_month)"""
+
+_AFFECTED_SQL = f"FROM account_init r WHERE {_IS_AFFECTED_SQL}"
+
+_SURVIVORS_SQL = f"{_AFFECTED_SQL} AND NOT {bank_sql.is_superseded(bank_sql.ACCOUNT_INCREMENT)}"
+
+DELIVERED_INCREMENT_SQL = f"SELECT * REPLACE ({bank_sql.PERIOD_TEXT}) FROM account_incr"
+
+INCREMENT_WITH_MONTHS_SQL = bank_sql.stored_rows(bank_sql.with_months("FROM account_incr"))
+
+INCREMENT_FOLDERS_SQL = f"""
+    SELECT id, {bank_sql.MONTHS_TEXT},
+        'eff_to_month=' || coalesce(eff_to_month::VARCHAR, '{NULL_IN_FOLDER}')
+        || '/eff_from_month=' || coalesce(eff_from_month::VARCHAR, '{NULL_IN_FOLDER}') AS folder
+    {_INCREMENT_SQL}"""
+
+ALIGNED_INCREMENT_SQL = bank_sql.stored_rows(_INCREMENT_SQL)
+
+CLOSURES_BY_MONTH_SQL = bank_sql.stored_rows(_CLOSURES_SQL)
+
+CLOSURES_BY_DAY_SQL = bank_sql.stored_rows(
+    f"{_INCREMENT_SQL} WHERE eff_to_dt <> {bank_sql.OPEN_END}"
+)
+
+NEW_ACCOUNT_ROWS_SQL = bank_sql.stored_rows(
+    f"{_INCREMENT_SQL} WHERE id > (SELECT count(*) FROM account_init)"
+)
+
+CLOSED_KEYS_SQL = f"""
+    SELECT id, eff_from_dt::VARCHAR AS eff_from_dt, eff_from_month::VARCHAR AS eff_from_month
+    {_CLOSURES_SQL}"""
+
+AFFECTED_MONTHS_SQL = f"""
+    SELECT eff_from_month::VARCHAR AS eff_from_month, count(*) AS closed_rows
+    {_CLOSURES_SQL} AND eff_from_month IS NOT NULL GROUP BY ALL ORDER BY 1"""
+
+AFFECTED_ROWS_SQL = bank_sql.stored_rows(_AFFECTED_SQL)
+
+SURVIVING_ROWS_SQL = bank_sql.stored_rows(_SURVIVORS_SQL)
+
+WRITTEN_ROWS_SQL = bank_sql.stored_rows(f"{_SURVIVORS_SQL} UNION ALL {_INCREMENT_SQL}")
+
+OPEN_AFTER_MERGE_SQL = bank_sql.stored_rows(
+    f"FROM ({bank_sql.ACCOUNTS_AFTER_MERGE}) WHERE {_IS_OPEN_SQL}"
+)
+
+APPENDED_ACCOUNTS_SQL = bank_sql.stored_rows(f"FROM account_init UNION ALL {_INCREMENT_SQL}")
+
+OVERWRITTEN_ACCOUNTS_SQL = bank_sql.stored_rows(f"""
+    FROM account_init ANTI JOIN ({_SURVIVORS_SQL}) USING (eff_to_month, eff_from_month)
+    UNION ALL {_SURVIVORS_SQL}""")
+
+ACCOUNTS_WITHOUT_EMPTIED_MONTHS_SQL = bank_sql.stored_rows(f"""
+    FROM account_init r
+    WHERE NOT ({_IS_AFFECTED_SQL}) OR eff_from_month IN (SELECT eff_from_month {_SURVIVORS_SQL})""")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.jobs.enrichment import ENRICHED_POSTINGS_SQL
 from varve.operators.exclusion import KeySet
 from varve.operators.range_join import TimeGrid
@@ -47,12 +47,6 @@ def _day_number(timestamp: str) -> Column:
     return F.unix_date(F.to_date(timestamp))
 
 
-_DISTINCT_FEED_SQL = bank.with_months_sql("SELECT DISTINCT * EXCLUDE batch_no FROM loan_feed")
-STREAM_MERGED_LOANS_SQL = bank.stored_rows_sql(f"""
-    SELECT r.* FROM (FROM loan_replica UNION ALL BY NAME {_DISTINCT_FEED_SQL}) r
-    WHERE NOT {bank.is_superseded_sql(_DISTINCT_FEED_SQL, "c.change_no > r.change_no")}""")
-
-
 def stream_merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the loan feed as it arrives, safe against resent rows and overtaking closures."""
     out = _fresh_output_folder(spark, out_dir)
@@ -65,11 +59,6 @@ def stream_merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     return dates_as_text(replica.read())
 
 
-LANDED_FEED_SQL = bank.stored_rows_sql(f"""
-    SELECT if(id IS NOT NULL AND eff_from_dt <= eff_to_dt, 'staging', 'quarantine') AS landed_in, *
-    FROM ({_DISTINCT_FEED_SQL})""")
-
-
 def stream_land_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each row of the loan feed exactly once, in staging or, if broken, in quarantine."""
     out = _fresh_output_folder(spark, out_dir)
@@ -102,12 +91,6 @@ def stream_versions_from_changelog(
     return dates_as_text(Table.open(spark, path).read())
 
 
-CURRENT_CARDS_SQL = """
-    SELECT id, change_no, changed_at, holder_id, status, credit_limit FROM card_changelog
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_no DESC) = 1
-        AND op <> 'D'"""
-
-
 def stream_current_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -123,14 +106,6 @@ def stream_current_state(
     return cards.select("id", "change_no", "changed_at", *bank.CARD_LOG.state)
 
 
-ARRIVAL_FIGURES_SQL = """
-    SELECT changed_at::DATE::VARCHAR AS change_dt, op, count(*) AS received_rows,
-        count(DISTINCT change_no) AS changes,
-        count(DISTINCT change_no) FILTER (lag > 3600) AS late_changes, max(lag) AS max_lag_seconds
-    FROM (SELECT *, date_sub('second', changed_at, received_at) AS lag FROM card_changelog)
-    GROUP BY ALL"""
-
-
 def stream_change_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -145,12 +120,6 @@ def stream_change_monitor(
     return dates_as_text(Table.open(spark, path).read().drop("change_month"))
 
 
-POSTING_TOTALS_SQL = f"""
-    SELECT last_day(value_dt::DATE)::VARCHAR AS value_month, valid_versions > 0 AS has_version,
-        product, status, count(*) AS postings, sum(amount)::DECIMAL(28, 2) AS amount_sum
-    FROM ({ENRICHED_POSTINGS_SQL}) GROUP BY ALL"""
-
-
 def stream_postings_as_of(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -188,3 +157,33 @@ def stream_postings_as_of(
 
     _deliver(postings, _day_number("booked_at"), sink)
     return dates_as_text(table.read())
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+_DISTINCT_FEED_SQL = bank_sql.with_months("SELECT DISTINCT * EXCLUDE batch_no FROM loan_feed")
+
+STREAM_MERGED_LOANS_SQL = bank_sql.stored_rows(f"""
+    SELECT r.* FROM (FROM loan_replica UNION ALL BY NAME {_DISTINCT_FEED_SQL}) r
+    WHERE NOT {bank_sql.is_superseded(_DISTINCT_FEED_SQL, "c.change_no > r.change_no")}""")
+
+LANDED_FEED_SQL = bank_sql.stored_rows(f"""
+    SELECT if(id IS NOT NULL AND eff_from_dt <= eff_to_dt, 'staging', 'quarantine') AS landed_in, *
+    FROM ({_DISTINCT_FEED_SQL})""")
+
+CURRENT_CARDS_SQL = """
+    SELECT id, change_no, changed_at, holder_id, status, credit_limit FROM card_changelog
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_no DESC) = 1
+        AND op <> 'D'"""
+
+ARRIVAL_FIGURES_SQL = """
+    SELECT changed_at::DATE::VARCHAR AS change_dt, op, count(*) AS received_rows,
+        count(DISTINCT change_no) AS changes,
+        count(DISTINCT change_no) FILTER (lag > 3600) AS late_changes, max(lag) AS max_lag_seconds
+    FROM (SELECT *, date_sub('second', changed_at, received_at) AS lag FROM card_changelog)
+    GROUP BY ALL"""
+
+POSTING_TOTALS_SQL = f"""
+    SELECT last_day(value_dt::DATE)::VARCHAR AS value_month, valid_versions > 0 AS has_version,
+        product, status, count(*) AS postings, sum(amount)::DECIMAL(28, 2) AS amount_sum
+    FROM ({ENRICHED_POSTINGS_SQL}) GROUP BY ALL"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from varve.dataset import DataSet
 from varve.functions.values import or_zero
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.models.closure_forecast import forecast_closures
 from varve.models.closure_risk import closure_risk
 from varve.models.merge_tuning import MergeSetting, measure_merges, rank_settings, timed
@@ -39,24 +39,17 @@ def closure_volume_forecast(
     return forecast_closures(bank.read(spark, data_dir, "loan_replica"), first, last, "product")
 
 
-MERGED_ACCOUNT_TOTALS_SQL = f"""
-    SELECT count(*) AS row_count, count(*) FILTER (eff_to_month = {bank.OPEN_END_SQL}) AS open_rows,
-        coalesce(sum(balance), 0) AS balance_sum, coalesce(sum(length(note)), 0) AS note_chars
-    FROM ({bank.ACCOUNTS_AFTER_MERGE_SQL})"""
-
-
 def format_codec_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load, merge and read the accounts in each format and codec; report contents and size.
 
     The seconds that each step took go to the side report `timings` in the output folder.
     """
     out = bank.output_folder(spark, out_dir)
-    variants = product(("parquet", "orc"), ("snappy", "zstd"))
-    lines = [
-        _study(spark, DataSet(data_dir, f"{out}/{file_format}_{codec}", "account", file_format, codec))
-        for file_format, codec in variants
+    variants = [
+        DataSet(data_dir, f"{out}/{file_format}_{codec}", "account", file_format, codec)
+        for file_format, codec in product(("parquet", "orc"), ("snappy", "zstd"))
     ]
-    report = reduce(DataFrame.union, lines)
+    report = reduce(DataFrame.union, [_study(spark, accounts) for accounts in variants])
     seconds = ["load_seconds", "merge_seconds", "read_seconds"]
     bank.write(report.select("file_format", "codec", *seconds), f"{out}/timings")
     return report.drop(*seconds)
@@ -102,3 +95,11 @@ def learned_merge_tuning(
     trials_path = f"{accounts.target_dir}/merge_trials"
     measure_merges(spark, accounts, tried).write.mode("append").parquet(trials_path)
     return rank_settings(spark.read.parquet(trials_path), candidates)
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+MERGED_ACCOUNT_TOTALS_SQL = f"""
+    SELECT count(*) AS row_count, count(*) FILTER (eff_to_month = {bank_sql.OPEN_END}) AS open_rows,
+        coalesce(sum(balance), 0) AS balance_sum, coalesce(sum(length(note)), 0) AS note_chars
+    FROM ({bank_sql.ACCOUNTS_AFTER_MERGE})"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import dates_as_text
-from varve.jobs import bank
+from varve.jobs import bank, bank_sql
 from varve.operators import audit, temporal
 from varve.operators.increment import is_broken
 from varve.operators.state import latest
@@ -16,10 +16,6 @@ from varve.replica import Replica
 from varve.sources.scratch import materialize
 from varve.spec import STANDARD
 
-LOANS_BY_TIER_SQL = bank.stored_rows_sql(
-    "SELECT if(eff_to_month <= DATE '2023-12-31', 'archive', 'live') AS tier, * FROM loan_replica"
-)
-
 
 def archive_closed_partitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, up_to: date = date(2023, 12, 31)
@@ -35,19 +31,13 @@ def archive_closed_partitions(
     )
 
 
-FEED_PARTITION_TOTALS_SQL = f"""
-    SELECT {bank.PARTITION_TEXT_SQL}, count(*) AS row_count, count(DISTINCT batch_no) AS batches,
-        sum(balance)::DECIMAL(28, 2) AS balance_sum
-    FROM ({bank.with_months_sql("FROM loan_feed")}) GROUP BY ALL"""
-
-
 def compact_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the loan feed batch by batch, compact the small files, and report on each partition."""
+    """Append the loan feed batch by batch, compact the small files, and report per partition."""
     feed = STANDARD.with_months(bank.read(spark, data_dir, "loan_feed"))
     replica = Replica.load(feed.limit(0), f"{bank.output_folder(spark, out_dir)}/loan_feed")
     table, layout = replica.table, replica.table.layout
     for (number,) in sorted(feed.select("batch_no").distinct().collect()):
-        table.append(layout.cluster(feed.where(F.col("batch_no") == number)))
+        table.append(layout.balance(feed.where(F.col("batch_no") == number)))
 
     def files(name: str) -> DataFrame:
         return table.file_sizes().groupBy("partition").agg(F.count("*").alias(name))
@@ -67,13 +57,6 @@ def compact_partitions(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-LOANS_AFTER_ERASURE_SQL = bank.stored_rows_sql("""
-    FROM loan_replica ANTI JOIN (
-        SELECT id AS holder_id FROM holder_replica
-        QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_no DESC) = 1 AND erase_flag
-    ) USING (holder_id)""")
-
-
 def erase_holders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete all loan versions that name a customer whose latest record asks for erasure."""
     wishes = bank.read(spark, data_dir, "holder_replica").select("id", "change_no", "erase_flag")
@@ -83,25 +66,53 @@ def erase_holders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return dates_as_text(replica.read())
 
 
-REPAIRED_LOANS_SQL = bank.stored_rows_sql(
-    bank.with_months_sql(f"""
-        SELECT id, {bank.LOAN_COLUMNS_SQL}, change_no, eff_from_dt,
-            if(eff_to_dt >= DATE '5999-12-01', {bank.OPEN_END_SQL}, eff_to_dt) AS eff_to_dt
-        FROM loan_replica l WHERE id IS NOT NULL AND l.eff_to_dt >= eff_from_dt
-        QUALIFY row_number() OVER (PARTITION BY id, eff_from_dt ORDER BY change_no DESC) = 1""")
-)
-
-
 def repair_replica(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a clean loan replica: one row per version, one open end, every row rightly filed."""
     out = bank.output_folder(spark, out_dir)
     loans = bank.read(spark, data_dir, "loan_replica")
     bank.write(loans.where(is_broken()).hint("rebalance"), f"{out}/quarantine")
-    return dates_as_text(Replica.load(audit.repair(loans), f"{out}/loan_replica").read())
+    repaired = Replica.load(audit.repair(loans), f"{out}/loan_replica", computed=True)
+    return dates_as_text(repaired.read())
+
+
+def apply_backdated_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Splice late rate corrections into the loan history, for just the days that they cover."""
+    loans = bank.read(spark, data_dir, "loan_replica")
+    corrections = bank.read(spark, data_dir, "loan_corrections").withColumnRenamed("loan_id", "id")
+    corrected = temporal.splice(loans, corrections, order="correction_id", columns=["rate_bp"])
+    path = f"{bank.output_folder(spark, out_dir)}/loan_replica"
+    return dates_as_text(Replica.load(corrected, path, computed=True).read())
+
+
+# The same results in plain DuckDB SQL, which the tests compare the jobs with.
+
+LOANS_BY_TIER_SQL = bank_sql.stored_rows(
+    "SELECT if(eff_to_month <= DATE '2023-12-31', 'archive', 'live') AS tier, * FROM loan_replica"
+)
+
+FEED_PARTITION_TOTALS_SQL = f"""
+    SELECT {bank_sql.PARTITION_TEXT}, count(*) AS row_count, count(DISTINCT batch_no) AS batches,
+        sum(balance)::DECIMAL(28, 2) AS balance_sum
+    FROM ({bank_sql.with_months("FROM loan_feed")}) GROUP BY ALL"""
 
+LOANS_AFTER_ERASURE_SQL = bank_sql.stored_rows("""
+    FROM loan_replica ANTI JOIN (
+        SELECT id AS holder_id FROM holder_replica
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_no DESC) = 1 AND erase_flag
+    ) USING (holder_id)""")
 
-CORRECTED_LOANS_SQL = bank.stored_rows_sql(
-    bank.with_months_sql("""
+REPAIRED_LOANS_SQL = bank_sql.stored_rows(
+    bank_sql.with_months(f"""
+        SELECT id, {bank_sql.LOAN_COLUMNS}, change_no, eff_from_dt,
+            if(eff_to_dt >= DATE '5999-12-01', {bank_sql.OPEN_END}, eff_to_dt) AS eff_to_dt
+        FROM loan_replica l WHERE id IS NOT NULL AND l.eff_to_dt >= eff_from_dt
+        QUALIFY row_number() OVER (PARTITION BY id, eff_from_dt ORDER BY change_no DESC) = 1""")
+)
+
+CORRECTED_LOANS_SQL = bank_sql.stored_rows(
+    bank_sql.with_months("""
         WITH loans AS MATERIALIZED (SELECT row_number() OVER () AS line, * FROM loan_replica),
         fixes AS (FROM loan_corrections WHERE eff_from_dt < eff_to_dt),
         edges AS (SELECT loan_id, unnest([eff_from_dt, eff_to_dt]) AS day FROM fixes),
@@ -120,14 +131,3 @@ CORRECTED_LOANS_SQL = bank.stored_rows_sql(
             ON loan_id = id AND day < until AND f.eff_from_dt <= day AND day < f.eff_to_dt
         QUALIFY row_number() OVER (PARTITION BY line, day ORDER BY correction_id DESC) = 1""")
 )
-
-
-def apply_backdated_corrections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Splice late rate corrections into the loan history, for just the days that they cover."""
-    loans = bank.read(spark, data_dir, "loan_replica")
-    corrections = bank.read(spark, data_dir, "loan_corrections").withColumnRenamed("loan_id", "id")
-    corrected = temporal.splice(loans, corrections, order="correction_id", columns=["rate_bp"])
-    path = f"{bank.output_folder(spark, out_dir)}/loan_replica"
-    return dates_as_text(Replica.load(corrected, path).read())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.values import or_zero
-from varve.operators.joins import broadcast_if_small, splittable_join
+from varve.operators.joins import splittable_join
 from varve.sources.scratch import materialize
 from varve.spec import STANDARD, HistorySpec
 
@@ -63,8 +63,10 @@ def closure_risk(
         scored = learner.setRegParam(1e-4).setTol(1e-3).fit(past).transform(examples)
 
     cell = [group, *_OWN_FEATURES]
-    risks = broadcast_if_small(scored.where(~is_past).select(*cell, "risk"), cells.count)
-    rated = splittable_join(keys.where(~is_past), risks, cell, "inner", null_safe=True)
+    risks = scored.where(~is_past).select(*cell, "risk")
+    rated = splittable_join(
+        keys.where(~is_past), risks, cell, "inner", null_safe=True, lookup_rows=cells.count
+    )
     return rated.select(*spec.keys, "risk")
 
 

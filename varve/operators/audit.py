@@ -70,8 +70,8 @@ def overlaps(history: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
     crowded, was_crowded = F.col("_depth") > 1, F.col("_depth") - F.col("_step") > 1
     return (
         counted_periods(history.where(spec.has_key), keys, spec)
-        .withColumn("_shares_a_day", (earlier_reach(keys, spec) > start) | (next_start < end))
-        .where("_shares_a_day")
+        .withColumn("_meets_another", (earlier_reach(keys, spec) > start) | (next_start < end))
+        .where(F.col("_meets_another") | (F.col("versions") > 1))
         .select(*keys, steps.alias("_day", "_step"))
         .groupBy(*keys, "_day")
         .agg(F.sum("_step").alias("_step"))

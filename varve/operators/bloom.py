@@ -42,10 +42,13 @@ class BloomFilter:
     def flag(self, rows: DataFrame, name: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
         """Add a column that is true for every row whose key was summarised, and for few others."""
         placed = rows.select("*", _block(self.on, self.block_count))
-        if self.block_count <= broadcast_rows:
-            joined = placed.join(F.broadcast(self.blocks), "_block", "left")
-        else:
-            joined = splittable_join(placed, self.blocks, ["_block"])
+        joined = splittable_join(
+            placed,
+            self.blocks,
+            ["_block"],
+            lookup_rows=self.block_count,
+            broadcast_rows=broadcast_rows,
+        )
         masks = _masks(self.on)
         hit = all_of(F.col(word).bitwiseAND(mask) != 0 for word, mask in zip(_WORDS, masks))
         return joined.select(*rows.columns, F.coalesce(hit, F.lit(False)).alias(name))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.operators.skew import gather
 from varve.operators.state import latest
 from varve.spec import STANDARD, HistorySpec
 
@@ -65,4 +66,11 @@ def chain_states(states: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
 
 def versions_from_log(changes: DataFrame, log: LogSpec) -> DataFrame:
     """The type 2 history that a change log describes, whatever the order of its rows."""
-    return chain_states(daily_states(changes, log), log.history)
+    keys = log.history.keys
+    columns = [*keys, *log.order, log.operation, *log.state]
+
+    def one_per_day(rows: DataFrame) -> DataFrame:
+        return last_of_each_day(rows, log).select(columns)
+
+    by_key = gather(changes.select(columns), keys, one_per_day)
+    return chain_states(daily_states(by_key, log), log.history)

@@ -74,6 +74,13 @@ class KeySet:
         return bloom.flag(rows, "_candidate", self.broadcast_rows)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        small = self.count <= self.broadcast_rows
-        keys = F.broadcast(self.keys) if small else self.keys.distinct()
-        return splittable_join(rows, keys, self.on, how, where=self.where)
+        keys = self.keys if self.count <= self.broadcast_rows else self.keys.distinct()
+        return splittable_join(
+            rows,
+            keys,
+            self.on,
+            how,
+            where=self.where,
+            lookup_rows=self.count,
+            broadcast_rows=self.broadcast_rows,
+        )

@@ -42,7 +42,8 @@ def roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     settled = []
     # A pass in which no node arrives shows that all the others lead into a cycle.
     while 0 < state.figures["arrived"] < state.count:
-        ahead = reduce(DataFrame.union, settled, state.rows).toDF("root", "_root", "_more", "_there")
+        everyone = reduce(DataFrame.union, settled, state.rows)
+        ahead = everyone.toDF("root", "_root", "_more", "_there")
         jumped = splittable_join(state.rows.where(~F.col("_arrived")), ahead, ["root"], "inner")
         settled.append(state.rows.where("_arrived"))
         moved = jumped.select(key, "_root", F.col("depth") + F.col("_more"), "_there")

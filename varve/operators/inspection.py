@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.values import differ, differences, first_that_applies
+from varve.operators.exclusion import KeySet
 from varve.operators.increment import is_broken
 from varve.operators.joins import splittable_join
 from varve.operators.reconcile import is_closed_by_day
@@ -21,8 +22,9 @@ def classify(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STAND
     version is open in the replica), 'new_open' or 'extra_closed'.
     """
     rows = spec.with_months(increment.select(*spec.keys, *spec.period))
-    known = replica.select(*spec.keys).distinct().withColumn("_known", F.lit(True))
-    twins = replica.where(spec.is_open).select(spec.twin_key).distinct()
+    named = KeySet.counted(rows, spec.keys).matching(replica)
+    known = named.select(*spec.keys).distinct().withColumn("_known", F.lit(True))
+    twins = named.where(spec.is_open).select(spec.twin_key).distinct()
     versions = (
         rows.groupBy(spec.twin_key)
         .agg(F.count("*").alias("key_rows"))
@@ -51,9 +53,10 @@ def payload_drift(
     identity = [*spec.keys, *spec.period]
     old, new = F.col("_old"), F.col("_new")
     closures = spec.with_months(increment).where(spec.is_closed)
+    twins = KeySet.counted(closures, spec.version_key).matching(replica.where(spec.is_open))
     pairs = splittable_join(
         closures.select(*identity, F.struct(*payload).alias("_new")),
-        replica.where(spec.is_open).select(*spec.version_key, F.struct(*payload).alias("_old")),
+        twins.select(*spec.version_key, F.struct(*payload).alias("_old")),
         spec.version_key,
         "inner",
         where=differ(old, new, payload),
@@ -85,7 +88,8 @@ def delivery_report(
         .withColumn("_resent", F.min(batch).over(Window.partitionBy(number)) < F.col(batch))
     )
     earlier = Window.partitionBy(keys).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    known = replica.select(keys).distinct().withColumn("_known", F.lit(True))
+    named = KeySet.counted(feed, keys).matching(replica.select(keys))
+    known = named.distinct().withColumn("_known", F.lit(True))
     per_key = (
         feed.where(spec.has_key)
         .groupBy(*keys, batch)

@@ -13,33 +13,37 @@ from varve.functions.values import all_of
 BROADCAST_ROWS = 2_500_000
 
 
-def broadcast_if_small(rows: DataFrame, count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Ask for a broadcast only when `count`, a known bound on the rows, is within the limit."""
-    return F.broadcast(rows) if count <= limit else rows
-
-
 def splittable_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    null_safe: bool = False,
+    *,
     where: Column | None = None,
+    null_safe: bool = False,
+    lookup_rows: int | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join so that adaptive execution can spread a hot key of `rows` over many tasks.
+    """Join so that a hot key of `rows` is spread over many tasks.
 
-    Spark splits a skewed partition only if both sides come straight out of the join's own
-    shuffle and nothing later counts on its partitioning. That rules out the usual case, a lookup
-    that was aggregated by the join key. Joining on the key's hash as well gives the join a
-    shuffle of its own. The result has the columns of `rows`, then the lookup's other columns.
+    The result has the columns of `rows`, then the lookup's other columns. If `lookup_rows`, a
+    known bound on the lookup's size, is within `broadcast_rows`, the lookup is broadcast.
+
+    Otherwise adaptive execution must split the hot key, which it does only if both sides come
+    straight out of the join's own shuffle and nothing later counts on its partitioning. That rules
+    out the usual case, a lookup that was aggregated by the join key. Joining on the key's hash as
+    well gives the join a shuffle of its own.
     """
     theirs = [f"_lookup_{name}" for name in on]
+    renamed = lookup.withColumnsRenamed(dict(zip(on, theirs)))
     pairs = zip(map(F.col, on), map(F.col, theirs))
     conditions = [ours.eqNullSafe(other) if null_safe else ours == other for ours, other in pairs]
-    conditions.append(_hashes_agree(rows, lookup, on, theirs))
+    if lookup_rows is not None and lookup_rows <= broadcast_rows:
+        renamed = F.broadcast(renamed)
+    else:
+        conditions.append(_hashes_agree(rows, lookup, on, theirs))
     if where is not None:
         conditions.append(where)
-    renamed = lookup.withColumnsRenamed(dict(zip(on, theirs)))
     return rows.join(renamed, all_of(conditions), how).drop(*theirs)
 
 

@@ -32,52 +32,67 @@ def look_up(
     `valid_versions` counts the distinct versions that are valid on the day.
     """
     spec = grid.spec
-    keys = [f"_key_{name}" for name in spec.keys]
-    usable = history.where(spec.has_key & spec.has_days)
-    versions = grid.attach(
-        usable.select(*spec.keys, *spec.period, spec.sequence, *wanted).toDF(
-            *keys, "_start", "_end", "_sequence", *wanted
-        ),
-        keys,
-    ).withColumns({name: _ranked(name) for name in wanted})
-    placed = grid.attach(facts, on)
-
-    same_key = all_of(F.col(ours) == F.col(theirs) for ours, theirs in zip(on, keys))
-    is_valid = same_key & (F.col("_start") <= F.col(day)) & (F.col(day) < F.col("_end"))
-    newest = [F.max_by(name, f"{name}.rank").alias(name) for name in wanted]
-    version_count = F.count_distinct("_sequence").alias("valid_versions")
-
-    quiet_facts = (
-        placed.where(~grid.is_busy)
-        .join(versions.where(~grid.is_busy), is_valid, "left")
+    versions = history.where(spec.has_key & spec.has_days).select(
+        *[F.col(key).alias(name) for key, name in zip(spec.keys, on)],
+        F.col(spec.valid_from).alias("_start"),
+        F.col(spec.valid_to).alias("_end"),
+        F.col(spec.sequence).alias("_sequence"),
+        *[_ranked(name, spec.sequence) for name in wanted],
+    )
+    quiet = (
+        _with_valid(grid.quiet(facts, on), on, day, grid.quiet(versions, on), "left")
         .groupBy(facts.columns)
-        .agg(*newest, version_count)
+        .agg(*_newest(wanted), F.count_distinct("_sequence").alias("valid_versions"))
     )
 
-    busy_facts = placed.where(grid.is_busy)
-    periods = (
-        versions.where(grid.is_busy)
-        .groupBy(*keys, "_start", "_end", "_cells", "_last_start")
-        .agg(*newest, version_count)
-    )
-    same_cell = F.col("_cell") == F.col("_own_cell")
-    answers = (
-        busy_facts.select(*on, day, grid.cell_of(day).alias("_own_cell"))
-        .distinct()
-        .join(grid.spread(periods, "_start", "_end"), is_valid & same_cell)
-        .groupBy(*on, day)
-        .agg(*newest, F.sum("valid_versions").alias("valid_versions"))
-    )
-    answered = splittable_join(busy_facts.select(facts.columns).distinct(), answers, [*on, day])
+    busy_facts = grid.busy(facts, on)
+    answers = _answer_each_day(busy_facts, on, day, grid.busy(versions, on), wanted, grid)
+    busy = splittable_join(busy_facts.select(facts.columns).distinct(), answers, [*on, day])
 
-    return quiet_facts.unionByName(answered).select(
+    return quiet.unionByName(busy).select(
         *facts.columns,
         *[F.col(f"{name}.value").alias(name) for name in wanted],
         or_zero("valid_versions").alias("valid_versions"),
     )
 
 
-def _ranked(name: str) -> Column:
+def _answer_each_day(
+    facts: DataFrame,
+    on: Sequence[str],
+    day: str,
+    versions: DataFrame,
+    wanted: Sequence[str],
+    grid: TimeGrid,
+) -> DataFrame:
+    """One row for each key and day that has facts and a valid version."""
+    periods = versions.groupBy(*on, "_start", "_end", *grid.columns).agg(
+        *_newest(wanted), F.count_distinct("_sequence").alias("valid_versions")
+    )
+    days = facts.select(*on, day, grid.cell_of(day).alias("_cell")).distinct()
+    # Few rows make many pairs here, so the number of tasks must not follow the input's size.
+    days = days.repartition(facts.sparkSession.sparkContext.defaultParallelism, *on, "_cell")
+    return (
+        _with_valid(days.hint("merge"), [*on, "_cell"], day, grid.spread(periods, "_start", "_end"))
+        .groupBy(*on, "_cell", day)
+        .agg(*_newest(wanted), F.sum("valid_versions").alias("valid_versions"))
+        .drop("_cell")
+    )
+
+
+def _with_valid(
+    rows: DataFrame, on: Sequence[str], day: str, versions: DataFrame, how: str = "inner"
+) -> DataFrame:
+    theirs = {name: f"_version_{name}" for name in on}
+    same_key = all_of(F.col(ours) == F.col(other) for ours, other in theirs.items())
+    is_valid = (F.col("_start") <= F.col(day)) & (F.col(day) < F.col("_end"))
+    return rows.join(versions.withColumnsRenamed(theirs), same_key & is_valid, how)
+
+
+def _newest(wanted: Sequence[str]) -> list[Column]:
+    return [F.max_by(name, f"{name}.rank").alias(name) for name in wanted]
+
+
+def _ranked(name: str, sequence: str) -> Column:
     """A value along with its version's sequence number, so that it can be compared later on."""
-    ranked = F.struct(F.col("_sequence").alias("rank"), F.col(name).alias("value"))
-    return F.when(F.col(name).isNotNull(), ranked)
+    ranked = F.struct(F.col(sequence).alias("rank"), F.col(name).alias("value"))
+    return F.when(F.col(name).isNotNull(), ranked).alias(name)

@@ -10,10 +10,11 @@ Increments here are prepared: they have the replica's columns, months included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.values import or_zero
+from varve.operators.exclusion import KeySet
 from varve.operators.joins import splittable_join
 from varve.spec import STANDARD, HistorySpec
 
@@ -31,14 +32,14 @@ def affected_months(increment: DataFrame, spec: HistorySpec = STANDARD) -> DataF
 
 def superseded(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
     """The open rows that the increment closes."""
-    closures = closed_keys(increment, spec).distinct()
-    return splittable_join(replica.where(spec.is_open), closures, spec.twin_key, "left_semi")
+    closures = KeySet.counted(closed_keys(increment, spec), spec.twin_key)
+    return closures.matching(replica.where(spec.is_open))
 
 
 def survivors(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
     """The open rows that the increment leaves open."""
-    closures = closed_keys(increment, spec).distinct()
-    return splittable_join(replica.where(spec.is_open), closures, spec.twin_key, "left_anti")
+    closures = KeySet.counted(closed_keys(increment, spec), spec.twin_key)
+    return closures.others(replica.where(spec.is_open))
 
 
 def mark_superseded(
@@ -83,7 +84,38 @@ def fold_batches(feed: DataFrame, batch: str, spec: HistorySpec = STANDARD) -> D
     return drop_overtaken(feed, feed, batch, spec).drop(batch)
 
 
-def change_feed(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
+def stored_between(
+    replica: DataFrame, feed: DataFrame, batch: str, spec: HistorySpec = STANDARD
+) -> DataFrame:
+    """Each row that the replica holds at some point while it merges the feed's batches in turn.
+
+    `added_by` is the batch that brought the row, null if it was there before. `removed_by` is the
+    first later batch that closes it, null if it stays. So any state in between can be read off.
+    """
+    feed = spec.with_months(feed)
+    rows = replica.unionByName(feed.select(*replica.columns, batch), allowMissingColumns=True)
+    in_order = Window.partitionBy(spec.twin_key).orderBy("removed_by")
+    closures = (
+        feed.where(spec.is_closed)
+        .select(*spec.twin_key, F.col(batch).alias("removed_by"))
+        .distinct()
+        .withColumn("_closed_before", F.lag("removed_by").over(in_order))
+    )
+    is_later = F.col(batch).isNull() | (F.col(batch) < F.col("removed_by"))
+    is_first = F.col("_closed_before").isNull() | (F.col("_closed_before") <= F.col(batch))
+    once_open = splittable_join(
+        rows.where(spec.is_open), closures, spec.twin_key, where=is_later & is_first
+    )
+    return (
+        rows.where(spec.is_not_open)
+        .unionByName(once_open.drop("_closed_before"), allowMissingColumns=True)
+        .withColumnRenamed(batch, "added_by")
+    )
+
+
+def change_feed(
+    replica: DataFrame, increment: DataFrame, spec: HistorySpec = STANDARD
+) -> DataFrame:
     """The rows that a merge takes out and puts in, with a `change_type`.
 
     'removed' is a superseded open row, 'closing' an increment row that supersedes one, and

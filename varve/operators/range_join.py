@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from varve.functions.values import or_zero
-from varve.operators.joins import broadcast_if_small, splittable_join
+from varve.operators.joins import splittable_join
 from varve.sources.scratch import materialize
 from varve.spec import STANDARD, HistorySpec
 
@@ -40,6 +40,7 @@ class TimeGrid:
     """
 
     busy_keys: DataFrame
+    count: int
     spec: HistorySpec
 
     @classmethod
@@ -73,17 +74,28 @@ class TimeGrid:
             .drop("_versions")
         )
         stored = materialize(busy)
-        return cls(broadcast_if_small(stored.rows, stored.count), spec)
+        return cls(stored.rows, stored.count, spec)
 
     @property
-    def is_busy(self) -> Column:
-        """Whether a row that has the grid attached belongs to a busy key."""
-        return F.col("_cells").isNotNull()
+    def columns(self) -> list[str]:
+        """The columns that `attach` adds."""
+        return [name for name in self.busy_keys.columns if name not in self.spec.keys]
 
     def attach(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Add the grid's columns for the key in the columns `on`; null unless it is busy."""
-        busy_keys = self.busy_keys.withColumnsRenamed(dict(zip(self.spec.keys, on)))
-        return splittable_join(rows, busy_keys, on)
+        return self._join(rows, on, "left")
+
+    def busy(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows of busy keys, with the grid attached."""
+        return self._join(rows, on, "inner")
+
+    def quiet(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows of all other keys."""
+        return self._join(rows, on, "left_anti")
+
+    def _join(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        busy_keys = self.busy_keys.toDF(*on, *self.columns)
+        return splittable_join(rows, busy_keys, on, how, lookup_rows=self.count)
 
     def cell_of(self, day: Column | str) -> Column:
         """The cell of a day, in a row that has the grid attached."""

@@ -73,7 +73,8 @@ def open_rows_by_id(
     snapshot: DataFrame, increment: DataFrame, replica: DataFrame, spec: HistorySpec = STANDARD
 ) -> DataFrame:
     """The ids whose open rows differ from what the count check expects of them."""
-    sources = {"init_rows": snapshot, "incr_rows": increment, "open_rows": replica.where(spec.is_open)}
+    still_open = replica.where(spec.is_open)
+    sources = {"init_rows": snapshot, "incr_rows": increment, "open_rows": still_open}
     marks = [rows.select(*spec.keys, F.lit(True).alias(name)) for name, rows in sources.items()]
     counts = _stack(marks).groupBy(*spec.keys).agg(*[F.count(name).alias(name) for name in sources])
     expected = F.col("init_rows") + or_zero(F.when(is_new_id(snapshot, spec), F.col("incr_rows")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.functions.values import all_present, differences
@@ -73,6 +73,36 @@ def attribute_changes(
     )
 
 
+def with_context(history: DataFrame, column: str, spec: HistorySpec = STANDARD) -> DataFrame:
+    """Each version's value of a column, with three more columns that place it in the history.
+
+    `<column>_since` is the day from which the key has had the value without a break,
+    `previous_<column>` the value before that, and `latest_<column>` that of the last version.
+    """
+    in_order, value = _by_start(spec), F.col(column)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spell = F.struct(
+        F.col(spec.valid_from).alias(f"{column}_since"),
+        F.lag(value).over(in_order).alias(f"previous_{column}"),
+    )
+    return (
+        one_per_start(history, [column], spec)
+        .withColumn("_spell", F.when(_begins_a_spell(value, spec), spell))
+        .withColumns(
+            {
+                "_spell": F.last("_spell", ignorenulls=True).over(in_order),
+                f"latest_{column}": F.last(value).over(whole_key),
+            }
+        )
+        .select(*spec.version_key, column, "_spell.*", f"latest_{column}")
+    )
+
+
+def _begins_a_spell(value: Column, spec: HistorySpec) -> Column:
+    is_first = F.lag(spec.valid_from).over(_by_start(spec)).isNull()
+    return is_first | ~F.lag(value).over(_by_start(spec)).eqNullSafe(value)
+
+
 def transitions(history: DataFrame, column: str, spec: HistorySpec = STANDARD) -> DataFrame:
     """How often a spell of one value is followed by one of another, and after how many days.
 
@@ -80,10 +110,9 @@ def transitions(history: DataFrame, column: str, spec: HistorySpec = STANDARD) -
     `avg_days`, and `from_share` among all transitions out of the value.
     """
     in_order, value = _by_start(spec), F.col(column)
-    is_first = F.lag(spec.valid_from).over(in_order).isNull()
     spells = (
         one_per_start(history, [column], spec)
-        .withColumn("_begins", is_first | ~F.lag(value).over(in_order).eqNullSafe(value))
+        .withColumn("_begins", _begins_a_spell(value, spec))
         .where("_begins")
     )
     steps = spells.select(

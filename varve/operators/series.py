@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.dates import month_end, month_starts
-from varve.functions.values import bit, or_zero
+from varve.functions.values import bit, first_that_applies, or_zero
 from varve.operators.skew import gather
 from varve.operators.state import latest
 from varve.spec import STANDARD, HistorySpec
@@ -40,6 +40,59 @@ def month_end_states(
     )
 
 
+def roll_forward(
+    history: DataFrame,
+    first: date,
+    last: date,
+    group: str,
+    amount: str,
+    spec: HistorySpec = STANDARD,
+) -> DataFrame:
+    """Explain how each group's total got from one month end to the next `month_end`.
+
+    opening + entered - exited + moved_in - moved_out + changed = closing. Keys enter and exit the
+    history and move between groups; `changed` is the net change of those that stayed in the group.
+    """
+    eve = first.replace(day=1) - _ONE_DAY
+    month, value = F.col("month_end"), or_zero(amount)
+    in_order = Window.partitionBy(*spec.keys).orderBy(month)
+
+    def movement(neighbour: Column, months_away: int) -> Column:
+        is_adjacent = neighbour["month_end"] == F.last_day(F.add_months(month, months_away))
+        has_stayed = neighbour[group].eqNullSafe(F.col(group))
+        return first_that_applies({"stay": is_adjacent & has_stayed, "move": is_adjacent}, "edge")
+
+    def total(side: str, *movements: str) -> Column:
+        counts = (F.col("_side") == side) & F.col("_movement").isin(*movements)
+        return or_zero(F.sum(F.when(counts, value)))
+
+    # A key's state at a month end closes that month and opens the next.
+    state = F.struct(month, group)
+    both_sides = F.stack(
+        F.lit(2),
+        *(month, F.lit("closing"), movement(F.col("_before"), -1)),
+        *(F.last_day(F.add_months(month, 1)), F.lit("opening"), movement(F.col("_after"), 1)),
+    )
+    neighbours = {"_before": F.lag(state).over(in_order), "_after": F.lead(state).over(in_order)}
+    signed = F.when(F.col("_side") == "closing", value).otherwise(-value)
+    return (
+        month_end_states(history, eve, last, [group, amount], spec)
+        .withColumns(neighbours)
+        .select(group, amount, both_sides.alias("month_end", "_side", "_movement"))
+        .where(month.between(first, last))
+        .groupBy(month, group)
+        .agg(
+            total("opening", "stay", "move", "edge").alias("opening"),
+            total("closing", "edge").alias("entered"),
+            total("opening", "edge").alias("exited"),
+            total("closing", "move").alias("moved_in"),
+            total("opening", "move").alias("moved_out"),
+            or_zero(F.sum(F.when(F.col("_movement") == "stay", signed))).alias("changed"),
+            total("closing", "stay", "move", "edge").alias("closing"),
+        )
+    )
+
+
 def daily_totals(
     history: DataFrame, first: date, last: date, amount: str, spec: HistorySpec = STANDARD
 ) -> DataFrame:

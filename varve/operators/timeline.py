@@ -23,6 +23,29 @@ def unite(rows: DataFrame, by: Sequence[str], spec: HistorySpec = STANDARD) -> D
     return stretches(gather(periods, by, longest_of_each_start), by, spec)
 
 
+def subtract(rows: DataFrame, others: DataFrame, spec: HistorySpec = STANDARD) -> DataFrame:
+    """Each key's longest stretches of days that `rows` cover and `others` don't.
+
+    Each stretch of `rows` counts 1 and each of `others` -2, so a running sum over the days on
+    which stretches start and end is 1 on exactly those days.
+    """
+    keys, (start, end) = list(spec.keys), spec.period
+
+    def steps(periods: DataFrame, weight: int) -> DataFrame:
+        both_ends = F.stack(F.lit(2), start, F.lit(weight), end, F.lit(-weight))
+        united = unite(periods.where(spec.has_key), keys, spec)
+        return united.select(*keys, both_ends.alias(start, "_step"))
+
+    in_order = Window.partitionBy(keys).orderBy(start)
+    return (
+        steps(rows, 1)
+        .unionByName(steps(others, -2))
+        .withColumns({"_sum": F.sum("_step").over(in_order), end: F.lead(start).over(in_order)})
+        .where((F.col("_sum") == 1) & spec.has_days)
+        .select(*keys, start, end)
+    )
+
+
 def counted_periods(rows: DataFrame, by: Sequence[str], spec: HistorySpec = STANDARD) -> DataFrame:
     """The periods of each group, gathered by group. Each stands for some distinct `versions`.
 
@@ -58,7 +81,7 @@ def stretches(
 ) -> DataFrame:
     """The unbroken stretches of periods that are gathered by group, with their `figures`."""
     start, end = spec.period
-    so_far = Window.partitionBy(*by).orderBy(start).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by).orderBy(start)
     return (
         gathered.withColumn("_follows_a_gap", earlier_reach(by, spec) < F.col(start))
         .withColumn("_stretch", F.count_if("_follows_a_gap").over(so_far))

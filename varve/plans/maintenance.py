@@ -25,24 +25,15 @@ def plan_delete(table: Table, keys: KeySet) -> Change:
 def plan_compaction(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Change:
     """Rewrite each partition that has at least twice the files that its size calls for.
 
-    A partition under `target_bytes` ends as one file. A larger one is dealt out to as many tasks
-    as it needs files, by source file, which spreads even a mass of equal rows.
+    A partition under `target_bytes` ends as one file, a larger one as no more than it needs.
     """
     sizes = table.file_sizes().groupBy("partition").agg(F.count("*"), F.sum("bytes")).collect()
-    needed = {
-        partition: math.ceil(size / target_bytes)
+    scattered = {
+        partition: size
         for partition, files, size in sizes
         if files >= 2 * math.ceil(size / target_bytes)
     }
-    if not needed:
-        return Change()
-    large = [F.lit(value) for entry in needed.items() if entry[1] > 1 for value in entry]
-    files = F.coalesce(F.create_map(*large)[table.layout.partition], F.lit(1)) if large else F.lit(1)
-    share = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.file_block_start"), files)
-    total_bytes = sum(size for partition, _, size in sizes if partition in needed)
-    tasks = max(table.spark.sparkContext.defaultParallelism, 4 * total_bytes // target_bytes)
-    rows = table.read(needed).withColumn("_share", share)
-    return Change(set(needed), rows.repartition(tasks, *table.layout.partition_by, "_share"))
+    return Change(set(scattered), table.layout.deal(table.read(scattered), scattered, target_bytes))
 
 
 def compare(copy: Table, original: Table) -> dict[Partition, str]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from varve.functions.values import all_present
 from varve.operators.bloom import KEYS_PER_BLOCK
 from varve.operators.exclusion import KeySet
-from varve.operators.increment import prepare
+from varve.operators.increment import align, prepare
 from varve.operators.joins import BROADCAST_ROWS
 from varve.operators.merge import closed_keys, fold_batches
 from varve.operators.state import latest
@@ -37,13 +37,12 @@ class Partitioned(Protocol):
 def plan_closures(
     table: Partitioned,
     closures: DataFrame,
-    added: DataFrame,
     spec: HistorySpec = STANDARD,
     where: Column | None = None,
     undoable: bool = False,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> Change:
-    """Remove the open twins of `closures` for which `where` holds, and append `added`.
+    """Remove the open twins of `closures` for which `where` holds.
 
     Only the open partitions of months in which a closure starts are read and rewritten, all in
     one job. Closed history isn't read, and partitions that merely gain rows keep their files.
@@ -74,7 +73,6 @@ def plan_closures(
     return Change(
         replaced=set(affected),
         rewritten=reduce(DataFrame.union, survivors),
-        added=layout.cluster(added),
         removed=reduce(DataFrame.union, superseded) if undoable else None,
     )
 
@@ -94,10 +92,12 @@ def plan_merge(
     undoable: bool = False,
 ) -> Change:
     """Merge an increment or, if `batch` names a column that numbers several, each in turn."""
-    schema = table.layout.schema
-    closures = closed_keys(prepare(increment, schema, spec), spec)
-    added = increment if batch is None else fold_batches(increment, batch, spec)
-    return plan_closures(table, closures, prepare(added, schema, spec), spec, undoable=undoable)
+    layout = table.layout
+    added = delivered = prepare(increment, layout.schema, spec)
+    if batch is not None:
+        added = align(fold_batches(increment, batch, spec), layout.schema)
+    closing = plan_closures(table, closed_keys(delivered, spec), spec, undoable=undoable)
+    return replace(closing, added=layout.balance(added, like=delivered))
 
 
 def plan_upsert(
@@ -110,7 +110,8 @@ def plan_upsert(
     usable = feed.where(all_present([*spec.version_key, spec.valid_to]))
     keys = KeySet.counted(usable, spec.version_key)
     winners = prepare(latest(usable, spec.version_key, order), table.layout.schema, spec)
-    return replace(plan_delete(table, keys), added=table.layout.cluster(winners))
+    added = table.layout.balance(winners, like=spec.with_months(usable))
+    return replace(plan_delete(table, keys), added=added)
 
 
 def plan_undo(table: Table, latest_change: Attempt) -> Change:

@@ -16,7 +16,7 @@ from varve.operators.exclusion import KeySet
 from varve.operators.increment import fingerprint, prepare, rejection_reason, require
 from varve.plans import maintenance, merging
 from varve.sources import publish as publishing
-from varve.sources.layout import PARQUET, Partition, Storage, partition_values
+from varve.sources.layout import PARQUET, Layout, Partition, Storage, partition_values
 from varve.sources.publish import Change, ChangeId, ChangeLog, Publication, PublishError
 from varve.sources.scratch import materialize, passing_scratch
 from varve.sources.table import Table
@@ -40,12 +40,22 @@ class Replica:
 
     @classmethod
     def load(
-        cls, rows: DataFrame, path: str, storage: Storage = PARQUET, spec: HistorySpec = STANDARD
+        cls,
+        rows: DataFrame,
+        path: str,
+        storage: Storage = PARQUET,
+        spec: HistorySpec = STANDARD,
+        *,
+        computed: bool = False,
     ) -> Replica:
-        """Store a snapshot in place of whatever `path` held. Months are derived only if absent."""
-        replica = cls(Table.create(spec.filed(rows), path, spec.partition_by, storage), spec)
+        """Store a snapshot in place of whatever `path` held. Months are derived only if absent.
+
+        The rows are counted to plan the write, unless they are `computed` and so costly to read.
+        """
+        arrange = Layout.cluster if computed else Layout.balance
+        table = Table.create(spec.filed(rows), path, spec.partition_by, storage, arrange)
         log.info("loaded %s", path)
-        return replica
+        return cls(table, spec)
 
     @classmethod
     def open(
@@ -63,8 +73,8 @@ class Replica:
         cls, old: Table, path: str, storage: Storage = PARQUET, spec: HistorySpec = STANDARD
     ) -> Replica:
         """Copy a table of another format or partition order into a new replica at `path`."""
-        same_partitions = set(old.layout.partition_by) == set(spec.partition_by)
-        return cls(Table.create(old.read(), path, spec.partition_by, storage, same_partitions), spec)
+        arrange = None if set(old.layout.partition_by) == set(spec.partition_by) else Layout.balance
+        return cls(Table.create(old.read(), path, spec.partition_by, storage, arrange), spec)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -209,9 +219,9 @@ class Replica:
 
         old = set(filter(is_old, table.partitions()))
         removal = publishing.begin(table, ChangeId("archiving"), lambda: Change(replaced=old))
-        noted = removal.attempt
-        copy_id = ChangeId(f"archiving {noted.staging}", (0,))
-        publishing.publish(archive.table, copy_id, lambda: Change(added=table.read(noted.old_files)))
+        leaving = removal.attempt.old_files
+        copy_id = ChangeId(f"archiving {removal.attempt.staging}", (0,))
+        publishing.publish(archive.table, copy_id, lambda: Change(added=table.read(leaving)))
         removal.finish()
         return archive
 

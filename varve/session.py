@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Rows reach the writers grouped by partition, and then need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A replica has many tiny files beside its large ones, which must not crowd into one task.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -156,7 +156,7 @@ class Publication:
         stored = self._table.files(self.attempt.staged_files)
         for partition, names in self.attempt.staged_files.items():
             if not set(names) <= set(stored[partition]):
-                raise PublishError(f"staged files of {partition} are gone from {self._staging.path}")
+                raise PublishError(f"{self._staging.path} has lost files of {partition}")
 
     def finish(self) -> None:
         """Take all the steps that are still to do."""

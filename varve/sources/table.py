@@ -7,6 +7,7 @@ of the table or of a partition; this module deletes no path itself.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -19,7 +20,9 @@ from pyspark.sql.types import DateType, NullType, StructField, StructType
 from varve.functions.schemas import new_columns
 from varve.sources.folder import Folder
 from varve.sources.journal import Journal
-from varve.sources.layout import PARQUET, Layout, Partition, Storage
+from varve.sources.layout import PARQUET, Layout, Partition, Storage, partition_values
+
+Arrangement = Callable[[Layout, DataFrame], DataFrame]
 
 _LAYOUT_FOLDER = "_layout"
 _REQUESTS_AT_ONCE = 8
@@ -37,15 +40,15 @@ class Table:
         path: str,
         partition_by: Sequence[str],
         storage: Storage = PARQUET,
-        clustered: bool = False,
+        arrange: Arrangement | None = Layout.cluster,
     ) -> Table:
         """Store `rows` at `path` in place of whatever was there.
 
-        Pass `clustered` for rows that are read from a table with the same partitions; they make
-        few files without a shuffle.
+        `arrange` brings the rows to their writers. Rows that are read from a table with the same
+        partitions need none; they make few files without a shuffle.
         """
         layout = Layout.of(rows.schema, partition_by, storage)
-        writer = layout.writer(rows if clustered else layout.cluster(rows))
+        writer = layout.writer(arrange(layout, rows) if arrange else rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
         return cls(Folder(rows.sparkSession, path), layout)._record_layout()
 
@@ -147,15 +150,29 @@ class Table:
         stored = set(self.partitions())
         spared = set(map(_subtree, stored.difference(partitions)))
         doomed = stored.intersection(partitions)
-        targets = {name if _subtree(name) in spared else _subtree(name) for name in doomed}
-
-        view = f"varve_table_{uuid.uuid4().hex}"
-        reader = self.spark.read.format(self.layout.storage.file_format).schema(self.layout.schema)
+        by_parent = defaultdict(set)
+        for partition in doomed:
+            folder = partition if _subtree(partition) in spared else _subtree(partition)
+            parent, _, name = folder.rpartition("/")
+            by_parent[parent].add(name)
+        _for_each(by_parent, lambda at: self._below(at)._overwrite_with_nothing(by_parent[at]))
+
+    def _below(self, folder: str) -> Table:
+        """A subtree as a table of its own, which Spark can open without listing the rest."""
+        if not folder:
+            return self
+        fixed = partition_values(folder)
+        schema = StructType([field for field in self.layout.schema if field.name not in fixed])
+        layout = Layout(schema, self.layout.partition_by[len(fixed) :], self.layout.storage)
+        return Table(self.folder.child(folder), layout)
+
+    def _overwrite_with_nothing(self, subfolders: Collection[str]) -> None:
+        layout, view = self.layout, f"varve_table_{uuid.uuid4().hex}"
+        reader = self.spark.read.format(layout.storage.file_format).schema(layout.schema)
         reader.option("partitionOverwriteMode", "static").load(self.path).createTempView(view)
+        nulls = ", ".join(["NULL"] * (len(layout.schema) - 1))
         try:
-            for target in sorted(targets):
-                nulls = ", ".join(["NULL"] * (len(self.layout.schema) - target.count("=")))
-                clause = self.layout.partition_clause(target)
+            for clause in map(layout.partition_clause, sorted(subfolders)):
                 self.spark.sql(f"INSERT OVERWRITE {view} {clause} SELECT {nulls} WHERE false")
         finally:
             self.spark.catalog.dropTempView(view)

@@ -72,7 +72,7 @@ class VersionedTable:
         """Publish `rows` as the whole content of a new version."""
         layout = Layout.of(rows.schema, partition_by, storage)
         empty = Version(self._folder, layout, ())
-        return self.publish(empty.changed_by(Change(added=layout.cluster(rows))))
+        return self.publish(empty.changed_by(Change(added=layout.balance(rows))))
 
     def publish(self, version: Version) -> int:
         """Make a version current and return its number. Fails if another writer came first."""

@@ -36,7 +36,8 @@ def for_each_batch(
     def run(rows: DataFrame, number: int) -> None:
         apply(MicroBatch(rows, number, state_dir))
 
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{state_dir}/progress")
+    writer = stream.writeStream.foreachBatch(run)
+    return writer.option("checkpointLocation", f"{state_dir}/progress")
 
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ from varve.sources.table import Table
 from varve.streaming.batches import Ledger, MicroBatch, for_each_batch
 
 
-def maintain_versions(stream: DataFrame, path: str, log: LogSpec, state_dir: str) -> DataStreamWriter:
+def maintain_versions(
+    stream: DataFrame, path: str, log: LogSpec, state_dir: str
+) -> DataStreamWriter:
     """Keep the replica at `path` equal to the history that all changes so far describe.
 
     A batch can alter only its own keys, and only from its earliest day on. Their versions that
@@ -47,7 +49,8 @@ def maintain_versions(stream: DataFrame, path: str, log: LogSpec, state_dir: str
         carried_in = outdated.where(start < F.lit(first_day)).select(
             *spec.version_key, F.struct(*log.state).alias("state")
         )
-        since = changelog.daily_states(of_batch.matching(ledger.since(first_day, batch.number)), log)
+        recent = of_batch.matching(ledger.since(first_day, batch.number))
+        since = changelog.daily_states(recent, log)
         holding = set(layout.row_counts(outdated))
         return Change(
             replaced=holding,

@@ -19,7 +19,9 @@ def equal_spans(rows: DataFrame, arrival: Column, count: int) -> Column:
     return F.floor((arrival.cast("bigint") - first) * count / (last - first + 1))
 
 
-def replay(rows: DataFrame, delivery: Column, sink: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(
+    rows: DataFrame, delivery: Column, sink: Callable[[DataFrame], DataStreamWriter]
+) -> None:
     """Drop the rows into the inbox of a file stream in the order of their integer `delivery`.
 
     The stream is stopped after each delivery and resumed from its saved progress for the next,
@@ -32,6 +34,6 @@ def replay(rows: DataFrame, delivery: Column, sink: Callable[[DataFrame], DataSt
 
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         query = sink(reader.parquet(inbox.path)).trigger(availableNow=True)
-        for name in sorted(outbox.names("delivery=*"), key=lambda name: int(name.partition("=")[2])):
-            outbox.move(name, inbox)
+        for number in sorted(int(name.partition("=")[2]) for name in outbox.names("delivery=*")):
+            outbox.move(f"delivery={number}", inbox)
             query.start().awaitTermination()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -34,13 +35,10 @@ def merge_into(stream: DataFrame, replica: Replica, state_dir: str) -> DataStrea
         count, oldest = fresh.agg(F.count("*"), F.min(spec.sequence)).first()
         own_keys = KeySet(fresh.select(*spec.keys), spec.keys, count)
         no_older = own_keys.matching(ledger.since(oldest, batch.number))
-        return plan_closures(
-            table,
-            closures=latest_closures(fresh, spec.sequence, spec),
-            added=drop_overtaken(fresh, no_older, spec.sequence, spec),
-            spec=spec,
-            where=F.col("closed_at") > F.col(spec.sequence),
-        )
+        added = table.layout.balance(drop_overtaken(fresh, no_older, spec.sequence, spec), fresh)
+        closures = latest_closures(fresh, spec.sequence, spec)
+        is_later = F.col("closed_at") > F.col(spec.sequence)
+        return replace(plan_closures(table, closures, spec, where=is_later), added=added)
 
     rows = prepare(stream, table.layout.schema, spec)
     return for_each_batch(rows, state_dir, lambda batch: batch.publish_to(table, plan))
@@ -63,8 +61,9 @@ def land(
     quarantine = Table.open_or_start(stream.sparkSession, quarantine_path, layout)
 
     def plan(table: Table, belongs: Column, numbers: KeySet, batch: MicroBatch) -> Change:
-        fresh = unseen(batch.rows.where(belongs), numbers.matching(table.read()))
-        return Change(added=layout.cluster(fresh))
+        arriving = batch.rows.where(belongs)
+        fresh = unseen(arriving, numbers.matching(table.read()))
+        return Change(added=layout.balance(fresh, like=arriving))
 
     def apply(batch: MicroBatch) -> None:
         numbers = KeySet.counted(batch.rows, [spec.sequence])
