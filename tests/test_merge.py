@@ -42,6 +42,11 @@ RULES = {
     ),
     "a null start matches nothing": ([Version(12, None)], [Version(12, None, FEB)], 0),
     "a null id matches nothing": ([Version(None, JAN)], [Version(None, JAN, FEB)], 0),
+    "the first day of the calendar is a start like any other": (
+        [Version(14, date.min), Version(14, date(1, 1, 2))],
+        [Version(14, date.min, JAN)],
+        1,
+    ),
     "a month can lose all its rows": ([Version(13, APR)], [Version(13, APR, APR)], 1),
 }
 STORED = [row for stored, _, _ in RULES.values() for row in stored]

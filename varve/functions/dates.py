@@ -20,14 +20,19 @@ def month_starts(first: date, last: date) -> list[date]:
     return [date(number // 12, number % 12 + 1, 1) for number in numbers]
 
 
+def date_literal(day: date | str) -> Column:
+    """A constant date. It goes as text, because `F.lit` cannot hand over years before 1000."""
+    return F.expr(f"DATE '{day}'")
+
+
 def before_all_days() -> Column:
     """A day that precedes every date of the years 1 to 9999."""
-    return F.expr("DATE '0000-01-01'")
+    return date_literal("0000-01-01")
 
 
 def after_all_days() -> Column:
     """A day that follows every date of the years 1 to 9999."""
-    return F.expr("DATE '+10000-01-01'")
+    return date_literal("+10000-01-01")
 
 
 def whole_seconds_between(earlier: str, later: str) -> Column:

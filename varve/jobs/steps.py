@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.dates import dates_as_text
+from varve.functions.dates import date_literal, dates_as_text
 from varve.jobs import bank, bank_sql
 from varve.operators import merge, reconcile
 from varve.plans.merging import plan_merge
@@ -75,7 +75,7 @@ def affected_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _affected_rows(snapshot: DataFrame, increment: DataFrame) -> DataFrame:
-    months = [month for month, _ in merge.affected_months(increment).collect()]
+    months = [date_literal(month) for month, _ in merge.affected_months(increment).collect()]
     return snapshot.where(STANDARD.is_open & F.col(STANDARD.from_month).isin(months))
 
 

@@ -58,10 +58,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     a value. A second counts only these candidates, so what is collected and shuffled is bounded
     by `share`, not by the table.
     """
-    candidates = rows.stat.freqItems(list(columns), share / 2).first()
+    summary = rows.stat.freqItems(list(columns), share / 2)
+    hashed = [F.transform(name, lambda value: F.xxhash64(value)) for name in summary.columns]
     as_text = [
-        F.when(F.col(name).isin(values), F.col(name).cast("string")).alias(name)
-        for name, values in zip(columns, candidates)
+        F.when(F.xxhash64(name).isin(candidates), F.col(name).cast("string")).alias(name)
+        for name, candidates in zip(columns, summary.select(hashed).first())
     ]
     return (
         rows.select(as_text)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
-from datetime import date
 from functools import reduce
 from itertools import accumulate
 from typing import Protocol
@@ -12,6 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.dates import date_literal
 from varve.functions.values import all_present
 from varve.operators.bloom import KEYS_PER_BLOCK
 from varve.operators.exclusion import KeySet
@@ -57,7 +57,7 @@ def plan_closures(
     open_rows = table.read(affected)
 
     def twins_in(partitions: Collection[Partition], limit: int) -> tuple[KeySet, DataFrame]:
-        months = [date.fromisoformat(partition_values(p)[spec.from_month]) for p in partitions]
+        months = [date_literal(partition_values(name)[spec.from_month]) for name in partitions]
         in_months = F.col(spec.from_month).isin(months)
         count = sum(affected[partition] for partition in partitions)
         keys = KeySet(closures.where(in_months), spec.twin_key, count, where, limit)

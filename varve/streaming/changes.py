@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from varve.functions.dates import date_literal
 from varve.functions.schemas import no_rows
 from varve.operators import changelog
 from varve.operators.changelog import LogSpec
@@ -40,13 +41,14 @@ def maintain_versions(
 
     def plan(batch: MicroBatch) -> Change:
         days = ledger.record(changelog.last_of_each_day(batch.rows, log), batch.number)
-        count, first_day = days.agg(F.count("*"), F.min(start)).first()
+        count, earliest = days.agg(F.count("*"), F.min(start)).first()
         if not count:
             return Change()
+        first_day = date_literal(earliest)
         of_batch = KeySet(days.select(*spec.keys), spec.keys, count)
-        stale = replace(of_batch, where=end >= F.lit(first_day))
-        outdated = stale.matching(table.read().where(F.col(spec.to_month) >= F.lit(first_day)))
-        carried_in = outdated.where(start < F.lit(first_day)).select(
+        stale = replace(of_batch, where=end >= first_day)
+        outdated = stale.matching(table.read().where(F.col(spec.to_month) >= first_day))
+        carried_in = outdated.where(start < first_day).select(
             *spec.version_key, F.struct(*log.state).alias("state")
         )
         recent = of_batch.matching(ledger.since(first_day, batch.number))
