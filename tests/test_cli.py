@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import Version, bag, duck, frame
+from tests.support import Version, bag, data_files, duck, frame, versions
 from varve import STANDARD
 from varve.cli import available_jobs, main
 from varve.jobs import history
@@ -45,6 +45,31 @@ def test_load_merge_check(spark, source, tmp_path, capsys, caplog, file_format):
     assert all(text in caplog.text for text in ("loaded", "merged into", "Closed records match: 1"))
 
 
+def test_a_replica_through_two_deliveries_and_its_upkeep(spark, source, tmp_path, capsys):
+    replica, archive, rejects = (f"{tmp_path}/{name}" for name in ("tiny", "archive", "rejects"))
+    where = [f"--source={source}", f"--target={tmp_path}", "--name=tiny"]
+    deliveries = {
+        "2024/07": [Version(1, JAN, FEB), Version(3, JAN), Version(None, JAN)],
+        "2024/08": [Version(2, JAN, FEB), Version(4, FEB, JAN)],
+    }
+    main(["load", *where])
+    for name, rows in deliveries.items():
+        frame(spark, rows).write.parquet(f"{source}/{name}")
+        options = [f"--increment={name}", f"--delivery={name}", f"--quarantine={rejects}"]
+        main(["merge", *where, *options, "--undoable"])
+    main(["rollback", replica])
+    main(["archive", replica, f"--to={archive}", "--up-to=2024-02-29"])
+    main(["compact", replica])
+    main(["status", replica])
+
+    assert versions(spark.read.parquet(replica)) == bag([Version(2, JAN), Version(3, JAN)])
+    assert versions(spark.read.parquet(archive)) == bag([Version(1, JAN, FEB)])
+    reasons = spark.read.parquet(rejects).select("delivery", "reason")
+    assert bag(reasons) == bag([("2024/07", "null_id"), ("2024/08", "inverted")])
+    assert len(data_files(replica)) == 1
+    assert capsys.readouterr().out == "partitions: 1\nlatest change: compaction (finished)\n"
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     lines = capsys.readouterr().out.splitlines()

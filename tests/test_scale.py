@@ -78,6 +78,16 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, lopsided):
     assert "skew=true" in plan_of(totals)
 
 
+def test_rows_without_a_key_are_spread_over_the_tasks(spark):
+    rows = spark.range(8000).withColumn("parent", F.when(F.col("id") < 10, F.col("id")))
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = splittable_join(rows, spark.range(5).toDF("parent"), ["parent"], "left_anti")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 7995
+    assert max(sizes) < 1200
+
+
 def test_a_hot_version_is_split_when_the_closures_are_too_many_to_broadcast(spark, lopsided):
     closures = STANDARD.with_months(frame(spark, [Version(1, JAN, FEB), Version(2, JAN, FEB)]))
     keys = KeySet(closed_keys(closures), STANDARD.twin_key, count=2, broadcast_rows=0)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import argparse
 import importlib
 import inspect
 import logging
 import pkgutil
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varve import jobs
 from varve.dataset import DataSet
 from varve.operators.reconcile import verdicts
+from varve.replica import Replica
 from varve.session import build_session
+from varve.sources.layout import Storage
+from varve.sources.publish import ChangeLog, leftovers
 
 _HELPER_MODULES = {"bank", "bank_sql"}
 
@@ -33,24 +37,124 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="varve", description="Type 2 replicas on a data lake.")
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _data_set(args: Namespace) -> DataSet:
+    return DataSet(
+        args.source,
+        args.target,
+        args.name,
+        args.format,
+        args.codec,
+        snapshot_table=args.snapshot,
+        increment_table=args.increment,
+    )
+
+
+def _replica(args: Namespace) -> Replica:
+    return Replica.open(_spark(), args.replica, Storage(args.format))
+
+
+def _load(args: Namespace) -> None:
+    """Copy the snapshot into a fresh replica."""
+    _data_set(args).load(_spark())
+
+
+def _merge(args: Namespace) -> None:
+    """Merge the increment into the replica, once."""
+    options = {"undoable": args.undoable, "quarantine": args.quarantine}
+    _data_set(args).merge(_spark(), args.delivery, **options)
+
+
+def _check(args: Namespace) -> None:
+    """Compare the replica's row counts with those of its sources."""
+    counts = _data_set(args).check(_spark(), merged=not args.before_merge)
+    for verdict in verdicts(counts).collect():
+        print(verdict.message)
+
+
+def _status(args: Namespace) -> None:
+    """Show a replica's latest change, and what killed runs have left behind."""
+    table = _replica(args).table
+    print(f"partitions: {len(table.partitions())}")
+    if latest := ChangeLog(table).latest:
+        state = "finished" if latest.finished else "stopped half-way; run it again"
+        print(f"latest change: {latest.source} ({state})")
+    for path in leftovers(table):
+        print(f"hidden folder: {path}")
+
+
+def _rollback(args: Namespace) -> None:
+    """Undo the latest merge, which must have been run with --undoable."""
+    _replica(args).roll_back()
+
+
+def _compact(args: Namespace) -> None:
+    """Rewrite the partitions that have many small files."""
+    _replica(args).compact()
+
+
+def _archive(args: Namespace) -> None:
+    """Move the partitions of long-closed versions to an archive."""
+    _replica(args).archive(args.to, args.up_to)
+
+
+def _jobs(_: Namespace) -> None:
+    """List the ready-made jobs."""
+    for name, job in available_jobs().items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(args: Namespace) -> None:
+    """Run a ready-made job."""
+    job = available_jobs()[args.job]
+    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
+    result = job(_spark(), args.data, **options)
+    if args.result:
+        result.write.parquet(args.result)
+    else:
+        result.show()
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="varve", description="Type 2 replicas on a data lake.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    data_set = argparse.ArgumentParser(add_help=False)
+    def command(name: str, act: Callable[[Namespace], None], *shared) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=act.__doc__)
+        added.set_defaults(act=act)
+        return added
+
+    data_set = ArgumentParser(add_help=False)
     data_set.add_argument("--source", required=True, help="folder of the source's deliveries")
     data_set.add_argument("--target", required=True, help="folder that holds the replica")
     data_set.add_argument("--name", required=True, help="the data set, such as 'account'")
+    data_set.add_argument("--snapshot", help="its snapshot, if not <name>_init.parquet")
+    data_set.add_argument("--increment", help="its increment, if not <name>_incr.parquet")
     data_set.add_argument("--format", default="parquet", choices=["parquet", "orc", "delta"])
     data_set.add_argument("--codec", default="snappy")
-    commands.add_parser("load", parents=[data_set], help="copy the snapshot into a fresh replica")
-    merge = commands.add_parser("merge", parents=[data_set], help="merge the increment, once")
+    command("load", _load, data_set)
+    merge = command("merge", _merge, data_set)
     merge.add_argument("--delivery", help="the increment's name; by default its rows identify it")
-    check = commands.add_parser("check", parents=[data_set], help="compare counts with the sources")
+    merge.add_argument("--undoable", action="store_true", help="keep the rows that it supersedes")
+    merge.add_argument("--quarantine", help="folder for rows that are unfit to merge")
+    check = command("check", _check, data_set)
     check.add_argument("--before-merge", action="store_true", help="leave the increment out")
 
-    commands.add_parser("jobs", help="list the ready-made jobs")
-    run = commands.add_parser("run", help="run a ready-made job")
+    replica = ArgumentParser(add_help=False)
+    replica.add_argument("replica", help="the replica's folder")
+    replica.add_argument("--format", default="parquet", help="only if another tool wrote it")
+    command("status", _status, replica)
+    command("rollback", _rollback, replica)
+    command("compact", _compact, replica)
+    archive = command("archive", _archive, replica)
+    archive.add_argument("--to", required=True, help="the archive's folder")
+    archive.add_argument("--up-to", required=True, type=date.fromisoformat, help="last end month")
+
+    command("jobs", _jobs)
+    run = command("run", _run)
     run.add_argument("job", choices=available_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the lake's tables")
     run.add_argument("--out", help="folder for the tables that the job writes, if it writes any")
@@ -58,34 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = available_jobs()[args.job]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data, **options)
-    if args.result:
-        result.write.parquet(args.result)
-    else:
-        result.show()
-
-
-def _run_step(spark: SparkSession, args: argparse.Namespace) -> None:
-    data_set = DataSet(args.source, args.target, args.name, args.format, args.codec)
-    if args.command == "load":
-        data_set.load(spark)
-    elif args.command == "merge":
-        data_set.merge(spark, args.delivery)
-    else:
-        for verdict in verdicts(data_set.check(spark, merged=not args.before_merge)).collect():
-            print(verdict.message)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    if args.command == "jobs":
-        for name, job in available_jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("varve").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"varve {args.command}")
-    (_run_job if args.command == "run" else _run_step)(spark, args)
+    args.act(args)

@@ -21,9 +21,9 @@ log = logging.getLogger(__name__)
 class DataSet:
     """Where a source's deliveries lie and where its replica is kept.
 
-    The source folder holds the Parquet tables `<name>_init.parquet` and `<name>_incr.parquet`,
-    and the replica is `<target folder>/<name>`. The three steps share nothing but these stored
-    tables, so each can run in a Spark application of its own.
+    The source folder holds two Parquet tables, by default `<name>_init.parquet` and
+    `<name>_incr.parquet`, and the replica is `<target folder>/<name>`. The three steps share
+    nothing but these stored tables, so each can run in a Spark application of its own.
     """
 
     source_dir: str
@@ -32,6 +32,8 @@ class DataSet:
     file_format: str = "parquet"
     codec: str = "snappy"
     spec: HistorySpec = STANDARD
+    snapshot_table: str | None = None
+    increment_table: str | None = None
 
     @property
     def replica_path(self) -> str:
@@ -42,10 +44,12 @@ class DataSet:
         return Storage(self.file_format, self.codec)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.source_dir}/{self.name}_init.parquet")
+        table = self.snapshot_table or f"{self.name}_init.parquet"
+        return spark.read.parquet(f"{self.source_dir}/{table}")
 
     def increment(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.source_dir}/{self.name}_incr.parquet")
+        table = self.increment_table or f"{self.name}_incr.parquet"
+        return spark.read.parquet(f"{self.source_dir}/{table}")
 
     @property
     def _kind(self) -> type[Replica | DeltaReplica]:
@@ -58,14 +62,29 @@ class DataSet:
         """Copy the snapshot into a fresh replica."""
         return self._kind.load(self.snapshot(spark), self.replica_path, self.storage, self.spec)
 
-    def merge(self, spark: SparkSession, delivery: str | None = None) -> Replica | DeltaReplica:
+    def merge(
+        self,
+        spark: SparkSession,
+        delivery: str | None = None,
+        *,
+        undoable: bool = False,
+        quarantine: str | None = None,
+    ) -> Replica | DeltaReplica:
         """Merge the increment: through staging into ORC, in place into the other formats.
 
         One that was merged before, going by the name `delivery` or else by its rows, is skipped.
+        The options are those of `Replica.merge`.
         """
-        replica = self.replica(spark)
-        how = {"staged": True} if self.file_format == "orc" else {}
-        replica.merge(self.increment(spark), delivery, **how)
+        replica, increment = self.replica(spark), self.increment(spark)
+        if isinstance(replica, Replica):
+            staged = self.file_format == "orc"
+            replica.merge(
+                increment, delivery, staged=staged, undoable=undoable, quarantine=quarantine
+            )
+        elif undoable or quarantine:
+            raise ValueError("only Parquet and ORC replicas can undo and quarantine")
+        else:
+            replica.merge(increment, delivery)
         return replica
 
     def check(self, spark: SparkSession, merged: bool = True) -> DataFrame:

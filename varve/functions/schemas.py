@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 
 def new_columns(schema: StructType, known: StructType) -> list[StructField]:
@@ -13,6 +13,11 @@ def new_columns(schema: StructType, known: StructType) -> list[StructField]:
     return [field for field in schema if field.name.lower() not in names]
 
 
+def plain_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that aren't nested, and so can always be hashed."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

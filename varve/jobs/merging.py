@@ -55,7 +55,7 @@ def merge_with_quarantine(
     replica = bank.store(spark, data_dir, "account_init", out)
     increment = bank.read(spark, data_dir, "account_incr")
     replica.merge(increment, "account_incr", quarantine=f"{out}/quarantine")
-    rejected = spark.read.parquet(f"{out}/quarantine")
+    rejected = spark.read.parquet(f"{out}/quarantine").drop("delivery")
     return dates_as_text(replica.read().unionByName(rejected, allowMissingColumns=True))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.values import or_zero
+from varve.operators.exclusion import KeySet
 from varve.operators.joins import splittable_join
 from varve.sources.scratch import materialize
 
@@ -42,9 +43,11 @@ def roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     settled = []
     # A pass in which no node arrives shows that all the others lead into a cycle.
     while 0 < state.figures["arrived"] < state.count:
+        walking = state.rows.where(~F.col("_arrived"))
+        targets = KeySet(walking.select("root"), ["root"], state.count - state.figures["arrived"])
         everyone = reduce(DataFrame.union, settled, state.rows)
-        ahead = everyone.toDF("root", "_root", "_more", "_there")
-        jumped = splittable_join(state.rows.where(~F.col("_arrived")), ahead, ["root"], "inner")
+        ahead = targets.matching(everyone.toDF("root", "_root", "_more", "_there"))
+        jumped = splittable_join(walking, ahead, ["root"], "inner")
         settled.append(state.rows.where("_arrived"))
         moved = jumped.select(key, "_root", F.col("depth") + F.col("_more"), "_there")
         state = materialize(moved.toDF(*state.rows.columns), arrived=F.count_if("_arrived"))

@@ -22,7 +22,8 @@ def classify(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STAND
     version is open in the replica), 'new_open' or 'extra_closed'.
     """
     rows = spec.with_months(increment.select(*spec.keys, *spec.period))
-    named = KeySet.counted(rows, spec.keys).matching(replica)
+    ids = KeySet.counted(rows, spec.keys)
+    named = ids.matching(replica)
     known = named.select(*spec.keys).distinct().withColumn("_known", F.lit(True))
     twins = named.where(spec.is_open).select(spec.twin_key).distinct()
     versions = (
@@ -41,9 +42,10 @@ def classify(replica: DataFrame, increment: DataFrame, spec: HistorySpec = STAND
         },
         otherwise="extra_closed",
     )
-    return splittable_join(rows, versions, spec.twin_key, "inner", null_safe=True).select(
-        *spec.keys, *spec.period, row_class.alias("row_class"), "key_rows"
+    judged = splittable_join(
+        rows, versions, spec.twin_key, "inner", null_safe=True, lookup_rows=ids.count
     )
+    return judged.select(*spec.keys, *spec.period, row_class.alias("row_class"), "key_rows")
 
 
 def payload_drift(
@@ -78,8 +80,8 @@ def delivery_report(
     keys, number = list(spec.keys), spec.sequence
     images = (
         feed.groupBy(
-            batch,
             number,
+            batch,
             *keys,
             is_closed_by_day(spec).alias("_closed"),
             is_broken(spec).alias("_broken"),

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.values import all_of
+from varve.functions.schemas import plain_columns
+from varve.functions.values import all_of, all_present
 
 # The most narrow rows that are sent to every executor: about 200 MB as a hash table.
 BROADCAST_ROWS = 2_500_000
@@ -41,21 +42,26 @@ def splittable_join(
     if lookup_rows is not None and lookup_rows <= broadcast_rows:
         renamed = F.broadcast(renamed)
     else:
-        conditions.append(_hashes_agree(rows, lookup, on, theirs))
+        our_hash, their_hash = _key_hashes(rows, lookup, on, theirs)
+        if not null_safe:
+            # Rows without a key match nothing, so they may as well go to any task.
+            anywhere = F.xxhash64(plain_columns(rows)[0])
+            our_hash = F.when(all_present(on), our_hash).otherwise(anywhere)
+        conditions.append(our_hash == their_hash)
     if where is not None:
         conditions.append(where)
     return rows.join(renamed, all_of(conditions), how).drop(*theirs)
 
 
-def _hashes_agree(
+def _key_hashes(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], theirs: Sequence[str]
-) -> Column:
+) -> tuple[Column, Column]:
     """Equal values hash differently as int and as bigint, so both sides take the wider type."""
     if all(rows.schema[name].dataType == lookup.schema[name].dataType for name in on):
-        return F.xxhash64(*on) == F.xxhash64(*theirs)
+        return F.xxhash64(*on), F.xxhash64(*theirs)
     wider = rows.select(*on).union(lookup.select(*on)).schema
 
     def hashed(names: Sequence[str]) -> Column:
         return F.xxhash64(*[F.col(name).cast(key.dataType) for name, key in zip(names, wider)])
 
-    return hashed(on) == hashed(theirs)
+    return hashed(on), hashed(theirs)

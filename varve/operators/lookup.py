@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.values import all_of, or_zero
+from varve.functions.values import all_of, all_present, or_zero
 from varve.operators.joins import splittable_join
 from varve.operators.range_join import TimeGrid
 
@@ -39,15 +39,18 @@ def look_up(
         F.col(spec.sequence).alias("_sequence"),
         *[_ranked(name, spec.sequence) for name in wanted],
     )
+    quiet_facts = grid.quiet(facts.where(all_present(on)), on)
     quiet = (
-        _with_valid(grid.quiet(facts, on), on, day, grid.quiet(versions, on), "left")
+        _with_valid(quiet_facts, on, day, grid.quiet(versions, on), "left")
         .groupBy(facts.columns)
         .agg(*_newest(wanted), F.count_distinct("_sequence").alias("valid_versions"))
     )
 
     busy_facts = grid.busy(facts, on)
     answers = _answer_each_day(busy_facts, on, day, grid.busy(versions, on), wanted, grid)
-    busy = splittable_join(busy_facts.select(facts.columns).distinct(), answers, [*on, day])
+    # Facts without a key may be as many as those of a busy one, and take the same way.
+    crowd = busy_facts.select(facts.columns).union(facts.where(~all_present(on)))
+    busy = splittable_join(crowd.distinct(), answers, [*on, day])
 
     return quiet.unionByName(busy).select(
         *facts.columns,

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
+from varve.functions.schemas import plain_columns
 from varve.functions.values import or_zero
 from varve.operators.joins import splittable_join
 from varve.sources.scratch import materialize
@@ -145,8 +145,7 @@ def _span(day: Column) -> Column:
 
 def _one_share(rows: DataFrame) -> Column:
     """The `_share` that a row is dealt to. It depends on the row alone, so a retry deals alike."""
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return or_zero(F.pmod(F.xxhash64(*plain), "_shares")).alias("_share")
+    return or_zero(F.pmod(F.xxhash64(*plain_columns(rows)), "_shares")).alias("_share")
 
 
 def _every_share() -> Column:

@@ -148,8 +148,9 @@ def uncovered(
 
     covered_days = valid_days_before(end, at_end) - valid_days_before(start, at_start)
     coverage = _coverage(target, spec).toDF(*on, "_stretches", "_starts")
+    pointers = history.where(all_present(on) & spec.has_days)
     return (
-        splittable_join(history.where(all_present(on) & spec.has_days), coverage, on)
+        splittable_join(pointers, coverage, on, lookup_rows=target.count())
         .withColumn("_at_start", last_stretch_begun_by(start))
         .withColumn("_at_end", last_stretch_begun_by(end))
         .select(

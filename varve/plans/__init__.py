@@ -1,4 +1,4 @@
 """Work out which partitions of a stored table a job must replace, and with which rows.
 
-A plan only reads. It returns a `Change`, which `varve.sources` then publishes.
+A plan leaves the table as it is. It returns a `Change`, which `varve.sources` then publishes.
 """

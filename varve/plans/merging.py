@@ -22,6 +22,7 @@ from varve.operators.state import latest
 from varve.plans.maintenance import plan_delete
 from varve.sources.layout import Layout, Partition, partition_values
 from varve.sources.publish import Attempt, Change, undo_rows
+from varve.sources.scratch import materialize
 from varve.sources.table import Table
 from varve.spec import STANDARD, HistorySpec
 
@@ -55,6 +56,11 @@ def plan_closures(
     closures = closures.where(all_present(spec.twin_key))
     affected = layout.row_counts(closures.withColumn(spec.to_month, F.lit(spec.open_month)))
     open_rows = table.read(affected)
+    light = _lightest(affected, broadcast_rows * KEYS_PER_BLOCK)
+    heavy = sorted(affected.keys() - light)
+    if heavy:
+        # Each join reads only its own month's part of the stored keys, not the whole increment.
+        closures = materialize(closures.sortWithinPartitions(spec.from_month)).rows
 
     def twins_in(partitions: Collection[Partition], limit: int) -> tuple[KeySet, DataFrame]:
         months = [date_literal(partition_values(name)[spec.from_month]) for name in partitions]
@@ -63,11 +69,10 @@ def plan_closures(
         keys = KeySet(closures.where(in_months), spec.twin_key, count, where, limit)
         return keys, open_rows.where(in_months)
 
-    light = _lightest(affected, broadcast_rows * KEYS_PER_BLOCK)
     keys, rows = twins_in(light, broadcast_rows)
     survivors, superseded = [keys.others(rows, regroup=layout.cluster)], [keys.matching(rows)]
-    for heavy in sorted(affected.keys() - light):
-        keys, rows = twins_in([heavy], limit=0)
+    for partition in heavy:
+        keys, rows = twins_in([partition], limit=0)
         survivors.append(keys.others(rows))
         superseded.append(keys.matching(rows))
     return Change(

@@ -7,6 +7,7 @@ import time
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,13 +95,16 @@ class Replica:
         `name` identifies the increment; without one, a fingerprint of its rows does. `staged`
         computes the whole result before the replica changes. `undoable` keeps the superseded rows
         for `roll_back`. `evolve` adds the increment's new columns to the replica and fills those
-        it lacks with null. With a `quarantine` folder, bad rows go there with their `reason`.
+        it lacks with null. With a `quarantine` folder, bad rows go there with their `reason`, in
+        a partition `delivery` of their own.
         """
         started = time.perf_counter()
         if evolve:
             increment = self._adopt_columns(increment)
         if quarantine is not None:
-            increment = self._set_bad_rows_aside(increment, quarantine)
+            name = name or fingerprint(increment, self.table.layout.schema, self.spec)
+            rejects = f"{quarantine}/delivery={quote(name, safe='')}"
+            increment = self._set_bad_rows_aside(increment, rejects)
         publication = self.begin_merge(increment, name, staged=staged, undoable=undoable)
         if publication is None:
             log.info("%s holds this increment already", self.table.path)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StructType
 
-from varve.functions.schemas import no_rows
+from varve.functions.schemas import no_rows, plain_columns
 
 # A partition goes by its folder, such as "eff_to_month=5999-12-31/eff_from_month=2024-01-31".
 Partition = str
@@ -154,7 +154,7 @@ class Layout:
         spans = ", ".join(f"struct({at.start} AS first, {len(at)} AS n)" for at in places.values())
         span = F.expr(f"get(array({spans}), int(array_position(array({known}), {own})) - 1)")
         # The input partition tells copies of a row apart, and is the same when a task is retried.
-        salt = F.shiftright(F.hash(rows.columns[0]), 1) + F.spark_partition_id()
+        salt = F.shiftright(F.hash(plain_columns(rows)[0]), 1) + F.spark_partition_id()
         task = F.coalesce(F.col("_span.first") + F.pmod(salt, "_span.n"), salt)
         return (
             rows.withColumn("_span", span)
