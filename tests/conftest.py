@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run hundreds of tiny plans once each, which never repays an optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the zone, so the tests run in one with summer time.
         "spark.sql.session.timeZone": "Australia/Sydney",
@@ -40,3 +44,11 @@ def messy_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("messy")
     write_messy_lake(folder, seed=1)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_lake(tmp_path_factory: pytest.TempPathFactory, messy_lake: str) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(messy_lake).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)

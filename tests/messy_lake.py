@@ -21,6 +21,7 @@ from tests.support import OPEN, month_of
 Row = dict[str, Any]
 
 _MONEY = pa.decimal128(18, 2)
+_MOST_MONEY = "9999999999999999.99"
 _TYPES = {
     **dict.fromkeys(["eff_from_dt", "eff_to_dt", "value_dt"], pa.date32()),
     **dict.fromkeys(["eff_from_month", "eff_to_month"], pa.date32()),
@@ -35,6 +36,7 @@ _TYPES = {
     "tags": pa.list_(pa.string()),
 }
 _DAYS = [
+    date.min,
     date(2023, 6, 30),
     date(2023, 12, 30),
     date(2023, 12, 31),
@@ -64,7 +66,7 @@ class _Maker:
         return self.pick("a", "a", "a", "A", " a", "", "я🗝", None)
 
     def money(self) -> Decimal | None:
-        return self.pick(*map(Decimal, ["-0.50", "0.00", "10.25", "10.25"]), None)
+        return self.pick(*map(Decimal, ["-0.50", "0.00", "10.25", "10.25", _MOST_MONEY]), None)
 
     def moment(self) -> datetime:
         offset = timedelta(days=self.random.randint(0, 40), hours=self.pick(0, 0, 2, 23))

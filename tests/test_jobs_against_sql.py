@@ -1,4 +1,4 @@
-"""Each job whose result SQL can state gives exactly that result, on tidy and on messy tables."""
+"""Each job whose result SQL can state gives exactly that result on tidy, messy and empty tables."""
 
 from __future__ import annotations
 
@@ -132,7 +132,7 @@ def results(request, spark) -> Iterator[dict[tuple, Future]]:
 
 
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("lake", ["small_lake", "messy_lake"])
+@pytest.mark.parametrize("lake", ["small_lake", "messy_lake", "empty_lake"])
 def test_job_matches_its_sql(request, results, job, lake):
     expected = duck(request.getfixturevalue(lake)).sql(STATED[job])
     columns, rows = results[job, lake].result()

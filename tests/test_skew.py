@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import Version, bag, duck, frame, plan_of
-from varve.jobs import auditing, history, loading, marts
+from varve.jobs import auditing, dimensions, history, loading, marts
 from varve.operators import audit, skew
 
 JAN, FEB, MAR = (date(2024, month, 10) for month in (1, 2, 3))
 
 GATHERING_JOBS = {
+    auditing.duplicate_version_keys: auditing.DUPLICATE_KEYS_SQL,
     auditing.validity_overlaps: auditing.OVERLAPS_SQL,
     auditing.validity_gaps: auditing.GAPS_SQL,
     auditing.uncovered_references: auditing.UNCOVERED_LOANS_SQL,
+    dimensions.infer_missing_holders: dimensions.MISSING_HOLDER_PERIODS_SQL,
     history.attribute_change_log: history.ATTRIBUTE_CHANGES_SQL,
     history.status_transitions: history.STATUS_MATRIX_SQL,
     history.rechain_validity: history.RECHAINED_LOANS_SQL,
@@ -71,6 +73,7 @@ def test_all_keys_count_as_hot_when_too_many_are(lopsided, monkeypatch):
 @pytest.mark.parametrize(
     "job",
     [
+        auditing.duplicate_version_keys,
         auditing.validity_overlaps,
         auditing.validity_gaps,
         history.attribute_change_log,

@@ -1,10 +1,13 @@
-"""Helpers that work on schemas."""
+"""Helpers that work on schemas, and DataFrames made from nothing but a schema and constants."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, StructField, StructType
 
 
 def new_columns(schema: StructType, known: StructType) -> list[StructField]:
@@ -21,3 +24,11 @@ def plain_columns(rows: DataFrame) -> list[str]:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows of JSON values. Unlike `createDataFrame`, this needs no Python on executors."""
+    schema = StructType.fromDDL(columns)
+    records = F.lit(json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows]))
+    parsed = F.from_json(records, ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -14,7 +14,8 @@ from varve.operators.changelog import versions_from_log
 from varve.operators.sketches import in_key_sample
 from varve.operators.state import increment_towards
 from varve.replica import Replica
-from varve.sources.layout import ORC, Layout
+from varve.sources.layout import ORC
+from varve.sources.placement import balance
 from varve.sources.table import Table
 from varve.spec import STANDARD
 
@@ -36,7 +37,7 @@ def migrate_layout(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = bank.output_folder(spark, out_dir)
     loans = bank.read(spark, data_dir, "loan_replica")
     start_month_first = [STANDARD.from_month, STANDARD.to_month]
-    old = Table.create(loans, f"{out}/loan_orc", start_month_first, ORC, Layout.balance)
+    old = Table.create(loans, f"{out}/loan_orc", start_month_first, ORC, balance)
     return dates_as_text(Replica.migrate(old, f"{out}/loan").read())
 
 

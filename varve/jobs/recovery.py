@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.dates import dates_as_text
+from varve.functions.schemas import small_table
 from varve.jobs import bank, bank_sql
 from varve.replica import Replica
 from varve.sources.layout import ORC, partition_values
@@ -70,7 +71,8 @@ def sync_standby_replica(
         (*partition_values(name).values(), action, before.get(name, 0), after.get(name, 0))
         for name, action in actions.items()
     ]
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         report,
         "eff_to_month string, eff_from_month string, sync_action string,"
         " rows_before bigint, rows_after bigint",

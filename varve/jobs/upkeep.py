@@ -13,6 +13,7 @@ from varve.operators import audit, temporal
 from varve.operators.increment import is_broken
 from varve.operators.state import latest
 from varve.replica import Replica
+from varve.sources.placement import balance
 from varve.sources.scratch import materialize
 from varve.spec import STANDARD
 
@@ -37,7 +38,7 @@ def compact_partitions(spark: SparkSession, data_dir: str, out_dir: str | None =
     replica = Replica.load(feed.limit(0), f"{bank.output_folder(spark, out_dir)}/loan_feed")
     table, layout = replica.table, replica.table.layout
     for (number,) in sorted(feed.select("batch_no").distinct().collect()):
-        table.append(layout.balance(feed.where(F.col("batch_no") == number)))
+        table.append(balance(layout, feed.where(F.col("batch_no") == number)))
 
     def files(name: str) -> DataFrame:
         return table.file_sizes().groupBy("partition").agg(F.count("*").alias(name))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.dataset import DataSet
+from varve.functions.schemas import small_table
 from varve.replica import Replica
 from varve.sources.layout import Storage
 from varve.sources.scratch import passing_scratch
@@ -47,7 +48,7 @@ def measure_merges(
     """
     _time_merge(spark, data_set, settings[-1])
     trials = [(*astuple(setting), _time_merge(spark, data_set, setting)) for setting in settings]
-    return spark.createDataFrame(trials, f"{_SETTING_SCHEMA}, seconds double")
+    return small_table(spark, trials, f"{_SETTING_SCHEMA}, seconds double")
 
 
 def _time_merge(spark: SparkSession, data_set: DataSet, setting: MergeSetting) -> float:
@@ -76,7 +77,7 @@ def rank_settings(trials: DataFrame, candidates: Sequence[MergeSetting]) -> Data
     encoder = formula.fit(examples)
     model = LinearRegression(regParam=0.01, solver="normal").fit(encoder.transform(examples))
 
-    grid = trials.sparkSession.createDataFrame(map(astuple, candidates), _SETTING_SCHEMA)
+    grid = small_table(trials.sparkSession, map(astuple, candidates), _SETTING_SCHEMA)
     measured = trials.groupBy(_SETTING_COLUMNS).agg(F.avg("seconds").alias("measured_seconds"))
     predicted = model.transform(encoder.transform(with_logs(grid))).select(
         *_SETTING_COLUMNS, F.exp("prediction").alias("predicted_seconds")

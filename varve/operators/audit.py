@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.values import all_present, first_that_applies
+from varve.functions.values import all_present, first_that_applies, or_zero
 from varve.operators.increment import is_broken
+from varve.operators.skew import gather
 from varve.operators.state import latest
 from varve.operators.timeline import counted_periods, earlier_reach, unite
 from varve.spec import STANDARD, HistorySpec
@@ -25,17 +26,29 @@ def duplicate_keys(history: DataFrame, spec: HistorySpec = STANDARD) -> DataFram
         },
         otherwise="conflict",
     )
+    marks = {
+        "row_count": F.lit(True),
+        "distinct_rows": F.lit(True),
+        "open_rows": spec.is_open,
+        "closed_rows": spec.is_closed,
+    }
+    totals = {name: F.sum(name) for name in marks}
+    # A row that sums up others shows the highest of their numbers, and stands for the rest too.
+    totals["distinct_rows"] += F.count_distinct(spec.sequence) - F.count("*")
+    totals[spec.sequence] = F.max(spec.sequence)
+
+    def sum_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(spec.version_key).agg(*[totals[name].alias(name) for name in totals])
+
+    marked = history.where(all_present(spec.version_key)).select(
+        *spec.version_key,
+        spec.sequence,
+        *[or_zero(mark.cast("bigint")).alias(name) for name, mark in marks.items()],
+    )
     return (
-        history.where(all_present(spec.version_key))
-        .groupBy(spec.version_key)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(spec.sequence).alias("distinct_rows"),
-            F.count_if(spec.is_open).alias("open_rows"),
-            F.count_if(spec.is_closed).alias("closed_rows"),
-        )
+        sum_up(gather(marked, spec.version_key, sum_up))
         .where(F.col("row_count") > 1)
-        .withColumn("cause", cause)
+        .select(*spec.version_key, *marks, cause.alias("cause"))
     )
 
 

@@ -58,7 +58,7 @@ def payload_drift(
     twins = KeySet.counted(closures, spec.version_key).matching(replica.where(spec.is_open))
     pairs = splittable_join(
         closures.select(*identity, F.struct(*payload).alias("_new")),
-        twins.select(*spec.version_key, F.struct(*payload).alias("_old")),
+        twins.select(*spec.version_key, F.struct(*payload).alias("_old")).distinct(),
         spec.version_key,
         "inner",
         where=differ(old, new, payload),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.schemas import small_table
 from varve.functions.values import all_present, or_zero
 from varve.operators.exclusion import KeySet
+from varve.operators.joins import splittable_join
 from varve.sources.scratch import materialize
 
 
@@ -22,12 +23,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(places)).rows
     ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-    shifts, given = [0] * (ranges[-1][0] + 1 if ranges else 1), after
+    shifts, given = [], after
     for number, first_place, size in ranges:
-        shifts[number] = given + 1 - first_place
+        shifts.append((number, given + 1 - first_place))
         given += size
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
-    return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
+    lookup = small_table(rows.sparkSession, shifts, "_range int, _shift bigint")
+    shifted = splittable_join(placed, lookup, ["_range"], lookup_rows=len(shifts))
+    return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 
 
 def new_surrogate_keys(

@@ -54,42 +54,44 @@ def roll_forward(
     history and move between groups; `changed` is the net change of those that stayed in the group.
     """
     eve = first.replace(day=1) - _ONE_DAY
-    month, value = F.col("month_end"), or_zero(amount)
+    month = F.col("month_end")
     in_order = Window.partitionBy(*spec.keys).orderBy(month)
 
-    def movement(neighbour: Column, months_away: int) -> Column:
-        is_adjacent = neighbour["month_end"] == F.last_day(F.add_months(month, months_away))
-        has_stayed = neighbour[group].eqNullSafe(F.col(group))
+    def movement(offset: int) -> Column:
+        """How the key gets between this state and that of the month before (-1) or after (1)."""
+        is_adjacent = F.abs(F.datediff(F.lead(month, offset).over(in_order), month)) <= 31
+        has_stayed = F.lead(group, offset).over(in_order).eqNullSafe(F.col(group))
         return first_that_applies({"stay": is_adjacent & has_stayed, "move": is_adjacent}, "edge")
 
     def total(side: str, *movements: str) -> Column:
         counts = (F.col("_side") == side) & F.col("_movement").isin(*movements)
-        return or_zero(F.sum(F.when(counts, value)))
+        return or_zero(F.sum(F.when(counts, F.col("_amount"))))
 
-    # A key's state at a month end closes that month and opens the next.
-    state = F.struct(month, group)
-    both_sides = F.stack(
-        F.lit(2),
-        *(month, F.lit("closing"), movement(F.col("_before"), -1)),
-        *(F.last_day(F.add_months(month, 1)), F.lit("opening"), movement(F.col("_after"), 1)),
+    sums = (
+        month_end_states(history, eve, last, [group, amount], spec)
+        .withColumns({"_came": movement(-1), "_went": movement(1)})
+        .groupBy(month, group, "_came", "_went")
+        .agg(F.sum(amount).alias("_amount"))
     )
-    neighbours = {"_before": F.lag(state).over(in_order), "_after": F.lead(state).over(in_order)}
-    signed = F.when(F.col("_side") == "closing", value).otherwise(-value)
+    # A key's state at a month end closes that month and opens the next.
+    closing_side = (month, F.lit("closing"), F.col("_came"))
+    opening_side = (F.last_day(F.add_months(month, 1)), F.lit("opening"), F.col("_went"))
+    both_sides = F.stack(F.lit(2), *closing_side, *opening_side)
+    lines = {
+        "opening": total("opening", "stay", "move", "edge"),
+        "entered": total("closing", "edge"),
+        "exited": total("opening", "edge"),
+        "moved_in": total("closing", "move"),
+        "moved_out": total("opening", "move"),
+        "changed": total("closing", "stay") - total("opening", "stay"),
+        "closing": total("closing", "stay", "move", "edge"),
+    }
+    sum_type = sums.schema["_amount"].dataType
     return (
-        month_end_states(history, eve, last, [group, amount], spec)
-        .withColumns(neighbours)
-        .select(group, amount, both_sides.alias("month_end", "_side", "_movement"))
+        sums.select(group, "_amount", both_sides.alias("month_end", "_side", "_movement"))
         .where(month.between(first, last))
         .groupBy(month, group)
-        .agg(
-            total("opening", "stay", "move", "edge").alias("opening"),
-            total("closing", "edge").alias("entered"),
-            total("opening", "edge").alias("exited"),
-            total("closing", "move").alias("moved_in"),
-            total("opening", "move").alias("moved_out"),
-            or_zero(F.sum(F.when(F.col("_movement") == "stay", signed))).alias("changed"),
-            total("closing", "stay", "move", "edge").alias("closing"),
-        )
+        .agg(*[line.cast(sum_type).alias(name) for name, line in lines.items()])
     )
 
 

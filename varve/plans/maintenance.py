@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from varve.functions.values import bag_fingerprint
 from varve.operators.exclusion import KeySet
 from varve.sources.layout import Partition
+from varve.sources.placement import deal
 from varve.sources.publish import Change
 from varve.sources.table import Table
 
@@ -33,7 +34,8 @@ def plan_compaction(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Chan
         for partition, files, size in sizes
         if files >= 2 * math.ceil(size / target_bytes)
     }
-    return Change(set(scattered), table.layout.deal(table.read(scattered), scattered, target_bytes))
+    rewritten = deal(table.layout, table.read(scattered), scattered, target_bytes)
+    return Change(set(scattered), rewritten)
 
 
 def compare(copy: Table, original: Table) -> dict[Partition, str]:

@@ -21,6 +21,7 @@ from varve.operators.merge import closed_keys, fold_batches
 from varve.operators.state import latest
 from varve.plans.maintenance import plan_delete
 from varve.sources.layout import Layout, Partition, partition_values
+from varve.sources.placement import balance
 from varve.sources.publish import Attempt, Change, undo_rows
 from varve.sources.scratch import materialize
 from varve.sources.table import Table
@@ -102,7 +103,7 @@ def plan_merge(
     if batch is not None:
         added = align(fold_batches(increment, batch, spec), layout.schema)
     closing = plan_closures(table, closed_keys(delivered, spec), spec, undoable=undoable)
-    return replace(closing, added=layout.balance(added, like=delivered))
+    return replace(closing, added=balance(layout, added, like=delivered))
 
 
 def plan_upsert(
@@ -115,7 +116,7 @@ def plan_upsert(
     usable = feed.where(all_present([*spec.version_key, spec.valid_to]))
     keys = KeySet.counted(usable, spec.version_key)
     winners = prepare(latest(usable, spec.version_key, order), table.layout.schema, spec)
-    added = table.layout.balance(winners, like=spec.with_months(usable))
+    added = balance(table.layout, winners, like=spec.with_months(usable))
     return replace(plan_delete(table, keys), added=added)
 
 

@@ -18,6 +18,7 @@ from varve.operators.increment import fingerprint, prepare, rejection_reason, re
 from varve.plans import maintenance, merging
 from varve.sources import publish as publishing
 from varve.sources.layout import PARQUET, Layout, Partition, Storage, partition_values
+from varve.sources.placement import balance
 from varve.sources.publish import Change, ChangeId, ChangeLog, Publication, PublishError
 from varve.sources.scratch import materialize, passing_scratch
 from varve.sources.table import Table
@@ -53,7 +54,7 @@ class Replica:
 
         The rows are counted to plan the write, unless they are `computed` and so costly to read.
         """
-        arrange = Layout.cluster if computed else Layout.balance
+        arrange = Layout.cluster if computed else balance
         table = Table.create(spec.filed(rows), path, spec.partition_by, storage, arrange)
         log.info("loaded %s", path)
         return cls(table, spec)
@@ -74,7 +75,7 @@ class Replica:
         cls, old: Table, path: str, storage: Storage = PARQUET, spec: HistorySpec = STANDARD
     ) -> Replica:
         """Copy a table of another format or partition order into a new replica at `path`."""
-        arrange = None if set(old.layout.partition_by) == set(spec.partition_by) else Layout.balance
+        arrange = None if set(old.layout.partition_by) == set(spec.partition_by) else balance
         return cls(Table.create(old.read(), path, spec.partition_by, storage, arrange), spec)
 
     def read(self) -> DataFrame:

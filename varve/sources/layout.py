@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StructType
 
-from varve.functions.schemas import no_rows, plain_columns
+from varve.functions.schemas import no_rows
 
 # A partition goes by its folder, such as "eff_to_month=5999-12-31/eff_from_month=2024-01-31".
 Partition = str
@@ -19,32 +18,12 @@ Partition = str
 # What Spark writes in a folder name for a null value.
 NULL_IN_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-_FILE_COST_IN_ROWS = 8_000
-_FEWEST_ROWS_PER_TASK = 50_000
-_ROWS_THAT_OCCUPY_A_CORE = 5_000_000
-
 
 def partition_values(partition: Partition) -> dict[str, str | None]:
     pairs = (level.split("=") for level in partition.split("/"))
     return {name: None if value == NULL_IN_FOLDER else value for name, value in pairs}
 
 
-def _literal_sql(value: str | None) -> str:
-    return "NULL" if value is None else f"'{value}'"
-
-
-def _pack(sizes: Mapping[Partition, int], per_task: int) -> dict[Partition, range]:
-    """The tasks of each partition. Large ones have theirs to themselves, and small ones share."""
-    places, tasks, room = {}, 0, -1
-    for partition, size in sorted(sizes.items(), key=lambda entry: -entry[1]):
-        if size <= room:
-            places[partition], room = range(tasks - 1, tasks), room - size
-        else:
-            places[partition] = range(tasks, tasks + max(1, math.ceil(size / per_task)))
-            tasks, room = places[partition].stop, per_task - size
-    return places
-
-
 @dataclass(frozen=True)
 class Storage:
     """File format and codec. `rows_per_file` caps the size of a file; 0 leaves it to Spark."""
@@ -110,14 +89,12 @@ class Layout:
         names = ", ".join(f"'{partition}'" for partition in sorted(partitions))
         return f"{self._partition_sql} IN ({names})" if names else "false"
 
-    def partition_clause(self, folder: str) -> str:
-        """How SQL names a partition, or all partitions below a folder of a higher level."""
-        fixed = partition_values(folder)
-        columns = [
-            f"`{name}` = {_literal_sql(fixed[name])}" if name in fixed else f"`{name}`"
-            for name in self.partition_by
-        ]
-        return f"PARTITION ({', '.join(columns)})"
+    def partition_clause(self, subtree: str) -> str:
+        """How SQL names all partitions below a folder of the first level."""
+        first, *deeper = self.partition_by
+        value = partition_values(subtree)[first]
+        fixed = f"`{first}` = NULL" if value is None else f"`{first}` = '{value}'"
+        return f"PARTITION ({', '.join([fixed, *(f'`{name}`' for name in deeper)])})"
 
     def per_partition(self, rows: DataFrame, aggregate: Column) -> dict[Partition, Any]:
         """One figure for each partition that `rows` fall into."""
@@ -131,50 +108,6 @@ class Layout:
         """Gather each partition's rows for few files. Spark splits an oversized partition again."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def balance(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """As `cluster`, but count first: the rows, or cheaper ones that are filed `like` them.
-
-        Spark cuts tasks by compressed bytes. That is the best way for a huge table, but leaves
-        most cores idle on one that is smaller or very repetitive, which is cut by rows instead.
-        """
-        counts = self.row_counts(rows if like is None else like)
-        work = {partition: count + _FILE_COST_IN_ROWS for partition, count in counts.items()}
-        per_core = sum(work.values()) // rows.sparkSession.sparkContext.defaultParallelism
-        if per_core > _ROWS_THAT_OCCUPY_A_CORE:
-            return self.cluster(rows)
-        return self.deal(rows, work, per_task=max(per_core // 2, _FEWEST_ROWS_PER_TASK))
-
-    def deal(self, rows: DataFrame, sizes: Mapping[Partition, int], per_task: int) -> DataFrame:
-        """Pack partitions of known sizes into tasks. Only those larger than `per_task` are cut."""
-        if not sizes:
-            return rows
-        places = _pack(sizes, per_task)
-        known = ", ".join(self._digest_sql(self._literals(partition)) for partition in places)
-        own = self._digest_sql(f"`{name}`" for name in self.partition_by)
-        spans = ", ".join(f"struct({at.start} AS first, {len(at)} AS n)" for at in places.values())
-        span = F.expr(f"get(array({spans}), int(array_position(array({known}), {own})) - 1)")
-        # The input partition tells copies of a row apart, and is the same when a task is retried.
-        salt = F.shiftright(F.hash(plain_columns(rows)[0]), 1) + F.spark_partition_id()
-        task = F.coalesce(F.col("_span.first") + F.pmod(salt, "_span.n"), salt)
-        return (
-            rows.withColumn("_span", span)
-            .select(*rows.columns, task.alias("_task"))
-            .repartitionById(max(at.stop for at in places.values()), "_task")
-            .drop("_task")
-        )
-
-    def _literals(self, folder: str) -> list[str]:
-        """The SQL for the values that a folder's name gives to the leading partition columns."""
-        return [
-            "NULL" if value is None else f"{self.schema[name].dataType.simpleString()}('{value}')"
-            for name, value in partition_values(folder).items()
-        ]
-
-    @staticmethod
-    def _digest_sql(values: Iterable[str]) -> str:
-        """A number that stands for a partition, and is quicker to compute than its name."""
-        return f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
-
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
             rows.to(self.schema)

@@ -1,0 +1,75 @@
+"""Bring rows to the tasks that write them, so that files are few and no task holds up the rest."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from varve.functions.schemas import plain_columns, small_table
+from varve.sources.layout import Layout, Partition, partition_values
+
+_FILE_COST_IN_ROWS = 8_000
+_FEWEST_ROWS_PER_TASK = 50_000
+_ROWS_THAT_OCCUPY_A_CORE = 5_000_000
+
+
+def balance(layout: Layout, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """As `Layout.cluster`, but count first: the rows, or cheaper ones that are filed `like` them.
+
+    Spark cuts tasks by compressed bytes. That is the best way for a huge table, but leaves most
+    cores idle on one that is smaller or very repetitive, which is cut by rows instead.
+    """
+    counts = layout.row_counts(rows if like is None else like)
+    work = {partition: count + _FILE_COST_IN_ROWS for partition, count in counts.items()}
+    per_core = sum(work.values()) // rows.sparkSession.sparkContext.defaultParallelism
+    if per_core > _ROWS_THAT_OCCUPY_A_CORE:
+        return layout.cluster(rows)
+    return deal(layout, rows, work, per_task=max(per_core // 2, _FEWEST_ROWS_PER_TASK))
+
+
+def deal(
+    layout: Layout, rows: DataFrame, sizes: Mapping[Partition, int], per_task: int
+) -> DataFrame:
+    """Pack partitions of known sizes into tasks. Only those larger than `per_task` are cut."""
+    if not sizes:
+        return rows
+    packed = _pack(sizes, per_task)
+    listed = small_table(
+        rows.sparkSession,
+        [(partition_values(name), tasks.start, len(tasks)) for name, tasks in packed.items()],
+        "value map<string, string>, _first_task int, _tasks int",
+    )
+    columns = [layout.schema[name] for name in layout.partition_by]
+    values = [F.col("value")[column.name].cast(column.dataType) for column in columns]
+    places = listed.select(_digest(values), "_first_task", "_tasks").dropDuplicates(["_digest"])
+    # The input partition tells copies of a row apart, and is the same when a task is retried.
+    salt = F.shiftright(F.hash(plain_columns(rows)[0]), 1) + F.spark_partition_id()
+    task = F.coalesce(F.col("_first_task") + F.pmod(salt, "_tasks"), salt)
+    return (
+        rows.select("*", _digest([F.col(name) for name in layout.partition_by]))
+        # One row for each partition is broadcast, however many rows the partitions hold.
+        .join(F.broadcast(places), "_digest", "left")
+        .select(*rows.columns, task.alias("_task"))
+        .repartitionById(max(tasks.stop for tasks in packed.values()), "_task")
+        .drop("_task")
+    )
+
+
+def _digest(values: Sequence[Column]) -> Column:
+    """One number for a partition's values, which is quicker to look up than they are."""
+    return F.xxhash64(*values, *[value.isNull() for value in values]).alias("_digest")
+
+
+def _pack(sizes: Mapping[Partition, int], per_task: int) -> dict[Partition, range]:
+    """The tasks of each partition. Large ones have theirs to themselves, and small ones share."""
+    packed, used, room = {}, 0, -1
+    for partition, size in sorted(sizes.items(), key=lambda entry: -entry[1]):
+        if size <= room:
+            packed[partition], room = range(used - 1, used), room - size
+        else:
+            packed[partition] = range(used, used + max(1, math.ceil(size / per_task)))
+            used, room = packed[partition].stop, per_task - size
+    return packed

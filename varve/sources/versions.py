@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from varve.sources.folder import Folder
 from varve.sources.journal import Journal
 from varve.sources.layout import PARQUET, Layout, Partition, Storage
+from varve.sources.placement import balance
 from varve.sources.publish import Change
 from varve.sources.table import Table
 
@@ -72,7 +73,7 @@ class VersionedTable:
         """Publish `rows` as the whole content of a new version."""
         layout = Layout.of(rows.schema, partition_by, storage)
         empty = Version(self._folder, layout, ())
-        return self.publish(empty.changed_by(Change(added=layout.balance(rows))))
+        return self.publish(empty.changed_by(Change(added=balance(layout, rows))))
 
     def publish(self, version: Version) -> int:
         """Make a version current and return its number. Fails if another writer came first."""

@@ -15,6 +15,7 @@ from varve.operators.merge import drop_overtaken, latest_closures
 from varve.plans.merging import plan_closures
 from varve.replica import Replica
 from varve.sources.layout import Layout
+from varve.sources.placement import balance
 from varve.sources.publish import Change
 from varve.sources.table import Table
 from varve.spec import STANDARD, HistorySpec
@@ -35,7 +36,7 @@ def merge_into(stream: DataFrame, replica: Replica, state_dir: str) -> DataStrea
         count, oldest = fresh.agg(F.count("*"), F.min(spec.sequence)).first()
         own_keys = KeySet(fresh.select(*spec.keys), spec.keys, count)
         no_older = own_keys.matching(ledger.since(oldest, batch.number))
-        added = table.layout.balance(drop_overtaken(fresh, no_older, spec.sequence, spec), fresh)
+        added = balance(table.layout, drop_overtaken(fresh, no_older, spec.sequence, spec), fresh)
         closures = latest_closures(fresh, spec.sequence, spec)
         is_later = F.col("closed_at") > F.col(spec.sequence)
         return replace(plan_closures(table, closures, spec, where=is_later), added=added)
@@ -63,7 +64,7 @@ def land(
     def plan(table: Table, belongs: Column, numbers: KeySet, batch: MicroBatch) -> Change:
         arriving = batch.rows.where(belongs)
         fresh = unseen(arriving, numbers.matching(table.read()))
-        return Change(added=layout.balance(fresh, like=arriving))
+        return Change(added=balance(layout, fresh, like=arriving))
 
     def apply(batch: MicroBatch) -> None:
         numbers = KeySet.counted(batch.rows, [spec.sequence])
