@@ -13,6 +13,7 @@ from varve.jobs import auditing, enrichment, history, marts, previews, reconcili
 from varve.operators.exclusion import KeySet
 from varve.operators.joins import splittable_join
 from varve.operators.merge import closed_keys, survivors
+from varve.plans.maintenance import plan_compaction
 from varve.plans.merging import plan_closures, plan_merge
 
 JAN, FEB, MAR = (date(2024, month, 10) for month in (1, 2, 3))
@@ -127,6 +128,16 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, lopsided):
     assert len(data_files(tmp_path)) == 8
 
 
+def test_compaction_spreads_small_partitions_over_tasks_but_cuts_none(spark, tmp_path):
+    rows = [Version(key, date(2024, month, 1)) for key in range(9) for month in range(1, 13)]
+    table = Replica.load(frame(spark, rows), str(tmp_path)).table
+    table.append(table.read())
+    placed = plan_compaction(table).rewritten.select("eff_from_month", F.spark_partition_id())
+    months, tasks = zip(*set(placed.collect()))
+    assert len(months) == 12
+    assert len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 12)
+
+
 def test_counted_rows_are_cut_evenly_even_if_most_are_copies(spark, tmp_path):
     rows = spark.range(0, 400_000, numPartitions=64).select(
         F.when(F.col("id") < 100, F.col("id")).otherwise(0).alias("id"),

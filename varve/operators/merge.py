@@ -104,7 +104,11 @@ def stored_between(
     is_later = F.col(batch).isNull() | (F.col(batch) < F.col("removed_by"))
     is_first = F.col("_closed_before").isNull() | (F.col("_closed_before") <= F.col(batch))
     once_open = splittable_join(
-        rows.where(spec.is_open), closures, spec.twin_key, where=is_later & is_first
+        rows.where(spec.is_open),
+        closures,
+        spec.twin_key,
+        where=is_later & is_first,
+        lookup_rows=feed.count(),
     )
     return (
         rows.where(spec.is_not_open)

@@ -12,7 +12,7 @@ from varve.functions.schemas import plain_columns, small_table
 from varve.sources.layout import Layout, Partition, partition_values
 
 _FILE_COST_IN_ROWS = 8_000
-_FEWEST_ROWS_PER_TASK = 50_000
+_FEWEST_ROWS_TO_CUT = 50_000
 _ROWS_THAT_OCCUPY_A_CORE = 5_000_000
 
 
@@ -27,16 +27,17 @@ def balance(layout: Layout, rows: DataFrame, like: DataFrame | None = None) -> D
     per_core = sum(work.values()) // rows.sparkSession.sparkContext.defaultParallelism
     if per_core > _ROWS_THAT_OCCUPY_A_CORE:
         return layout.cluster(rows)
-    return deal(layout, rows, work, per_task=max(per_core // 2, _FEWEST_ROWS_PER_TASK))
+    return deal(layout, rows, work, per_file=max(per_core // 2, _FEWEST_ROWS_TO_CUT))
 
 
 def deal(
-    layout: Layout, rows: DataFrame, sizes: Mapping[Partition, int], per_task: int
+    layout: Layout, rows: DataFrame, sizes: Mapping[Partition, int], per_file: int
 ) -> DataFrame:
-    """Pack partitions of known sizes into tasks. Only those larger than `per_task` are cut."""
+    """Spread partitions of known sizes over the cores. Only those above `per_file` are cut."""
     if not sizes:
         return rows
-    packed = _pack(sizes, per_task)
+    per_core = sum(sizes.values()) // rows.sparkSession.sparkContext.defaultParallelism
+    packed = _pack(sizes, per_file, per_task=min(per_core, per_file))
     listed = small_table(
         rows.sparkSession,
         [(partition_values(name), tasks.start, len(tasks)) for name, tasks in packed.items()],
@@ -63,13 +64,13 @@ def _digest(values: Sequence[Column]) -> Column:
     return F.xxhash64(*values, *[value.isNull() for value in values]).alias("_digest")
 
 
-def _pack(sizes: Mapping[Partition, int], per_task: int) -> dict[Partition, range]:
+def _pack(sizes: Mapping[Partition, int], per_file: int, per_task: int) -> dict[Partition, range]:
     """The tasks of each partition. Large ones have theirs to themselves, and small ones share."""
     packed, used, room = {}, 0, -1
     for partition, size in sorted(sizes.items(), key=lambda entry: -entry[1]):
         if size <= room:
             packed[partition], room = range(used - 1, used), room - size
         else:
-            packed[partition] = range(used, used + max(1, math.ceil(size / per_task)))
+            packed[partition] = range(used, used + max(1, math.ceil(size / per_file)))
             used, room = packed[partition].stop, per_task - size
     return packed
