@@ -14,6 +14,7 @@ from varve import Replica
 from varve.sources.folder import Folder
 from varve.sources.journal import Journal
 from varve.sources.publish import Change, ChangeId, ChangeLog, PublishError, leftovers, publish
+from varve.sources.scratch import write_once
 from varve.sources.table import Table
 
 JAN, FEB, MAR, APR, MAY = (date(2024, month, 10) for month in range(1, 6))
@@ -176,6 +177,16 @@ def test_of_two_writers_only_the_first_gets_the_next_record(spark, tmp_path):
     assert list(Journal(Folder(spark, str(tmp_path)))) == [{"by": "first"}]
 
 
+def test_a_folder_written_once_appears_whole_and_is_never_replaced(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with pytest.raises(Exception, match="bad"):
+        write_once(spark.range(1).select(F.raise_error("bad").cast("int")), folder, "rows")
+    assert folder.names() == []
+    for count in (2, 3):
+        write_once(spark.range(count), folder, "rows")
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 2
+
+
 def test_only_own_scratch_folders_can_be_discarded(spark, tmp_path):
     (tmp_path / "_staging-of-another-run").mkdir()
     folder = Folder(spark, str(tmp_path))

@@ -133,6 +133,14 @@ def test_a_staged_merge_can_be_rolled_back(spark, replica):
     assert versions(replica.read()) == bag(STORED)
 
 
+def test_an_empty_merge_can_be_rolled_back(spark, path, replica):
+    files = data_files(path)
+    replica.merge(frame(spark, []), "july", undoable=True)
+    replica.roll_back()
+    assert data_files(path) == files
+    assert replica.merge(frame(spark, BATCHES[1]), "july")
+
+
 def test_upsert_replaces_open_and_closed_rows_and_can_be_repeated(spark, path, replica):
     winners = [Version(1, JAN, APR, "late", 9), Version(3, JAN, OPEN, "reopened", 1)]
     feed = frame(spark, [*winners, Version(1, JAN, MAR, "early", 8), Version(2, FEB, None)])

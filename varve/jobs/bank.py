@@ -40,8 +40,8 @@ def store(
 
 
 def write(rows: DataFrame, path: str) -> DataFrame:
-    """Write a plain Parquet folder in place of an earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write a new Parquet folder and read it back. Fails if `path` exists."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

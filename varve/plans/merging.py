@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.dates import date_literal
+from varve.functions.schemas import small_table
 from varve.functions.values import all_present
 from varve.operators.bloom import KEYS_PER_BLOCK
 from varve.operators.exclusion import KeySet
@@ -127,9 +128,13 @@ def plan_undo(table: Table, latest_change: Attempt) -> Change:
     earlier deliveries by file name, without a join.
     """
     added_files = latest_change.added_files
+    if not added_files:
+        return Change()
     names = sorted({name for names in added_files.values() for name in names})
+    its_files = KeySet(small_table(table.spark, zip(names), "_file string"), ["_file"], len(names))
+    stored = table.read(added_files).withColumn("_file", F.col("_metadata.file_name"))
     return Change(
         replaced=set(added_files),
-        rewritten=table.read(added_files).where(~F.col("_metadata.file_name").isin(names)),
+        rewritten=its_files.others(stored).drop("_file"),
         added=table.layout.cluster(undo_rows(table)),
     )

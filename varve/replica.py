@@ -17,10 +17,11 @@ from varve.operators.exclusion import KeySet
 from varve.operators.increment import fingerprint, prepare, rejection_reason, require
 from varve.plans import maintenance, merging
 from varve.sources import publish as publishing
+from varve.sources.folder import Folder
 from varve.sources.layout import PARQUET, Layout, Partition, Storage, partition_values
 from varve.sources.placement import balance
 from varve.sources.publish import Change, ChangeId, ChangeLog, Publication, PublishError
-from varve.sources.scratch import materialize, passing_scratch
+from varve.sources.scratch import materialize, passing_scratch, write_once
 from varve.sources.table import Table
 from varve.spec import STANDARD, HistorySpec
 
@@ -104,8 +105,7 @@ class Replica:
             increment = self._adopt_columns(increment)
         if quarantine is not None:
             name = name or fingerprint(increment, self.table.layout.schema, self.spec)
-            rejects = f"{quarantine}/delivery={quote(name, safe='')}"
-            increment = self._set_bad_rows_aside(increment, rejects)
+            increment = self._set_bad_rows_aside(increment, name, quarantine)
         publication = self.begin_merge(increment, name, staged=staged, undoable=undoable)
         if publication is None:
             log.info("%s holds this increment already", self.table.path)
@@ -134,11 +134,12 @@ class Replica:
         lacking = new_columns(schema, increment.schema)
         return increment.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})
 
-    def _set_bad_rows_aside(self, increment: DataFrame, quarantine: str) -> DataFrame:
+    def _set_bad_rows_aside(self, increment: DataFrame, name: str, quarantine: str) -> DataFrame:
         rows = prepare(increment, self.table.layout.schema, self.spec)
         reason = rejection_reason(self.spec)
         rejected = rows.withColumn("reason", reason).where(reason.isNotNull())
-        rejected.hint("rebalance").write.mode("overwrite").parquet(quarantine)
+        partition = f"delivery={quote(name, safe='')}"
+        write_once(rejected.hint("rebalance"), Folder(self.table.spark, quarantine), partition)
         return rows.where(reason.isNull())
 
     def applied_batches(self, source: str) -> list[int]:

@@ -6,11 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on any of these. Cluster size, credentials and the shared checkpoint
-# folder belong to the deployment and are left to spark-submit.
+# Results don't depend on any of these, and a value given to spark-submit wins. Cluster size,
+# shuffle partitions, credentials and the shared checkpoint folder are left to the deployment.
 SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Opening a file costs more than writing a few rows to it, so even little data keeps all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Rows reach the writers grouped by partition, and then need no sort.
@@ -18,6 +16,9 @@ SETTINGS = {
     # A replica has many tiny files beside its large ones, which must not crowd into one task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
+}
+
+_AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,5 +28,9 @@ SETTINGS = {
 def build_session(
     name: str = "varve", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

@@ -42,6 +42,18 @@ def passing_scratch(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         scratch.discard()
 
 
+def write_once(rows: DataFrame, folder: Folder, name: str) -> None:
+    """Make the Parquet subfolder `name` appear whole, unless an earlier try has made it already."""
+    if folder.exists(name):
+        return
+    draft = folder.new_scratch("_draft")
+    try:
+        rows.write.parquet(f"{draft.path}/{name}")
+        draft.move(name, folder)
+    finally:
+        draft.discard()
+
+
 @dataclass(frozen=True)
 class Stored:
     """Rows that were computed once and now come from files, with figures taken on the way."""

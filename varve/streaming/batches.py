@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from varve.operators.exclusion import KeySet
 from varve.sources.layout import Layout
 from varve.sources.publish import Change, ChangeId, publish
+from varve.sources.scratch import write_once
 from varve.sources.table import Table
 
 _BATCH_COLUMN = "micro_batch"
@@ -62,10 +63,9 @@ class Ledger:
         self._order = order
 
     def record(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store a batch's rows in place of those of an earlier try, and read them back."""
+        """Store a batch's rows, unless an earlier try has done so, and read them back."""
         partition = f"{_BATCH_COLUMN}={number}"
-        ordered = rows.sortWithinPartitions(self._order)
-        ordered.write.mode("overwrite").parquet(f"{self._table.path}/{partition}")
+        write_once(rows.sortWithinPartitions(self._order), self._table.folder, partition)
         return self._table.read([partition]).drop(_BATCH_COLUMN)
 
     def read(self, up_to_batch: int) -> DataFrame:
