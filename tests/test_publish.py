@@ -136,6 +136,32 @@ def test_a_lost_partition_is_reported(spark, tmp_path, replica, monkeypatch):
         run_merge(spark, tmp_path)
 
 
+@both_ways
+def test_incomplete_staging_is_refused_before_any_row_goes(spark, tmp_path, replica, staged):
+    attempt = replica.begin_merge(frame(spark, INCREMENT), "july", staged=staged).attempt
+    next((tmp_path / attempt.staging).rglob("part-*")).unlink()
+    with pytest.raises(PublishError, match="lost files"):
+        run_merge(spark, tmp_path, staged)
+    assert versions(replica.read()) == bag(STORED)
+
+
+def test_staging_is_no_leftover_while_a_restart_needs_it(spark, tmp_path, replica):
+    (tmp_path / "_staging-of-a-killed-run").mkdir()
+    publication = replica.begin_merge(frame(spark, INCREMENT), "july", staged=True)
+    assert leftovers(replica.table) == []
+    publication.finish()
+    assert leftovers(replica.table) == [f"{tmp_path}/_staging-of-a-killed-run"]
+
+
+def test_a_merge_that_never_began_leaves_the_one_before_undoable(spark, replica, monkeypatch):
+    replica.merge(frame(spark, INCREMENT), "july", undoable=True)
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        kill_at(patch, Journal, "add", 1)
+        replica.merge(frame(spark, [Version(5, APR, MAY)]), "august", undoable=True)
+    replica.roll_back()
+    assert versions(replica.read()) == bag(STORED)
+
+
 def test_no_other_change_passes_a_stopped_one(spark, replica):
     replica.begin_merge(frame(spark, INCREMENT), "july")
     with pytest.raises(PublishError, match="july"):

@@ -83,7 +83,7 @@ def _status(args: Namespace) -> None:
         state = "finished" if latest.finished else "stopped half-way; run it again"
         print(f"latest change: {latest.source} ({state})")
     for path in leftovers(table):
-        print(f"hidden folder: {path}")
+        print(f"left by a killed run: {path}")
 
 
 def _rollback(args: Namespace) -> None:

@@ -31,7 +31,8 @@ from varve.sources.table import Table
 log = logging.getLogger(__name__)
 
 _JOURNAL_FOLDER = "_changes"
-_UNDO_FOLDER = "_undo/rows"
+_UNDO_FOLDER = "_undo"
+_UNDO_ROWS = f"{_UNDO_FOLDER}/rows"
 _STAGING_PREFIX = "_staging"
 _SPARK_JOB_PREFIX = ".spark-staging-"
 
@@ -131,6 +132,7 @@ class Publication:
     def replace_partitions(self) -> None:
         """The first step that changes stored rows."""
         attempt, table = self.attempt, self._table
+        self._check_staging()
         if attempt.in_place and not attempt.overwritten:
             self._overwrite_remaining()
             attempt.overwritten = True
@@ -151,12 +153,19 @@ class Publication:
             rows = rows.where(self._table.layout.lies_in(remaining))
         self._table.overwrite_partitions(rows)
 
+    def _check_staging(self) -> None:
+        """Fail unless each staged file is still in staging or has arrived in the table."""
+        expected = self.attempt.staged_files
+        waiting, arrived = self._staging.files(expected), self._table.files(expected)
+        for partition, names in expected.items():
+            if not set(names) <= {*waiting[partition], *arrived[partition]}:
+                raise PublishError(f"{self._staging.path} has lost files of {partition}")
+
     def add_staged_files(self) -> None:
         self._table.take_files_of(self._staging)
-        stored = self._table.files(self.attempt.staged_files)
-        for partition, names in self.attempt.staged_files.items():
-            if not set(names) <= set(stored[partition]):
-                raise PublishError(f"{self._staging.path} has lost files of {partition}")
+        if self._staging.folder.exists(_UNDO_ROWS):
+            _clear_undo_folder(self._table)
+            self._staging.folder.move(_UNDO_ROWS, self._table.folder)
 
     def finish(self) -> None:
         """Take all the steps that are still to do."""
@@ -222,22 +231,27 @@ def publish(
 
 def undo_rows(table: Table) -> DataFrame:
     """The rows that the latest undoable change removed."""
-    return table.spark.read.schema(table.layout.schema).parquet(f"{table.path}/{_UNDO_FOLDER}")
+    return table.spark.read.schema(table.layout.schema).parquet(f"{table.path}/{_UNDO_ROWS}")
 
 
 def forget_undo_rows(table: Table) -> None:
-    if table.folder.exists(_UNDO_FOLDER):
-        _keep_undo_rows(table, table.read(()))
+    if table.folder.exists(_UNDO_ROWS):
+        _clear_undo_folder(table)
 
 
 def leftovers(table: Table) -> list[str]:
-    """Hidden folders of runs that were killed. They may hold rows and are the owner's to remove."""
+    """Hidden folders of runs that were killed. They may hold rows and are the owner's to remove.
+
+    None is named while a change is unfinished, because its restart may need them.
+    """
+    if ChangeLog(table).unfinished:
+        return []
     prefixes = (_STAGING_PREFIX, _SPARK_JOB_PREFIX)
     return [f"{table.path}/{name}" for name in table.folder.names() if name.startswith(prefixes)]
 
 
-def _keep_undo_rows(table: Table, rows: DataFrame) -> None:
-    rows.write.mode("overwrite").parquet(f"{table.path}/{_UNDO_FOLDER}")
+def _clear_undo_folder(table: Table) -> None:
+    table.read(()).write.mode("overwrite").parquet(f"{table.path}/{_UNDO_FOLDER}")
 
 
 def _stage(table: Table, change_id: ChangeId, change: Change, staged: bool) -> Attempt:
@@ -249,7 +263,7 @@ def _stage(table: Table, change_id: ChangeId, change: Change, staged: bool) -> A
         if staged and change.rewritten is not None:
             staging.append(change.rewritten)
         if change.removed is not None:
-            _keep_undo_rows(table, change.removed)
+            change.removed.write.parquet(f"{staging.path}/{_UNDO_ROWS}")
     except Exception:
         staging.folder.discard()
         raise
