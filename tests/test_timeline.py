@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
 
@@ -125,6 +126,21 @@ def test_overlapping_pairs_come_exactly_once(spark, busy_versions):
     assert bag(pairs.select("change_no", "partner.change_no")) == bag(expected)
 
 
+@grids
+def test_a_composite_key_with_a_text_part_and_few_facts(spark, busy_versions):
+    spec = replace(STANDARD, keys=("value", "id"))
+    rows = [Version(1, DAYS[0], OPEN, "a", 1), Version(1, DAYS[0], OPEN, "b", 2)]
+    history = frame(spark, [*rows, Version(1, DAYS[0], OPEN, None, 3), Version(2, DAYS[0])])
+    asked = [(book, 1, DAYS[5]) for book in ("a", "b", "c", None)]
+    facts, on = frame(spark, asked, "book string, loan bigint, day date"), ["book", "loan"]
+    grid = TimeGrid.of(history, facts.select(on), spec, busy_versions)
+    found = temporal.as_of_join(
+        facts, on, "day", history, ["change_no"], spec, grid=grid, few_facts=True
+    )
+    expected = [("a", 1), ("b", 2), ("c", None), (None, None)]
+    assert bag(found.select("book", "change_no")) == bag(expected)
+
+
 def test_facts_may_hold_the_key_in_a_narrower_type(spark):
     history = frame(spark, [Version(1, DAYS[0])])
     facts = frame(spark, [(1, DAYS[5])], "loan int, day date")

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from varve.functions.dates import dates_as_text
 from varve.jobs import bank, bank_sql
 from varve.jobs.enrichment import ENRICHED_POSTINGS_SQL
-from varve.operators.exclusion import KeySet
 from varve.operators.range_join import TimeGrid
 from varve.operators.temporal import as_of_join
 from varve.plans.totals import Totals
@@ -134,9 +133,8 @@ def stream_postings_as_of(
     grid = TimeGrid.of(loans, postings.select("loan_id"))
 
     def summarise(fresh: DataFrame, _received: DataFrame) -> DataFrame:
-        posted_to = KeySet.counted(fresh.withColumnRenamed("loan_id", "id"), ["id"])
         return (
-            as_of_join(fresh, ["loan_id"], "value_dt", posted_to.matching(loans), terms, grid=grid)
+            as_of_join(fresh, ["loan_id"], "value_dt", loans, terms, grid=grid, few_facts=True)
             .groupBy(
                 F.last_day("value_dt").alias("value_month"),
                 (F.col("valid_versions") > 0).alias("has_version"),

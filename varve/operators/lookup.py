@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.values import all_of, all_present, or_zero
+from varve.operators.exclusion import KeySet
 from varve.operators.joins import splittable_join
 from varve.operators.range_join import TimeGrid
 
@@ -24,12 +25,15 @@ def look_up(
     history: DataFrame,
     wanted: Sequence[str],
     grid: TimeGrid,
+    few_facts: bool = False,
 ) -> DataFrame:
     """Each distinct fact with the history's `wanted` columns as they were on its `day`.
 
     `on` are the facts' columns for the history's keys. Each wanted column comes from the newest
     valid version in which it isn't null, so values that may be null belong in a struct.
     `valid_versions` counts the distinct versions that are valid on the day.
+
+    With `few_facts`, the versions of keys without facts are left out ahead of the shuffle.
     """
     spec = grid.spec
     versions = history.where(spec.has_key & spec.has_days).select(
@@ -40,8 +44,9 @@ def look_up(
         *[_ranked(name, spec.sequence) for name in wanted],
     )
     quiet_facts = grid.quiet(facts.where(all_present(on)), on)
+    needed = KeySet.counted(facts, on).matching(versions) if few_facts else versions
     quiet = (
-        _with_valid(quiet_facts, on, day, grid.quiet(versions, on), "left")
+        _with_valid(quiet_facts, on, day, grid.quiet(needed, on), "left")
         .groupBy(facts.columns)
         .agg(*_newest(wanted), F.count_distinct("_sequence").alias("valid_versions"))
     )

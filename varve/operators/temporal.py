@@ -26,17 +26,20 @@ def as_of_join(
     history: DataFrame,
     payload: Sequence[str],
     spec: HistorySpec = STANDARD,
+    *,
     grid: TimeGrid | None = None,
+    few_facts: bool = False,
 ) -> DataFrame:
     """Give each distinct fact the payload of the newest version that is valid on its `day`.
 
     `on` are the facts' columns for the history's keys. `valid_versions` is above 1 where the
-    history overlaps, and 0 where the fact has no version and so a null payload. Pass a `grid`
-    to use the same one for many joins.
+    history overlaps, and 0 where the fact has no version and so a null payload.
+
+    To join many small batches of facts with one history, pass the same `grid` and `few_facts`.
     """
     grid = grid or TimeGrid.of(history, facts.select(*on), spec)
     versions = history.withColumn("_version", F.struct(*payload))
-    found = look_up(facts, on, day, versions, ["_version"], grid)
+    found = look_up(facts, on, day, versions, ["_version"], grid, few_facts)
     return found.select(*facts.columns, "_version.*", "valid_versions")
 
 
