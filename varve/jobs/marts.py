@@ -140,13 +140,16 @@ BALANCE_MOVEMENTS_SQL = f"""
         FROM opening o FULL JOIN closing c USING (day, id)),
     sides AS (
         SELECT day, was AS product, how, coalesce(old, 0) AS old, 0 AS new FROM pairs WHERE opens
-        UNION ALL SELECT day, now, how, 0, coalesce(new, 0) FROM pairs WHERE closes)
-    SELECT day::VARCHAR AS month_end, product, sum(old) AS opening,
-        sum(if(how = 'edge', new, 0)) AS entered, sum(if(how = 'edge', old, 0)) AS exited,
-        sum(if(how = 'move', new, 0)) AS moved_in, sum(if(how = 'move', old, 0)) AS moved_out,
-        sum(if(how = 'stay', new, 0)) - sum(if(how = 'stay', old, 0)) AS changed,
-        sum(new) AS closing
-    FROM sides GROUP BY ALL"""
+        UNION ALL SELECT day, now, how, 0, coalesce(new, 0) FROM pairs WHERE closes),
+    lines AS (
+        SELECT day, product, sum(old) AS opening,
+            sum(if(how = 'edge', new, 0)) AS entered, sum(if(how = 'edge', old, 0)) AS exited,
+            sum(if(how = 'move', new, 0)) AS moved_in, sum(if(how = 'move', old, 0)) AS moved_out,
+            sum(if(how = 'stay', new, 0)) - sum(if(how = 'stay', old, 0)) AS changed,
+            sum(new) AS closing
+        FROM sides GROUP BY ALL)
+    SELECT day::VARCHAR AS month_end, product, COLUMNS(* EXCLUDE (day, product))::DECIMAL(28, 2)
+    FROM lines"""
 
 OPEN_ACCOUNT_TOTALS_SQL = f"""
     SELECT branch_id, currency, status, count(*) AS open_rows,

@@ -1 +1,5 @@
-"""Transformations of row history: DataFrames in, DataFrame out. None of them changes a table."""
+"""Operators on histories: DataFrames in, a DataFrame out.
+
+Many run a small Spark job when they are called, to count keys or find hot ones, and pick their
+plan by the outcome. Give them inputs that are cheap to read again, such as stored tables.
+"""
