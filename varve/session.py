@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +31,21 @@ def build_session(
 ) -> SparkSession:
     builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for setting, value in SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    for key, value in SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

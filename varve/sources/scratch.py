@@ -11,9 +11,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from varve.session import setting
 from varve.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -65,12 +67,16 @@ class Stored:
 
 
 def materialize(rows: DataFrame, within: Folder | None = None, **figures: Column) -> Stored:
-    """Cut the lineage of `rows` with a Parquet table, counting and aggregating in the same job."""
+    """Cut the lineage of `rows` with a Parquet table, counting and aggregating in the same job.
+
+    Nothing will read that job's shuffle files again, so Spark is told to free them at its end.
+    """
     folder = (within or shared_folder(rows.sparkSession)).new_scratch("varve-rows")
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     observed = rows.observe(observation, F.count("*").alias("count"), *named)
-    observed.write.mode("append").parquet(folder.path)
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        observed.write.mode("append").parquet(folder.path)
     seen = observation.get
     from_files = folder.spark.read.schema(rows.schema).parquet(folder.path)
     return Stored(from_files, seen["count"], seen, folder)
