@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from varve.sources.scratch import materialize, passing_scratch
 
 _NGRAM_LENGTHS = range(3, 9)
 _CELL_BITS = 22
+_FEWEST_HOLDERS = 3
 # Every text counts as this many words longer, so that one word can't sway a very short one.
 _NEUTRAL_WORDS = 60
 
@@ -44,15 +46,15 @@ class Training:
     dimensions: int = 8
     epochs: int = 300
     learning_rate: float = 0.05
-    weight_decay: float = 2e-4
+    weight_decay: float = 2e-5
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`embeddings` has a row for each of the n-gram `cells`; `weights` a column for each class."""
+    """`embeddings` has a row for each of the sorted hashes `ngrams`; `weights` a column per class."""
 
-    cells: np.ndarray
+    ngrams: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
@@ -69,36 +71,44 @@ class ToxicityModel:
         """
         with passing_scratch(docs.sparkSession, "examples") as scratch:
             examples = materialize(_examples(docs, labels, training), scratch).rows
-            cells = _telling_cells(examples, training.vocabulary)
+            cells, shares = _telling_cells(examples, training.vocabulary)
 
             def to_bags(batches: Batches) -> Batches:
-                rows = _rows_by_cell(cells)
+                screen = _screen(cells)
                 for batch in small_batches(batches, 2 * MEGABYTE):
-                    texts, features, values = _bags(batch["text"], rows)
+                    texts, *parts = _bags(batch["text"], screen)
                     counts = np.bincount(texts, minlength=len(batch))
-                    bags = [arrays.to_binary(part, counts) for part in (features, values)]
-                    names = ["doc_id", "toxic", "features", "values"]
+                    bags = [arrays.to_binary(part, counts) for part in parts]
+                    names = ["doc_id", "toxic", "ngrams", "rates"]
                     yield pa.record_batch([batch["doc_id"], batch["toxic"], *bags], names)
 
-            columns = "doc_id bigint, toxic int, features binary, values binary"
+            columns = "doc_id bigint, toxic int, ngrams binary, rates binary"
             bags = examples.mapInArrow(to_bags, columns).toArrow().sort_by("doc_id")
-        return cls(cells, *_descend(bags, len(cells), training))
+
+        found, counts = arrays.from_binary(bags["ngrams"], np.uint64)
+        rates, toxic = arrays.from_binary(bags["rates"], np.float32)[0], bags["toxic"].to_numpy()
+        texts, (ngrams, rows) = arrays.owners(counts), np.unique(found, return_inverse=True)
+        # Other n-grams have come along only because they share a cell with a telling one.
+        holders = np.bincount(2 * rows + toxic[texts], minlength=2 * len(ngrams)).reshape(-1, 2)
+        ngrams = ngrams[_evidence(holders.T, shares) > 0]
+        known = _Bags.of(texts, found, rates, ngrams)
+        return cls(ngrams, *_descend(known, toxic, len(ngrams), training))
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability that a row's whole `text` is toxic, replacing any column `name`.
 
         A null or empty text scores as one without any telling n-gram does.
         """
-        cells, effects, bias = self.cells, self.embeddings @ self.weights, self.bias
+        ngrams, effects, bias = self.ngrams, self.embeddings @ self.weights, self.bias
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            rows = _rows_by_cell(cells)
+            screen = _screen(_cells(ngrams))
             for batch in batches:
                 scores = np.empty(len(batch))
                 for part in text_portions(batch, 4 * MEGABYTE):
-                    logits = _weighted_sums(*_bags(batch[part], rows), effects, len(batch[part]))
-                    scores[part] = _softmax(logits + bias)[:, 1]
+                    bags = _Bags.of(*_bags(batch[part], screen), ngrams)
+                    scores[part] = _softmax(bags.times(effects, len(batch[part])) + bias)[:, 1]
                 yield pa.array(scores)
 
         return docs.withColumn(name, toxicity(valid_text()))
@@ -127,7 +137,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the word and the cell of all n-grams of the words, framed as `<word>`."""
+    """For each length, the word and the hash of all n-grams of the words, framed as `<word>`."""
     bare = pc.utf8_trim(pc.utf8_lower(words), string.punctuation)
     framed = pc.binary_join_element_wise("<", bare, ">", "")
     joined = arrays.from_binary(framed, np.uint8)[0].tobytes().decode()
@@ -141,72 +151,89 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         hashes *= arrays.GOLDEN
         if length in _NGRAM_LENGTHS:
             inside = left >= length
-            yield owners[inside], (hashes[inside] >> 64 - _CELL_BITS).view(np.int64)
+            yield owners[inside], hashes[inside]
+
+
+def _cells(ngrams: np.ndarray) -> np.ndarray:
+    return (ngrams >> 64 - _CELL_BITS).view(np.int64)
 
 
-def _telling_cells(examples: DataFrame, limit: int) -> np.ndarray:
-    """The cells whose log rate ratio between the classes is furthest from zero, less its error."""
+def _screen(cells: np.ndarray) -> np.ndarray:
+    screen = np.zeros(1 << _CELL_BITS, bool)
+    screen[cells] = True
+    return screen
+
+
+def _telling_cells(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells with the most evidence, and each class's share of all that was counted."""
 
     def cells_of(batches: Batches) -> Iterator[tuple]:
-        for batch in small_batches(batches, MEGABYTE):
+        for batch in small_batches(batches, MEGABYTE // 2):
             texts, codes, words = _words(batch["text"])
-            texts, codes = np.divmod(_distinct(texts * len(words) + codes), max(1, len(words)))
+            texts, codes = _distinct_pairs(texts, codes)
             labels = batch["toxic"].to_numpy().astype(np.int64)
-            for owners, cells in _ngrams(words.take(codes)):
-                holders, cells = np.divmod(
-                    _distinct(texts[owners] << _CELL_BITS | cells), 1 << _CELL_BITS
-                )
+            for owners, ngrams in _ngrams(words.take(codes)):
+                holders, cells = _distinct_pairs(texts[owners], _cells(ngrams))
                 yield labels[holders] << _CELL_BITS | cells, 1
 
     counts = count_cells(examples, 2 << _CELL_BITS, cells_of).reshape(2, -1)
-    totals = counts.sum(axis=1, keepdims=True, dtype=np.float64)
-    if not totals.all():
-        return np.zeros(0, np.int64)
-    seen = np.flatnonzero(counts.sum(axis=0) > 2)
-    shares = totals / totals.sum()
-    smoothed = counts[:, seen] + 4 * shares
-    clean_rate, toxic_rate = np.log(smoothed / shares)
-    evidence = np.abs(toxic_rate - clean_rate) - 2 * np.sqrt((1 / smoothed).sum(axis=0))
+    totals = 1 + counts.sum(axis=1, keepdims=True, dtype=np.float64)
+    seen, shares = np.flatnonzero(counts.sum(axis=0) >= _FEWEST_HOLDERS), totals / totals.sum()
+    evidence = _evidence(counts[:, seen], shares)
     best = np.argsort(-evidence, kind="stable")[:limit]
-    return np.sort(seen[best[evidence[best] > 0]])
+    return seen[best[evidence[best] > 0]], shares
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[arrays.changes(values)]
+def _evidence(holders: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How far the log ratio of a rate in the two classes is from zero, beyond twice its error."""
+    smoothed = holders + 4 * shares
+    clean_rate, toxic_rate = np.log(smoothed / shares)
+    beyond_chance = np.abs(toxic_rate - clean_rate) - 2 * np.sqrt((1 / smoothed).sum(axis=0))
+    return beyond_chance * (holders.sum(axis=0) >= _FEWEST_HOLDERS)
 
 
-def _rows_by_cell(cells: np.ndarray) -> np.ndarray:
-    rows = np.full(1 << _CELL_BITS, -1, np.int32)
-    rows[cells] = np.arange(len(cells))
-    return rows
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(first << 32 | second)
+    pairs = pairs[arrays.changes(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _bags(texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix of how often per hundred words each text holds each known n-gram."""
+def _bags(texts: pa.Array, screen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, n-gram, and its rate per hundred words, for the n-grams whose cell passes `screen`."""
     owners, codes, words = _words(texts)
-    known = []
-    for holders, cells in _ngrams(words):
-        features = rows[cells]
-        known.append(holders[features >= 0] << 32 | features[features >= 0])
-    holders, features = np.divmod(np.sort(np.concatenate(known)), 1 << 32)
+    passed = [(word[hit := screen[_cells(ngram)]], ngram[hit]) for word, ngram in _ngrams(words)]
+    holders, ngrams = map(np.concatenate, zip(*passed))
+    ngrams, numbers = np.unique(ngrams[np.argsort(holders, kind="stable")], return_inverse=True)
     per_word = np.bincount(holders, minlength=len(words))
     used = np.flatnonzero(per_word[codes])
     counts = per_word[codes[used]]
-    features = features[arrays.ranges(arrays.offsets(per_word)[codes[used]], counts)]
-    entries = np.sort(np.repeat(owners[used], counts) << 32 | features)
+    numbers = numbers[arrays.ranges(arrays.offsets(per_word)[codes[used]], counts)]
+    entries = np.sort(np.repeat(owners[used], counts) << 32 | numbers)
     firsts, occurrences = arrays.runs(arrays.changes(entries))
-    holders, features = np.divmod(entries[firsts], 1 << 32)
+    holders, numbers = np.divmod(entries[firsts], 1 << 32)
     lengths = np.bincount(owners, minlength=len(texts)) + _NEUTRAL_WORDS
-    rates = 100 * occurrences / lengths[holders]
-    return holders, features.astype(np.int32), rates.astype(np.float32)
+    return holders, ngrams[numbers], (100 * occurrences / lengths[holders]).astype(np.float32)
+
+
+class _Bags(NamedTuple):
+    """A sparse matrix with a row for each text and a column for each n-gram of a vocabulary."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    rates: np.ndarray
+
+    @classmethod
+    def of(cls, texts: np.ndarray, found: np.ndarray, rates: np.ndarray, known: np.ndarray) -> _Bags:
+        columns = np.searchsorted(known, found)
+        is_known = np.searchsorted(known, found, "right") > columns
+        return cls(texts[is_known], columns[is_known], rates[is_known])
 
+    def times(self, matrix: np.ndarray, row_count: int) -> np.ndarray:
+        weighted = (self.rates * column[self.columns] for column in matrix.T)
+        return np.column_stack([np.bincount(self.rows, terms, row_count) for terms in weighted])
 
-def _weighted_sums(
-    targets: np.ndarray, sources: np.ndarray, values: np.ndarray, matrix: np.ndarray, count: int
-) -> np.ndarray:
-    """The product of a sparse matrix with `count` rows and a dense one."""
-    return np.column_stack([np.bincount(targets, values * side[sources], count) for side in matrix.T])
+    def transposed(self) -> _Bags:
+        return _Bags(self.columns, self.rows, self.rates)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -214,20 +241,19 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _descend(bags: pa.Table, vocabulary: int, training: Training) -> list[np.ndarray]:
+def _descend(
+    bags: _Bags, toxic: np.ndarray, vocabulary: int, training: Training
+) -> list[np.ndarray]:
     """Embeddings, weights and bias that minimise the cross entropy, found with Adam."""
-    features, counts = arrays.from_binary(bags["features"], np.int32)
-    values, texts = arrays.from_binary(bags["values"], np.float32)[0], arrays.owners(counts)
-    wanted = np.eye(2)[bags["toxic"].to_numpy()]
-    random = np.random.default_rng(training.seed)
+    random, wanted = np.random.default_rng(training.seed), np.eye(2)[toxic]
     shapes = (vocabulary, training.dimensions), (training.dimensions, 2)
     embeddings, weights = (random.normal(0, 0.01, shape) for shape in shapes)
     parameters = [embeddings, weights, bias := np.zeros(2)]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for epoch in range(training.epochs):
-        logits = _weighted_sums(texts, features, values, embeddings @ weights, len(bags))
-        errors = (_softmax(logits + bias) - wanted) / max(1, len(bags))
-        blame = _weighted_sums(features, texts, values, errors, vocabulary)
+        chances = _softmax(bags.times(embeddings @ weights, len(toxic)) + bias)
+        errors = (chances - wanted) / max(1, len(toxic))
+        blame = bags.transposed().times(errors, vocabulary)
         gradients = [
             blame @ weights.T + training.weight_decay * embeddings,
             embeddings.T @ blame + training.weight_decay * weights,
