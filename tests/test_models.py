@@ -47,6 +47,13 @@ def test_every_valid_loan_gets_a_risk(spark, messy_lake):
     assert all(0 <= row.risk <= 1 for row in rows)
 
 
+def test_a_handful_of_loans_gets_a_fitted_model_too(spark, small_lake):
+    loans = bank.read(spark, small_lake, "loan_replica").where("id <= 14")
+    risks = [row.risk for row in closure_risk(loans, TODAY, 30, "product").collect()]
+    assert len(set(risks)) > len(risks) / 2
+    assert all(0 < risk <= 1 for risk in risks)
+
+
 def test_risk_is_blind_to_the_future(spark, small_lake):
     loans = bank.read(spark, small_lake, "loan_replica")
     seeing = dict(closure_risk(loans, TODAY, 30, "product").collect())

@@ -77,23 +77,19 @@ def _study(spark: SparkSession, accounts: DataSet) -> DataFrame:
 
 
 def learned_merge_tuning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, repeats: int = 2
 ) -> DataFrame:
-    """Time the account merge under some settings, and rank all settings by predicted seconds.
+    """Time the account merge `repeats` times under each of eight settings, and rank the settings.
 
-    Four of the eight settings are tried, chosen so that each value meets each other value once.
     Trials add up in the table `merge_trials`, so runs with the same `out_dir` learn from all.
     """
-    rows = bank.read(spark, data_dir, "account_init").count()
     cores = spark.sparkContext.defaultParallelism
-    file_sizes = [max(rows // files, least) for files, least in ((16 * cores, 100), (cores, 1600))]
-    grid = product(("snappy", "zstd"), file_sizes, (cores, 4 * cores))
+    grid = product(("snappy", "zstd"), (5_000, 5_000_000), (cores, 4 * cores))
     candidates = [MergeSetting(*values) for values in grid]
-    tried = [setting for place, setting in enumerate(candidates) if place.bit_count() % 2 == 0]
 
     accounts = DataSet(data_dir, bank.output_folder(spark, out_dir), "account")
     trials_path = f"{accounts.target_dir}/merge_trials"
-    measure_merges(spark, accounts, tried).write.mode("append").parquet(trials_path)
+    measure_merges(spark, accounts, candidates, repeats).write.mode("append").parquet(trials_path)
     return rank_settings(spark.read.parquet(trials_path), candidates)
 
 

@@ -26,7 +26,9 @@ _FEATURES = [*_OWN_FEATURES, "_log_group_rate"]
 # Logarithms are cut to quarters, so that keys fall into a few thousand cells per group and the
 # model is fitted on the cells' counts, whatever the number of keys.
 _STEPS_PER_UNIT = 4
-_FEWEST_OUTCOMES_OF_A_KIND = 20
+
+# The penalty on the coefficients, counted once against the evidence of all outcomes.
+_PRIOR_WEIGHT = 1.0
 
 
 def closure_risk(
@@ -40,7 +42,8 @@ def closure_risk(
     """The `risk` of each key valid on `day`, learned from the spans that had ended by then.
 
     Rows that start after `day` are ignored and later ends are seen as open. Sequence numbers and
-    end months, which betray later closures, aren't read.
+    end months, which betray later closures, aren't read. Unless the past has both outcomes there
+    is nothing to fit, and all keys get the same risk.
     """
     cutoffs = [day - timedelta(days=horizon_days * back) for back in range(past_spans + 1)]
     keys = materialize(_keys_at(history, cutoffs, horizon_days, group, spec)).rows
@@ -53,14 +56,15 @@ def closure_risk(
     outcomes, closures = cells.figures["outcomes"], cells.figures["closures"]
 
     examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cells.rows)
-    if min(closures, outcomes - closures) < _FEWEST_OUTCOMES_OF_A_KIND:
+    if closures in (0, outcomes):
         scored = examples.withColumn("risk", F.lit((closures + 1) / (outcomes + 2)))
     else:
         learner = GeneralizedLinearRegression(
             family="binomial", link="cloglog", weightCol="_keys", predictionCol="risk"
         )
         past = examples.where(is_past).withColumn("label", F.col("_closures") / F.col("_keys"))
-        scored = learner.setRegParam(1e-4).setTol(1e-3).fit(past).transform(examples)
+        model = learner.setRegParam(_PRIOR_WEIGHT / outcomes).setTol(1e-3).fit(past)
+        scored = model.transform(examples)
 
     cell = [group, *_OWN_FEATURES]
     risks = scored.where(~is_past).select(*cell, "risk")

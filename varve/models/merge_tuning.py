@@ -40,14 +40,16 @@ class MergeSetting:
 
 
 def measure_merges(
-    spark: SparkSession, data_set: DataSet, settings: Sequence[MergeSetting]
+    spark: SparkSession, data_set: DataSet, settings: Sequence[MergeSetting], repeats: int
 ) -> DataFrame:
-    """The `seconds` of one merge per setting, each into a scratch replica of the whole snapshot.
+    """The `seconds` of `repeats` merges per setting, each into a scratch copy of the snapshot.
 
-    An uncounted merge goes first, as the first one in a session also pays for warming it up.
+    An uncounted merge goes first to warm the session up. The passes over the settings alternate
+    in direction, so that a session that is still getting faster favours none.
     """
     _time_merge(spark, data_set, settings[-1])
-    trials = [(*astuple(setting), _time_merge(spark, data_set, setting)) for setting in settings]
+    order = [setting for repeat in range(repeats) for setting in settings[:: (-1) ** repeat]]
+    trials = [(*astuple(setting), _time_merge(spark, data_set, setting)) for setting in order]
     return small_table(spark, trials, f"{_SETTING_SCHEMA}, seconds double")
 
 
@@ -66,7 +68,8 @@ def rank_settings(trials: DataFrame, candidates: Sequence[MergeSetting]) -> Data
     """Predict the seconds of each candidate, tried or not, and mark the fastest `recommended`.
 
     Each setting is taken to scale the time by a factor of its own, which a ridge regression on
-    logarithms learns from few trials.
+    logarithms learns from few trials. `spread_seconds`, the standard deviation of a setting's
+    `trials`, shows whether a lead is more than noise.
     """
 
     def with_logs(rows: DataFrame) -> DataFrame:
@@ -78,7 +81,11 @@ def rank_settings(trials: DataFrame, candidates: Sequence[MergeSetting]) -> Data
     model = LinearRegression(regParam=0.01, solver="normal").fit(encoder.transform(examples))
 
     grid = small_table(trials.sparkSession, map(astuple, candidates), _SETTING_SCHEMA)
-    measured = trials.groupBy(_SETTING_COLUMNS).agg(F.avg("seconds").alias("measured_seconds"))
+    measured = trials.groupBy(_SETTING_COLUMNS).agg(
+        F.count("*").alias("trials"),
+        F.avg("seconds").alias("measured_seconds"),
+        F.stddev("seconds").alias("spread_seconds"),
+    )
     predicted = model.transform(encoder.transform(with_logs(grid))).select(
         *_SETTING_COLUMNS, F.exp("prediction").alias("predicted_seconds")
     )
