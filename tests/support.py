@@ -6,7 +6,8 @@ import calendar
 import contextlib
 import io
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from typing import Any, NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from varve.session import setting
+
 OPEN = date(5999, 12, 31)
 
 
@@ -100,14 +103,25 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+    with contextlib.ExitStack() as changed:
+        for name, value in values.items():
+            changed.enter_context(setting(spark, name, value))
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The Spark jobs that `action` runs, from whatever thread."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
+def side_by_side(request: Any, run: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
+    """Start `run` for each selected test of a module, as jobs on tiny tables mostly wait."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    chosen = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    cases = [tuple(values[name] for name in parameters) for values in chosen]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)

@@ -56,7 +56,9 @@ def test_a_replica_through_two_deliveries_and_its_upkeep(spark, source, tmp_path
     for name, rows in deliveries.items():
         frame(spark, rows).write.parquet(f"{source}/{name}")
         options = [f"--increment={name}", f"--delivery={name}", f"--quarantine={rejects}"]
-        main(["merge", *where, *options, "--undoable"])
+        main(["merge", *where, *options, "--undoable", "--split-size=1g"])
+    reasons = spark.read.parquet(rejects).select("delivery", "reason")
+    assert bag(reasons) == bag([("2024/07", "null_id"), ("2024/08", "inverted")])
     main(["rollback", replica])
     main(["archive", replica, f"--to={archive}", "--up-to=2024-02-29"])
     main(["compact", replica])
@@ -65,7 +67,7 @@ def test_a_replica_through_two_deliveries_and_its_upkeep(spark, source, tmp_path
     assert versions(spark.read.parquet(replica)) == bag([Version(2, JAN), Version(3, JAN)])
     assert versions(spark.read.parquet(archive)) == bag([Version(1, JAN, FEB)])
     reasons = spark.read.parquet(rejects).select("delivery", "reason")
-    assert bag(reasons) == bag([("2024/07", "null_id"), ("2024/08", "inverted")])
+    assert bag(reasons) == bag([("2024/07", "null_id")])
     assert len(data_files(replica)) == 1
     assert capsys.readouterr().out == "partitions: 1\nlatest change: compaction (finished)\n"
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
-from tests.support import bag, duck
+from tests.support import bag, duck, side_by_side
 from varve.jobs import (
     auditing,
     dimensions,
@@ -40,6 +37,7 @@ STATED = {
     merging.upsert_versions: merging.UPSERTED_LOANS_SQL,
     merging.merge_with_schema_change: merging.MERGED_HOLDERS_SQL,
     merging.merge_atomic_publish: merging.VERSION_TOTALS_SQL,
+    recovery.publish_to_object_store: merging.MERGED_ACCOUNTS_SQL,
     recovery.merge_restart_in_place: merging.MERGED_ACCOUNTS_SQL,
     recovery.merge_restart_staged: merging.MERGED_LOANS_SQL,
     recovery.merge_rollback: recovery.LOANS_BEFORE_LAST_BATCH_SQL,
@@ -56,6 +54,7 @@ STATED = {
     reconciling.reconcile_by_id: reconciling.OPEN_ROWS_BY_ID_SQL,
     reconciling.reconcile_with_source: reconciling.SOURCE_FINDINGS_SQL,
     upkeep.archive_closed_partitions: upkeep.LOANS_BY_TIER_SQL,
+    upkeep.vacuum_replica: upkeep.KEPT_VERSION_TOTALS_SQL,
     upkeep.erase_holders: upkeep.LOANS_AFTER_ERASURE_SQL,
     upkeep.repair_replica: upkeep.REPAIRED_LOANS_SQL,
     upkeep.apply_backdated_corrections: upkeep.CORRECTED_LOANS_SQL,
@@ -81,6 +80,7 @@ STATED = {
     history.bitemporal_history: history.LOANS_WITH_BATCHES_SQL,
     marts.balance_roll_forward: marts.BALANCE_MOVEMENTS_SQL,
     marts.month_end_mart: marts.MONTH_END_TOTALS_SQL,
+    marts.holder_exposure_history: marts.HOLDER_EXPOSURE_SQL,
     marts.daily_portfolio: marts.DAILY_TOTALS_SQL,
     marts.average_daily_balance: marts.MONTHLY_BALANCES_SQL,
     marts.mart_incremental_refresh: marts.OPEN_ACCOUNT_TOTALS_SQL,
@@ -114,27 +114,26 @@ STATED = {
     steps.dynamic_overwrite: steps.OVERWRITTEN_ACCOUNTS_SQL,
     steps.partition_drop: steps.ACCOUNTS_WITHOUT_EMPTIED_MONTHS_SQL,
 }
+LAKES = ["small_lake", "messy_lake", "empty_lake"]
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple, Future]]:
-    """Run the selected jobs side by side, as on tables this small they mostly wait."""
+def results(request, spark):
+    folders = {lake: request.getfixturevalue(lake) for lake in LAKES}
 
-    def run(job, data_dir):
-        result = job(spark, data_dir)
-        return result.columns, bag(result)
+    def run(job, lake):
+        result = job(spark, folders[lake])
+        return result.dtypes, bag(result)
 
-    tests = [item for item in request.session.items if item.module is request.module]
-    cases = [(test.callspec.params["job"], test.callspec.params["lake"]) for test in tests]
-    with ThreadPoolExecutor(5) as pool:
-        yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run, "job", "lake")
 
 
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("lake", ["small_lake", "messy_lake", "empty_lake"])
+@pytest.mark.parametrize("lake", LAKES)
 def test_job_matches_its_sql(request, results, job, lake):
     expected = duck(request.getfixturevalue(lake)).sql(STATED[job])
+    types = [SPARK_TYPES.get(name := str(kind).lower(), name) for kind in expected.types]
     columns, rows = results[job, lake].result()
-    assert columns == expected.columns
+    assert columns == list(zip(expected.columns, types))
     assert rows == bag(expected.fetchall())

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from itertools import product
 
+import pytest
+
 from tests.support import bag, data_files, duck
-from varve.jobs import tuning, upkeep
+from varve.jobs import merging, tuning, upkeep
+from varve.sources.publish import Publication
+from varve.sources.table import Table
 
 
 def test_compaction_keeps_rows_and_ends_with_one_file_each(spark, messy_lake, tmp_path):
@@ -31,9 +35,31 @@ def test_formats_and_codecs_differ_only_in_size_and_time(spark, messy_lake, tmp_
     assert all(seconds > 0 for row in timings for seconds in row[2:])
 
 
-def test_tuning_tries_half_of_the_settings_and_recommends_one(spark, messy_lake):
+def test_a_refresh_logs_each_merge_once_across_a_stop(spark, messy_lake, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Publication, "finish", None)
+        merging.lake_refresh_run(spark, messy_lake, str(tmp_path), split_size="1g")
+    report = merging.lake_refresh_run(spark, messy_lake, str(tmp_path), split_size="1g").collect()
+    expected = duck(messy_lake).sql(merging.MERGE_LOG_COUNTS_SQL)
+    assert bag(row[:7] for row in report) == bag(expected.fetchall())
+    assert all(row.bytes_written > row.files_written > 0 for row in report)
+    holders = Table.open(spark, f"{tmp_path}/holder").read()
+    assert {"risk_grade", "same_as_id"} < set(holders.columns)
+
+    files = data_files(tmp_path)
+    assert bag(merging.lake_refresh_run(spark, messy_lake, str(tmp_path))) == bag(report)
+    assert data_files(tmp_path) == files
+    log = spark.read.json(f"{tmp_path}/merge_log").collect()
+    assert all(entry.split_size == "1g" and entry.seconds > 0 for entry in log)
+
+
+def test_a_refresh_of_an_empty_lake_logs_nothing(spark, empty_lake):
+    assert merging.lake_refresh_run(spark, empty_lake).collect() == []
+
+
+def test_tuning_tries_every_setting_twice_and_recommends_one(spark, messy_lake):
     ranked = tuning.learned_merge_tuning(spark, messy_lake).collect()
     assert len(ranked) == 8
-    assert sum(row.measured_seconds is not None for row in ranked) == 4
+    assert all(row.trials == 2 and row.spread_seconds > 0 for row in ranked)
     fastest = min(row.predicted_seconds for row in ranked)
     assert [row.predicted_seconds for row in ranked if row.recommended] == [fastest]

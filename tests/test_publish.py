@@ -6,15 +6,17 @@ from datetime import date
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Version, bag, data_files, frame, merged, versions
+from tests.support import Version, bag, data_files, frame, jobs_started, merged, versions
 from varve import Replica
 from varve.sources.folder import Folder
 from varve.sources.journal import Journal
 from varve.sources.publish import Change, ChangeId, ChangeLog, PublishError, leftovers, publish
-from varve.sources.scratch import write_once
+from varve.sources.scratch import materialize, scratch_scope, shared_folder
 from varve.sources.table import Table
 
 JAN, FEB, MAR, APR, MAY = (date(2024, month, 10) for month in range(1, 6))
@@ -57,7 +59,14 @@ def replica(spark, tmp_path) -> Replica:
     return Replica.load(frame(spark, STORED), str(tmp_path))
 
 
+@pytest.fixture(autouse=True)
+def own_memory(monkeypatch) -> None:
+    monkeypatch.setattr(Folder, "_made_here", set())
+
+
 def run_merge(spark, path: Path, staged: bool = False) -> bool:
+    """Merge as a new process would, which knows nothing of the folders that others made."""
+    Folder._made_here.clear()
     return Replica.open(spark, str(path)).merge(frame(spark, INCREMENT), "july", staged=staged)
 
 
@@ -80,18 +89,19 @@ def test_a_prepared_merge_is_invisible(spark, tmp_path, replica, staged):
 
 
 STOPS = {
-    "staging_written": (False, Table, "append", 1, True),
+    "staging_written": (False, Folder, "written_anew", 1, True),
     "before_overwrite": (False, Table, "overwrite_partitions", 1, False),
     "after_overwrite": (False, Table, "overwrite_partitions", 1, True),
     "after_drop": (False, Table, "drop_partitions", 1, True),
     "amid_renames": (False, Folder, "move", 3, False),
-    "before_last_note": (False, Journal, "add", 3, False),
-    "after_last_note": (False, Journal, "add", 3, True),
+    "before_noted_as_applied": (False, Journal, "add", 3, False),
+    "before_last_note": (False, Journal, "add", 4, False),
+    "after_last_note": (False, Journal, "add", 4, True),
     "staged_but_not_noted": (True, Journal, "add", 1, False),
+    "staged_after_overwrite": (True, Table, "overwrite_partitions", 1, True),
     "staged_after_drop": (True, Table, "drop_partitions", 1, True),
-    "staged_after_truncate": (True, Table, "truncate_partitions", 1, True),
-    "staged_amid_renames": (True, Folder, "move", 3, False),
-    "staged_before_last_note": (True, Journal, "add", 2, False),
+    "staged_after_append": (True, Table, "append", 2, True),
+    "staged_before_last_note": (True, Journal, "add", 4, False),
 }
 
 
@@ -106,6 +116,60 @@ def test_a_restart_gives_one_undisturbed_merge(spark, tmp_path, replica, monkeyp
     assert not run_merge(spark, tmp_path, staged)
     assert data_files(tmp_path) == files
     assert versions(replica.read()) == EXPECTED
+    if stop not in ("staging_written", "staged_but_not_noted"):
+        assert leftovers(replica.table) == [f"{tmp_path}/_staging"]
+        replica.merge(frame(spark, []), "august")
+    assert leftovers(replica.table) == []
+
+
+def test_an_append_that_was_half_committed_is_completed(spark, tmp_path, replica, monkeypatch):
+    replica.begin_merge(frame(spark, INCREMENT), "july", staged=True).replace_partitions()
+    before = data_files(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        kill_at(patch, Table, "append", 1, after=True)
+        run_merge(spark, tmp_path, staged=True)
+    # Put every other new file back where a job keeps the output of its finished tasks.
+    for name in sorted(data_files(tmp_path) - before)[::2]:
+        uncommitted = tmp_path / "_temporary/0/task_1_0001_m_000000" / name
+        uncommitted.parent.mkdir(parents=True)
+        (tmp_path / name).rename(uncommitted)
+    run_merge(spark, tmp_path, staged=True)
+    assert versions(replica.read()) == EXPECTED
+
+
+def test_a_staged_merge_renames_nothing_and_its_jobs_are_fixed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "move", None)
+
+    def jobs(months: int) -> int:
+        starts = [date(2020 + month // 12, month % 12 + 1, 1) for month in range(months)]
+        stored = [Version(key, start) for key in (1, 2) for start in starts]
+        closures = [Version(1, start, MAY) for start in starts]
+        replica = Replica.load(frame(spark, stored), f"{tmp_path}/{months}")
+        started = jobs_started(spark, lambda: replica.merge(frame(spark, closures), staged=True))
+        assert versions(replica.read()) == bag(merged(stored, closures))
+        return started
+
+    assert jobs(30) == jobs(3)
+
+
+@both_ways
+def test_a_restart_with_other_rows_is_refused(spark, tmp_path, replica, staged):
+    replica.begin_merge(frame(spark, [Version(1, JAN, MAY)]), "july", staged=staged)
+    with pytest.raises(PublishError, match="other rows"):
+        replica.merge(frame(spark, [Version(2, JAN, MAY)]), "july", staged=staged)
+    assert versions(replica.read()) == bag(STORED)
+    replica.resume_merge()
+    assert versions(replica.read()) == bag(merged(STORED, [Version(1, JAN, MAY)]))
+
+
+def test_erasure_reaches_what_a_killed_run_staged(spark, tmp_path, replica, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        kill_at(patch, Journal, "add", 1)
+        run_merge(spark, tmp_path, staged=True)
+    Folder._made_here.clear()
+    assert replica.erase(frame(spark, [(2,)], "id bigint")) == []
+    every_file = [pq.read_table(file, columns=["id"]) for file in tmp_path.rglob("*.parquet")]
+    assert set(pa.concat_tables(every_file)["id"].to_pylist()) == {1, 3, 4, 5, 6}
 
 
 def tear_overwrite(monkeypatch, tmp_path: Path, job_folder_survives: bool) -> None:
@@ -138,8 +202,8 @@ def test_a_lost_partition_is_reported(spark, tmp_path, replica, monkeypatch):
 
 @both_ways
 def test_incomplete_staging_is_refused_before_any_row_goes(spark, tmp_path, replica, staged):
-    attempt = replica.begin_merge(frame(spark, INCREMENT), "july", staged=staged).attempt
-    next((tmp_path / attempt.staging).rglob("part-*")).unlink()
+    replica.begin_merge(frame(spark, INCREMENT), "july", staged=staged)
+    next((tmp_path / "_staging").rglob("part-*")).unlink()
     with pytest.raises(PublishError, match="lost files"):
         run_merge(spark, tmp_path, staged)
     assert versions(replica.read()) == bag(STORED)
@@ -187,10 +251,11 @@ def test_a_failing_increment_leaves_no_trace(spark, replica):
     assert ChangeLog(replica.table).unfinished is None
 
 
-def test_applied_batches_are_remembered_as_runs(replica):
+def test_applied_batches_are_remembered_as_runs(replica, tmp_path):
     for batches in ((0, 1), (2,), (5,)):
         assert publish(replica.table, ChangeId("feed", batches), Change)
-    assert ChangeLog(replica.table).latest.applied == {"feed": [[0, 2], [5, 5]]}
+    assert ChangeLog(replica.table).applied("feed") == {0, 1, 2, 5}
+    assert "[[0, 2], [5, 5]]" in max(tmp_path.glob("_changes/applied/*/*.json")).read_text()
     with pytest.raises(PublishError, match="applied already"):
         publish(replica.table, ChangeId("feed", (5, 6)), Change)
 
@@ -203,14 +268,18 @@ def test_of_two_writers_only_the_first_gets_the_next_record(spark, tmp_path):
     assert list(Journal(Folder(spark, str(tmp_path)))) == [{"by": "first"}]
 
 
-def test_a_folder_written_once_appears_whole_and_is_never_replaced(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    with pytest.raises(Exception, match="bad"):
-        write_once(spark.range(1).select(F.raise_error("bad").cast("int")), folder, "rows")
-    assert folder.names() == []
-    for count in (2, 3):
-        write_once(spark.range(count), folder, "rows")
-    assert spark.read.parquet(f"{tmp_path}/rows").count() == 2
+def test_a_journal_finds_its_end_without_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "names", None)
+    for number in range(20):
+        assert Journal(Folder(spark, str(tmp_path))).add({}) == number
+
+
+def test_a_merge_and_a_scope_release_what_they_stored(spark, replica):
+    before = shared_folder(spark).names()
+    replica.merge(frame(spark, INCREMENT))
+    with scratch_scope(spark):
+        assert materialize(spark.range(3)).rows.count() == 3
+    assert shared_folder(spark).names() == before
 
 
 def test_only_own_scratch_folders_can_be_discarded(spark, tmp_path):

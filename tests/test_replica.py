@@ -13,6 +13,7 @@ from tests.support import OPEN, VERSION_SCHEMA, Version, bag, data_files, frame,
 from varve import ORC, STANDARD, Replica
 from varve.plans.merging import plan_merge
 from varve.sources import catalog
+from varve.sources.folder import Folder
 from varve.sources.publish import PublishError
 from varve.sources.table import Table
 from varve.sources.versions import VersionedTable
@@ -238,3 +239,52 @@ def test_versions_appear_whole_and_share_untouched_files(spark, path):
     assert len(data_files(path) - first_files) == 2
     with pytest.raises(FileExistsError):
         rival.publish(draft)
+
+
+def test_vacuum_keeps_the_newest_versions_and_spares_what_others_wrote(spark, path, monkeypatch):
+    table = VersionedTable(spark, path)
+    table.load(STANDARD.with_months(frame(spark, STORED)), STANDARD.partition_by)
+    for number, published in ((1, True), (2, False), (2, True)):
+        current = table.version()
+        draft = current.changed_by(plan_merge(current, frame(spark, BATCHES[number])))
+        if published:
+            table.publish(draft)
+
+    files = data_files(path)
+    with monkeypatch.context() as other_process:
+        other_process.setattr(Folder, "_made_here", set())
+        unneeded = VersionedTable(spark, path).vacuum(keep=1)
+    assert data_files(path) == files
+
+    table = VersionedTable(spark, path)
+    assert table.vacuum(keep=1) == table.vacuum(keep=1) == []
+    assert data_files(path) == {n for n in files if not f"{path}/{n}".startswith(tuple(unneeded))}
+    assert partitions_of(data_files(path)) == set(table.version().pieces)
+    assert versions(table.version().read()) == after(1, 2)
+    with pytest.raises(LookupError, match="expired"):
+        table.version(1)
+
+
+def test_bad_rows_of_a_corrected_delivery_replace_the_undone_ones(spark, tmp_path, replica):
+    rejects, first, second = str(tmp_path / "rejects"), Version(None, JAN), Version(9, FEB, JAN)
+    replica.merge(frame(spark, [first]), "july", quarantine=rejects, undoable=True)
+    replica.roll_back()
+    replica.merge(frame(spark, [second, *BATCHES[1]]), "july", quarantine=rejects)
+    assert versions(spark.read.parquet(rejects)) == bag([second])
+    assert versions(replica.read()) == after(1)
+
+
+def test_a_catalog_table_keeps_a_new_column_through_later_merges(spark, replica):
+    schema = "id bigint, eff_from_dt date, eff_to_dt date, grade string"
+    catalog.register(replica.table, "widened_history")
+    for increment in (frame(spark, [(9, FEB, OPEN, "A")], schema), frame(spark, BATCHES[1])):
+        with catalog.changing(spark, "widened_history") as table:
+            Replica(table).merge(increment, evolve=True)
+    assert bag(spark.table("widened_history").where("id = 9").select("grade")) == bag([("A",)])
+
+
+def test_orc_refuses_the_days_that_it_would_change(spark, path):
+    edges = [Version(1, date(1582, 10, 4), date(1582, 10, 15))]
+    assert versions(Replica.load(frame(spark, edges), path, ORC).read()) == bag(edges)
+    with pytest.raises(Exception, match="ORC cannot hold"):
+        Replica.load(frame(spark, [Version(1, date(1582, 10, 10))]), path, ORC)

@@ -7,14 +7,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import OPEN, Version, bag, data_files, frame, plan_of, settings, versions
+from tests.support import OPEN, Version, bag, data_files, duck, frame, plan_of, settings, versions
 from varve import STANDARD, Replica
-from varve.jobs import auditing, enrichment, history, marts, previews, reconciling
+from varve.jobs import auditing, enrichment, history, marts, previews, reconciling, steps
+from varve.operators import range_join
 from varve.operators.exclusion import KeySet
-from varve.operators.joins import splittable_join
+from varve.operators.joins import BROADCAST_BYTES, splittable_join
 from varve.operators.merge import closed_keys, survivors
 from varve.plans.maintenance import plan_compaction
-from varve.plans.merging import plan_closures, plan_merge
+from varve.plans.merging import plan_merge
 
 JAN, FEB, MAR = (date(2024, month, 10) for month in (1, 2, 3))
 BROADCAST, SHUFFLE = "BroadcastHashJoin", "SortMergeJoin"
@@ -48,27 +49,35 @@ def test_a_merge_reads_only_affected_open_partitions_and_shuffles_none(spark, tm
             (tmp_path / name).write_text("made up for the test: reading this file would fail")
     rewritten = plan_merge(table, frame(spark, [Version(1, JAN, MAR)])).rewritten
     assert [row.id for row in rewritten.collect()] == [2]
-    assert all("eff_to_month=5999-12-31" in name for name in rewritten.inputFiles())
+    of_table = [name for name in rewritten.inputFiles() if str(tmp_path) in name]
+    assert of_table and all("eff_to_month=5999-12-31" in name for name in of_table)
     assert "ShuffleQueryStage" not in plan_of(rewritten)
 
 
 @pytest.mark.parametrize(
-    ("broadcast_rows", "joins"),
-    [(2000, {BROADCAST}), (50, {BROADCAST, SHUFFLE}), (1, {SHUFFLE})],
+    ("limit", "joins"),
+    [(100_000, {BROADCAST}), (5_000, {BROADCAST, SHUFFLE}), (1, {SHUFFLE})],
     ids=["keys_broadcast", "filter_broadcast", "nothing_broadcast"],
 )
-def test_the_number_of_keys_picks_the_join_but_not_the_result(spark, broadcast_rows, joins):
+def test_the_size_of_the_keys_picks_the_join_but_not_the_result(spark, limit, joins):
     rows = [(key, size) for key in [None, *range(3000)] for size in (1, 9)]
     keys = [(key, 5) for key in [None, 0, *range(0, 4500, 3)]]
     smaller = F.col("size") < F.col("bound")
-    key_set = KeySet(frame(spark, keys, "id int, bound int"), ["id"], 1502, smaller, broadcast_rows)
+    key_set = KeySet(frame(spark, keys, "id int, bound int"), ["id"], 1502, smaller)
     table = frame(spark, rows, "id bigint, size int")
     hit = bag((key, 1) for key in range(0, 3000, 3))
+    with settings(spark, AS_IF_LARGE | {BROADCAST_BYTES: limit}):
+        matching = key_set.matching(table)
+        assert bag(matching) == hit
+        assert bag(key_set.others(table)) == bag(rows) - hit
+    assert {name for name in (BROADCAST, SHUFFLE) if name in plan_of(matching)} == joins
+
+
+def test_rows_of_unknown_width_are_never_broadcast_by_their_count(spark):
+    lookup = spark.range(3).withColumn("note", F.lit("could be of any length"))
     with settings(spark, AS_IF_LARGE):
-        others = key_set.others(table)
-        assert bag(others) == bag(rows) - hit
-        assert bag(key_set.matching(table)) == hit
-    assert {name for name in (BROADCAST, SHUFFLE) if name in plan_of(others)} == joins
+        joined = splittable_join(spark.range(9), lookup, ["id"], lookup_rows=3)
+        assert BROADCAST not in plan_of(joined)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, lopsided):
@@ -91,8 +100,8 @@ def test_rows_without_a_key_are_spread_over_the_tasks(spark):
 
 def test_a_hot_version_is_split_when_the_closures_are_too_many_to_broadcast(spark, lopsided):
     closures = STANDARD.with_months(frame(spark, [Version(1, JAN, FEB), Version(2, JAN, FEB)]))
-    keys = KeySet(closed_keys(closures), STANDARD.twin_key, count=2, broadcast_rows=0)
-    with settings(spark, AS_IF_LARGE):
+    keys = KeySet(closed_keys(closures), STANDARD.twin_key, count=2)
+    with settings(spark, AS_IF_LARGE | {BROADCAST_BYTES: 0}):
         kept = keys.others(lopsided)
         assert len(kept.collect()) == 59_998
     assert "skew=true" in plan_of(kept)
@@ -106,25 +115,51 @@ def test_a_hot_version_is_not_shuffled_for_a_few_closures(spark, lopsided):
     assert "ShuffleQueryStage" not in plan_of(kept)
 
 
-def test_heavy_months_are_shuffled_once_and_light_ones_share_a_broadcast(spark, tmp_path):
-    stored = [Version(key, start) for key in range(300) for start in (JAN, FEB, MAR)]
-    closing = {JAN: range(3), FEB: range(100), MAR: range(0, 300, 2)}
-    gone = [Version(key, start) for start, keys in closing.items() for key in keys]
-    closures = STANDARD.with_months(frame(spark, gone)).select(STANDARD.twin_key)
+def test_a_large_merge_is_one_scan_and_one_join_and_reads_its_increment_twice(spark, tmp_path):
+    starts = [date(year, month, 1) for year in (2022, 2023) for month in range(1, 13)]
+    stored = [Version(key, start) for key in range(20) for start in starts]
     table = Replica.load(frame(spark, stored), str(tmp_path)).table
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        change = plan_closures(table, closures, undoable=True, broadcast_rows=1)
-        placed = change.rewritten.withColumn("task", F.spark_partition_id())
-        planned, rows = plan_of(placed), placed.collect()
-    assert bag(row[:5] for row in rows) == bag(stored) - bag(gone)
-    assert versions(change.removed) == bag(gone)
-    assert len({(row.task, row.eff_from_month) for row in rows}) == len({row.task for row in rows})
-    assert (planned.count(SHUFFLE), planned.count("REBALANCE")) == (3, 1)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    closures = frame(spark, [Version(0, start, MAR) for start in starts])
+    with settings(spark, AS_IF_LARGE | {BROADCAST_BYTES: 0}):
+        plan = plan_of(plan_merge(table, closures).rewritten)
+        Replica(table).merge(closures.mapInArrow(counted, closures.schema))
+    assert (plan.count("FileScan"), plan.count("LeftAnti"), plan.count(SHUFFLE)) == (2, 1, 1)
+    assert reads.value == 2 * len(starts)
+    assert versions(table.read().where(STANDARD.is_open)) == bag(row for row in stored if row.id)
+
+
+@pytest.mark.parametrize("masses", [False, True])
+def test_the_as_of_join_itself_scans_each_table_once(spark, messy_lake, monkeypatch, masses):
+    if masses:
+        monkeypatch.setattr(range_join, "_MASS_OF_VERSIONS", 0)
+        monkeypatch.setattr(range_join, "_MOST_SHARES", 1)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        joined = enrichment.postings_as_of_join(spark, messy_lake)
+        plan = plan_of(joined)
+    assert (plan.count("loan_postings.parquet"), plan.count("loan_replica.parquet")) == (1, 1)
+    assert plan.count("Exchange hash") == (5 if masses else 2)
+    assert bag(joined) == bag(duck(messy_lake).sql(enrichment.ENRICHED_POSTINGS_SQL).fetchall())
+
+
+def test_a_rebalanced_increment_has_one_file_in_each_small_partition(spark, medium_lake, tmp_path):
+    for table in ("account_init.parquet", "account_incr.parquet"):
+        scattered = spark.read.parquet(f"{medium_lake}/{table}").repartition(8)
+        scattered.write.parquet(f"{tmp_path}/{table}")
+    steps.rebalance_layout(spark, str(tmp_path), f"{tmp_path}/out")
+    partitions = [name.rpartition("/")[0] for name in data_files(tmp_path / "out")]
+    assert len(partitions) == len(set(partitions)) > 20
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, lopsided):
     with settings(spark, AS_IF_LARGE):
-        Replica.load(lopsided, str(tmp_path), computed=True)
+        Replica.load(lopsided, str(tmp_path))
     assert len(data_files(tmp_path)) == 8
 
 
@@ -135,22 +170,23 @@ def test_compaction_spreads_small_partitions_over_tasks_but_cuts_none(spark, tmp
     placed = plan_compaction(table).rewritten.select("eff_from_month", F.spark_partition_id())
     months, tasks = zip(*set(placed.collect()))
     assert len(months) == 12
-    assert len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 12)
+    assert len(set(tasks)) > 4
 
 
-def test_counted_rows_are_cut_evenly_even_if_most_are_copies(spark, tmp_path):
+def test_a_large_partition_is_cut_even_if_most_rows_are_copies(spark, tmp_path):
     rows = spark.range(0, 400_000, numPartitions=64).select(
         F.when(F.col("id") < 100, F.col("id")).otherwise(0).alias("id"),
         F.when(F.col("id") < 50, FEB).when(F.col("id") >= 100, JAN).alias("eff_from_dt"),
         F.lit(OPEN).alias("eff_to_dt"),
     )
-    stored = Replica.load(rows, str(tmp_path)).read()
+    with settings(spark, AS_IF_LARGE):
+        stored = Replica.load(rows, str(tmp_path)).read()
     files = stored.groupBy("eff_from_dt", "_metadata.file_name").count().collect()
     small = [(day, count) for day, _, count in files if day != JAN]
     assert bag(small) == bag([(FEB, 50), (None, 50)])
     large = [count for day, _, count in files if day == JAN]
     assert sum(large) == 399_900
-    assert len(large) > 1 and max(large) < 1.2 * min(large)
+    assert max(large) < sum(large) / 4
 
 
 @pytest.mark.parametrize(

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.support import bag, duck
 from varve.jobs import loading, streams
 from varve.sources.publish import Publication
+from varve.streaming.batches import Ledger
 
 STATED = {
     streams.stream_merge_feed: streams.STREAM_MERGED_LOANS_SQL,
@@ -65,3 +66,12 @@ def test_a_replay_refuses_a_used_folder(spark, messy_lake, tmp_path):
     (tmp_path / "state").mkdir()
     with pytest.raises(ValueError, match="isn't empty"):
         streams.stream_merge_feed(spark, messy_lake, str(tmp_path))
+
+
+def test_a_ledger_opens_only_the_batches_that_reach_a_value(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), spark.range(0).schema, "id")
+    for number, values in enumerate([(0, 10), (0, 0), (10, 20), (5, 7), (20, 30)]):
+        ledger.record(spark.range(*values, numPartitions=1), number)
+    assert ledger.record(spark.range(99), 4).count == 10
+    assert bag(ledger.since(6, 3)) == bag(zip([*range(6, 20), 6]))
+    assert len(ledger.since(25, 4).inputFiles()) == 1

@@ -7,7 +7,8 @@ import inspect
 import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from varve import jobs
 from varve.dataset import DataSet
 from varve.operators.reconcile import verdicts
 from varve.replica import Replica
-from varve.session import build_session
+from varve.session import SPLIT_SIZE, build_session, setting
 from varve.sources.layout import Storage
 from varve.sources.publish import ChangeLog, leftovers
 
@@ -41,6 +42,13 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+@contextmanager
+def _scanning(args: Namespace) -> Iterator[SparkSession]:
+    spark = _spark()
+    with setting(spark, SPLIT_SIZE, args.split_size or spark.conf.get(SPLIT_SIZE)):
+        yield spark
+
+
 def _data_set(args: Namespace) -> DataSet:
     return DataSet(
         args.source,
@@ -59,18 +67,21 @@ def _replica(args: Namespace) -> Replica:
 
 def _load(args: Namespace) -> None:
     """Copy the snapshot into a fresh replica."""
-    _data_set(args).load(_spark())
+    with _scanning(args) as spark:
+        _data_set(args).load(spark)
 
 
 def _merge(args: Namespace) -> None:
     """Merge the increment into the replica, once."""
-    options = {"undoable": args.undoable, "quarantine": args.quarantine}
-    _data_set(args).merge(_spark(), args.delivery, **options)
+    options = {"staged": args.staged, "undoable": args.undoable, "quarantine": args.quarantine}
+    with _scanning(args) as spark:
+        _data_set(args).merge(spark, args.delivery, **options)
 
 
 def _check(args: Namespace) -> None:
     """Compare the replica's row counts with those of its sources."""
-    counts = _data_set(args).check(_spark(), merged=not args.before_merge)
+    with _scanning(args) as spark:
+        counts = _data_set(args).check(spark, merged=not args.before_merge)
     for verdict in verdicts(counts).collect():
         print(verdict.message)
 
@@ -86,6 +97,11 @@ def _status(args: Namespace) -> None:
         print(f"left by a killed run: {path}")
 
 
+def _resume(args: Namespace) -> None:
+    """Finish a stopped merge from its staging, without its increment."""
+    _replica(args).resume_merge()
+
+
 def _rollback(args: Namespace) -> None:
     """Undo the latest merge, which must have been run with --undoable."""
     _replica(args).roll_back()
@@ -133,11 +149,18 @@ def _parser() -> ArgumentParser:
     data_set.add_argument("--name", required=True, help="the data set, such as 'account'")
     data_set.add_argument("--snapshot", help="its snapshot, if not <name>_init.parquet")
     data_set.add_argument("--increment", help="its increment, if not <name>_incr.parquet")
-    data_set.add_argument("--format", default="parquet", choices=["parquet", "orc", "delta"])
+    data_set.add_argument(
+        "--format",
+        default="parquet",
+        choices=["parquet", "orc", "delta"],
+        help="delta needs the Delta Lake package, and is untested",
+    )
+    data_set.add_argument("--split-size", help="bytes of input for each task, such as 1g")
     data_set.add_argument("--codec", default="snappy")
     command("load", _load, data_set)
     merge = command("merge", _merge, data_set)
     merge.add_argument("--delivery", help="the increment's name; by default its rows identify it")
+    merge.add_argument("--staged", action="store_true", help="rename no file, for an object store")
     merge.add_argument("--undoable", action="store_true", help="keep the rows that it supersedes")
     merge.add_argument("--quarantine", help="folder for rows that are unfit to merge")
     check = command("check", _check, data_set)
@@ -147,6 +170,7 @@ def _parser() -> ArgumentParser:
     replica.add_argument("replica", help="the replica's folder")
     replica.add_argument("--format", default="parquet", help="only if another tool wrote it")
     command("status", _status, replica)
+    command("resume", _resume, replica)
     command("rollback", _rollback, replica)
     command("compact", _compact, replica)
     archive = command("archive", _archive, replica)

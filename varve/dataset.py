@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.delta_replica import DeltaReplica
+from varve.functions.schemas import small_table
 from varve.operators.reconcile import control_counts, verdicts
 from varve.replica import Replica
 from varve.sources.layout import Storage
-from varve.sources.scratch import materialize
 from varve.spec import STANDARD, HistorySpec
 
 log = logging.getLogger(__name__)
@@ -67,17 +67,18 @@ class DataSet:
         spark: SparkSession,
         delivery: str | None = None,
         *,
+        staged: bool = False,
         undoable: bool = False,
         quarantine: str | None = None,
     ) -> Replica | DeltaReplica:
-        """Merge the increment: through staging into ORC, in place into the other formats.
+        """Merge the increment: through staging into ORC or if `staged`, otherwise in place.
 
         One that was merged before, going by the name `delivery` or else by its rows, is skipped.
         The options are those of `Replica.merge`.
         """
         replica, increment = self.replica(spark), self.increment(spark)
         if isinstance(replica, Replica):
-            staged = self.file_format == "orc"
+            staged = staged or self.file_format == "orc"
             replica.merge(
                 increment, delivery, staged=staged, undoable=undoable, quarantine=quarantine
             )
@@ -95,7 +96,7 @@ class DataSet:
         increment = self.increment(spark) if merged else None
         stored = self.replica(spark).read()
         counted = control_counts(self.snapshot(spark), increment, stored, self.spec)
-        counts = materialize(counted).rows
+        counts = small_table(spark, counted.collect(), counted.schema.toNullable().toDDL())
         for ok, message in verdicts(counts).select("ok", "message").collect():
             log.log(logging.INFO if ok else logging.WARNING, "%s: %s", self.replica_path, message)
         return counts

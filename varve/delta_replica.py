@@ -8,7 +8,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.operators.increment import fingerprint
 from varve.plans.merging import plan_merge
 from varve.sources.layout import Layout, Partition, Storage
 from varve.spec import STANDARD, HistorySpec
@@ -60,7 +59,7 @@ class DeltaReplica:
         (
             self.layout.writer(change.all_new_rows.unionByName(self.read(only_gaining)))
             .option("replaceWhere", self.layout.lies_in(only_gaining | set(change.replaced)))
-            .option("txnAppId", name or fingerprint(increment, self.layout.schema, self.spec))
+            .option("txnAppId", name or change.fingerprint)
             .option("txnVersion", 0)
             .mode("overwrite")
             .save(self.path)

@@ -40,8 +40,8 @@ def store(
 
 
 def write(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet folder and read it back. Fails if `path` exists."""
-    rows.write.parquet(path)
+    """Write a job's output as Parquet, in place of that of an earlier run, and read it back."""
+    rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

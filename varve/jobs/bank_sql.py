@@ -52,6 +52,17 @@ def batches_merged(feed: str) -> str:
         WHERE NOT {is_superseded(batches, "c.batch_no > r.batch_no")}"""
 
 
+def row_lives(replica: str, feed: str) -> str:
+    """Each row that merging a feed's batches ever stores, with `added_by` and `removed_by`."""
+    return f"""
+        SELECT r.*, r.batch_no AS added_by, (
+            SELECT min(c.batch_no) FROM ({with_months(feed)}) c
+            WHERE r.eff_to_month = {OPEN_END} AND c.eff_to_month <> {OPEN_END} AND c.id = r.id
+              AND c.eff_from_dt = r.eff_from_dt AND c.eff_from_month = r.eff_from_month
+              AND (r.batch_no IS NULL OR c.batch_no > r.batch_no)) AS removed_by
+        FROM (FROM {replica} UNION ALL BY NAME {with_months(feed)}) r"""
+
+
 def loans_on(days: str) -> str:
     """The version that counts for each loan on each `day`."""
     return f"""

@@ -15,7 +15,6 @@ from varve.operators.sketches import in_key_sample
 from varve.operators.state import increment_towards
 from varve.replica import Replica
 from varve.sources.layout import ORC
-from varve.sources.placement import balance
 from varve.sources.table import Table
 from varve.spec import STANDARD
 
@@ -37,7 +36,7 @@ def migrate_layout(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = bank.output_folder(spark, out_dir)
     loans = bank.read(spark, data_dir, "loan_replica")
     start_month_first = [STANDARD.from_month, STANDARD.to_month]
-    old = Table.create(loans, f"{out}/loan_orc", start_month_first, ORC, balance)
+    old = Table.create(loans, f"{out}/loan_orc", start_month_first, ORC)
     return dates_as_text(Replica.migrate(old, f"{out}/loan").read())
 
 
@@ -47,7 +46,7 @@ def versions_from_changelog(
     """Build a replica of card versions from the raw log of inserts, updates and deletes."""
     changes = bank.read(spark, data_dir, "card_changelog")
     path = f"{bank.output_folder(spark, out_dir)}/card"
-    cards = Replica.load(versions_from_log(changes, bank.CARD_LOG), path, computed=True)
+    cards = Replica.load(versions_from_log(changes, bank.CARD_LOG), path)
     return dates_as_text(cards.read())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from varve.functions.dates import dates_as_text
 from varve.functions.values import or_zero
 from varve.jobs import bank, bank_sql
-from varve.operators import series
+from varve.operators import series, temporal
 from varve.operators.merge import superseded
 from varve.plans.totals import Totals
 from varve.sources.publish import ChangeId, publish
@@ -73,6 +73,13 @@ def balance_roll_forward(
     return dates_as_text(series.roll_forward(loans, first, last, "product", "balance"))
 
 
+def holder_exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the loan history into one of each customer's number of loans and total balance."""
+    loans = bank.read(spark, data_dir, "loan_replica")
+    exposure = temporal.totals_over_time(loans, "holder_id", "balance")
+    return dates_as_text(exposure.withColumnsRenamed({"members": "loans", "total": "balance_sum"}))
+
+
 def _open_account_totals(accounts: DataFrame) -> DataFrame:
     return (
         accounts.where(STANDARD.is_open)
@@ -155,3 +162,29 @@ OPEN_ACCOUNT_TOTALS_SQL = f"""
     SELECT branch_id, currency, status, count(*) AS open_rows,
         coalesce(sum(balance), 0)::DECIMAL(28, 2) AS balance_sum
     FROM ({bank_sql.ACCOUNTS_AFTER_MERGE}) WHERE eff_to_month = {bank_sql.OPEN_END} GROUP BY ALL"""
+
+HOLDER_EXPOSURE_SQL = f"""
+    WITH versions AS (
+        SELECT id, holder_id, balance, change_no, eff_from_dt AS since,
+            if(eff_to_dt >= DATE '5999-12-01', {bank_sql.OPEN_END}, eff_to_dt) AS until
+        FROM loan_replica WHERE id IS NOT NULL AND since < until),
+    ever AS (SELECT DISTINCT holder_id AS holder, id FROM versions WHERE holder_id IS NOT NULL),
+    days AS (
+        SELECT DISTINCT holder, unnest([since, until]) AS day FROM ever JOIN versions USING (id)),
+    counting AS (
+        SELECT holder, day, id, balance
+        FROM days JOIN ever USING (holder) JOIN versions USING (id)
+        WHERE since <= day AND day < until
+        QUALIFY row_number() OVER (PARTITION BY holder, day, id ORDER BY change_no DESC) = 1
+            AND holder_id = holder),
+    figures AS (
+        SELECT holder, day, count(id) AS loans, coalesce(sum(balance), 0) AS total
+        FROM days LEFT JOIN counting USING (holder, day) GROUP BY ALL),
+    changes AS (
+        FROM figures
+        QUALIFY [loans, total] IS DISTINCT FROM
+            lag([loans, total]) OVER (PARTITION BY holder ORDER BY day))
+    SELECT holder AS holder_id, day::VARCHAR AS eff_from_dt,
+        (lead(day) OVER (PARTITION BY holder ORDER BY day))::VARCHAR AS eff_to_dt,
+        loans, total::DECIMAL(28, 2) AS balance_sum
+    FROM changes QUALIFY loans > 0"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,18 @@ from varve.dataset import DataSet
 from varve.functions.dates import dates_as_text
 from varve.jobs import bank, bank_sql
 from varve.plans.merging import plan_merge
+from varve.refresh import LakeTable, refresh_lake
 from varve.replica import Replica
 from varve.sources import catalog
 from varve.sources.versions import VersionedTable
 from varve.spec import STANDARD
 
+BANK_TABLES = (
+    LakeTable("account", "account_init.parquet", "account_incr.parquet"),
+    LakeTable("holder", "holder_replica.parquet", "holder_incr.parquet", evolve=True),
+    LakeTable("loan", "loan_replica.parquet", "loan_feed.parquet", batch="batch_no"),
+)
+
 
 def scd2_merge_in_place(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -116,6 +124,18 @@ def merge_atomic_publish(
     )
 
 
+def lake_refresh_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tables: Sequence[LakeTable] = BANK_TABLES,
+    split_size: str = "128m",
+) -> DataFrame:
+    """Bring every replica of the lake up to date, and show what each merge changed and wrote."""
+    log = refresh_lake(spark, tables, data_dir, bank.output_folder(spark, out_dir), split_size)
+    return log.drop("seconds", "split_size")
+
+
 # The same results in plain DuckDB SQL, which the tests compare the jobs with.
 
 MERGED_ACCOUNTS_SQL = bank_sql.stored_rows(bank_sql.ACCOUNTS_AFTER_MERGE)
@@ -165,3 +185,25 @@ VERSION_TOTALS_SQL = f"""
         SELECT 0 AS table_version, * FROM account_init
         UNION ALL SELECT 1, * FROM ({bank_sql.ACCOUNTS_AFTER_MERGE}))
     GROUP BY ALL"""
+
+_LAKE_FEEDS = {
+    "account": ("account_init", "SELECT *, 1 AS batch_no FROM account_incr"),
+    "holder": ("holder_replica", "SELECT *, 1 AS batch_no FROM holder_incr"),
+    "loan": ("loan_replica", "FROM loan_feed"),
+}
+
+# All of the log but the files and bytes.
+MERGE_LOG_COUNTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, n AS batch_no,
+        count(*) FILTER ((added_by >= n) IS NOT TRUE AND (removed_by < n) IS NOT TRUE)
+            AS rows_before,
+        count(*) FILTER (removed_by = n) AS removed_rows,
+        count(*) FILTER (added_by = n) AS added_rows,
+        rows_before - removed_rows + added_rows AS rows_after,
+        count(DISTINCT [eff_to_month, eff_from_month]) FILTER (n IN (added_by, removed_by))
+            AS changed_partitions
+    FROM (SELECT DISTINCT batch_no AS n FROM ({feed})), ({bank_sql.row_lives(replica, feed)})
+    GROUP BY n"""
+    for name, (replica, feed) in _LAKE_FEEDS.items()
+)

@@ -9,6 +9,7 @@ from varve.functions.schemas import small_table
 from varve.jobs import bank, bank_sql
 from varve.replica import Replica
 from varve.sources.layout import ORC, partition_values
+from varve.sources.scratch import scratch_scope
 
 
 def merge_restart_in_place(
@@ -20,7 +21,8 @@ def merge_restart_in_place(
     """
     replica = bank.store(spark, data_dir, "account_init", out_dir)
     increment = bank.read(spark, data_dir, "account_incr")
-    replica.begin_merge(increment).replace_partitions()
+    with scratch_scope(spark):
+        replica.begin_merge(increment).replace_partitions()
 
     for _ in ("restart", "second submission"):
         replica = Replica.open(spark, replica.table.path)
@@ -33,8 +35,7 @@ def merge_restart_staged(
 ) -> DataFrame:
     """Abandon a staged ORC merge of the loan feed while it publishes, and run it again.
 
-    The first run stops at the worst moment: the affected partitions are empty, and staging holds
-    the only copy of their surviving rows.
+    The first run stops when the superseded rows are gone and their closed twins are only staged.
     """
     replica = bank.store(spark, data_dir, "loan_replica", out_dir, ORC)
     feed = bank.read(spark, data_dir, "loan_feed")
@@ -45,6 +46,23 @@ def merge_restart_staged(
     return dates_as_text(restarted.read())
 
 
+def publish_to_object_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the accounts without renaming a finished file, stopping once while publishing.
+
+    The restart has nothing but the replica's folder, which stands for a bucket.
+    """
+    replica = bank.store(spark, data_dir, "account_init", out_dir)
+    increment = bank.read(spark, data_dir, "account_incr")
+    with scratch_scope(spark):
+        replica.begin_merge(increment, "account_incr", staged=True).replace_partitions()
+
+    restarted = Replica.open(spark, replica.table.path)
+    restarted.resume_merge()
+    return dates_as_text(restarted.read())
+
+
 def merge_rollback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all batches of the loan feed, then undo the last one from what is stored."""
     replica = bank.store(spark, data_dir, "loan_replica", out_dir)

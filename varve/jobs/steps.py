@@ -111,10 +111,9 @@ def orc_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Read a merged ORC replica's open rows as any Spark user can, with months from the folders."""
     replica = bank.store(spark, data_dir, "account_init", out_dir, ORC)
     replica.merge(bank.read(spark, data_dir, "account_incr"), "account_incr")
-    if not replica.table.partitions():
-        return dates_as_text(replica.read())
-    rows = spark.read.orc(replica.table.path).where(STANDARD.is_open)
-    return dates_as_text(rows.select(replica.table.layout.schema.names))
+    schema = replica.table.layout.schema
+    rows = spark.read.schema(schema).orc(replica.table.path).where(STANDARD.is_open)
+    return dates_as_text(rows.select(schema.names))
 
 
 def append_increment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

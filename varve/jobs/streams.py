@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from varve.functions.dates import dates_as_text
 from varve.jobs import bank, bank_sql
 from varve.jobs.enrichment import ENRICHED_POSTINGS_SQL
-from varve.operators.range_join import TimeGrid
 from varve.operators.temporal import as_of_join
 from varve.plans.totals import Totals
 from varve.sources.folder import Folder
@@ -128,13 +127,10 @@ def stream_postings_as_of(
     table = Table.open_or_start(spark, f"{out}/posting_totals", layout)
     terms = ["product", "status"]
     loans = bank.read(spark, data_dir, "loan_replica")
-    postings = bank.read(spark, data_dir, "loan_postings")
-    # The busy loans are looked for once. A grid that is out of date costs time, but no result.
-    grid = TimeGrid.of(loans, postings.select("loan_id"))
 
     def summarise(fresh: DataFrame, _received: DataFrame) -> DataFrame:
         return (
-            as_of_join(fresh, ["loan_id"], "value_dt", loans, terms, grid=grid, few_facts=True)
+            as_of_join(fresh, ["loan_id"], "value_dt", loans, terms, few_facts=True)
             .groupBy(
                 F.last_day("value_dt").alias("value_month"),
                 (F.col("valid_versions") > 0).alias("has_version"),
@@ -153,7 +149,7 @@ def stream_postings_as_of(
             state_dir=f"{out}/state",
         )
 
-    _deliver(postings, _day_number("booked_at"), sink)
+    _deliver(bank.read(spark, data_dir, "loan_postings"), _day_number("booked_at"), sink)
     return dates_as_text(table.read())
 
 

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import dates_as_text
+from varve.functions.schemas import small_table
+from varve.functions.values import or_zero
 from varve.jobs import bank, bank_sql
 from varve.operators import audit, temporal
 from varve.operators.increment import is_broken
 from varve.operators.state import latest
+from varve.plans.merging import plan_merge
 from varve.replica import Replica
-from varve.sources.placement import balance
-from varve.sources.scratch import materialize
+from varve.sources.scratch import scratch_scope
+from varve.sources.versions import VersionedTable
 from varve.spec import STANDARD
 
+log = logging.getLogger(__name__)
+
 
 def archive_closed_partitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, up_to: date = date(2023, 12, 31)
 ) -> DataFrame:
     """Move the partitions of long-closed loan versions to an archive; return both tiers."""
     out = bank.output_folder(spark, out_dir)
-    live = bank.store(spark, data_dir, "loan_replica", out)
+    live = Replica.open_or_load(bank.read(spark, data_dir, "loan_replica"), f"{out}/loan_replica")
     archive = live.archive(f"{out}/archive", up_to)
     return dates_as_text(
         live.read()
@@ -38,12 +45,13 @@ def compact_partitions(spark: SparkSession, data_dir: str, out_dir: str | None =
     replica = Replica.load(feed.limit(0), f"{bank.output_folder(spark, out_dir)}/loan_feed")
     table, layout = replica.table, replica.table.layout
     for (number,) in sorted(feed.select("batch_no").distinct().collect()):
-        table.append(balance(layout, feed.where(F.col("batch_no") == number)))
+        table.append(layout.cluster(feed.where(F.col("batch_no") == number)))
 
     def files(name: str) -> DataFrame:
         return table.file_sizes().groupBy("partition").agg(F.count("*").alias(name))
 
-    files_before = materialize(files("files_before")).rows
+    counted = files("files_before")
+    files_before = small_table(spark, counted.collect(), "partition string, files_before bigint")
     replica.compact()
     contents = table.read().groupBy(*layout.partition_by).agg(
         F.count("*").alias("row_count"),
@@ -72,7 +80,7 @@ def repair_replica(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = bank.output_folder(spark, out_dir)
     loans = bank.read(spark, data_dir, "loan_replica")
     bank.write(loans.where(is_broken()).hint("rebalance"), f"{out}/quarantine")
-    repaired = Replica.load(audit.repair(loans), f"{out}/loan_replica", computed=True)
+    repaired = Replica.load(audit.repair(loans), f"{out}/loan_replica")
     return dates_as_text(repaired.read())
 
 
@@ -82,9 +90,48 @@ def apply_backdated_corrections(
     """Splice late rate corrections into the loan history, for just the days that they cover."""
     loans = bank.read(spark, data_dir, "loan_replica")
     corrections = bank.read(spark, data_dir, "loan_corrections").withColumnRenamed("loan_id", "id")
-    corrected = temporal.splice(loans, corrections, order="correction_id", columns=["rate_bp"])
     path = f"{bank.output_folder(spark, out_dir)}/loan_replica"
-    return dates_as_text(Replica.load(corrected, path, computed=True).read())
+    with scratch_scope(spark):
+        corrected = temporal.splice(loans, corrections, order="correction_id", columns=["rate_bp"])
+        return dates_as_text(Replica.load(corrected, path).read())
+
+
+def vacuum_replica(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: int = 2
+) -> DataFrame:
+    """Publish a loan version per batch, abandon the last, and reclaim all but `keep` versions.
+
+    The result totals the versions that can still be read.
+    """
+    path = f"{bank.output_folder(spark, out_dir)}/loan_versions"
+    table, feed = VersionedTable(spark, path), bank.read(spark, data_dir, "loan_feed")
+    if not table:
+        table.load(bank.read(spark, data_dir, "loan_replica"), STANDARD.partition_by)
+    batches = sorted(number for (number,) in feed.select("batch_no").distinct().collect())
+    for number in batches[len(table) - 1 :]:
+        with scratch_scope(spark):
+            current = table.version()
+            draft = current.changed_by(plan_merge(current, feed.where(F.col("batch_no") == number)))
+        if number != batches[-1]:
+            table.publish(draft)
+
+    cleaned = VersionedTable(spark, path)
+    for folder in cleaned.vacuum(keep):
+        log.warning("no version needs %s, but an earlier run wrote it", folder)
+
+    def totals(number: int) -> DataFrame:
+        return cleaned.version(number).read().agg(
+            F.lit(number).alias("table_version"),
+            F.lit(True).alias("kept"),
+            F.count("*").alias("row_count"),
+            F.count_if(STANDARD.is_open).alias("open_rows"),
+            or_zero(F.sum("balance")).alias("balance_sum"),
+        )
+
+    expired = [(number, False) for number in range(cleaned.readable.start)]
+    return reduce(DataFrame.union, map(totals, cleaned.readable)).unionByName(
+        small_table(spark, expired, "table_version int, kept boolean"), allowMissingColumns=True
+    )
 
 
 # The same results in plain DuckDB SQL, which the tests compare the jobs with.
@@ -132,3 +179,17 @@ CORRECTED_LOANS_SQL = bank_sql.stored_rows(
             ON loan_id = id AND day < until AND f.eff_from_dt <= day AND day < f.eff_to_dt
         QUALIFY row_number() OVER (PARTITION BY line, day ORDER BY correction_id DESC) = 1""")
 )
+
+KEPT_VERSION_TOTALS_SQL = f"""
+    WITH batches AS (SELECT DISTINCT batch_no FROM loan_feed),
+    published AS (
+        SELECT row_number() OVER (ORDER BY batch_no)::INT AS table_version, batch_no AS up_to
+        FROM batches WHERE batch_no < (SELECT max(batch_no) FROM batches)
+        UNION ALL SELECT 0, NULL),
+    versions AS (SELECT *, table_version + 2 > max(table_version) OVER () AS kept FROM published)
+    SELECT table_version, kept, if(kept, count(change_no), NULL) AS row_count,
+        if(kept, count(*) FILTER (eff_to_month = {bank_sql.OPEN_END}), NULL) AS open_rows,
+        if(kept, coalesce(sum(balance), 0), NULL)::DECIMAL(28, 2) AS balance_sum
+    FROM versions LEFT JOIN ({bank_sql.row_lives("loan_replica", "FROM loan_feed")})
+        ON (added_by IS NULL OR added_by <= up_to) AND (removed_by <= up_to) IS NOT TRUE
+    GROUP BY table_version, kept"""

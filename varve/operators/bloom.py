@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from varve.functions.values import all_of, bit
-from varve.operators.joins import BROADCAST_ROWS, splittable_join
+from varve.operators.joins import splittable_join
 
 _WORDS = [f"_word{position}" for position in range(8)]
+BLOCK_SCHEMA = StructType([StructField(name, LongType()) for name in ("_block", *_WORDS)])
 
 # 12.8 bits a key, for about 0.3% false hits.
 KEYS_PER_BLOCK = 40
@@ -39,16 +41,10 @@ class BloomFilter:
         words = [F.bit_or(mask).alias(word) for word, mask in zip(_WORDS, _masks(on))]
         return cls(on, block_count, keys.groupBy(_block(on, block_count)).agg(*words))
 
-    def flag(self, rows: DataFrame, name: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that is true for every row whose key was summarised, and for few others."""
         placed = rows.select("*", _block(self.on, self.block_count))
-        joined = splittable_join(
-            placed,
-            self.blocks,
-            ["_block"],
-            lookup_rows=self.block_count,
-            broadcast_rows=broadcast_rows,
-        )
+        joined = splittable_join(placed, self.blocks, ["_block"], lookup_rows=self.block_count)
         masks = _masks(self.on)
         hit = all_of(F.col(word).bitwiseAND(mask) != 0 for word, mask in zip(_WORDS, masks))
         return joined.select(*rows.columns, F.coalesce(hit, F.lit(False)).alias(name))

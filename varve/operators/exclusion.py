@@ -9,19 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from varve.operators.bloom import BloomFilter, blocks_for
-from varve.operators.joins import BROADCAST_ROWS, splittable_join
+from varve.operators.bloom import BLOCK_SCHEMA, BloomFilter, blocks_for
+from varve.operators.joins import fits_broadcast, splittable_join
 
 
 @dataclass(frozen=True)
 class KeySet:
     """Keys to look for in a much larger table, with a known bound `count` on their rows.
 
-    The bound picks the join:
-
-    - up to `broadcast_rows` keys are broadcast, and no row of the table is shuffled;
-    - up to forty times as many are broadcast as a Bloom filter, and only its hits are shuffled;
-    - beyond that, both sides are shuffled.
+    The table is scanned once. Keys that fit a broadcast are broadcast, and no row of the table is
+    shuffled. Otherwise both sides are, though of the table `matching` shuffles only the hits of a
+    Bloom filter as long as that fits.
 
     A row matches if it equals a key in the columns `on` and `where` holds for the two. Nulls
     never match. `within` holds for every match, and lets file statistics skip the rest.
@@ -31,7 +29,6 @@ class KeySet:
     on: Sequence[str]
     count: int
     where: Column | None = None
-    broadcast_rows: int = BROADCAST_ROWS
     within: Column | None = None
 
     @classmethod
@@ -47,40 +44,32 @@ class KeySet:
         """The rows that match, each as often as `rows` holds it."""
         if self.within is not None:
             rows = rows.where(self.within)
-        if self._needs_screen:
-            rows = self._screen(rows).where("_candidate").drop("_candidate")
+        screen_fits = fits_broadcast(rows.sparkSession, BLOCK_SCHEMA, blocks_for(self.count))
+        if screen_fits and not self._is_small:
+            typed = [F.col(name).cast(rows.schema[name].dataType) for name in self.on]
+            screen = BloomFilter.of(self.keys.select(typed), self.on, self.count)
+            rows = screen.flag(rows, "_candidate").where("_candidate").drop("_candidate")
         return self._join(rows, "left_semi")
 
     def others(
         self, rows: DataFrame, regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """The rows that don't match. Those that had to be shuffled pass through `regroup`."""
-        if self.count <= self.broadcast_rows:
-            return self._join(rows, "left_anti")
-        if not self._needs_screen:
-            return regroup(self._join(rows, "left_anti"))
-        screened = self._screen(rows)
-        cleared = screened.where(~F.col("_candidate")).drop("_candidate")
-        doubtful = screened.where("_candidate").drop("_candidate")
-        return cleared.unionByName(regroup(self._join(doubtful, "left_anti")))
+        """The rows that don't match. If they had to be shuffled, they pass through `regroup`."""
+        kept = self._join(rows, "left_anti")
+        return kept if self._is_small else regroup(kept)
 
     @property
-    def _needs_screen(self) -> bool:
-        return blocks_for(self.count) <= self.broadcast_rows < self.count
-
-    def _screen(self, rows: DataFrame) -> DataFrame:
-        typed = self.keys.select([F.col(name).cast(rows.schema[name].dataType) for name in self.on])
-        bloom = BloomFilter.of(typed, self.on, self.count)
-        return bloom.flag(rows, "_candidate", self.broadcast_rows)
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.keys.sparkSession, self.keys.schema, self.count)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = self.keys if self.count <= self.broadcast_rows else self.keys.distinct()
-        return splittable_join(
-            rows,
-            keys,
-            self.on,
-            how,
-            where=self.where,
-            lookup_rows=self.count,
-            broadcast_rows=self.broadcast_rows,
-        )
+        keys = self.keys if self._is_small else self.keys.distinct()
+        return splittable_join(rows, keys, self.on, how, where=self.where, lookup_rows=self.count)
+
+
+def without_copies_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Take one row away for each equal one in `others`. Unlike `exceptAll`, it allows maps."""
+    signed = rows.withColumn("_sign", F.lit(1)).unionByName(others.withColumn("_sign", F.lit(-1)))
+    surplus = signed.groupBy(rows.columns).agg(F.sum("_sign").alias("_left")).where("_left > 0")
+    copies = F.explode(F.sequence(F.lit(1), "_left")).alias("_copy")
+    return surplus.select("*", copies).select(rows.columns)

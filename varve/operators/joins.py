@@ -4,14 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from varve.functions.schemas import plain_columns
 from varve.functions.values import all_of, all_present
 
-# The most narrow rows that are sent to every executor: about 200 MB as a hash table.
-BROADCAST_ROWS = 2_500_000
+# The setting for the largest hash table that is sent to every executor, and its default.
+BROADCAST_BYTES = "spark.varve.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+
+
+def fits_broadcast(spark: SparkSession, schema: StructType, row_count: int) -> bool:
+    """Whether so many rows are sure to stay within the broadcast limit.
+
+    Texts and nested values have no known size. Spark measures those and decides by itself.
+    """
+    if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in schema):
+        return False
+    words = 5 + sum(3 if isinstance(field.dataType, DecimalType) else 1 for field in schema)
+    limit = spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
+    return 8 * words * row_count <= int(limit)
 
 
 def splittable_join(
@@ -23,12 +47,11 @@ def splittable_join(
     where: Column | None = None,
     null_safe: bool = False,
     lookup_rows: int | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join so that a hot key of `rows` is spread over many tasks.
 
     The result has the columns of `rows`, then the lookup's other columns. If `lookup_rows`, a
-    known bound on the lookup's size, is within `broadcast_rows`, the lookup is broadcast.
+    known bound on the lookup's rows, shows that it `fits_broadcast`, it is broadcast.
 
     Otherwise adaptive execution must split the hot key, which it does only if both sides come
     straight out of the join's own shuffle and nothing later counts on its partitioning. That rules
@@ -39,7 +62,7 @@ def splittable_join(
     renamed = lookup.withColumnsRenamed(dict(zip(on, theirs)))
     pairs = zip(map(F.col, on), map(F.col, theirs))
     conditions = [ours.eqNullSafe(other) if null_safe else ours == other for ours, other in pairs]
-    if lookup_rows is not None and lookup_rows <= broadcast_rows:
+    if lookup_rows is not None and fits_broadcast(rows.sparkSession, lookup.schema, lookup_rows):
         renamed = F.broadcast(renamed)
     else:
         our_hash, their_hash = _key_hashes(rows, lookup, on, theirs)

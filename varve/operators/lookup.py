@@ -1,8 +1,7 @@
 """Look up the version that was valid on a day, in a history that may overlap and repeat.
 
-The facts of a quiet key meet all its few versions, and an aggregation that reuses the join's
-shuffle picks the newest. A busy key is reduced to its distinct days and periods first, which the
-calendar bounds, and its facts then fetch the answer for their day with an equi-join.
+Facts and versions meet in one join on key, cell and share of a `TimeGrid`. Versions are reduced
+to one per period before it and the newest is picked after it, both within the join's own shuffle.
 """
 
 from __future__ import annotations
@@ -12,10 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.values import all_of, all_present, or_zero
-from varve.operators.exclusion import KeySet
-from varve.operators.joins import splittable_join
-from varve.operators.range_join import TimeGrid
+from varve.functions.values import all_of, or_zero
+from varve.operators.range_join import PLACE, TimeGrid
 
 
 def look_up(
@@ -25,17 +22,14 @@ def look_up(
     history: DataFrame,
     wanted: Sequence[str],
     grid: TimeGrid,
-    few_facts: bool = False,
 ) -> DataFrame:
     """Each distinct fact with the history's `wanted` columns as they were on its `day`.
 
     `on` are the facts' columns for the history's keys. Each wanted column comes from the newest
     valid version in which it isn't null, so values that may be null belong in a struct.
     `valid_versions` counts the distinct versions that are valid on the day.
-
-    With `few_facts`, the versions of keys without facts are left out ahead of the shuffle.
     """
-    spec = grid.spec
+    spec, place = grid.spec, [*on, *PLACE]
     versions = history.where(spec.has_key & spec.has_days).select(
         *[F.col(key).alias(name) for key, name in zip(spec.keys, on)],
         F.col(spec.valid_from).alias("_start"),
@@ -43,59 +37,37 @@ def look_up(
         F.col(spec.sequence).alias("_sequence"),
         *[_ranked(name, spec.sequence) for name in wanted],
     )
-    quiet_facts = grid.quiet(facts.where(all_present(on)), on)
-    needed = KeySet.counted(facts, on).matching(versions) if few_facts else versions
-    quiet = (
-        _with_valid(quiet_facts, on, day, grid.quiet(needed, on), "left")
-        .groupBy(facts.columns)
-        .agg(*_newest(wanted), F.count_distinct("_sequence").alias("valid_versions"))
-    )
-
-    busy_facts = grid.busy(facts, on)
-    answers = _answer_each_day(busy_facts, on, day, grid.busy(versions, on), wanted, grid)
-    # Facts without a key may be as many as those of a busy one, and take the same way.
-    crowd = busy_facts.select(facts.columns).union(facts.where(~all_present(on)))
-    busy = splittable_join(crowd.distinct(), answers, [*on, day])
-
-    return quiet.unionByName(busy).select(
-        *facts.columns,
-        *[F.col(f"{name}.value").alias(name) for name in wanted],
-        or_zero("valid_versions").alias("valid_versions"),
-    )
 
-
-def _answer_each_day(
-    facts: DataFrame,
-    on: Sequence[str],
-    day: str,
-    versions: DataFrame,
-    wanted: Sequence[str],
-    grid: TimeGrid,
-) -> DataFrame:
-    """One row for each key and day that has facts and a valid version."""
-    periods = versions.groupBy(*on, "_start", "_end", *grid.columns).agg(
-        *_newest(wanted), F.count_distinct("_sequence").alias("valid_versions")
-    )
-    days = facts.select(*on, day, grid.cell_of(day).alias("_cell")).distinct()
-    # Few rows make many pairs here, so the number of tasks must not follow the input's size.
-    days = days.repartition(facts.sparkSession.sparkContext.defaultParallelism, *on, "_cell")
+    def one_per_period(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        counted = F.count_distinct("_sequence").alias("valid_versions")
+        return rows.groupBy(*by, "_start", "_end").agg(*_newest(wanted), counted)
+
+    # No grid can part a mass of copies. Where one may exist, it shrinks in a shuffle of its own.
+    if grid.has_mass_of_versions:
+        periods = grid.place_periods(one_per_period(versions, on), on, "_start", "_end")
+    else:
+        placed = grid.place_periods(versions, on, "_start", "_end")
+        periods = one_per_period(placed.repartition(*place), place)
+    if grid.has_mass_of_probes:
+        probes = grid.place_days(facts.distinct(), on, day)
+    else:
+        probes = grid.place_days(facts, on, day).repartition(*place).distinct()
+
+    theirs = {name: f"_version_{name}" for name in place}
+    same_place = all_of(F.col(ours) == F.col(other) for ours, other in theirs.items())
+    is_valid = (F.col("_start") <= F.col(day)) & (F.col(day) < F.col("_end"))
     return (
-        _with_valid(days.hint("merge"), [*on, "_cell"], day, grid.spread(periods, "_start", "_end"))
-        .groupBy(*on, "_cell", day)
-        .agg(*_newest(wanted), F.sum("valid_versions").alias("valid_versions"))
-        .drop("_cell")
+        probes.join(periods.withColumnsRenamed(theirs), same_place & is_valid, "left")
+        .groupBy(*facts.columns, *PLACE)
+        .agg(*_newest(wanted), or_zero(F.sum("valid_versions")).alias("valid_versions"))
+        .select(
+            *facts.columns,
+            *[F.col(f"{name}.value").alias(name) for name in wanted],
+            "valid_versions",
+        )
     )
 
 
-def _with_valid(
-    rows: DataFrame, on: Sequence[str], day: str, versions: DataFrame, how: str = "inner"
-) -> DataFrame:
-    theirs = {name: f"_version_{name}" for name in on}
-    same_key = all_of(F.col(ours) == F.col(other) for ours, other in theirs.items())
-    is_valid = (F.col("_start") <= F.col(day)) & (F.col(day) < F.col("_end"))
-    return rows.join(versions.withColumnsRenamed(theirs), same_key & is_valid, how)
-
-
 def _newest(wanted: Sequence[str]) -> list[Column]:
     return [F.max_by(name, f"{name}.rank").alias(name) for name in wanted]
 

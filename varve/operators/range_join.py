@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.schemas import plain_columns
-from varve.functions.values import or_zero
+from varve.functions.values import all_present, or_zero
 from varve.operators.joins import splittable_join
 from varve.sources.scratch import materialize
 from varve.spec import STANDARD, HistorySpec
@@ -30,18 +30,24 @@ ROWS_PER_SHARE = 5_000
 _DAYS_PER_SPAN = 32
 _MOST_CELLS = 64
 _MOST_SHARES = 1024
+_MASS_OF_VERSIONS = 10_000
+
+PLACE = ("_cell", "_share")
 
 
 @dataclass(frozen=True)
 class TimeGrid:
     """The busy keys, each with its `_cells`, its `_shares` and the `_last_start` of a version.
 
-    A grid only spreads the work: any grid gives the same join results.
+    A grid only spreads the work: any grid gives the same join results. It also tells whether some
+    key has so many versions or probes that copies among them could overfill a task.
     """
 
     busy_keys: DataFrame
     count: int
     spec: HistorySpec
+    has_mass_of_versions: bool = False
+    has_mass_of_probes: bool = False
 
     @classmethod
     def of(
@@ -71,10 +77,14 @@ class TimeGrid:
                 version_count.alias("_versions"),
             )
             .where((F.col("_versions") > busy_versions) | (F.col("_shares") > 1))
-            .drop("_versions")
         )
-        stored = materialize(busy)
-        return cls(stored.rows, stored.count, spec)
+        stored = materialize(
+            busy,
+            versions=F.count_if(F.col("_versions") > _MASS_OF_VERSIONS) > 0,
+            probes=F.count_if(F.col("_shares") == _MOST_SHARES) > 0,
+        )
+        masses = stored.figures["versions"], stored.figures["probes"]
+        return cls(stored.rows.drop("_versions"), stored.count, spec, *masses)
 
     @property
     def columns(self) -> list[str]:
@@ -83,19 +93,20 @@ class TimeGrid:
 
     def attach(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Add the grid's columns for the key in the columns `on`; null unless it is busy."""
-        return self._join(rows, on, "left")
-
-    def busy(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows of busy keys, with the grid attached."""
-        return self._join(rows, on, "inner")
-
-    def quiet(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows of all other keys."""
-        return self._join(rows, on, "left_anti")
-
-    def _join(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         busy_keys = self.busy_keys.toDF(*on, *self.columns)
-        return splittable_join(rows, busy_keys, on, how, lookup_rows=self.count)
+        return splittable_join(rows, busy_keys, on, lookup_rows=self.count)
+
+    def place_days(self, rows: DataFrame, on: Sequence[str], day: str) -> DataFrame:
+        """Give each row the `PLACE` of its day. Rows without a key are scattered."""
+        anywhere = F.xxhash64(*plain_columns(rows))
+        share = F.when(all_present(on), _one_share(rows)).otherwise(anywhere)
+        place = self.cell_of(day).alias("_cell"), share.alias("_share")
+        return self.attach(rows, on).select(*rows.columns, *place)
+
+    def place_periods(self, rows: DataFrame, on: Sequence[str], start: str, end: str) -> DataFrame:
+        """Copy each row to every `PLACE` that a day of its period may have."""
+        spread = self.spread(self.attach(rows, on), start, end)
+        return spread.select(*rows.columns, "_cell", _every_share())
 
     def cell_of(self, day: Column | str) -> Column:
         """The cell of a day, in a row that has the grid attached."""

@@ -35,11 +35,13 @@ def as_of_join(
     `on` are the facts' columns for the history's keys. `valid_versions` is above 1 where the
     history overlaps, and 0 where the fact has no version and so a null payload.
 
-    To join many small batches of facts with one history, pass the same `grid` and `few_facts`.
+    With `few_facts`, the versions of keys without facts are left out ahead of any shuffle.
     """
+    if few_facts:
+        history = KeySet.counted(facts.select(*on).toDF(*spec.keys), spec.keys).matching(history)
     grid = grid or TimeGrid.of(history, facts.select(*on), spec)
     versions = history.withColumn("_version", F.struct(*payload))
-    found = look_up(facts, on, day, versions, ["_version"], grid, few_facts)
+    found = look_up(facts, on, day, versions, ["_version"], grid)
     return found.select(*facts.columns, "_version.*", "valid_versions")
 
 
@@ -123,6 +125,40 @@ def splice(
     return spec.with_months(corrected_keys.others(history).unionByName(cut))
 
 
+def totals_over_time(
+    history: DataFrame, group: str, amount: str, spec: HistorySpec = STANDARD
+) -> DataFrame:
+    """A history of each group's `members` and their `total` amount, with a version per change.
+
+    On each day a key counts with its newest valid version, and for no group if that names none.
+    Each stretch of a key is a step up and a step down. Steps are added up per day before the
+    running sum, so the calendar bounds the size of a group.
+    """
+    start, end = spec.period
+    open_end = F.when(spec.never_ends, F.lit(spec.open_end)).otherwise(F.col(end))
+    versions = history.withColumns({end: open_end, "_state": F.struct(group, amount)})
+    grid = TimeGrid.of(versions, versions.select(*spec.keys), spec)
+    stretches = look_up(cut_calendar(versions, spec), spec.keys, start, versions, ["_state"], grid)
+
+    value = or_zero(F.col("_state")[amount])
+    up_and_down = F.stack(F.lit(2), start, F.lit(1), value, end, F.lit(-1), -value)
+    steps = (
+        stretches.select(f"_state.{group}", up_and_down.alias(start, "_n", "_sum"))
+        .where(F.col(group).isNotNull())
+        .groupBy(group, start)
+        .agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+        .where((F.col("_n") != 0) | (F.col("_sum") != 0))
+    )
+    so_far = Window.partitionBy(group).orderBy(start)
+    return steps.select(
+        group,
+        start,
+        F.lead(start).over(so_far).alias(end),
+        F.sum("_n").over(so_far).alias("members"),
+        F.sum("_sum").over(so_far).cast(steps.schema["_sum"].dataType).alias("total"),
+    ).where(F.col("members") > 0)
+
+
 def _narrow_to(rows: DataFrame, partner: Column, spec: HistorySpec) -> DataFrame:
     start, end = spec.period
     return rows.withColumns(
@@ -153,7 +189,7 @@ def uncovered(
     coverage = _coverage(target, spec).toDF(*on, "_stretches", "_starts")
     pointers = history.where(all_present(on) & spec.has_days)
     return (
-        splittable_join(pointers, coverage, on, lookup_rows=target.count())
+        splittable_join(pointers, coverage, on)
         .withColumn("_at_start", last_stretch_begun_by(start))
         .withColumn("_at_end", last_stretch_begun_by(end))
         .select(

@@ -6,10 +6,10 @@ import math
 
 from pyspark.sql import functions as F
 
+from varve.functions.schemas import plain_columns, small_table
 from varve.functions.values import bag_fingerprint
 from varve.operators.exclusion import KeySet
 from varve.sources.layout import Partition
-from varve.sources.placement import deal
 from varve.sources.publish import Change
 from varve.sources.table import Table
 
@@ -29,13 +29,20 @@ def plan_compaction(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Chan
     A partition under `target_bytes` ends as one file, a larger one as no more than it needs.
     """
     sizes = table.file_sizes().groupBy("partition").agg(F.count("*"), F.sum("bytes")).collect()
-    scattered = {
-        partition: size
+    needed = {
+        partition: math.ceil(size / target_bytes)
         for partition, files, size in sizes
         if files >= 2 * math.ceil(size / target_bytes)
     }
-    rewritten = deal(table.layout, table.read(scattered), scattered, target_bytes)
-    return Change(set(scattered), rewritten)
+    layout, rows = table.layout, table.read(needed)
+    # One row for each partition is broadcast, however many rows the partitions hold.
+    wanted = F.broadcast(small_table(table.spark, needed.items(), "_partition string, _files int"))
+    # Where a row is read from tells copies apart, and is the same when a task is run again.
+    salt = F.xxhash64(plain_columns(rows)[0], F.input_file_name(), F.input_file_block_start())
+    salted = rows.select("*", layout.partition.alias("_partition"), salt.alias("_salt"))
+    tasks, file = max(1, sum(needed.values())), F.pmod("_salt", "_files")
+    dealt = salted.join(wanted, "_partition").repartition(tasks, "_partition", file)
+    return Change(set(needed), dealt.select(rows.columns))
 
 
 def compare(copy: Table, original: Table) -> dict[Partition, str]:

@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
-from functools import reduce
-from itertools import accumulate
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from varve.functions.dates import date_literal
-from varve.functions.schemas import small_table
-from varve.functions.values import all_present
-from varve.operators.bloom import KEYS_PER_BLOCK
+from varve.functions.values import all_present, bag_fingerprint
 from varve.operators.exclusion import KeySet
-from varve.operators.increment import align, prepare
-from varve.operators.joins import BROADCAST_ROWS
+from varve.operators.increment import align, fingerprint, prepare
 from varve.operators.merge import closed_keys, fold_batches
 from varve.operators.state import latest
 from varve.plans.maintenance import plan_delete
-from varve.sources.layout import Layout, Partition, partition_values
-from varve.sources.placement import balance
+from varve.sources.layout import Layout, Partition
 from varve.sources.publish import Attempt, Change, undo_rows
 from varve.sources.scratch import materialize
-from varve.sources.table import Table
+from varve.sources.table import Table, written_by
 from varve.spec import STANDARD, HistorySpec
 
 
@@ -43,68 +36,50 @@ def plan_closures(
     spec: HistorySpec = STANDARD,
     where: Column | None = None,
     undoable: bool = False,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> Change:
     """Remove the open twins of `closures` for which `where` holds.
 
     Only the open partitions of months in which a closure starts are read and rewritten, all in
     one job. Closed history isn't read, and partitions that merely gain rows keep their files.
 
-    The months with the fewest closures share one broadcast, as many of them as fit into it. Each
-    further month has a shuffle join of its own. Its survivors come out of that apart from those
-    of other months, so they make full files without a second shuffle.
+    The closures are stored once, by the job that also finds their months. One scan of those
+    months and one anti join then give the survivors, however many closures there are.
     """
-    layout = table.layout
-    closures = closures.where(all_present(spec.twin_key))
-    affected = layout.row_counts(closures.withColumn(spec.to_month, F.lit(spec.open_month)))
-    open_rows = table.read(affected)
-    light = _lightest(affected, broadcast_rows * KEYS_PER_BLOCK)
-    heavy = sorted(affected.keys() - light)
-    if heavy:
-        # Each join reads only its own month's part of the stored keys, not the whole increment.
-        closures = materialize(closures.sortWithinPartitions(spec.from_month)).rows
-
-    def twins_in(partitions: Collection[Partition], limit: int) -> tuple[KeySet, DataFrame]:
-        months = [date_literal(partition_values(name)[spec.from_month]) for name in partitions]
-        in_months = F.col(spec.from_month).isin(months)
-        count = sum(affected[partition] for partition in partitions)
-        keys = KeySet(closures.where(in_months), spec.twin_key, count, where, limit)
-        return keys, open_rows.where(in_months)
-
-    keys, rows = twins_in(light, broadcast_rows)
-    survivors, superseded = [keys.others(rows, regroup=layout.cluster)], [keys.matching(rows)]
-    for partition in heavy:
-        keys, rows = twins_in([partition], limit=0)
-        survivors.append(keys.others(rows))
-        superseded.append(keys.matching(rows))
+    layout, month = table.layout, F.col(spec.from_month).cast("string")
+    stored = materialize(closures.where(all_present(spec.twin_key)), months=F.collect_set(month))
+    open_folder = f"{spec.to_month}={spec.open_month}"
+    affected = {f"{open_folder}/{spec.from_month}={start}" for start in stored.figures["months"]}
+    keys, open_rows = KeySet(stored.rows, spec.twin_key, stored.count, where), table.read(affected)
     return Change(
-        replaced=set(affected),
-        rewritten=reduce(DataFrame.union, survivors),
-        removed=reduce(DataFrame.union, superseded) if undoable else None,
+        replaced=affected,
+        rewritten=keys.others(open_rows, regroup=layout.cluster),
+        removed=keys.matching(open_rows) if undoable else None,
     )
 
 
-def _lightest(counts: Mapping[Partition, int], budget: int) -> set[Partition]:
-    """As many partitions as there is room for, those with the lowest counts first."""
-    ascending = sorted(counts, key=counts.get)
-    totals = accumulate(counts[partition] for partition in ascending)
-    return {partition for partition, total in zip(ascending, totals) if total <= budget}
-
-
 def plan_merge(
     table: Partitioned,
     increment: DataFrame,
     spec: HistorySpec = STANDARD,
     batch: str | None = None,
     undoable: bool = False,
+    accepted: Column | None = None,
 ) -> Change:
-    """Merge an increment or, if `batch` names a column that numbers several, each in turn."""
-    layout = table.layout
-    added = delivered = prepare(increment, layout.schema, spec)
+    """Merge an increment or, if `batch` names a column that numbers several, each in turn.
+
+    Only rows that are `accepted` take part. A single increment is read twice: now, for its
+    fingerprint and its closures, and when its rows are written.
+    """
+    layout, observation = table.layout, Observation()
+    accepted = F.lit(True) if accepted is None else accepted
+    delivered = prepare(increment, layout.schema, spec)
+    observed = delivered.observe(observation, bag_fingerprint(layout.schema).alias("rows"))
+    closures = closed_keys(observed.where(accepted), spec)
+    closing = plan_closures(table, closures, spec, undoable=undoable)
+    added = delivered.where(accepted)
     if batch is not None:
-        added = align(fold_batches(increment, batch, spec), layout.schema)
-    closing = plan_closures(table, closed_keys(delivered, spec), spec, undoable=undoable)
-    return replace(closing, added=balance(layout, added, like=delivered))
+        added = align(fold_batches(increment.where(accepted), batch, spec), layout.schema)
+    return replace(closing, added=layout.cluster(added), fingerprint=observation.get["rows"])
 
 
 def plan_upsert(
@@ -117,8 +92,9 @@ def plan_upsert(
     usable = feed.where(all_present([*spec.version_key, spec.valid_to]))
     keys = KeySet.counted(usable, spec.version_key)
     winners = prepare(latest(usable, spec.version_key, order), table.layout.schema, spec)
-    added = balance(table.layout, winners, like=spec.with_months(usable))
-    return replace(plan_delete(table, keys), added=added)
+    identity = fingerprint(usable, table.layout.schema, spec)
+    deletion = plan_delete(table, keys)
+    return replace(deletion, added=table.layout.cluster(winners), fingerprint=identity)
 
 
 def plan_undo(table: Table, latest_change: Attempt) -> Change:
@@ -127,14 +103,9 @@ def plan_undo(table: Table, latest_change: Attempt) -> Change:
     The rows that it added are still in files of their own, so they are told from equal rows of
     earlier deliveries by file name, without a join.
     """
-    added_files = latest_change.added_files
-    if not added_files:
-        return Change()
-    names = sorted({name for names in added_files.values() for name in names})
-    its_files = KeySet(small_table(table.spark, zip(names), "_file string"), ["_file"], len(names))
-    stored = table.read(added_files).withColumn("_file", F.col("_metadata.file_name"))
+    added = latest_change.added
     return Change(
-        replaced=set(added_files),
-        rewritten=its_files.others(stored).drop("_file"),
+        replaced=set(added),
+        rewritten=table.read(added).where(~written_by(added)),
         added=table.layout.cluster(undo_rows(table)),
     )

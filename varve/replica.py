@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,13 @@ from pyspark.sql import functions as F
 
 from varve.functions.schemas import new_columns
 from varve.operators.exclusion import KeySet
-from varve.operators.increment import fingerprint, prepare, rejection_reason, require
+from varve.operators.increment import prepare, rejection_reason, require
+from varve.operators.merge import closed_keys
 from varve.plans import maintenance, merging
 from varve.sources import publish as publishing
-from varve.sources.folder import Folder
-from varve.sources.layout import PARQUET, Layout, Partition, Storage, partition_values
-from varve.sources.placement import balance
-from varve.sources.publish import Change, ChangeId, ChangeLog, Publication, PublishError
-from varve.sources.scratch import materialize, passing_scratch, write_once
+from varve.sources.layout import PARQUET, Partition, Storage, partition_values
+from varve.sources.publish import Change, ChangeId, ChangeLog, Publication, PublishError, SetAside
+from varve.sources.scratch import materialize, scratch_scope
 from varve.sources.table import Table
 from varve.spec import STANDARD, HistorySpec
 
@@ -48,15 +48,9 @@ class Replica:
         path: str,
         storage: Storage = PARQUET,
         spec: HistorySpec = STANDARD,
-        *,
-        computed: bool = False,
     ) -> Replica:
-        """Store a snapshot in place of whatever `path` held. Months are derived only if absent.
-
-        The rows are counted to plan the write, unless they are `computed` and so costly to read.
-        """
-        arrange = Layout.cluster if computed else balance
-        table = Table.create(spec.filed(rows), path, spec.partition_by, storage, arrange)
+        """Store a snapshot in place of whatever `path` held. Months are derived only if absent."""
+        table = Table.create(spec.filed(rows), path, spec.partition_by, storage)
         log.info("loaded %s", path)
         return cls(table, spec)
 
@@ -71,13 +65,22 @@ class Replica:
         """Open a stored replica. `storage` matters only for a folder written by another tool."""
         return cls(Table.open(spark, path, storage), spec)
 
+    @classmethod
+    def open_or_load(
+        cls, rows: DataFrame, path: str, storage: Storage = PARQUET, spec: HistorySpec = STANDARD
+    ) -> Replica:
+        """Load the snapshot only if no earlier load of `path` has come to its end."""
+        if Table.is_at(rows.sparkSession, path):
+            return cls.open(rows.sparkSession, path, storage, spec)
+        return cls.load(rows, path, storage, spec)
+
     @classmethod
     def migrate(
         cls, old: Table, path: str, storage: Storage = PARQUET, spec: HistorySpec = STANDARD
     ) -> Replica:
         """Copy a table of another format or partition order into a new replica at `path`."""
-        arrange = None if set(old.layout.partition_by) == set(spec.partition_by) else balance
-        return cls(Table.create(old.read(), path, spec.partition_by, storage, arrange), spec)
+        clustered = set(old.layout.partition_by) == set(spec.partition_by)
+        return cls(Table.create(old.read(), path, spec.partition_by, storage, clustered), spec)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -95,22 +98,22 @@ class Replica:
         """Merge an increment exactly once, and tell whether this call had anything to do.
 
         `name` identifies the increment; without one, a fingerprint of its rows does. `staged`
-        computes the whole result before the replica changes. `undoable` keeps the superseded rows
-        for `roll_back`. `evolve` adds the increment's new columns to the replica and fills those
-        it lacks with null. With a `quarantine` folder, bad rows go there with their `reason`, in
-        a partition `delivery` of their own.
+        stores the whole result before the replica changes, and publishes it without renaming a
+        file. `undoable` keeps the superseded rows for `roll_back`. `evolve` is `adopt_columns`.
+        With a `quarantine` folder, bad rows go there with their `reason`, in a partition
+        `delivery` of their own.
         """
         started = time.perf_counter()
         if evolve:
-            increment = self._adopt_columns(increment)
-        if quarantine is not None:
-            name = name or fingerprint(increment, self.table.layout.schema, self.spec)
-            increment = self._set_bad_rows_aside(increment, name, quarantine)
-        publication = self.begin_merge(increment, name, staged=staged, undoable=undoable)
-        if publication is None:
-            log.info("%s holds this increment already", self.table.path)
-            return False
-        publication.finish()
+            increment = self.adopt_columns(increment)
+        with scratch_scope(self.table.spark):
+            publication = self.begin_merge(
+                increment, name, staged=staged, undoable=undoable, quarantine=quarantine
+            )
+            if publication is None:
+                log.info("%s holds this increment already", self.table.path)
+                return False
+            publication.finish()
         log.info("merged into %s in %.3f s", self.table.path, time.perf_counter() - started)
         return True
 
@@ -121,27 +124,47 @@ class Replica:
         *,
         staged: bool = False,
         undoable: bool = False,
+        quarantine: str | None = None,
     ) -> Publication | None:
         """Prepare a merge without changing a stored row yet. None if it was applied before."""
-        name = name or fingerprint(increment, self.table.layout.schema, self.spec)
-        plan = partial(merging.plan_merge, self.table, increment, self.spec, undoable=undoable)
-        return publishing.begin(self.table, ChangeId(name, (0,)), plan, staged)
+        table, spec, reason = self.table, self.spec, rejection_reason(self.spec)
+
+        @cache
+        def merged() -> Change:
+            accepted = reason.isNull() if quarantine else None
+            return merging.plan_merge(table, increment, spec, undoable=undoable, accepted=accepted)
 
-    def _adopt_columns(self, increment: DataFrame) -> DataFrame:
+        def with_bad_rows_aside() -> Change:
+            rows = prepare(increment, table.layout.schema, spec).withColumn("reason", reason)
+            rejected = rows.where(reason.isNotNull()).hint("rebalance")
+            folder = f"{quarantine}/delivery={quote(name, safe='')}"
+            return replace(merged(), set_aside=SetAside(rejected, folder))
+
+        name = name or merged().fingerprint
+        plan = with_bad_rows_aside if quarantine else merged
+        return publishing.begin(table, ChangeId(name, (0,)), plan, staged)
+
+    def resume_merge(self) -> None:
+        """Finish a stopped merge from what it has staged, for when its increment is gone."""
+        table, stopped = self.table, ChangeLog(self.table).unfinished
+        if not (stopped and stopped.batches and stopped.fingerprint):
+            raise PublishError(f"no merge of {table.path} has stopped half-way")
+
+        def plan() -> Change:
+            closures = closed_keys(publishing.staging_of(table).read(), self.spec)
+            closing = merging.plan_closures(table, closures, self.spec)
+            return replace(closing, fingerprint=stopped.fingerprint)
+
+        publishing.publish(table, stopped.change_id, plan)
+
+    def adopt_columns(self, increment: DataFrame, but: str | None = None) -> DataFrame:
+        """Add the increment's new columns `but` one to the replica, and give it those it lacks."""
         schema = self.table.layout.schema
         require(increment, [*self.spec.keys, *self.spec.period])
-        self.table = self.table.widened_to(increment.schema)
+        self.table = self.table.widened_to((increment.drop(but) if but else increment).schema)
         lacking = new_columns(schema, increment.schema)
         return increment.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})
 
-    def _set_bad_rows_aside(self, increment: DataFrame, name: str, quarantine: str) -> DataFrame:
-        rows = prepare(increment, self.table.layout.schema, self.spec)
-        reason = rejection_reason(self.spec)
-        rejected = rows.withColumn("reason", reason).where(reason.isNotNull())
-        partition = f"delivery={quote(name, safe='')}"
-        write_once(rejected.hint("rebalance"), Folder(self.table.spark, quarantine), partition)
-        return rows.where(reason.isNull())
-
     def applied_batches(self, source: str) -> list[int]:
         return sorted(ChangeLog(self.table).applied(source))
 
@@ -189,11 +212,11 @@ class Replica:
     def erase(self, keys: DataFrame) -> list[str]:
         """Delete every row that equals a row of `keys` in all its columns, from all files.
 
-        Rows kept for `roll_back` go too. Returns the hidden folders of killed runs, if any: they
-        may still hold such rows, and the library doesn't remove what an earlier run made.
+        Rows kept for `roll_back` go too, and staging is replaced. Returns the work folders of
+        killed Spark jobs, if any: they may hold such rows, and are the owner's to remove.
         """
-        with passing_scratch(self.table.spark, "erasure") as scratch:
-            stored = materialize(keys.distinct(), scratch)
+        with scratch_scope(self.table.spark):
+            stored = materialize(keys.distinct())
             key_set = KeySet(stored.rows, keys.columns, stored.count)
             plan = partial(maintenance.plan_delete, self.table, key_set)
             publishing.publish(self.table, ChangeId("erasure"), plan)
@@ -225,8 +248,8 @@ class Replica:
 
         old = set(filter(is_old, table.partitions()))
         removal = publishing.begin(table, ChangeId("archiving"), lambda: Change(replaced=old))
-        leaving = removal.attempt.old_files
-        copy_id = ChangeId(f"archiving {removal.attempt.staging}", (0,))
+        leaving = removal.attempt.old
+        copy_id = ChangeId(f"archiving {removal.attempt.token}", (0,))
         publishing.publish(archive.table, copy_id, lambda: Change(added=table.read(leaving)))
         removal.finish()
         return archive

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 # Results don't depend on any of these, and a value given to spark-submit wins. Cluster size,
 # shuffle partitions, credentials and the shared checkpoint folder are left to the deployment.
 SETTINGS = {

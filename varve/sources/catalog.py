@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from varve.functions.schemas import new_columns
 from varve.sources.folder import Folder
 from varve.sources.layout import Layout, Storage
 from varve.sources.table import Table
@@ -31,8 +33,13 @@ def register(table: Table, name: str) -> None:
 
 
 def look_up(spark: SparkSession, name: str) -> Table:
-    """The folder behind a Parquet or ORC catalog table that keeps its partitions within it."""
+    """The folder behind a Parquet or ORC catalog table that keeps its partitions within it.
+
+    The folder's own record of its layout wins, as it may have columns that the catalog lacks.
+    """
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    if Table.is_at(spark, details["location"]):
+        return Table.open(spark, details["location"]).widened_to(spark.table(name).schema)
     codec = details.get("storage_properties", {}).get("compression", Storage.codec)
     storage = Storage(details["provider"].lower(), codec)
     layout = Layout.of(spark.table(name).schema, details["partition_columns"], storage)
@@ -43,6 +50,8 @@ def look_up(spark: SparkSession, name: str) -> Table:
 def changing(spark: SparkSession, name: str) -> Iterator[Table]:
     """Hand out a catalog table's folder for changes, and let its readers see them afterwards."""
     yield look_up(spark, name)
+    if gained := new_columns(look_up(spark, name).layout.schema, spark.table(name).schema):
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(gained).toDDL()})")
     sync_partitions(spark, name)
 
 

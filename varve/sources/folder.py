@@ -7,7 +7,7 @@ import re
 import uuid
 from typing import Any, ClassVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -53,8 +53,15 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._at(""))
+
     def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all. Fails if the name is taken."""
+        """Make a file appear whole or not at all. Fails if the name is taken.
+
+        Of two writers at the same instant, one is sure to fail only where a rename never replaces
+        a file, as on HDFS.
+        """
         draft = self._at(f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
@@ -64,21 +71,40 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
-    def move(self, name: str, into: Folder) -> None:
-        """Rename a file or subfolder to the same name in another folder that has its parent."""
-        if not self._fs.rename(self._at(name), into._at(name)):
+    def move(self, name: str, into: Folder, new_name: str | None = None) -> None:
+        """Rename a file or subfolder into a folder that has its parent."""
+        if not self._fs.rename(self._at(name), into._at(new_name or name)):
             raise OSError(f"could not move {name} from {self.path} to {into.path}")
 
+    def new_child(self, name: str) -> Folder:
+        """Make a subfolder that doesn't exist yet, and that this run may discard."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        child = self.child(name)
+        child.create()
+        Folder._made_here.add(child.path)
+        return child
+
     def new_scratch(self, prefix: str) -> Folder:
-        """Make a subfolder with a name of its own. Only such folders can be discarded."""
-        scratch = self.child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(scratch._at(""))
-        Folder._made_here.add(scratch.path)
-        return scratch
-
-    def discard(self) -> bool:
-        """Remove the folder if this process made it with `new_scratch`; tell whether it did."""
+        """A `new_child` with a name of its own."""
+        return self.new_child(f"{prefix}-{uuid.uuid4().hex}")
+
+    def written_anew(self, name: str, writer: DataFrameWriter) -> Folder:
+        """Have Spark write a subfolder in place of any older one. This run may discard it."""
+        child = self.child(name)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(child.path)
+        Folder._made_here.add(child.path)
+        return child
+
+    def discard(self, name: str = "") -> bool:
+        """Remove the folder, or `name` in it, if this process made it; tell whether it did."""
         if self.path not in Folder._made_here:
             return False
-        Folder._made_here.remove(self.path)
-        return self._fs.delete(self._at(""), True)
+        if not name:
+            Folder._made_here.remove(self.path)
+        return self._fs.delete(self._at(name), True)
+
+    def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends, if this process made it."""
+        if self.path in Folder._made_here:
+            self._fs.deleteOnExit(self._at(""))

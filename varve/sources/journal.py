@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from varve.sources.folder import Folder
@@ -13,12 +14,19 @@ Record = dict[str, Any]
 class Journal:
     """JSON records in a folder, as they stood when the journal was opened.
 
-    `add` takes the next number and fails if another writer has taken it in the meantime.
+    `add` takes the next number and fails if another writer has taken it in the meantime. The last
+    record is found by bisection, so opening a journal costs next to nothing however long it is.
     """
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._length = len(folder.names("*.json"))
+        beyond = 1
+        while not self._is_free(beyond - 1):
+            beyond *= 2
+        self._length = bisect_left(range(beyond), True, beyond // 2, beyond - 1, key=self._is_free)
+
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.exists(self._name(number))
 
     def __len__(self) -> int:
         return self._length

@@ -109,9 +109,13 @@ class Layout:
         return rows.hint("rebalance", *self.partition_by)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.to(self.schema)
+        if self.storage.file_format == "orc":
+            dates = {field.name for field in self.schema if isinstance(field.dataType, DateType)}
+            in_files = dates.difference(self.partition_by)
+            rows = rows.withColumns({name: _fit_for_orc(name) for name in in_files})
         return (
-            rows.to(self.schema)
-            .write.format(self.storage.file_format)
+            rows.write.format(self.storage.file_format)
             .option("compression", self.storage.codec)
             .option("maxRecordsPerFile", self.storage.rows_per_file)
             .partitionBy(*self.partition_by)
@@ -128,3 +132,10 @@ class Layout:
             .load([f"{root}/{name}" for name in sorted(subfolders)])
             .to(self.schema)
         )
+
+
+def _fit_for_orc(name: str) -> Column:
+    """Fail on the ten days that the calendar skipped, which ORC would store as the day after."""
+    skipped = F.col(name).between("1582-10-05", "1582-10-14")
+    error = F.raise_error(f"ORC cannot hold the days from 1582-10-05 to 1582-10-14 in {name}")
+    return F.when(skipped, error).otherwise(F.col(name))

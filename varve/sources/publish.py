@@ -2,38 +2,50 @@
 
 A publication takes four steps, each of which can be repeated:
 
-1. Write the added rows to a staging folder inside the table, hidden from readers, and note in
-   the table's journal which files the replaced partitions hold. The table is unchanged so far.
-2. Replace partitions. One that still holds the noted files has not had its turn yet.
-3. Rename the staged files into the table. A file that has moved cannot be added twice.
+1. Write the added rows to the table's staging folder, in place of anything older there, and note
+   in the journal which writes the replaced partitions hold. The table is unchanged so far.
+2. Replace partitions, with one dynamic overwrite, and drop those that have no rows left.
+3. Add the staged rows that the table doesn't hold yet.
 4. Note the change as applied, and remove the staging folder.
 
-In place, step 2 is one dynamic partition overwrite. Staged, the new content of the replaced
-partitions is written in step 1 as well, so that a restart computes nothing. Either way a row is
-written once. Readers can see the table between steps 2 and 3, and a table has one writer at a
-time; `varve.sources.versions` is for readers that need all or nothing.
+*In place*, step 2 computes the new content from the table, and step 3 renames files, so every row
+is written once. *Staged*, step 1 stores the new content too, and both later steps are distributed
+writes from staging. No finished file is renamed then, and none holds the only copy of a row, which
+suits an object store.
+
+Readers can see the table between steps 2 and 3, and a table has one writer at a time;
+`varve.sources.versions` is for readers that need all or nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import cache, reduce
 from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from varve.operators.exclusion import without_copies_of
+from varve.sources.folder import Folder
 from varve.sources.journal import Journal
 from varve.sources.layout import Partition
-from varve.sources.table import Table
+from varve.sources.scratch import scratch_scope
+from varve.sources.table import Table, Writes, written_by
 
 log = logging.getLogger(__name__)
 
+STAGING = "_staging"
+
 _JOURNAL_FOLDER = "_changes"
 _UNDO_FOLDER = "_undo"
 _UNDO_ROWS = f"{_UNDO_FOLDER}/rows"
-_STAGING_PREFIX = "_staging"
+_ASIDE_ROWS = "_aside/rows"
+_REWRITTEN = "_rewritten"
 _SPARK_JOB_PREFIX = ".spark-staging-"
 
 
@@ -49,6 +61,13 @@ class ChangeId:
     batches: tuple[int, ...] = ()
 
 
+class SetAside(NamedTuple):
+    """Rows that a change keeps out of the table, and the Parquet folder that holds just them."""
+
+    rows: DataFrame
+    path: str
+
+
 @dataclass(frozen=True)
 class Change:
     """What happens to a table. The rows are written as they are partitioned in Spark.
@@ -56,13 +75,17 @@ class Change:
     All stored rows of the `replaced` partitions go, and `rewritten` takes their place. It may
     read the table, but must compute each partition from that partition alone, because a restart
     computes it again for those that are left. `added` rows are appended, in any partition.
-    `removed` names the rows that disappear; giving them makes the change undoable.
+    `removed` names the rows that disappear; giving them makes the change undoable. A restart
+    must come with the same `fingerprint` of the input. `figures` are kept in the journal.
     """
 
     replaced: Collection[Partition] = ()
     rewritten: DataFrame | None = None
     added: DataFrame | None = None
     removed: DataFrame | None = None
+    set_aside: SetAside | None = None
+    fingerprint: str | None = None
+    figures: dict[str, Any] = field(default_factory=dict)
 
     @property
     def all_new_rows(self) -> DataFrame | None:
@@ -72,21 +95,30 @@ class Change:
 
 @dataclass
 class Attempt:
-    """What the journal says about one change."""
+    """What the journal says about one change.
+
+    `old` is what the replaced partitions held. `staged_added` and `staged_rewritten` are the files
+    in staging. `overwritten` is what all touched partitions held after the overwrite, once that is
+    done, and `added` are the table's files with the added rows, once they are in.
+    """
 
     source: str
     batches: list[int]
-    staging: str
-    in_place: bool
+    token: str
+    fingerprint: str | None
+    figures: dict[str, Any]
+    staged: bool
+    rewrites: bool
     undoable: bool
-    old_files: dict[Partition, list[str]]
-    added_files: dict[Partition, list[str]]
-    staged_files: dict[Partition, list[str]]
+    aside_path: str | None
+    old: Writes
+    staged_added: Writes
+    staged_rewritten: Writes
     older_job_folders: list[str]
     undoes: int | None = None
-    overwritten: bool = False
+    overwritten: Writes | None = None
+    added: Writes | None = None
     finished: bool = False
-    applied: dict[str, list[list[int]]] = field(default_factory=dict)
 
     @property
     def change_id(self) -> ChangeId:
@@ -97,7 +129,8 @@ class ChangeLog:
     """A table's lasting record of the batches applied to it and of the change under way."""
 
     def __init__(self, table: Table):
-        self._journal = Journal(table.folder.child(_JOURNAL_FOLDER))
+        self._folder = table.folder.child(_JOURNAL_FOLDER)
+        self._journal = Journal(self._folder)
         self.latest = self[-1] if self._journal else None
 
     def __len__(self) -> int:
@@ -115,74 +148,122 @@ class ChangeLog:
         return self.latest if self.latest and not self.latest.finished else None
 
     def applied(self, source: str) -> set[int]:
-        runs = self.latest.applied.get(source, []) if self.latest else []
+        journal = self._of_source(source)
+        runs = journal[-1]["batches"] if journal else []
         return {number for first, last in runs for number in range(first, last + 1)}
 
+    def note_applied(self, source: str, batches: Collection[int]) -> None:
+        self._of_source(source).add({"source": source, "batches": _runs(batches)})
+
+    def _of_source(self, source: str) -> Journal:
+        return Journal(self._folder.child(f"applied/{hashlib.sha256(source.encode()).hexdigest()}"))
+
 
 class Publication:
-    """A change that is prepared and noted in the journal, but not finished."""
+    """A change that is staged and noted in the journal, but not finished.
+
+    One that is `resumed` first looks how far each step had come.
+    """
 
-    def __init__(self, table: Table, changes: ChangeLog, plan: Callable[[], Change]):
+    def __init__(self, table: Table, changes: ChangeLog, plan: Callable[[], Change], resumed: bool):
         self._table = table
         self._changes = changes
         self._plan = plan
+        self._resumed = resumed
+        self._staging = staging_of(table)
+        self._rewritten = Table(self._staging.folder.child(_REWRITTEN), table.layout)
+        self._replaced = False
         self.attempt = changes.latest
-        self._staging = Table(table.folder.child(self.attempt.staging), table.layout)
 
     def replace_partitions(self) -> None:
         """The first step that changes stored rows."""
         attempt, table = self.attempt, self._table
-        self._check_staging()
-        if attempt.in_place and not attempt.overwritten:
-            self._overwrite_remaining()
-            attempt.overwritten = True
+        if self._replaced:
+            return
+        if self._resumed:
+            self._check_staging()
+        if attempt.overwritten is None:
+            self._overwrite()
+            held = attempt.overwritten = table.writes({*attempt.old, *attempt.staged_added})
             self._changes.note(attempt)
-        stale = _holding_old_files(table, attempt)
-        table.drop_partitions(stale - attempt.staged_files.keys())
-        table.truncate_partitions(stale & attempt.staged_files.keys())
+        else:
+            held = table.writes(attempt.old)
+        table.drop_partitions(_holding_old_files(held, attempt))
+        self._replaced = True
 
-    def _overwrite_remaining(self) -> None:
-        remaining = _untouched(self._table, self.attempt)
-        if not remaining:
+    def _overwrite(self) -> None:
+        attempt, table = self.attempt, self._table
+        if attempt.staged:
+            if attempt.staged_rewritten:
+                table.overwrite_partitions(self._rewritten.read())
             return
-        change = self._plan()
-        if not remaining <= set(change.replaced):
-            raise PublishError(f"{self.attempt.change_id} was begun with other rows than these")
-        rows = change.rewritten
-        if remaining != set(change.replaced):
-            rows = rows.where(self._table.layout.lies_in(remaining))
-        self._table.overwrite_partitions(rows)
+        remaining = _untouched(table, attempt) if self._resumed else set(attempt.old)
+        if attempt.rewrites and remaining:
+            change = self._plan()
+            if not remaining <= set(change.replaced):
+                raise _begun_otherwise(attempt)
+            table.overwrite_partitions(change.rewritten.where(table.layout.lies_in(remaining)))
 
     def _check_staging(self) -> None:
-        """Fail unless each staged file is still in staging or has arrived in the table."""
-        expected = self.attempt.staged_files
-        waiting, arrived = self._staging.files(expected), self._table.files(expected)
-        for partition, names in expected.items():
-            if not set(names) <= {*waiting[partition], *arrived[partition]}:
-                raise PublishError(f"{self._staging.path} has lost files of {partition}")
-
-    def add_staged_files(self) -> None:
-        self._table.take_files_of(self._staging)
-        if self._staging.folder.exists(_UNDO_ROWS):
-            _clear_undo_folder(self._table)
-            self._staging.folder.move(_UNDO_ROWS, self._table.folder)
+        """Fail unless each staged file is still in staging or has moved into the table."""
+        staged = self.attempt.staged_added, self.attempt.staged_rewritten
+        for place, expected in zip((self._staging, self._rewritten), staged):
+            found = place.writes(expected), self._table.writes(expected)
+            for partition, writes in expected.items():
+                for write, files in writes.items():
+                    if sum(held[partition].get(write, 0) for held in found) < files:
+                        raise PublishError(f"{place.path} has lost files of {partition}")
+
+    def add_rows(self) -> None:
+        """The last step that changes stored rows."""
+        attempt, table, staging = self.attempt, self._table, self._staging
+        self.replace_partitions()
+        if attempt.added is not None:
+            return
+        if attempt.staged:
+            added = self._append_missing_rows()
+        else:
+            table.take_files_of(staging)
+            added = attempt.staged_added
+        if attempt.undoable:
+            _copy(table, f"{staging.path}/{_UNDO_ROWS}", f"{table.path}/{_UNDO_ROWS}")
+        if attempt.aside_path:
+            _copy(table, f"{staging.path}/{_ASIDE_ROWS}", attempt.aside_path)
+        attempt.added = added
+
+    def _append_missing_rows(self) -> Writes:
+        attempt, table = self.attempt, self._table
+
+        def arrived() -> Writes:
+            return {
+                partition: {write: writes[write] for write in new}
+                for partition, writes in table.writes(attempt.staged_added).items()
+                if (new := writes.keys() - attempt.overwritten[partition].keys())
+            }
+
+        rows = self._staging.read()
+        if self._resumed and (early := arrived()):
+            missing = without_copies_of(rows, table.read(early).where(written_by(early)))
+            rows = table.layout.cluster(missing)
+        table.append(rows)
+        return arrived()
 
     def finish(self) -> None:
         """Take all the steps that are still to do."""
-        self.replace_partitions()
-        self.add_staged_files()
+        self.add_rows()
         attempt, changes = self.attempt, self._changes
         if attempt.undoes is not None:
             undone = changes[attempt.undoes]
-            remaining = changes.applied(undone.source) - set(undone.batches)
-            attempt.applied[undone.source] = _runs(remaining)
+            _hide_rows_set_aside(self._table, undone)
+            remaining = changes.applied(undone.source).difference(undone.batches)
+            changes.note_applied(undone.source, remaining)
         if attempt.batches:
-            applied = changes.applied(attempt.source) | set(attempt.batches)
-            attempt.applied[attempt.source] = _runs(applied)
+            applied = changes.applied(attempt.source).union(attempt.batches)
+            changes.note_applied(attempt.source, applied)
         attempt.finished = True
         changes.note(attempt)
         if not self._staging.folder.discard():
-            log.info("left the emptied staging folder of an earlier run: %s", self._staging.path)
+            log.info("an earlier run made %s; the next change replaces it", self._staging.path)
 
 
 def begin(
@@ -196,39 +277,48 @@ def begin(
 
     `undoes` is the journal number of a change whose batches count as unapplied afterwards.
     """
-    changes = ChangeLog(table)
+    changes, plan = ChangeLog(table), cache(plan)
     if stopped := changes.unfinished:
         if stopped.change_id != change_id:
             raise PublishError(f"{stopped.change_id} stopped half-way; run it again first")
+        if stopped.fingerprint and stopped.fingerprint != plan().fingerprint:
+            raise _begun_otherwise(stopped)
         _mend_torn_partitions(table, changes)
-        return Publication(table, changes, plan)
+        return Publication(table, changes, plan, resumed=True)
 
     seen = changes.applied(change_id.source) & set(change_id.batches)
     if seen == set(change_id.batches) and seen:
         return None
     if seen:
         raise PublishError(f"batches {sorted(seen)} of {change_id.source} are applied already")
-    change = plan()
-    attempt = _stage(table, change_id, change, staged)
+    attempt = _stage(table, change_id, plan(), staged)
     attempt.undoes = undoes
-    attempt.applied = dict(changes.latest.applied) if changes.latest else {}
     changes.note(attempt)
-    return Publication(table, changes, lambda: change)
+    return Publication(table, changes, plan, resumed=False)
 
 
 def publish(
     table: Table, change_id: ChangeId, plan: Callable[[], Change], staged: bool = False
 ) -> bool:
-    """Apply a change unless it was applied before, and tell whether there was anything to do."""
-    if not change_id.batches and ChangeLog(table).unfinished:
-        # The stopped run covers the partitions it noted. More may be due by now.
-        begin(table, change_id, plan, staged).finish()
-    publication = begin(table, change_id, plan, staged)
-    if publication is not None:
-        publication.finish()
+    """Apply a change unless it was applied before, and tell whether there was anything to do.
+
+    Whatever the plan stores on the way is released at the end.
+    """
+    with scratch_scope(table.spark):
+        if not change_id.batches and ChangeLog(table).unfinished:
+            # The stopped run covers the partitions it noted. More may be due by now.
+            begin(table, change_id, plan, staged).finish()
+        publication = begin(table, change_id, plan, staged)
+        if publication is not None:
+            publication.finish()
     return publication is not None
 
 
+def staging_of(table: Table) -> Table:
+    """The added rows of the change under way. All are there until partitions are replaced."""
+    return Table(table.folder.child(STAGING), table.layout)
+
+
 def undo_rows(table: Table) -> DataFrame:
     """The rows that the latest undoable change removed."""
     return table.spark.read.schema(table.layout.schema).parquet(f"{table.path}/{_UNDO_ROWS}")
@@ -236,7 +326,7 @@ def undo_rows(table: Table) -> DataFrame:
 
 def forget_undo_rows(table: Table) -> None:
     if table.folder.exists(_UNDO_ROWS):
-        _clear_undo_folder(table)
+        table.read(()).write.mode("overwrite").parquet(f"{table.path}/{_UNDO_FOLDER}")
 
 
 def leftovers(table: Table) -> list[str]:
@@ -246,57 +336,71 @@ def leftovers(table: Table) -> list[str]:
     """
     if ChangeLog(table).unfinished:
         return []
-    prefixes = (_STAGING_PREFIX, _SPARK_JOB_PREFIX)
+    prefixes = (STAGING, _SPARK_JOB_PREFIX, "_temporary")
     return [f"{table.path}/{name}" for name in table.folder.names() if name.startswith(prefixes)]
 
 
-def _clear_undo_folder(table: Table) -> None:
-    table.read(()).write.mode("overwrite").parquet(f"{table.path}/{_UNDO_FOLDER}")
-
-
 def _stage(table: Table, change_id: ChangeId, change: Change, staged: bool) -> Attempt:
-    staging = Table(table.folder.new_scratch(_STAGING_PREFIX), table.layout)
+    layout, added = table.layout, table.read(()) if change.added is None else change.added
+    staging = Table(table.folder.written_anew(STAGING, layout.writer(added)), layout)
+    rewritten = Table(staging.folder.child(_REWRITTEN), layout)
     try:
-        if change.added is not None:
-            staging.append(change.added)
-        added_files = staging.files()
         if staged and change.rewritten is not None:
-            staging.append(change.rewritten)
+            rewritten.append(change.rewritten)
         if change.removed is not None:
             change.removed.write.parquet(f"{staging.path}/{_UNDO_ROWS}")
+        if change.set_aside:
+            change.set_aside.rows.write.parquet(f"{staging.path}/{_ASIDE_ROWS}")
     except Exception:
         staging.folder.discard()
         raise
     return Attempt(
         source=change_id.source,
         batches=list(change_id.batches),
-        staging=staging.path.rpartition("/")[2],
-        in_place=not staged and change.rewritten is not None,
+        token=uuid.uuid4().hex,
+        fingerprint=change.fingerprint,
+        figures=change.figures,
+        staged=staged,
+        rewrites=change.rewritten is not None,
         undoable=change.removed is not None,
-        old_files=table.files(change.replaced),
-        added_files=added_files,
-        staged_files=staging.files() if staged else added_files,
+        aside_path=change.set_aside and change.set_aside.path,
+        old=table.writes(change.replaced),
+        staged_added=staging.writes(),
+        staged_rewritten=rewritten.writes(),
         older_job_folders=_job_folders(table),
     )
 
 
+def _copy(table: Table, source: str, target: str) -> None:
+    table.spark.read.parquet(source).write.mode("overwrite").parquet(target)
+
+
+def _hide_rows_set_aside(table: Table, undone: Attempt) -> None:
+    """Keep them for the record, under a name that readers of the parent folder skip."""
+    if undone.aside_path:
+        parent, _, name = undone.aside_path.rpartition("/")
+        folder = Folder(table.spark, parent)
+        if folder.exists(name):
+            folder.move(name, folder, f"_undone-{undone.token}")
+
+
 def _mend_torn_partitions(table: Table, changes: ChangeLog) -> None:
-    """Complete the partitions that a killed dynamic overwrite was in the middle of swapping.
+    """Complete the partitions that a killed in-place overwrite was in the middle of swapping.
 
     Spark swaps a partition by removing it and then renaming the new one in from the job's
     folder. After a kill between the two, the partition's rows are only there.
     """
     attempt = changes.latest
-    if not attempt.in_place or attempt.overwritten:
+    if attempt.staged or not attempt.rewrites or attempt.overwritten is not None:
         return
-    begun = attempt.old_files.keys() - _untouched(table, attempt)
+    begun = attempt.old.keys() - _untouched(table, attempt)
     for name in set(_job_folders(table)).difference(attempt.older_job_folders):
         job = Table(table.folder.child(name), table.layout)
         torn = begun & set(job.partitions())
-        table.truncate_partitions(torn & _holding_old_files(table, attempt))
+        table.drop_partitions(_holding_old_files(table.writes(torn), attempt))
         table.take_files_of(job, torn)
-    for partition, names in table.files(begun).items():
-        if not set(names).difference(attempt.old_files[partition]):
+    for partition, writes in table.writes(begun).items():
+        if not writes.keys() - attempt.old[partition].keys():
             raise PublishError(f"a failed overwrite lost {partition}; restore it from a copy")
     attempt.older_job_folders = _job_folders(table)
     changes.note(attempt)
@@ -307,13 +411,15 @@ def _job_folders(table: Table) -> list[str]:
 
 
 def _untouched(table: Table, attempt: Attempt) -> set[Partition]:
-    stored = table.files(attempt.old_files)
-    return {name for name, old in attempt.old_files.items() if stored[name] == old}
+    return {name for name, held in table.writes(attempt.old).items() if held == attempt.old[name]}
+
+
+def _holding_old_files(held: Writes, attempt: Attempt) -> set[Partition]:
+    return {name for name, writes in held.items() if writes.keys() & attempt.old.get(name, {})}
 
 
-def _holding_old_files(table: Table, attempt: Attempt) -> set[Partition]:
-    stored = table.files(attempt.old_files)
-    return {name for name, old in attempt.old_files.items() if set(stored[name]) & set(old)}
+def _begun_otherwise(attempt: Attempt) -> PublishError:
+    return PublishError(f"{attempt.change_id} was begun with other rows than these")
 
 
 def _runs(numbers: Collection[int]) -> list[list[int]]:

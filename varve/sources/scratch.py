@@ -1,10 +1,15 @@
-"""Working space that every executor can reach, and that outlives the loss of any of them."""
+"""Working space that every executor can reach, and that outlives the loss of any of them.
+
+What is stored there goes at the end of the `scratch_scope` around it, and at the latest when the
+application ends.
+"""
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,17 +22,28 @@ from varve.sources.folder import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_application_paths: dict[str, str] = {}
+_scope_path: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that the cluster names for checkpoints. A local session may go without one."""
+    """The folder of the present scope, inside the one that the cluster names for checkpoints."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_paths:
+        folder = Folder(spark, _checkpoint_path(spark)).new_scratch("varve")
+        folder.discard_at_exit()
+        _application_paths[application] = folder.path
+    return Folder(spark, _scope_path.get() or _application_paths[application])
+
+
+def _checkpoint_path(spark: SparkSession) -> str:
+    """Only a session that runs on one machine may go without the setting."""
     context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if path is None:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="varve-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    if path := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return path
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
 def new_scratch(spark: SparkSession, purpose: str) -> Folder:
@@ -44,16 +60,15 @@ def passing_scratch(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         scratch.discard()
 
 
-def write_once(rows: DataFrame, folder: Folder, name: str) -> None:
-    """Make the Parquet subfolder `name` appear whole, unless an earlier try has made it already."""
-    if folder.exists(name):
-        return
-    draft = folder.new_scratch("_draft")
-    try:
-        rows.write.parquet(f"{draft.path}/{name}")
-        draft.move(name, folder)
-    finally:
-        draft.discard()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release all that operators store within the block. Their results are useless after it."""
+    with passing_scratch(spark, "scope") as scratch:
+        outer = _scope_path.set(scratch.path)
+        try:
+            yield
+        finally:
+            _scope_path.reset(outer)
 
 
 @dataclass(frozen=True)

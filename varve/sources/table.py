@@ -6,24 +6,31 @@ of the table or of a partition; this module deletes no path itself.
 
 from __future__ import annotations
 
+import re
+import secrets
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NullType, StructField, StructType
 
 from varve.functions.schemas import new_columns
+from varve.functions.values import any_of
 from varve.sources.folder import Folder
 from varve.sources.journal import Journal
 from varve.sources.layout import PARQUET, Layout, Partition, Storage, partition_values
 
-Arrangement = Callable[[Layout, DataFrame], DataFrame]
+# For each partition, how many of its files come from each write.
+Writes = dict[Partition, dict[str, int]]
+Result = TypeVar("Result")
 
+# Spark puts the id of the write into the name of each of its files.
+_WRITE_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 _LAYOUT_FOLDER = "_layout"
 _REQUESTS_AT_ONCE = 8
 
@@ -40,15 +47,15 @@ class Table:
         path: str,
         partition_by: Sequence[str],
         storage: Storage = PARQUET,
-        arrange: Arrangement | None = Layout.cluster,
+        clustered: bool = False,
     ) -> Table:
         """Store `rows` at `path` in place of whatever was there.
 
-        `arrange` brings the rows to their writers. Rows that are read from a table with the same
-        partitions need none; they make few files without a shuffle.
+        Rows that are read from a table with the same partitions are `clustered` already; they
+        make few files without a shuffle.
         """
         layout = Layout.of(rows.schema, partition_by, storage)
-        writer = layout.writer(arrange(layout, rows) if arrange else rows)
+        writer = layout.writer(rows if clustered else layout.cluster(rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
         return cls(Folder(rows.sparkSession, path), layout)._record_layout()
 
@@ -67,6 +74,11 @@ class Table:
             return cls.open(spark, path, layout.storage)
         return cls(folder, layout)._record_layout()
 
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether `path` holds a table that this library has made to the end."""
+        return bool(Journal(Folder(spark, path).child(_LAYOUT_FOLDER)))
+
     def _record_layout(self) -> Table:
         Journal(self.folder.child(_LAYOUT_FOLDER)).add(self.layout.to_json())
         return self
@@ -91,8 +103,7 @@ class Table:
         """All rows, or those of some partitions."""
         if partitions is None:
             return self.layout.load(self.spark, self.path, self._folders(depth=1))
-        subtrees = set(map(_subtree, partitions)).intersection(self._folders(depth=1))
-        rows = self.layout.load(self.spark, self.path, subtrees)
+        rows = self.layout.load(self.spark, self.path, self._subtrees(partitions))
         return rows.where(self.layout.lies_in(partitions))
 
     def partitions(self) -> list[Partition]:
@@ -102,50 +113,46 @@ class Table:
         pattern = "/".join(f"{column}=*" for column in self.layout.partition_by[:depth])
         return self.folder.names(pattern, depth)
 
-    def files(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[str]]:
-        """The names of the data files of each partition. Each write uses names of its own."""
-        files = {name: [] for name in (self.partitions() if partitions is None else partitions)}
-        if files:
-            for path in self.folder.names(f"{{{','.join(files)}}}/[^._]*", self.layout.depth + 1):
-                partition, _, name = path.rpartition("/")
-                files[partition].append(name)
-        return files
-
-    def file_sizes(self) -> DataFrame:
-        """The `partition` and `bytes` of each data file, listed by Spark without opening any."""
+    def _subtrees(self, partitions: Iterable[Partition]) -> list[str]:
+        return [name for name in set(map(_subtree, partitions)) if self.folder.exists(name)]
+
+    def _files(self, partition: Partition) -> list[str]:
+        return self.folder.child(partition).names("[^._]*")
+
+    def writes(self, partitions: Collection[Partition] | None = None) -> Writes:
+        """What partitions hold, in a size that doesn't grow with their number of files."""
+
+        def count(partition: Partition) -> dict[str, int]:
+            found = (re.search(_WRITE_ID, name) for name in self._files(partition))
+            return dict(Counter(write[0] if write else "" for write in found))
+
+        names = self.partitions() if partitions is None else list(partitions)
+        return dict(zip(names, _for_each(names, count)))
+
+    def file_sizes(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """`partition`, `file` and `bytes` of data files, listed by Spark without opening any."""
+        subtrees = self._folders(depth=1) if partitions is None else self._subtrees(partitions)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([f"{self.path}/{subtree}" for subtree in self._folders(depth=1)])
+        files = reader.load([f"{self.path}/{subtree}" for subtree in subtrees])
         levels = F.slice(F.split("path", "/"), -self.layout.depth - 1, self.layout.depth)
-        return files.select(F.array_join(levels, "/"), "length").toDF("partition", "bytes")
+        partition, name = F.array_join(levels, "/"), F.substring_index("path", "/", -1)
+        sizes = files.select(partition, name, "length").toDF("partition", "file", "bytes")
+        return sizes if partitions is None else sizes.where(F.col("partition").isin([*partitions]))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. A second call adds them again; `publish` is the safe way."""
-        self.layout.writer(rows).mode("append").save(self.path)
+        # With a work folder of its own, a job doesn't commit the tasks of a killed one as well.
+        own_folder = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self.layout.writer(rows).options(**own_folder).mode("append").save(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into. `rows` may be read from them."""
         writer = self.layout.writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
 
-    def truncate_partitions(self, partitions: Collection[Partition]) -> None:
-        """Overwrite partitions with no rows, keeping their folders for the files that follow."""
-        if not partitions:
-            return
-        nothing = self.read(())
-
-        def truncate(partition: Partition) -> None:
-            (
-                nothing.write.partitionBy(*self.layout.partition_by)
-                .option("partitionOverwriteMode", "static")
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-                .parquet(f"{self.path}/{partition}", mode="overwrite")
-            )
-
-        _for_each(set(self.partitions()).intersection(partitions), truncate)
-
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Drop partitions, which a dynamic overwrite cannot do as it sees only those with rows."""
-        if not any(self.files(partitions).values()):
+        if not any(self.writes(partitions).values()):
             return
         stored = set(self.partitions())
         spared = set(map(_subtree, stored.difference(partitions)))
@@ -177,27 +184,35 @@ class Table:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def take_files_of(self, other: Table, partitions: Iterable[Partition] | None = None) -> None:
+    def take_files_of(self, other: Table, partitions: Collection[Partition] | None = None) -> None:
         """Move the files of a table with the same layout into this one, by renaming them.
 
-        What this table has no folder for yet moves as a whole folder.
+        A partition that this table lacks moves as a whole folder.
         """
-        arriving = other.files(partitions)
-        arrived = self.files(arriving)
-        present = {name for depth in range(self.layout.depth) for name in self._folders(depth + 1)}
-        moves = set()
-        for partition, names in arriving.items():
-            levels = accumulate(partition.split("/"), lambda parent, name: f"{parent}/{name}")
-            if missing := next((folder for folder in levels if folder not in present), None):
-                moves.add(missing)
+
+        def take(partition: Partition) -> None:
+            if self.folder.exists(partition):
+                for name in other._files(partition):
+                    if not self.folder.exists(f"{partition}/{name}"):
+                        other.folder.move(f"{partition}/{name}", self.folder)
             else:
-                moves.update(f"{partition}/{name}" for name in set(names) - set(arrived[partition]))
-        _for_each(moves, lambda name: other.folder.move(name, self.folder))
+                other.folder.move(partition, self.folder)
+
+        arriving = other.partitions() if partitions is None else partitions
+        for parent in {partition.rpartition("/")[0] for partition in arriving}:
+            self.folder.child(parent).create()
+        _for_each(arriving, take)
+
+
+def written_by(writes: Writes, file_name: str = "_metadata.file_name") -> Column:
+    """The condition that a stored row, or a file, comes from one of the writes."""
+    ids = sorted({write for held in writes.values() for write in held})
+    return any_of([F.lit(False), *[F.col(file_name).contains(write) for write in ids]])
 
 
-def _for_each(names: Collection[str], act: Callable[[str], None]) -> None:
+def _for_each(names: Collection[str], act: Callable[[str], Result]) -> list[Result]:
     with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-        list(pool.map(act, names))
+        return list(pool.map(act, names))
 
 
 def _subtree(partition: Partition) -> str:

@@ -1,12 +1,13 @@
 """A table whose changes become visible all at once, and whose earlier versions stay readable.
 
-Every write goes to a folder of its own and is never touched again. A version is a small record
+Every write goes to a folder of its own and is never touched again. A version is a manifest
 that lists the partitions of those writes which belong to it, so publishing is the creation of
-one file, and partitions that a change leaves alone are shared with the version before.
+one record, and partitions that a change leaves alone are shared with the version before.
 """
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -17,11 +18,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from varve.sources.folder import Folder
 from varve.sources.journal import Journal
 from varve.sources.layout import PARQUET, Layout, Partition, Storage
-from varve.sources.placement import balance
 from varve.sources.publish import Change
 from varve.sources.table import Table
 
 _WRITE_ID = "write_id"
+_MANIFEST = "manifest.json"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Version:
         """Write the change's rows, and return the resulting version, not yet published."""
         kept = set(self.pieces).difference(self._pieces_in(change.replaced))
         name = f"{_WRITE_ID}={secrets.randbits(63)}"
-        write = Table(self.folder.child(name), self.layout)
+        write = Table(self.folder.new_child(name), self.layout)
         if change.all_new_rows is not None:
             write.append(change.all_new_rows)
         written = [f"{name}/{partition}" for partition in write.partitions()]
@@ -60,21 +61,62 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._journal = Journal(self._folder.child("_versions"))
+        self._expiries = Journal(self._folder.child("_expiries"))
+        self._manifests = self._folder.child("_manifests")
 
     def __len__(self) -> int:
         return len(self._journal)
 
+    @property
+    def readable(self) -> range:
+        """The numbers of the versions that haven't expired."""
+        return range(self._expiries[-1]["oldest"] if self._expiries else 0, len(self))
+
     def version(self, number: int = -1) -> Version:
         """A published version; by default the current one."""
-        record = self._journal[number]
+        if range(len(self))[number] not in self.readable:
+            raise LookupError(f"version {number} of {self._folder.path} has expired")
+        manifest = self._manifests.child(self._journal[number]["manifest"])
+        record = json.loads(manifest.read_text(_MANIFEST))
         return Version(self._folder, Layout.from_json(record["layout"]), tuple(record["pieces"]))
 
     def load(self, rows: DataFrame, partition_by: Sequence[str], storage: Storage = PARQUET) -> int:
         """Publish `rows` as the whole content of a new version."""
         layout = Layout.of(rows.schema, partition_by, storage)
         empty = Version(self._folder, layout, ())
-        return self.publish(empty.changed_by(Change(added=balance(layout, rows))))
+        return self.publish(empty.changed_by(Change(added=layout.cluster(rows))))
 
     def publish(self, version: Version) -> int:
-        """Make a version current and return its number. Fails if another writer came first."""
-        return self._journal.add({"layout": version.layout.to_json(), "pieces": version.pieces})
+        """Make a version current and return its number. Fails if another was published since.
+
+        Two writers at the same instant are told apart only where renames are exclusive.
+        """
+        manifest = self._manifests.new_scratch("version")
+        record = {"layout": version.layout.to_json(), "pieces": version.pieces}
+        manifest.create_text(_MANIFEST, json.dumps(record))
+        return self._journal.add({"manifest": manifest.path.rpartition("/")[2]})
+
+    def vacuum(self, keep: int) -> list[str]:
+        """Expire all but the newest `keep` versions, and reclaim what none of those needs.
+
+        That includes writes that were never published, so no writer may be at work. Only what
+        this application wrote is removed. The other unneeded folders are returned, for the owner
+        or the store's lifecycle rules to remove.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        if len(self) - keep > self.readable.start:
+            self._expiries.add({"oldest": len(self) - keep})
+        kept = [self.version(number) for number in self.readable]
+        pieces = {piece for version in kept for piece in version.pieces}
+        layouts = {piece.partition("/")[0]: v.layout for v in kept for piece in v.pieces}
+        manifests = {self._journal[number]["manifest"] for number in self.readable}
+
+        stale = set(self._manifests.names()) - manifests
+        unneeded = [(self._manifests.child(name), "") for name in stale]
+        for name in self._folder.names(f"{_WRITE_ID}=*"):
+            write = self._folder.child(name)
+            parts = Table(write, layouts[name]).partitions() if name in layouts else [""]
+            unneeded += [(write, part) for part in parts if f"{name}/{part}" not in pieces]
+        left = [f"{folder.path}/{part}" for folder, part in unneeded if not folder.discard(part)]
+        return sorted(path.rstrip("/") for path in left)

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from varve.functions.dates import date_literal
+from varve.functions.schemas import no_rows
 from varve.operators.exclusion import KeySet
-from varve.sources.layout import Layout
+from varve.sources.folder import Folder
+from varve.sources.journal import Journal
 from varve.sources.publish import Change, ChangeId, publish
-from varve.sources.scratch import write_once
+from varve.sources.scratch import materialize
 from varve.sources.table import Table
 
-_BATCH_COLUMN = "micro_batch"
-
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -48,35 +51,71 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return marked.where(~F.col("_seen")).drop("_seen")
 
 
+@dataclass(frozen=True)
+class Recorded:
+    """The rows that a batch brought, and the `lowest` value of the ledger's order among them."""
+
+    rows: DataFrame
+    count: int
+    lowest: int | date | None
+
+
 class Ledger:
-    """What each micro-batch brought, in Parquet files ordered by a column that grows over time.
+    """What each micro-batch brought, in files sorted by an integer or date that grows over time.
 
-    A batch looks back only as far as its lowest value of that column, and file statistics skip
-    the rest. So the memory of a stream costs disk, not executor memory, and is rarely read.
-    What is shuffled grows with the batch, not with the ledger.
+    A journal names each batch's folder and the highest value so far. A batch looks back only as
+    far as its lowest value, and doesn't even list older folders. So the memory of a stream costs
+    disk, not executor memory, and what is read and shuffled grows with the batch alone.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, schema: StructType, order: str):
-        numbered = StructType([*schema, StructField(_BATCH_COLUMN, LongType())])
-        layout = Layout.of(numbered, [_BATCH_COLUMN])
-        self._table = Table.open_or_start(spark, f"{state_dir}/ledger", layout)
+        self._folder = Folder(spark, f"{state_dir}/ledger")
+        self._schema = schema
         self._order = order
 
-    def record(self, rows: DataFrame, number: int) -> DataFrame:
+    def record(self, rows: DataFrame, number: int) -> Recorded:
         """Store a batch's rows, unless an earlier try has done so, and read them back."""
-        partition = f"{_BATCH_COLUMN}={number}"
-        write_once(rows.sortWithinPartitions(self._order), self._table.folder, partition)
-        return self._table.read([partition]).drop(_BATCH_COLUMN)
+        journal = self._journal()
+        last = journal[-1] if journal else {"batch": None, "highest": -math.inf}
+        if last["batch"] == number:
+            rows = self._read([last["folder"]])
+            return Recorded(rows, *rows.agg(F.count("*"), F.min(self._order)).first())
+        bounds = {"lowest": F.min(self._order), "highest": F.max(self._order)}
+        stored = materialize(rows.sortWithinPartitions(self._order), self._folder, **bounds)
+        highest = max(last["highest"], _as_number(stored.figures["highest"]))
+        folder = stored.folder.path.rpartition("/")[2]
+        journal.add({"batch": number, "folder": folder, "highest": highest})
+        return Recorded(stored.rows, stored.count, stored.figures["lowest"])
+
+    def since(self, value: int | date | None, up_to_batch: int) -> DataFrame:
+        """The recorded rows from `value` on; none for a null value."""
+        if value is None:
+            return self._read([])
+        journal = self._journal()
+        first = bisect_left(journal, _as_number(value), key=lambda entry: entry["highest"])
+        entries = (journal[number] for number in range(first, len(journal)))
+        rows = self._read([entry["folder"] for entry in entries if entry["batch"] <= up_to_batch])
+        least = date_literal(value) if isinstance(value, date) else value
+        return rows.where(F.col(self._order) >= least)
+
+    def admit(self, batch: MicroBatch) -> Recorded:
+        """Record the distinct rows that no earlier batch has brought."""
+        count, lowest = batch.rows.agg(F.count("*"), F.min(self._order)).first()
+        own = KeySet(batch.rows.select(self._order), [self._order], count)
+        alike = own.matching(self.since(lowest, batch.number - 1))
+        return self.record(unseen(batch.rows, alike), batch.number)
 
-    def read(self, up_to_batch: int) -> DataFrame:
-        rows = self._table.read().where(F.col(_BATCH_COLUMN) <= up_to_batch)
-        return rows.drop(_BATCH_COLUMN)
+    def _journal(self) -> Journal:
+        return Journal(self._folder.child("_batches"))
 
-    def since(self, value: Any, up_to_batch: int) -> DataFrame:
-        """The recorded rows from `value` on."""
-        return self.read(up_to_batch).where(F.col(self._order) >= F.lit(value))
+    def _read(self, folders: list[str]) -> DataFrame:
+        spark, paths = self._folder.spark, [f"{self._folder.path}/{name}" for name in folders]
+        if not paths:
+            return no_rows(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(*paths)
 
-    def admit(self, batch: MicroBatch) -> DataFrame:
-        """Record and return the distinct rows that no earlier batch has brought."""
-        alike = KeySet.counted(batch.rows, [self._order]).matching(self.read(batch.number - 1))
-        return self.record(unseen(batch.rows, alike), batch.number)
+
+def _as_number(value: int | date | None) -> float:
+    if value is None:
+        return -math.inf
+    return value.toordinal() if isinstance(value, date) else value

@@ -14,7 +14,6 @@ from varve.operators import changelog
 from varve.operators.changelog import LogSpec
 from varve.operators.exclusion import KeySet
 from varve.operators.state import latest
-from varve.plans.maintenance import plan_delete
 from varve.sources.layout import Layout
 from varve.sources.publish import Change
 from varve.sources.scratch import Stored, materialize, passing_scratch
@@ -41,17 +40,16 @@ def maintain_versions(
 
     def plan(batch: MicroBatch) -> Change:
         days = ledger.record(changelog.last_of_each_day(batch.rows, log), batch.number)
-        count, earliest = days.agg(F.count("*"), F.min(start)).first()
-        if not count:
+        if not days.count:
             return Change()
-        first_day = date_literal(earliest)
-        of_batch = KeySet(days.select(*spec.keys), spec.keys, count)
+        first_day = date_literal(days.lowest)
+        of_batch = KeySet(days.rows.select(*spec.keys), spec.keys, days.count)
         stale = replace(of_batch, where=end >= first_day)
         outdated = stale.matching(table.read().where(F.col(spec.to_month) >= first_day))
         carried_in = outdated.where(start < first_day).select(
             *spec.version_key, F.struct(*log.state).alias("state")
         )
-        recent = of_batch.matching(ledger.since(first_day, batch.number))
+        recent = of_batch.matching(ledger.since(days.lowest, batch.number))
         since = changelog.daily_states(recent, log)
         holding = set(layout.row_counts(outdated))
         return Change(
@@ -64,29 +62,30 @@ def maintain_versions(
 
 
 def maintain_current_state(
-    stream: DataFrame, path: str, log: LogSpec, state_dir: str
+    stream: DataFrame, path: str, log: LogSpec, state_dir: str, buckets: int = 16
 ) -> DataStreamWriter:
-    """Keep the last change of each live key in a table at `path`, filed by its `change_month`.
+    """Keep the last change of each live key in a table at `path`, filed by its `key_bucket`.
 
     Spark's state store holds each key's last change, deletes included, so that an older change
-    arriving late can neither overwrite a row nor bring a deleted one back. A batch rewrites only
-    the months in which its keys had last changed.
+    arriving late can neither overwrite a row nor bring a deleted one back. A batch's keys name
+    the buckets that it rewrites, and no others are read. A table keeps its number of `buckets`.
     """
     spark, keys = stream.sparkSession, log.history.keys
-    month = F.last_day(F.to_date(log.changed_at))
-    last_changes = latest(stream, keys, log.order).withColumn("change_month", month)
-    layout = Layout.of(last_changes.schema, ["change_month"])
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    last_changes = latest(stream, keys, log.order).withColumn("key_bucket", bucket)
+    layout = Layout.of(last_changes.schema, ["key_bucket"])
     table = Table.open_or_start(spark, path, layout)
 
     def plan(changed: Stored) -> Change:
+        touched = set(changed.figures["partitions"])
         outdated = KeySet(changed.rows.select(*keys), keys, changed.count)
-        live = changed.rows.where(~log.is_delete)
-        return replace(plan_delete(table, outdated), added=layout.cluster(live))
+        unchanged = outdated.others(table.read(touched), regroup=layout.cluster)
+        return Change(touched, unchanged, layout.cluster(changed.rows.where(~log.is_delete)))
 
     def apply(batch: MicroBatch) -> None:
         with passing_scratch(spark, "changes") as scratch:
             # Even a batch that is applied already must be computed: that commits Spark's state.
-            changed = materialize(batch.rows, scratch)
+            changed = materialize(batch.rows, scratch, partitions=F.collect_set(layout.partition))
             batch.publish_to(table, lambda _: plan(changed))
 
     return for_each_batch(last_changes, state_dir, apply).outputMode("update")

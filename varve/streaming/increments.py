@@ -15,7 +15,6 @@ from varve.operators.merge import drop_overtaken, latest_closures
 from varve.plans.merging import plan_closures
 from varve.replica import Replica
 from varve.sources.layout import Layout
-from varve.sources.placement import balance
 from varve.sources.publish import Change
 from varve.sources.table import Table
 from varve.spec import STANDARD, HistorySpec
@@ -33,11 +32,10 @@ def merge_into(stream: DataFrame, replica: Replica, state_dir: str) -> DataStrea
 
     def plan(batch: MicroBatch) -> Change:
         fresh = ledger.admit(batch)
-        count, oldest = fresh.agg(F.count("*"), F.min(spec.sequence)).first()
-        own_keys = KeySet(fresh.select(*spec.keys), spec.keys, count)
-        no_older = own_keys.matching(ledger.since(oldest, batch.number))
-        added = balance(table.layout, drop_overtaken(fresh, no_older, spec.sequence, spec), fresh)
-        closures = latest_closures(fresh, spec.sequence, spec)
+        own_keys = KeySet(fresh.rows.select(*spec.keys), spec.keys, fresh.count)
+        no_older = own_keys.matching(ledger.since(fresh.lowest, batch.number))
+        added = table.layout.cluster(drop_overtaken(fresh.rows, no_older, spec.sequence, spec))
+        closures = latest_closures(fresh.rows, spec.sequence, spec)
         is_later = F.col("closed_at") > F.col(spec.sequence)
         return replace(plan_closures(table, closures, spec, where=is_later), added=added)
 
@@ -54,21 +52,22 @@ def land(
 ) -> DataStreamWriter:
     """Append each distinct row once, under its months: to quarantine if broken, else to staging.
 
-    The two tables are their own memory of what has landed.
+    The two tables are their own memory of what has landed. Equal rows have equal months, so a
+    batch looks only into the partitions that it adds to.
     """
     rows = spec.with_months(stream)
     layout = Layout.of(rows.schema, spec.partition_by)
     staging = Table.open_or_start(stream.sparkSession, staging_path, layout)
     quarantine = Table.open_or_start(stream.sparkSession, quarantine_path, layout)
 
-    def plan(table: Table, belongs: Column, numbers: KeySet, batch: MicroBatch) -> Change:
+    def plan(table: Table, belongs: Column, batch: MicroBatch) -> Change:
         arriving = batch.rows.where(belongs)
-        fresh = unseen(arriving, numbers.matching(table.read()))
-        return Change(added=balance(layout, fresh, like=arriving))
+        counts = layout.row_counts(arriving)
+        numbers = KeySet(arriving.select(spec.sequence), [spec.sequence], sum(counts.values()))
+        return Change(added=layout.cluster(unseen(arriving, numbers.matching(table.read(counts)))))
 
     def apply(batch: MicroBatch) -> None:
-        numbers = KeySet.counted(batch.rows, [spec.sequence])
-        batch.publish_to(staging, partial(plan, staging, ~is_broken(spec), numbers))
-        batch.publish_to(quarantine, partial(plan, quarantine, is_broken(spec), numbers))
+        batch.publish_to(staging, partial(plan, staging, ~is_broken(spec)))
+        batch.publish_to(quarantine, partial(plan, quarantine, is_broken(spec)))
 
     return for_each_batch(rows, state_dir, apply)

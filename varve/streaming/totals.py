@@ -39,7 +39,7 @@ def maintain_totals(
     ledger = Ledger(table.spark, state_dir, stream.schema, order)
 
     def plan(scratch: Folder, batch: MicroBatch) -> Change:
-        return totals.plan(table, summarise(ledger.admit(batch), batch.rows), scratch)
+        return totals.plan(table, summarise(ledger.admit(batch).rows, batch.rows), scratch)
 
     def apply(batch: MicroBatch) -> None:
         with passing_scratch(table.spark, "totals") as scratch:
