@@ -6,8 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import Writer, frame, odd_corpus
-from varve.llm.packing import OpenBins, pack_documents
+from tests.llm.support import Writer, bag, frame, odd_corpus
+from varve.llm.packing import OpenBins, pack_documents, pack_lengths, word_count
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -45,12 +45,19 @@ def test_every_word_gets_one_place_and_no_bin_a_conflict(spark):
             assert len(values) == len(set(values))
 
 
+def test_lengths_alone_are_cut_as_their_texts_are(spark):
+    docs, conflicts = frame(spark, odd_corpus(2)), (F.col("doc_id") % 7, F.lit(None))
+    columns = ["doc_id", "source", "piece", "n_tokens", F.isnull("bin_id")]
+    by_length = pack_lengths(docs, word_count(), *conflicts, 50)
+    assert bag(by_length, *columns) == bag(pack_documents(docs, *conflicts, 50), *columns)
+
+
 def test_bins_are_nearly_full_unless_one_source_has_everything(spark):
     writer = Writer(1)
     docs = frame(spark, writer.numbered(writer.text(size % 100 + 1) for size in range(2_000)))
 
     def bin_count(source) -> int:
-        packed = pack_documents(docs, source, F.lit(None), 128, with_text=False)
+        packed = pack_lengths(docs, word_count(), source, F.lit(None), 128)
         return packed.select("bin_id").distinct().count()
 
     assert bin_count(F.least(F.abs("doc_id") % 30, F.lit(20))) < 1.03 * 101_000 / 128

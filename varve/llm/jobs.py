@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, with SQL where it can state the result.
+"""Each operator applied to a whole table of a corpus folder, with SQL for some of the results.
 
 The folder holds `documents` (doc_id, text, source), `labels` (doc_id, toxic) for some of them,
 and `embeddings` (vec_id, embedding).
@@ -16,7 +16,7 @@ from varve.llm.corpus import whole_text
 from varve.llm.exact_dedup import exact_duplicates
 from varve.llm.line_dedup import remove_similar_lines
 from varve.llm.near_dedup import NearDuplicates
-from varve.llm.packing import pack_documents
+from varve.llm.packing import pack_lengths, word_count
 from varve.llm.piece_model import PieceModel
 from varve.llm.pii import PiiDetector
 from varve.llm.pii_examples import made_up_examples
@@ -42,9 +42,9 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
     return ToxicityModel.fit(docs, read(spark, data_dir, "labels").where(~is_held_out()))
 
 
-def training_sequences(docs: DataFrame, with_text: bool) -> DataFrame:
-    """Pack documents so that no sequence has a source or an identical text twice."""
-    return pack_documents(docs, F.col("source"), F.xxhash64(whole_text()), with_text=with_text)
+def copy_cluster() -> Column:
+    """A number that identical texts share."""
+    return F.xxhash64(whole_text())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +76,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return training_sequences(read(spark, data_dir), with_text=False)
+    """Give every piece of every document its place in a training sequence of 1,024 words."""
+    return pack_lengths(read(spark, data_dir), word_count(), F.col("source"), copy_cluster())
 
 
 def without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, directly or through others."""
+    """Group the documents that share 80% of their four-word shingles, even through others."""
     return NearDuplicates(shingle_words=4).groups(read(spark, data_dir))
 
 

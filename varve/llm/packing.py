@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from varve.llm import arrays
 from varve.llm.corpus import doc_id, whole_text
 from varve.llm.exchange import Batches
-from varve.llm.texts import MEGABYTE, Words, small_batches
+from varve.llm.texts import MEGABYTE, Words, small_batches, text_portions
+from varve.sources.scratch import materialize
 
-_PIECES = "doc_id bigint, source string, cluster string, piece int, n_tokens int, text binary"
+_TEXT_PIECES = (
+    "doc_id bigint, source string, cluster string, piece int, n_tokens int, text binary,"
+    " serial bigint"
+)
 _EVERY_BIT = -1
 
 
@@ -31,12 +35,11 @@ def pack_documents(
     cluster: Column,
     capacity: int = 1_024,
     shard_pieces: int = 4_096,
-    with_text: bool = True,
 ) -> DataFrame:
     """Cut documents into pieces of at most `capacity` words, and give each piece a bin.
 
     The result has a row per piece: `doc_id`, `source` and `cluster` as text, `piece` (from 0),
-    `n_tokens` (its words), `text` if wanted, `bin_id`, and `bin_offset`, the words before it in
+    `n_tokens` (its words), `text`, `bin_id`, and `bin_offset`, the words before it in
     the bin. A document's pieces add up to its text. Bins are filled within random shards of about
     `shard_pieces` pieces, over which a dominant source or cluster spreads evenly. A source with
     more pieces than there would be bins forces emptier bins.
@@ -45,33 +48,70 @@ def pack_documents(
     words and no bin. Repeated rows and rows without an id are packed like any others. Other
     columns are ignored.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
-    named = [source.cast("string").alias("source"), cluster.cast("string").alias("cluster")]
-    rows = docs.select(doc_id(), *named, whole_text().alias("text"))
-    # At a guess of six bytes a word; no word takes less than two, which bounds the error.
-    expected = rows.agg(F.sum(F.floor(F.octet_length("text") / (6 * capacity)) + 1)).first()[0]
-    shards = max(1, math.ceil((expected or 0) / shard_pieces))
+    rows = _numbered(docs, source, cluster, whole_text().alias("text"))
 
     def cut(batches: Batches) -> Batches:
         for batch in small_batches(batches, MEGABYTE):
             yield _pieces(batch, capacity)
 
+    # At a guess of six bytes a word; no word takes less than two, which bounds the error.
+    expected = F.sum(F.floor(F.octet_length(whole_text()) / (6 * capacity)) + 1)
+    shards = math.ceil((docs.agg(expected).first()[0] or 0) / shard_pieces)
+    packed = _packed(rows.mapInArrow(cut, _TEXT_PIECES), capacity, shards)
+    return packed.withColumn("text", F.col("text").cast("string"))
+
+
+def pack_lengths(
+    docs: DataFrame,
+    length: Column,
+    source: Column,
+    cluster: Column,
+    capacity: int = 1_024,
+    shard_pieces: int = 4_096,
+) -> DataFrame:
+    """As `pack_documents`, for documents of a known `length` in any kind of token.
+
+    No text is shuffled or returned. A null or negative length counts as zero.
+    """
+    length = F.greatest(length.cast("bigint"), F.lit(0))
+    last = F.greatest(F.ceil(F.col("length") / capacity) - 1, F.lit(0)).cast("int")
+    size = F.least(F.col("length") - F.col("piece").cast("bigint") * capacity, F.lit(capacity))
+    pieces = (
+        _numbered(docs, source, cluster, length.alias("length"))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("n_tokens", size.cast("int"))
+        .drop("length")
+    )
+    stored = materialize(pieces)
+    return _packed(stored.rows, capacity, math.ceil(stored.count / shard_pieces))
+
+
+def word_count() -> Column:
+    """The number of words in `text`, as `pack_documents` counts them."""
+
+    @F.arrow_udf("bigint")
+    def count_words(texts: pa.Array) -> pa.Array:
+        counts = [Words.of(texts[part]).per_text() for part in text_portions(texts, MEGABYTE)]
+        return pa.array(np.concatenate(counts))
+
+    return count_words(whole_text())
+
+
+def _numbered(docs: DataFrame, source: Column, cluster: Column, content: Column) -> DataFrame:
+    """Sorting makes the serial numbers the same when a task is run again."""
+    named = [source.cast("string").alias("source"), cluster.cast("string").alias("cluster")]
+    rows = docs.select(doc_id(), *named, content)
+    in_order = rows.sortWithinPartitions(*rows.columns)
+    return in_order.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _packed(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     def fill(shard: pa.Table) -> pa.Table:
         return _fill(shard, capacity)
 
-    # Sorting makes the serial numbers the same when a task is run again.
-    ordered = rows.sortWithinPartitions(*rows.columns)
-    numbered = ordered.withColumn("serial", F.monotonically_increasing_id())
-    pieces = numbered.mapInArrow(cut, f"{_PIECES}, serial bigint").withColumns(
-        {
-            "text": F.when(F.lit(with_text), F.col("text")),
-            "shard": F.pmod(F.xxhash64("serial", "piece"), F.lit(shards)),
-        }
-    )
-    packed = pieces.groupBy("shard").applyInArrow(fill, f"{_PIECES}, bin_id bigint, bin_offset int")
-    packed = packed.withColumn("text", F.col("text").cast("string"))
-    return packed if with_text else packed.drop("text")
+    shard = F.pmod(F.xxhash64("serial", "piece"), F.lit(max(1, shards)))
+    columns = f"{pieces.drop('serial').schema.toNullable().toDDL()}, bin_id bigint, bin_offset int"
+    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(fill, columns)
 
 
 def _pieces(batch: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
