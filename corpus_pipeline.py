@@ -13,9 +13,10 @@ from varve.llm import jobs
 from varve.llm.corpus import unused_name
 from varve.llm.line_dedup import remove_similar_lines
 from varve.llm.near_dedup import NearDuplicates
+from varve.llm.packing import pack_documents
 from varve.llm.pii import PiiDetector
 from varve.llm.pii_examples import made_up_examples
-from varve.sources.scratch import materialize
+from varve.sources.scratch import materialize, scratch_scope, shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all texts, each with its place in a training sequence; blank ones have none."""
-    return jobs.training_sequences(docs, with_text=True)
+    return pack_documents(docs, F.col("source"), jobs.copy_cluster())
 
 
 STAGES = [
@@ -59,9 +60,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, through Parquet tables in the shared folder."""
-    docs, previous = jobs.read(spark, sf_dir), None
+    docs, folder, previous = jobs.read(spark, sf_dir), shared_folder(spark), None
     for _, stage in STAGES:
-        stored = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            stored = materialize(stage(spark, docs, sf_dir), folder)
         if previous:
             previous.folder.discard()
         docs, previous = stored.rows, stored
