@@ -17,6 +17,7 @@ CLASHING = (
     "variant found_0 found_1 found_2 bucket score pii spans removed_lines removed_spans "
     "kept_bytes dropped key shared digest component kept serial shard piece n_tokens"
 ).split()
+GAP_WEIGHTS = {" ": 60, ", ": 4, ". ": 4, "\n": 3, "\n\n": 1, " \t": 1}
 
 
 def frame(spark: SparkSession, rows: Sequence[Document], partitions: int = 3) -> DataFrame:
@@ -50,7 +51,7 @@ class Writer:
         return [self.vocabulary[pick] for pick in picks]
 
     def text(self, count: int) -> str:
-        gaps = self.chance.choices([" ", ", ", ". ", "\n", "\n\n", " \t"], [60, 4, 4, 3, 1, 1], k=count)
+        gaps = self.chance.choices(list(GAP_WEIGHTS), GAP_WEIGHTS.values(), k=count)
         return "".join(word + gap for word, gap in zip(self.words(count), gaps)).rstrip(" ")
 
     def edited(self, text: str, edits: int) -> str:
@@ -73,7 +74,8 @@ def odd_corpus(seed: int) -> list[Document]:
     texts += [f"{writer.text(9)} {passage} {writer.text(9)}" for _ in range(25)]
     texts += [writer.edited(chance.choice(texts), chance.randint(0, 4)) for _ in range(60)]
     texts += [texts[0]] * 20 + [texts[1].upper(), texts[2] + "\n" + texts[2]]
-    texts += [None, None, "", "", " \n\t ", "a" * 300, "a" * 70 + "b", "\0" * 90, "ab\0" * 40 + "\0" * 60]
+    texts += [None, None, "", "", " \n\t ", "a" * 300, "a" * 70 + "b"]
+    texts += ["\0" * 90, "ab\0" * 40 + "\0" * 60]
     texts += ["x" * 49, "x" * 49, "y" * 50, "y" * 50, " ".join(writer.words(6_000)) + passage]
     rows = writer.numbered(texts)
     same_ids = [(rows[3][0], texts[70]), (rows[4][0], writer.text(40))]

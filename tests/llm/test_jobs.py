@@ -82,5 +82,6 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, medium_lake):
         assert set(bag(docs, *CLASHING)) == {("mine",) * len(CLASHING)}
         docs = materialize(stage(spark, docs, medium_lake)).rows
         left.append({row.doc_id: row.text for row in docs.collect() if row.doc_id in planted})
-    assert [set(planted) - set(kept) for kept in left[:3]] == [{-101}, {-101, -107}, {-101, -107, -106}]
+    gone = [set(planted) - set(kept) for kept in left[:3]]
+    assert gone == [{-101}, {-101, -107}, {-101, -107, -106}]
     assert left[3] == left[4] == {-109: planted[-109], -108: "Write to <EMAIL> soon."}

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -16,7 +17,8 @@ def brute_force(rows: list[tuple], k: int) -> Counter:
     def usable(vector: list | None) -> bool:
         return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
 
-    vectors = [(n, tuple(math.floor(64 * x) for x in v)) for n, v in rows if usable(v) and n is not None]
+    rows = [(number, vector) for number, vector in rows if number is not None and usable(vector)]
+    vectors = [(number, tuple(math.floor(64 * x) for x in vector)) for number, vector in rows]
     expected = Counter()
     for query_id, query in {entry for entry in vectors if entry[0] % 4 == 0}:
         scores = [(sum(a * b for a, b in zip(query, v)), n) for n, v in vectors if n != query_id]
@@ -29,7 +31,8 @@ def brute_force(rows: list[tuple], k: int) -> Counter:
 @pytest.mark.parametrize(("count", "size"), [(400, 0.02), (90, 9.0), (60, 1e6), (3, 1e12)])
 def test_results_are_those_of_brute_force(spark, count, size):
     chance = random.Random(count)
-    rows = [(n, [chance.choice([0, size * chance.uniform(-1, 1)]) for _ in range(6)]) for n in range(count)]
+    values = (chance.choice([0, size * chance.uniform(-1, 1)]) for _ in range(6 * count))
+    rows = list(enumerate(batched(values, 6)))
     odd = [None, [], [0.0] * 6, [math.nan], [1.0, None], [math.inf], [0.5] * 9]
     rows += [*zip(range(-4, -99, -4), odd), *rows[:2], (None, [1.0])]
     ids, embeddings = zip(*rows)

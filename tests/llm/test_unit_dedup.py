@@ -9,7 +9,11 @@ import pytest
 from tests.llm.support import Document, Writer, bag, frame, odd_corpus
 from varve.llm.unit_dedup import UNITS, remove_repeated_units
 
-BREAKS = {"paragraph": rb"\s*\n\s*\n\s*", "line": rb"\s*\n\s*", "clause": rb"\s*\n\s*|(?<=[.,;:!?])\s+"}
+BREAKS = {
+    "paragraph": rb"\s*\n\s*\n\s*",
+    "line": rb"\s*\n\s*",
+    "clause": rb"\s*\n\s*|(?<=[.,;:!?])\s+",
+}
 
 
 def brute_force(rows: list[Document], unit: str) -> Counter:
@@ -31,7 +35,8 @@ def brute_force(rows: list[Document], unit: str) -> Counter:
 @pytest.mark.parametrize("unit", UNITS)
 def test_keeps_the_words_that_brute_force_keeps(spark, unit):
     originals = dict(odd_corpus(1))
-    rows = [*originals.items(), *list(originals.items())[:9], (None, next(iter(originals.values())))]
+    rows = list(originals.items())
+    rows += [*rows[:9], (None, rows[0][1])]
     cleaned = remove_repeated_units(frame(spark, rows), unit).collect()
     kept = Counter((row.doc_id, tuple((row.text or "").encode().split())) for row in cleaned)
     assert kept == brute_force(rows, unit)

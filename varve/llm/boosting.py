@@ -23,7 +23,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss, growing each tree a level at a time."""
         rows, width = np.clip(rows, 0, _LEVELS - 1), 1 << depth

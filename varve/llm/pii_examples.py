@@ -28,8 +28,9 @@ _PERSONAL = {
 _HARMLESS = (
     "Y-D-D|D.D.Y|D/D/Y|Y-D-D D:D:D|D:D:D|Y-Y|Y Y Y|N ### ###|N.###.###|N## ### ### ###|N#.######|"
     "978-#-###-#####-#|97N##########|N######|N########|1#########|1############|N###############|"
-    "N###-####|N## N# N### N#|N# N# N# N# N# N# N#|N### N### N### N###|N.N#.N###.N#|N##.N##.N##.N##|"
-    "XXXXXXXX#######XXXXXXXXX|W#########|XX:XX:XX:XX:XX:XX|W at W.W|W at W.T|W @ N.##|W::XXX"
+    "N###-####|N## N# N### N#|N# N# N# N# N# N# N#|N### N### N### N###|N.N#.N###.N#|"
+    "N##.N##.N##.N##|XXXXXXXX#######XXXXXXXXX|W#########|XX:XX:XX:XX:XX:XX|"
+    "W at W.W|W at W.T|W @ N.##|W::XXX"
 )
 _GENERATORS = {
     "#": lambda chance: chance.randrange(10),

@@ -19,7 +19,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # No pattern of this module can match a text in which this one doesn't.
-ANY_SIGN = r"[0-9@]|::|[a-fA-F]:[a-fA-F]|[\[({](?i:at)[\])}]| (?i:at) [\w-]+(\.\w| ?[\[({]| (?i:dot) )"
+ANY_SIGN = r"(?i)[0-9@]|::|[a-f]:[a-f]|[\[({]at[\])}]| at [^\s.]+(\.\S| ?[\[({]| dot )"
 
 _AT = re.compile(r"@ ?|[\[({]at[\])}] ?| at ", re.IGNORECASE)
 _MAILBOX = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}+(?= ?\Z)")

@@ -89,7 +89,8 @@ class _Block:
     def of(cls, vectors: pa.Table) -> _Block:
         vectors = vectors.sort_by("vec_id")
         counts = pc.list_value_length(vectors["postings"]).to_numpy()
-        terms, weights = (part.to_numpy() for part in pc.list_flatten(vectors["postings"]).flatten())
+        postings = pc.list_flatten(vectors["postings"])
+        terms, weights = (part.to_numpy() for part in postings.flatten())
         longest = math.sqrt(arrays.sums(weights.astype(float) ** 2, counts).max(initial=0))
         order = np.argsort(terms, kind="stable")
         terms, rows, weights = terms[order], arrays.owners(counts)[order], weights[order]

@@ -52,7 +52,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`embeddings` has a row for each of the sorted hashes `ngrams`; `weights` a column per class."""
+    """`embeddings` has a row per hash in the sorted `ngrams`; `weights` a column per class."""
 
     ngrams: np.ndarray
     embeddings: np.ndarray
@@ -223,7 +223,9 @@ class _Bags(NamedTuple):
     rates: np.ndarray
 
     @classmethod
-    def of(cls, texts: np.ndarray, found: np.ndarray, rates: np.ndarray, known: np.ndarray) -> _Bags:
+    def of(
+        cls, texts: np.ndarray, found: np.ndarray, rates: np.ndarray, known: np.ndarray
+    ) -> _Bags:
         columns = np.searchsorted(known, found)
         is_known = np.searchsorted(known, found, "right") > columns
         return cls(texts[is_known], columns[is_known], rates[is_known])
