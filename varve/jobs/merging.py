@@ -15,6 +15,7 @@ from varve.plans.merging import plan_merge
 from varve.refresh import LakeTable, refresh_lake
 from varve.replica import Replica
 from varve.sources import catalog
+from varve.sources.scratch import scratch_scope
 from varve.sources.versions import VersionedTable
 from varve.spec import STANDARD
 
@@ -108,10 +109,14 @@ def merge_atomic_publish(
 ) -> DataFrame:
     """Publish the account merge as one all-or-nothing version; total both versions by partition."""
     table = VersionedTable(spark, f"{bank.output_folder(spark, out_dir)}/account_versions")
-    loaded = table.load(bank.read(spark, data_dir, "account_init"), STANDARD.partition_by)
-    before = table.version(loaded)
-    change = plan_merge(before, bank.read(spark, data_dir, "account_incr"))
-    merged = table.publish(before.changed_by(change))
+    loaded, merged = range(2)
+    if len(table) == loaded:
+        table.load(bank.read(spark, data_dir, "account_init"), STANDARD.partition_by)
+    if len(table) == merged:
+        with scratch_scope(spark):
+            before = table.version(loaded)
+            change = plan_merge(before, bank.read(spark, data_dir, "account_incr"))
+            table.publish(before.changed_by(change))
 
     def rows_of(number: int) -> DataFrame:
         return table.version(number).read().withColumn("table_version", F.lit(number))

@@ -127,7 +127,10 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, measures: Sequence[s
             F.col("_further").alias("_up"),
             F.col("_in").isNotNull().alias("_reached"),
         )
+        earlier = state
         state = materialize(doubled, climbing=F.count("_up"), reached=F.count_if("_reached"))
+        if earlier is not first:
+            earlier.folder.discard()
 
     totals = state.rows
     if state.figures["climbing"]:
