@@ -78,7 +78,8 @@ class Corpus:
     def with_finding(self, findings: DataFrame, name: str) -> DataFrame:
         """All rows of `docs`, with the third column of `findings` as `name`; null without one."""
         their_id, their_variant, value = [unused_name(self.docs, f"found_{n}") for n in range(3)]
-        theirs = findings.toDF(their_id, their_variant, value)
+        # Findings grow with the corpus, so they are never broadcast; and texts need no sorting.
+        theirs = findings.toDF(their_id, their_variant, value).hint("shuffle_hash")
         # Rows without an id match nothing, and are spread over all tasks by their text.
         our_id = F.coalesce(doc_id(), F.xxhash64(whole_text()))
         same = (our_id == F.col(their_id)) & (self.variant == F.col(their_variant))
