@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import Document, Writer, bag, frame, odd_corpus
+from varve.llm import links
 from varve.llm.near_dedup import NearDuplicates
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
@@ -27,7 +28,8 @@ def brute_force(rows: list[Document], length: int) -> Counter:
 
 
 @pytest.mark.parametrize(("length", "slice_documents"), [(5, 500), (4, 12)])
-def test_groups_are_those_of_brute_force(spark, length, slice_documents):
+def test_groups_are_those_of_brute_force(spark, monkeypatch, length, slice_documents):
+    monkeypatch.setattr(links, "_LINKS_PER_TASK", 20 * slice_documents)
     writer = Writer(length)
     base, chain = writer.text(120), [writer.text(100)]
     for _ in range(40):

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.graph import components
+from varve.sources.folder import Folder
+from varve.sources.scratch import materialize
 
 LINKS = "doc_id bigint, other bigint"
 
@@ -29,17 +31,22 @@ def stars(ids: np.ndarray, others: np.ndarray) -> dict[str, np.ndarray]:
     return {"doc_id": names[leaves], "other": names[root[leaves]]}
 
 
-def connected(links: DataFrame, count: int) -> DataFrame:
+def connected(links: DataFrame, count: int, scratch: Folder) -> DataFrame:
     """`doc_id` and `component`, the smallest id that it reaches, for all ids in `count` links.
 
-    Tasks first reduce bounded shares of the links to stars, which leaves few passes to do.
+    Tasks reduce bounded shares of the links to stars. Stars of different shares are then merged
+    by joins, for which that leaves few passes to do.
     """
 
     def contract(share: pa.Table) -> pa.Table:
-        return pa.table(stars(share["doc_id"].to_numpy(), share["other"].to_numpy()))
+        found = stars(share["doc_id"].to_numpy(), share["other"].to_numpy())
+        centres = np.unique(found["other"])
+        return pa.table({name: np.append(ids, centres) for name, ids in found.items()})
 
     shares = max(1, math.ceil(count / _LINKS_PER_TASK))
     dealt = links.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(shares)))
     reduced = dealt.groupBy("share").applyInArrow(contract, LINKS)
-    with_centres = reduced.select(F.explode(F.array("doc_id", "other")).alias("doc_id"), "other")
-    return components(with_centres, "doc_id", "other")
+    reduced = materialize(reduced, scratch).rows
+    if shares == 1:
+        return reduced.toDF("doc_id", "component")
+    return components(reduced, "doc_id", "other")

@@ -76,10 +76,12 @@ class NearDuplicates:
             classes = materialize(classes.select("first.*", "digest", "copies"), scratch).rows
             copied = classes.where(F.col("copies") > 1).select("digest", "doc_id")
             copies = splittable_join(linkable, copied.toDF("digest", "other"), ["digest"], "inner")
+            copies = copies.where(F.col("doc_id") != F.col("other")).select("doc_id", "other")
 
             links = self._confirmed(self._neighbourhoods(corpus, classes, scratch), scratch)
-            links = materialize(links.union(copies.select("doc_id", "other").distinct()), scratch)
-            labelled = splittable_join(sets.rows, connected(links.rows, links.count), ["doc_id"])
+            links = materialize(links.union(copies), scratch)
+            components = connected(links.rows, links.count, scratch)
+            labelled = splittable_join(sets.rows, components, ["doc_id"])
             component = F.coalesce("component", "doc_id")
             kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
             result = labelled.select(*DOCUMENT, "n_shingles", component.alias("component_id"), kept)
@@ -104,9 +106,10 @@ class NearDuplicates:
         return corpus.texts().mapInArrow(describe, f"doc_id bigint, variant int, {columns}")
 
     def _neighbourhoods(self, corpus: Corpus, classes: DataFrame, scratch: Folder) -> Stored:
-        """The `text` of each representative with candidates, its `hood`, and the hood's `slices`."""
+        """Each representative that has candidates, with `text`, `hood` and the hood's `slices`."""
         found = materialize(self.forest.candidates(classes, self.percent), scratch)
-        hoods = connected(self.forest.across_partitions(found.rows, self.percent), found.count)
+        candidates = self.forest.across_partitions(found.rows, self.percent)
+        hoods = connected(candidates, found.count, scratch)
         load = F.greatest(F.col("n_shingles") / 1_000, F.lit(1)) / self.slice_documents
         members = classes.select(*DOCUMENT, "n_shingles", load.alias("load")).join(hoods, "doc_id")
         slices = F.least(F.ceil(F.sum("load")), F.count("*")).alias("slices")
@@ -124,14 +127,16 @@ class NearDuplicates:
         if not members.figures["cut"]:
             return links
         links = materialize(links, scratch)
-        return links.rows.union(self._links_of_strays(members.rows.where(_is_cut()), links, scratch))
+        of_strays = self._links_of_strays(members.rows.where(_is_cut()), links, scratch)
+        return links.rows.union(of_strays)
 
     def _links_of_strays(self, members: DataFrame, known: Stored, scratch: Folder) -> DataFrame:
         """Compare the members outside their hood's largest component with the whole hood."""
         sizes = members.select(*DOCUMENT, "hood", "n_shingles", "load")
         sizes = sizes.join(self._private_shingles(members), list(DOCUMENT), "left").fillna(0)
-        sizes = sizes.join(connected(known.rows, known.count), "doc_id", "left")
-        sizes = materialize(sizes.withColumn("component", F.coalesce("component", "doc_id")), scratch)
+        sizes = sizes.join(connected(known.rows, known.count, scratch), "doc_id", "left")
+        sizes = sizes.withColumn("component", F.coalesce("component", "doc_id"))
+        sizes = materialize(sizes, scratch)
         parts = sizes.rows.groupBy("hood", "component").agg(F.sum("load"), F.min("private"))
         hoods = parts.toDF("hood", "component", "load", "private").groupBy("hood").agg(
             F.max(F.struct("load", "component"))["component"].alias("core"),
