@@ -101,7 +101,8 @@ class Folder:
         if self.path not in Folder._made_here:
             return False
         if not name:
-            Folder._made_here.remove(self.path)
+            inside = [path for path in list(Folder._made_here) if path.startswith(f"{self.path}/")]
+            Folder._made_here.difference_update([self.path, *inside])
         return self._fs.delete(self._at(name), True)
 
     def discard_at_exit(self) -> None:

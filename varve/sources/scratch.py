@@ -22,18 +22,18 @@ from varve.sources.folder import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_application_paths: dict[str, str] = {}
+_application_paths: dict[tuple[str, str], str] = {}
 _scope_path: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder of the present scope, inside the one that the cluster names for checkpoints."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_paths:
-        folder = Folder(spark, _checkpoint_path(spark)).new_scratch("varve")
+    place = spark.sparkContext.applicationId, _checkpoint_path(spark)
+    if place not in _application_paths:
+        folder = Folder(spark, place[1]).new_scratch("varve")
         folder.discard_at_exit()
-        _application_paths[application] = folder.path
-    return Folder(spark, _scope_path.get() or _application_paths[application])
+        _application_paths[place] = folder.path
+    return Folder(spark, _scope_path.get() or _application_paths[place])
 
 
 def _checkpoint_path(spark: SparkSession) -> str:
