@@ -80,14 +80,33 @@ def remove_repeated_bytes(
         shared = materialize(inquiry.run(corpus.ranked()), scratch, size=size)
         segments = (shared.figures["size"] or 0) / _SEGMENT.itemsize
         shards = bucket_count(spark, segments, _SEGMENTS_PER_SHARD * 50 // min_length)
-        suspects = corpus.texts().join(shared.rows, list(DOCUMENT)).sortWithinPartitions(*DOCUMENT)
-        found = materialize(_RepeatedWindows(shape, shards, hot_anchor).run(suspects))
+        # Storing the excerpts frees the shuffle of the whole texts before that of the segments.
+        excerpts = materialize(_excerpts(corpus, shared.rows, shape), scratch).rows
+        shared.folder.discard()
+        inquiry = _RepeatedWindows(shape, shards, hot_anchor)
+        found = materialize(inquiry.run(excerpts.sortWithinPartitions(*DOCUMENT)))
     spans = F.coalesce("removed_spans", F.array().cast(SPANS_TYPE))
     kept = without_spans(whole_text(), spans).cast("binary")
     marked = corpus.with_finding(found.rows, "removed_spans")
     return marked.withColumns({"removed_spans": spans, "kept_bytes": kept})
 
 
+def _excerpts(corpus: Corpus, shared: DataFrame, shape: _Shape) -> DataFrame:
+    """The `shared` segments of each document, with a `text` of only the bytes that they cover."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in small_batches(batches, MEGABYTE):
+            data, lengths = arrays.from_binary(batch["text"], np.uint8)
+            segments, counts = arrays.from_binary(batch["segments"], _SEGMENT)
+            ends, fresh = shape.reach(segments, counts)
+            starts = np.repeat(arrays.offsets(lengths)[:-1], counts) + ends - fresh
+            text = arrays.to_binary(data[arrays.ranges(starts, fresh)], arrays.sums(fresh, counts))
+            yield batch.drop_columns("text").append_column("text", text)
+
+    suspects = corpus.texts().join(shared.hint("shuffle_hash"), list(DOCUMENT))
+    return suspects.mapInArrow(cut, f"{_SharedAnchors.report}, text binary")
+
+
 @dataclass(frozen=True)
 class _Shape:
     """The sizes that follow from the length of a window."""
@@ -123,6 +142,13 @@ class _Shape:
             covered += step
         return smallest
 
+    def reach(self, segments: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of a document's segments ends, and how many bytes it adds to those before."""
+        ends = segments["start"] + segments["windows"] + (self.window - 1)
+        covered = np.roll(ends, 1)
+        covered[arrays.offsets(counts)[:-1]] = 0
+        return ends, ends - np.maximum(segments["start"], covered)
+
     def contents(self, data: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """Segments of `data`, which is padded by `width`, as byte strings of that width."""
         contents = arrays.overlapping(data, f"S{self.width}")[starts]
@@ -230,10 +256,11 @@ class _RepeatedWindows(Inquiry):
         """A segment that the task has sent for an earlier document isn't sent again."""
         shape, seen_before = self.shape, SeenBefore(self.question["content"])
         for batch in small_batches(batches, MEGABYTE):
-            data, lengths = arrays.from_binary(batch["text"], np.uint8)
+            data, _ = arrays.from_binary(batch["text"], np.uint8)
             data = np.append(data, np.zeros(shape.width, np.uint8))
             segments, counts = arrays.from_binary(batch["segments"], _SEGMENT)
-            origins = np.repeat(arrays.offsets(lengths)[:-1], counts)
+            ends, fresh = shape.reach(segments, counts)
+            origins = arrays.offsets(fresh)[1:] - ends
 
             pieces = np.where(segments["weight"] > self.hot_anchor, segments["windows"], 1)
             segments, origins = np.repeat(segments, pieces), np.repeat(origins, pieces)
