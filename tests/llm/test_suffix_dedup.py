@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import Document, bag, frame, odd_corpus
+from tests.llm.support import Document, Writer, bag, frame, odd_corpus
 from varve.llm.suffix_dedup import remove_repeated_bytes
 from varve.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 
@@ -53,6 +53,14 @@ def test_removes_what_brute_force_removes(spark, length, hot_anchor):
     assert bag(cleaned, "variant", "found_2") == {("mine", "mine"): len(rows)}
 
 
+def test_a_passage_that_a_document_repeats_is_judged_at_each_place(spark):
+    passage = Writer(1).text(60)
+    rows = [(1, passage[40:160]), (2, f"{passage} | {passage} / {passage}"), (3, passage * 2)]
+    for hot_anchor in (1, 1_000):
+        cleaned = remove_repeated_bytes(frame(spark, rows), hot_anchor=hot_anchor)
+        assert bag(cleaned, "doc_id", "removed_spans", "kept_bytes") == brute_force(rows, 50)
+
+
 def test_a_long_run_of_one_byte_goes_whole(spark):
     rows = [(1, "a" * 50), (2, "b" + "a" * 2_000_000 + "c")]
     cleaned = remove_repeated_bytes(frame(spark, rows))

@@ -75,9 +75,12 @@ class SeenBefore:
     def __init__(self, dtype: np.dtype, slots: int = 1 << 18):
         self._keys = np.zeros(slots, dtype)
         self._ranks = np.full(slots, np.iinfo(np.int64).max)
+        self._passed = 0
 
-    def __call__(self, keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """Which of the keys, given by ascending rank, are known to occur at a lower rank."""
+    def __call__(self, keys: np.ndarray, ranks: np.ndarray | None = None) -> np.ndarray:
+        """Which keys are known to have come earlier or, given ascending `ranks`, at a lower one."""
+        ranks = self._passed + np.arange(len(keys)) if ranks is None else ranks
+        self._passed += len(keys)
         slots = (byte_hashes(keys) % len(self._keys)).astype(np.int64)
 
         def known() -> np.ndarray:

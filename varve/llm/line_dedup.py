@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,7 +83,7 @@ def _line_sets(corpus: Corpus, rarity: np.ndarray, similarity: Jaccard) -> DataF
     levels = corpus.docs.sparkSession.sparkContext.broadcast(rarity)
 
     def describe(batches: Batches) -> Batches:
-        seen_before, serial = SeenBefore(arrays.DIGEST, 1 << 16), 0
+        seen_before = SeenBefore(arrays.DIGEST, 1 << 16)
         for batch in small_batches(each_document_once(batches), MEGABYTE // 2):
             words = Words.of(lower_case(batch["text"]))
             hashes, (counts, lines_per_text) = words.hashes(), words.lines()
@@ -99,10 +98,9 @@ def _line_sets(corpus: Corpus, rarity: np.ndarray, similarity: Jaccard) -> DataF
                     "place": owner["variant"].astype(np.int64) << 32 | numbers,
                     **summarise(tokens, sizes, similarity),
                     "digest": arrays.to_binary(digests),
-                    "copy": seen_before(digests, serial + np.arange(len(sizes))),
+                    "copy": seen_before(digests),
                 }
             )
-            serial += len(sizes)
 
     lines = corpus.ranked().mapInArrow(describe, f"{SETS}, digest binary, copy boolean")
     # Copies that their own task has recognised are scattered, so a frequent line is no hot key.

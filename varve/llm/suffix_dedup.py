@@ -53,7 +53,17 @@ _SEGMENT = np.dtype(
         ("doc_id", "i8"),
     ]
 )
-_SPAN = np.dtype([("start", "i4"), ("end", "i4"), ("variant", "i4"), ("doc_id", "i8")])
+# `origin` is the start of the span's segment or, if it `follows` an equal one, of that.
+_SPAN = np.dtype(
+    [
+        ("start", "i4"),
+        ("end", "i4"),
+        ("origin", "i4"),
+        ("follows", "?"),
+        ("variant", "i4"),
+        ("doc_id", "i8"),
+    ]
+)
 
 
 def remove_repeated_bytes(
@@ -253,33 +263,46 @@ class _RepeatedWindows(Inquiry):
         return np.dtype([("content", f"S{self.shape.width}"), ("span", _SPAN)])
 
     def ask(self, batches: Batches) -> Iterator[Asked]:
-        """A segment that the task has sent for an earlier document isn't sent again."""
+        """What the task has sent for an earlier document, or for the same, isn't sent again."""
         shape, seen_before = self.shape, SeenBefore(self.question["content"])
         for batch in small_batches(batches, MEGABYTE):
             data, _ = arrays.from_binary(batch["text"], np.uint8)
             data = np.append(data, np.zeros(shape.width, np.uint8))
             segments, counts = arrays.from_binary(batch["segments"], _SEGMENT)
             ends, fresh = shape.reach(segments, counts)
-            origins = arrays.offsets(fresh)[1:] - ends
-
-            pieces = np.where(segments["weight"] > self.hot_anchor, segments["windows"], 1)
-            segments, origins = np.repeat(segments, pieces), np.repeat(origins, pieces)
-            hot = segments["weight"] > self.hot_anchor
-            starts = segments["start"] + arrays.ranges(0, pieces)
-            windows = np.where(hot, 1, segments["windows"])
-            contents = shape.contents(data, origins + starts, windows)
+            places = arrays.offsets(fresh)[1:] - ends + segments["start"]
+            contents = shape.contents(data, places, segments["windows"])
+            leaders = _first_equal(contents, arrays.owners(counts))
             spans = arrays.records(
                 _SPAN,
-                len(starts),
-                start=starts,
-                end=starts + windows + (shape.window - 1),
-                **{name: segments[name] for name in DOCUMENT},
+                len(segments),
+                end=ends,
+                origin=segments["start"][leaders],
+                follows=leaders != np.arange(len(leaders)),
+                **{name: segments[name] for name in (*DOCUMENT, "start")},
             )
-            asks = ~seen_before(contents, spans["doc_id"])
-            contents, asking = contents[asks], spans.compress(asks)
-            routes = np.where(hot[asks], arrays.byte_hashes(contents), segments["anchor"][asks])
-            questions = arrays.records(self.question, len(asking), content=contents, span=asking)
-            yield Asked(questions, routes % self.shards, spans.compress(~asks))
+            asks = ~(spans["follows"] | seen_before(contents, spans["doc_id"]))
+            hot = asks & (segments["weight"] > self.hot_anchor)
+            whole = asks & ~hot
+            windows = self._single_windows(data, places[hot], spans[hot])
+            known = seen_before(windows["content"], windows["span"]["doc_id"])
+
+            questions = self._questions(contents[whole], spans[whole]), windows[~known]
+            routes = segments["anchor"][whole], arrays.byte_hashes(questions[1]["content"])
+            settled = np.concatenate([spans[~asks], windows["span"][known]])
+            yield Asked(np.concatenate(questions), np.concatenate(routes) % self.shards, settled)
+
+    def _questions(self, contents: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        return arrays.records(self.question, len(spans), content=contents, span=spans)
+
+    def _single_windows(self, data: np.ndarray, at: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """A question for each window of the segments that lie `at` some places of `data`."""
+        windows = spans["end"] - spans["start"] - (self.shape.window - 1)
+        steps, spans = arrays.ranges(0, windows), np.repeat(spans, windows)
+        spans["start"] += steps
+        spans["end"] = spans["start"] + self.shape.window
+        contents = self.shape.contents(data, np.repeat(at, windows) + steps, np.ones_like(steps))
+        return self._questions(contents, spans)
 
     def judge(self, questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         spans = questions["span"]
@@ -316,8 +339,28 @@ class _RepeatedWindows(Inquiry):
         return id_at[suffixes]
 
     def conclude(self, answers: np.ndarray) -> pa.RecordBatch:
-        spans = in_text_order(answers)
+        spans = in_text_order(_with_followers_answered(answers))
         document = np.cumsum(arrays.changes(spans["doc_id"], spans["variant"])) << 32
         reached = np.maximum.accumulate(document + spans["end"])
         firsts, counts = arrays.runs(document + spans["start"] > np.append(0, reached[:-1]))
         return span_rows(spans.take(firsts), arrays.sums(spans["end"], counts, np.maximum))
+
+
+def _first_equal(contents: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """For each content, the index of the first equal one in its document."""
+    keys = arrays.byte_hashes(contents) + arrays.mix(documents)
+    _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+    firsts = firsts[groups]
+    return np.where(contents[firsts] == contents, firsts, np.arange(len(keys)))
+
+
+def _with_followers_answered(answers: np.ndarray) -> np.ndarray:
+    """Give each segment that follows another the repeated part of that one, if it has any."""
+    keys = [answers[name] for name in ("origin", "variant", "doc_id")]
+    order = np.lexsort([answers["start"], answers["follows"], *keys])
+    spans, (firsts, counts) = answers[order], arrays.runs(arrays.changes(*(k[order] for k in keys)))
+    ends = arrays.sums(spans["end"] * ~spans["follows"], counts, np.maximum)
+    shifts = (spans["start"] - spans["origin"]) * spans["follows"]
+    spans["start"] = np.repeat(spans["start"][firsts], counts) + shifts
+    spans["end"] = np.repeat(ends, counts) + shifts
+    return spans[np.repeat(ends > 0, counts)]

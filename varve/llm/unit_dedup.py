@@ -87,7 +87,7 @@ class _RepeatedUnits(Inquiry):
         seen_before = SeenBefore(arrays.DIGEST)
         for batch in small_batches(batches, 2 * MEGABYTE):
             digests, places = self._units(batch)
-            repeat = seen_before(digests, places["doc_id"])
+            repeat = seen_before(digests)
             digests, unsettled = digests[~repeat], places.compress(~repeat)
             questions = arrays.records(self.question, len(digests), digest=digests, place=unsettled)
             buckets = arrays.byte_hashes(digests) % self.buckets
