@@ -71,7 +71,7 @@ class Segmenter:
 
     def __init__(self, model: PieceModel, remembered_pairs: int = 500_000):
         entries = enumerate(zip(model.pieces, model.scores, model.kinds))
-        normal = {text: (number, score) for number, (text, score, kind) in entries if kind == NORMAL}
+        normal = {text: (n, score) for n, (text, score, kind) in entries if kind == NORMAL}
         self._model, self._automaton = model, Automaton(normal)
         self._scores = {piece: score for piece, (_, score) in normal.items()}
         self._letters = {piece for piece in normal if len(piece) == 1}
@@ -84,43 +84,45 @@ class Segmenter:
         automaton, letters, may_follow = self._automaton, self._letters, self._may_follow
         moves, fallbacks, outputs = automaton.moves, automaton.fallbacks, automaton.outputs
         by_merging, state = self._model.by_merging, 0
-        best = [(0.0, _NO_PIECE, 0)]
+        # For each prefix of the text, the last piece of its best path, and the path's score.
+        pieces, lengths, totals = [_NO_PIECE], [0], [0.0]
         for letter in text:
             while (following := moves[state].get(letter)) is None and state:
                 state = fallbacks[state]
             state = following or 0
-            arc, top = outputs[state], None
+            arc, top = outputs[state], -math.inf
             if letter not in letters:
                 # Numbers beyond the vocabulary stand for characters without a piece.
                 arc = (len(self._model.pieces) + ord(letter), 1, self._unknown_score, arc)
             while arc:
                 piece, length, score, arc = arc
-                total, previous, _ = best[-length]
                 if by_merging:
-                    if may_follow[previous << 32 | piece]:
-                        top = (total + score, piece, length)
+                    if may_follow[pieces[-length] << 32 | piece]:
                         break
-                elif top is None or total + score > top[0]:
-                    top = (total + score, piece, length)
-            best.append(top)
+                elif totals[-length] + score > top:
+                    top, best = totals[-length] + score, (piece, length)
+            else:
+                piece, length = best
+                totals.append(top)
+            pieces.append(piece)
+            lengths.append(length)
 
         path, end = [], len(text)
         while end:
-            _, piece, length = best[end]
-            path.append(piece)
-            end -= length
+            path.append(pieces[end])
+            end -= lengths[end]
         path.reverse()
         return array("i", path if letters.issuperset(text) else self._spelled(path)).tobytes()
 
     def _spelled(self, path: list[int]) -> list[int]:
-        """Give characters without a piece as bytes, or each run of them as the unknown piece."""
+        """Give characters without a piece as bytes, or else as the unknown piece."""
         ids = []
         for piece in path:
             if piece < len(self._model.pieces):
                 ids.append(piece)
             elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in self._text_of(piece).encode())
-            elif ids[-1:] != [self._unknown_id]:
+            else:
                 ids.append(self._unknown_id)
         return ids
 

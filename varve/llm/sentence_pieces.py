@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from varve.llm.texts import MEGABYTE, small_batches
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
+_CONTINUATION_BITS = 0b10
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -74,7 +75,11 @@ def _per_worker(spark: SparkSession, model: PieceModel) -> Callable[[], _Codec]:
 
 @dataclass
 class _Codec:
-    """Encodes and decodes batches. Unless pieces span words, each word is segmented only once."""
+    """Encodes and decodes batches.
+
+    A text falls into words between any two characters that no piece holds side by side. Words
+    don't affect each other, so each is segmented only once.
+    """
 
     model: PieceModel
 
@@ -87,8 +92,13 @@ class _Codec:
         return Memo(self._segmenter, _REMEMBERED_WORDS)
 
     @cached_property
-    def _pieces_span_words(self) -> bool:
-        return any(re.search("[^ ] ", piece) for piece in self.model.pieces)
+    def _separate(self) -> np.ndarray:
+        """For each two bytes, read as one integer, whether a new word begins with the second."""
+        separate = np.arange(1 << 16) >> 14 != _CONTINUATION_BITS
+        for piece, kind in zip(self.model.pieces, self.model.kinds):
+            for first, second in pairwise(piece.encode() if kind == NORMAL else b""):
+                separate[second << 8 | first] = False
+        return separate
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -102,9 +112,8 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, lengths = arrays.from_binary(self._normalised(texts), np.uint8)
-        bounds, opens = arrays.offsets(lengths), np.zeros(len(data), bool)
-        if not self._pieces_span_words:
-            opens[1:] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        bounds, pairs = arrays.offsets(lengths), arrays.overlapping(np.insert(data, 0, 0), "<u2")
+        opens = self._separate.take(pairs)
         opens[bounds[:-1][lengths > 0]] = True
         starts, sizes = arrays.runs(opens)
         words = pc.dictionary_encode(arrays.to_binary(data, sizes).view(pa.string()))
@@ -114,8 +123,14 @@ class _Codec:
             known[word] if len(word) <= _LONGEST_REMEMBERED else segment(word)
             for word in words.dictionary.to_numpy(zero_copy_only=False)
         ]
-        ids, counts = arrays.from_binary(pa.array(encoded, pa.binary()).take(words.indices), np.int32)
-        return pa.ListArray.from_arrays(arrays.offsets(counts)[np.searchsorted(starts, bounds)], ids)
+        in_order = pa.array(encoded, pa.binary()).take(words.indices)
+        ids, counts = arrays.from_binary(in_order, np.int32)
+        bounds = arrays.offsets(counts)[np.searchsorted(starts, bounds)]
+        # A run of unknown characters is a single piece.
+        unknown = np.flatnonzero(ids == self.model.kinds.index(UNKNOWN))
+        surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
+        bounds -= np.searchsorted(surplus, bounds)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, surplus))
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
         if self.model.squeeze_spaces:
