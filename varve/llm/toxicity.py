@@ -46,7 +46,7 @@ class Training:
     dimensions: int = 8
     epochs: int = 300
     learning_rate: float = 0.05
-    weight_decay: float = 2e-5
+    weight_decay: float = 1e-4
     seed: int = 0
 
 
@@ -90,14 +90,20 @@ class ToxicityModel:
         texts, (ngrams, rows) = arrays.owners(counts), np.unique(found, return_inverse=True)
         # Other n-grams have come along only because they share a cell with a telling one.
         holders = np.bincount(2 * rows + toxic[texts], minlength=2 * len(ngrams)).reshape(-1, 2)
-        ngrams = ngrams[_evidence(holders.T, shares) > 0]
+        evidence = _evidence(holders.T, shares)
+        ngrams, trust = ngrams[evidence > 0], evidence[evidence > 0] / evidence.max(initial=0)
+        # Scaling an n-gram down makes a large vector cost more, so chance finds stay harmless.
         known = _Bags.of(texts, found, rates, ngrams)
-        return cls(ngrams, *_descend(known, toxic, len(ngrams), training))
+        known = known._replace(rates=known.rates * trust[known.columns])
+        embeddings, weights, bias = _descend(known, toxic, len(ngrams), training)
+        return cls(ngrams, embeddings * trust[:, None], weights, bias)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability that a row's whole `text` is toxic, replacing any column `name`.
 
-        A null or empty text scores as one without any telling n-gram does.
+        A null or empty text scores as one without any telling n-gram does. Each row is scored by
+        its text alone, however long, so repeated rows score alike and other columns pass through.
+        An empty table stays empty.
         """
         ngrams, effects, bias = self.ngrams, self.embeddings @ self.weights, self.bias
 
