@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import CLASHING, Writer, bag, odd_corpus
+from tests.support import side_by_side
 from varve.llm import jobs
 from varve.sources.scratch import materialize
 
@@ -44,12 +45,29 @@ def test_a_job_gives_what_its_sql_gives(spark, medium_lake, job):
     assert bag(result, "*") == Counter(expected.fetchall())
 
 
-@pytest.mark.parametrize("job", [*STATED, *UNSTATED])
-def test_empty_tables_give_no_rows(spark, small_lake, tmp_path, job):
+@pytest.fixture(scope="module")
+def ids_returned(request, spark, small_lake, tmp_path_factory):
+    folders = {corpus: tmp_path_factory.mktemp(corpus) for corpus in ("empty", "broken")}
+    # Made up: texts that aren't UTF-8, among nulls in every column.
+    texts = pa.array([b"caf\xe9 \xff " * 20, b"caf\xe9 \xff " * 20, b"\xe2\x82", None])
+    broken = {"doc_id": [1, None, 3, 4], "text": texts.view(pa.string())}
     for table in TABLES:
         schema = pq.read_schema(f"{small_lake}/{table}.parquet")
-        pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
-    assert job(spark, str(tmp_path)).collect() == []
+        rows = pa.table([broken.get(f.name, pa.nulls(4, f.type)) for f in schema], schema=schema)
+        pq.write_table(rows, folders["broken"] / f"{table}.parquet")
+        pq.write_table(schema.empty_table(), folders["empty"] / f"{table}.parquet")
+
+    def run(job, corpus: str) -> Counter:
+        return Counter(job(spark, str(folders[corpus])).toArrow()[0].to_pylist())
+
+    yield from side_by_side(request, run, "job", "corpus")
+
+
+@pytest.mark.parametrize("job", [*STATED, *UNSTATED])
+@pytest.mark.parametrize("corpus", ["empty", "broken"])
+def test_empty_and_broken_tables_give_a_row_per_document(ids_returned, job, corpus):
+    has_rows = corpus == "broken" and job is not jobs.nearest_vectors
+    assert ids_returned[job, corpus].result() == Counter([1, None, 3, 4] if has_rows else [])
 
 
 def test_held_out_labels_are_predicted_well(spark, medium_lake):

@@ -23,7 +23,8 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 128, **carried: Column
 
     Of equal texts, the row with the largest id stays. A null text equals the empty one. Repeated
     rows all count towards `group_size` and share their `kept`. A row without an id stays only if
-    no equal text has one. Other columns are ignored.
+    no equal text has one. Texts of any length are compared whole, an empty table gives an empty
+    result, and other columns are ignored.
     """
     text = F.col("text")
     values = [value.alias(name) for name, value in carried.items()]

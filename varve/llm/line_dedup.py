@@ -41,6 +41,7 @@ def remove_similar_lines(
     Every row comes back with the remaining lines as `text`, and with the numbers of the others,
     from 0, as `name`; a column of that name is replaced. Null texts, blank lines and rows
     without an id stay as they are. Repeated rows count as one document, and get the same result.
+    Lines of any length are compared whole, other columns pass through, and no rows give no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")

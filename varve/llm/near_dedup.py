@@ -52,7 +52,8 @@ class NearDuplicates:
 
         `component_id` is the smallest id that links lead to, and that document is `kept`. A null
         or blank text has no shingles and no links. Rows with one id are one node of the graph. A
-        row without an id has no links and no component, and is kept. Other columns are ignored.
+        row without an id has no links and no component, and is kept. Texts of any length count
+        whole, an empty table gives an empty result, and other columns are ignored.
         """
         return self._grouped(Corpus.of(docs)).drop("variant")
 

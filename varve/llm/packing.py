@@ -45,8 +45,8 @@ def pack_documents(
     more pieces than there would be bins forces emptier bins.
 
     A null source or cluster conflicts with nothing. A null or blank text gives one piece with no
-    words and no bin. Repeated rows and rows without an id are packed like any others. Other
-    columns are ignored.
+    words and no bin. Repeated rows and rows without an id are packed like any others, and of equal
+    pieces the smaller id is placed first. No rows give no rows, and other columns are ignored.
     """
     rows = _numbered(docs, source, cluster, whole_text().alias("text"))
 

@@ -75,7 +75,9 @@ class PiiDetector:
 
         A span has `kind`, `start` and `end` in code points, its `probability`, and `certain` if a
         strict pattern found it. Certain spans of different kinds may overlap; the others overlap
-        nothing. They are ordered by start and kind. A null or empty text has none.
+        nothing. They are ordered by start and kind. A null or empty text has none. Each row is
+        scanned by itself, however long, so repeated rows get the same spans and other columns pass
+        through. An empty table stays empty.
         """
         return docs.withColumn(name, self._column(valid_text(), _FINDINGS, lambda _, spans: spans))
 

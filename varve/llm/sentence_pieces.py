@@ -30,7 +30,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     They do unless the model squeezes spaces or lacks a character, or the text holds U+2581,
     which SentencePiece reads as a space. A null text is empty and has no ids. Each row is encoded
-    by itself, so null or repeated ids don't matter. Other columns are ignored.
+    by itself, whole however long, so null or repeated ids don't matter. An empty table gives an
+    empty result, and other columns are ignored.
     """
     codec = _per_worker(docs.sparkSession, model)
 

@@ -78,7 +78,8 @@ def remove_repeated_bytes(
     Every row comes back with `removed_spans`, the maximal removed byte ranges, and `kept_bytes`,
     which is binary as a cut may fall inside a character; columns of these names are replaced.
     A null text is empty. A row without an id neither loses bytes nor makes others lose any, and
-    rows with the same id take none from each other.
+    rows with the same id take none from each other. Texts of any length are read whole, other
+    columns pass through, and an empty table gives an empty result.
     """
     if not PERIOD <= min_length <= 1_000:
         raise ValueError(f"min_length must be between {PERIOD} and 1000")

@@ -49,7 +49,8 @@ def top_k(
 
     Ties go to the smaller `vec_id`. Rows with the query's own id are no candidates; all others
     are, even those that share no term with it. A repeated query is answered once, and a repeated
-    candidate takes a rank for each of its rows. A score beyond 64 bits is clipped.
+    candidate takes a rank for each of its rows. A score beyond 64 bits is clipped. If either
+    side is empty so is the result, and other columns are ignored.
     """
 
     def dealt(rows: DataFrame, size: int) -> tuple[Column, Column]:

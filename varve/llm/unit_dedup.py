@@ -60,6 +60,7 @@ def remove_repeated_units(
     Every row comes back with its `text` cut and with `removed_spans`, the removed ranges of the
     original's UTF-8 bytes; a column of that name is replaced. Null and blank texts and rows
     without an id stay as they are. Repeated rows count as one document, and get the same result.
+    Texts of any length are read whole, other columns pass through, and no rows give no rows.
     """
     if unit not in UNITS:
         raise ValueError(f"unit must be one of {UNITS}, not {unit!r}")
