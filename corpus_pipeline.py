@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder. All but the last
-return rows with the columns of `docs`, whatever else they are called. Every stage reads texts whole,
-gives no rows for no rows, and keeps rows with a null id or a null or blank text. Repeated rows
+return rows with the columns of `docs`, whatever those are called. Every stage reads texts whole,
+gives no rows for no rows, and drops no row for a null id or a null or blank text. Repeated rows
 pass until the near duplicates are dropped, which leaves one for each id. Ties go to the smaller id.
 """
 
