@@ -138,16 +138,17 @@ class NearDuplicates:
         sizes = sizes.join(connected(known.rows, known.count, scratch), "doc_id", "left")
         sizes = sizes.withColumn("component", F.coalesce("component", "doc_id"))
         sizes = materialize(sizes, scratch)
-        parts = sizes.rows.groupBy("hood", "component").agg(F.sum("load"), F.min("private"))
-        hoods = parts.toDF("hood", "component", "load", "private").groupBy("hood").agg(
-            F.max(F.struct("load", "component"))["component"].alias("core"),
-            F.min("private").alias("least_private"),
-        )
-        # Private shingles count towards the union of two sets, but never towards what they share.
         size, private = F.col("n_shingles"), F.col("private")
-        hopeful = splittable_join(sizes.rows, hoods, ["hood"]).where(
-            100 * (size - private) >= self.percent * (size + F.col("least_private"))
+        least = F.min(size).alias("least_size"), F.min(private).alias("least_private")
+        parts = sizes.rows.groupBy("hood", "component").agg(F.sum("load").alias("load"), *least)
+        hoods = parts.groupBy("hood").agg(
+            F.max(F.struct("load", "component"))["component"].alias("core"),
+            *[F.min(name).alias(name) for name in ("least_size", "least_private")],
         )
+        # A set can share only what isn't private, and any partner adds so much to their union.
+        added = F.greatest(F.col("least_private"), F.col("least_size") - (size - private))
+        can_link = 100 * (size - private) >= self.percent * (size + added)
+        hopeful = splittable_join(sizes.rows, hoods, ["hood"]).where(can_link)
         stray = (F.col("component") != F.col("core")).alias("stray")
         hopeful = with_component_totals(
             hopeful.select(*DOCUMENT, "load", stray, F.col("hood").alias("component")),
