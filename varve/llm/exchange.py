@@ -10,7 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from varve.llm.arrays import byte_hashes, changes, from_binary, records, runs, to_binary
 from varve.llm.corpus import DOCUMENT, each_document_once
@@ -28,6 +29,12 @@ def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
     return max(math.ceil(amount / per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def by_bucket(blocks: DataFrame, tasks: int) -> GroupedData:
+    """Group by `bucket`, dealing buckets to tasks in turn. A hash would give some several."""
+    dealt = blocks.withColumn("task", F.pmod("bucket", F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("bucket", "task")
+
+
 def to_blocks(found: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """Rows of `BLOCKS`: the records of each bucket, in their present order."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
@@ -110,6 +117,7 @@ class Inquiry(ABC):
     back to a group of the batch's own, so both kinds of group have a bounded size.
     """
 
+    buckets: int
     question: np.dtype
     answer: np.dtype
     report: str
@@ -150,6 +158,6 @@ class Inquiry(ABC):
             return pa.table(self.conclude(from_binary(blocks["block"], self.answer)[0]))
 
         sent = documents.mapInArrow(send, f"{BLOCKS}, home bigint")
-        replies = sent.groupBy("bucket").applyInArrow(reply, BLOCKS)
+        replies = by_bucket(sent, self.buckets).applyInArrow(reply, BLOCKS)
         reports = replies.groupBy("bucket").applyInArrow(receive, self.report)
         return reports.dropDuplicates(list(DOCUMENT))

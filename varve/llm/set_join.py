@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from varve.llm import arrays
-from varve.llm.exchange import BLOCKS, Batches, bucket_count, count_cells, to_blocks
+from varve.llm.exchange import BLOCKS, Batches, bucket_count, by_bucket, count_cells, to_blocks
 
 SETS = "doc_id bigint, place bigint, size int, bitmap binary, prefix binary"
 PAIRS = "doc_id bigint, place bigint, earlier_id bigint, earlier_place bigint"
@@ -170,7 +170,7 @@ class PrefixIndex:
             if not complete and is_cut[key[0].as_py() % len(is_cut)]:
                 yield _pair_rows(tile, np.arange(len(tile)), None)
 
-        return postings.groupBy("bucket").applyInArrow(probe, PAIRS).distinct()
+        return by_bucket(postings, int(self._slices.sum())).applyInArrow(probe, PAIRS).distinct()
 
 
 def token_cells(tokens: np.ndarray, cells: int) -> np.ndarray:

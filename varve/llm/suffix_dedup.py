@@ -253,7 +253,7 @@ class _RepeatedWindows(Inquiry):
     """Finds the windows of segments that also occur under a smaller id."""
 
     shape: _Shape
-    shards: int
+    buckets: int
     hot_anchor: int
 
     answer = _SPAN
@@ -291,7 +291,7 @@ class _RepeatedWindows(Inquiry):
             questions = self._questions(contents[whole], spans[whole]), windows[~known]
             routes = segments["anchor"][whole], arrays.byte_hashes(questions[1]["content"])
             settled = np.concatenate([spans[~asks], windows["span"][known]])
-            yield Asked(np.concatenate(questions), np.concatenate(routes) % self.shards, settled)
+            yield Asked(np.concatenate(questions), np.concatenate(routes) % self.buckets, settled)
 
     def _questions(self, contents: np.ndarray, spans: np.ndarray) -> np.ndarray:
         return arrays.records(self.question, len(spans), content=contents, span=spans)
