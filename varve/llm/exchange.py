@@ -134,8 +134,8 @@ class Inquiry(ABC):
     def conclude(self, answers: np.ndarray) -> pa.RecordBatch:
         """A row of `report` for each document of a batch that the answers affect."""
 
-    def run(self, documents: DataFrame) -> DataFrame:
-        """The reports on `documents`, which are in order within each partition."""
+    def run(self, documents: DataFrame, ids_repeat: bool) -> DataFrame:
+        """The reports, at most one on each of `documents`, which are sorted within partitions."""
 
         def send(batches: Batches) -> Batches:
             first_home = TaskContext.get().partitionId() << 32
@@ -160,4 +160,4 @@ class Inquiry(ABC):
         sent = documents.mapInArrow(send, f"{BLOCKS}, home bigint")
         replies = by_bucket(sent, self.buckets).applyInArrow(reply, BLOCKS)
         reports = replies.groupBy("bucket").applyInArrow(receive, self.report)
-        return reports.dropDuplicates(list(DOCUMENT))
+        return reports.dropDuplicates(list(DOCUMENT)) if ids_repeat else reports

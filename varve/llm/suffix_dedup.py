@@ -88,14 +88,15 @@ def remove_repeated_bytes(
     with passing_scratch(spark, "segments") as scratch:
         inquiry = _SharedAnchors(shape, bucket_count(spark, anchors, _ANCHORS_PER_BUCKET))
         size = F.sum(F.octet_length("segments"))
-        shared = materialize(inquiry.run(corpus.ranked()), scratch, size=size)
+        shared = materialize(inquiry.run(corpus.ranked(), corpus.ids_repeat), scratch, size=size)
         segments = (shared.figures["size"] or 0) / _SEGMENT.itemsize
         shards = bucket_count(spark, segments, _SEGMENTS_PER_SHARD * 50 // min_length)
         # Storing the excerpts frees the shuffle of the whole texts before that of the segments.
         excerpts = materialize(_excerpts(corpus, shared.rows, shape), scratch).rows
         shared.folder.discard()
         inquiry = _RepeatedWindows(shape, shards, hot_anchor)
-        found = materialize(inquiry.run(excerpts.sortWithinPartitions(*DOCUMENT)))
+        in_order = excerpts.sortWithinPartitions(*DOCUMENT)
+        found = materialize(inquiry.run(in_order, corpus.ids_repeat))
     spans = F.coalesce("removed_spans", F.array().cast(SPANS_TYPE))
     kept = without_spans(whole_text(), spans).cast("binary")
     marked = corpus.with_finding(found.rows, "removed_spans")

@@ -66,7 +66,8 @@ def remove_repeated_units(
         raise ValueError(f"unit must be one of {UNITS}, not {unit!r}")
     corpus = Corpus.of(docs)
     buckets = bucket_count(docs.sparkSession, corpus.size(), _TEXT_PER_BUCKET)
-    found = _RepeatedUnits(unit, min_bytes, trivial_bytes, buckets).run(corpus.ranked())
+    inquiry = _RepeatedUnits(unit, min_bytes, trivial_bytes, buckets)
+    found = inquiry.run(corpus.ranked(), corpus.ids_repeat)
     marked = corpus.with_finding(materialize(found).rows, "removed_spans")
     spans = F.coalesce("removed_spans", F.array().cast(SPANS_TYPE))
     text = without_spans(F.col("text").cast("string"), spans)
