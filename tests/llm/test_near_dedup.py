@@ -6,7 +6,8 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import Document, Writer, bag, frame, odd_corpus
-from varve.llm import links
+from varve.llm import confirmation, links
+from varve.llm.confirmation import Confirmation
 from varve.llm.near_dedup import NearDuplicates
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
@@ -27,9 +28,12 @@ def brute_force(rows: list[Document], length: int) -> Counter:
     return Counter((n, len(own), min(groups[n]), n == min(groups[n])) for n, own in sets)
 
 
-@pytest.mark.parametrize(("length", "slice_documents"), [(5, 500), (4, 12)])
-def test_groups_are_those_of_brute_force(spark, monkeypatch, length, slice_documents):
+@pytest.mark.parametrize(
+    ("length", "slice_documents", "few_blocks"), [(5, 500, 32), (4, 12, 32), (3, 30, 0)]
+)
+def test_groups_are_those_of_brute_force(spark, monkeypatch, length, slice_documents, few_blocks):
     monkeypatch.setattr(links, "_LINKS_PER_TASK", 20 * slice_documents)
+    monkeypatch.setattr(confirmation, "_FEW_BLOCKS", few_blocks)
     writer = Writer(length)
     base, chain = writer.text(120), [writer.text(100)]
     for _ in range(40):
@@ -40,6 +44,25 @@ def test_groups_are_those_of_brute_force(spark, monkeypatch, length, slice_docum
     assert bag(found, *COLUMNS) == brute_force(rows, length)
 
 
+def test_crowds_whose_members_differ_from_each_other_take_linear_work(spark, monkeypatch):
+    def words(stem: object, count: int) -> str:
+        return " ".join(f"{stem}-{place}" for place in range(count))
+
+    def counting(self, members, tile, load):
+        loads.append(load)
+        return compare(self, members, tile, load)
+
+    loads, compare = [], Confirmation._links_in_tiles
+    monkeypatch.setattr(Confirmation, "_links_in_tiles", counting)
+    original, template = words("original", 100), words("template", 100)
+    like_only_the_original = [f"{original} {words(f'copy{n}', 14)}" for n in range(400)]
+    like_only_a_twin = [f"{template} {words(f'pair{n // 2}', 14)} {n}" for n in range(400)]
+    rows = Writer(1).numbered([original, *like_only_the_original, *like_only_a_twin])
+    found = NearDuplicates(slice_documents=10).groups(frame(spark, rows))
+    assert bag(found, *COLUMNS) == brute_force(rows, 5)
+    assert 10 * sum(loads) < 4 * len(rows)
+
+
 def test_finds_every_pair_at_the_threshold_and_none_below(spark):
     rows = []
     for pair in range(600):

@@ -2,37 +2,30 @@
 
 1. Documents with the same shingles are reduced to one representative.
 2. An LSH forest proposes candidates, which connect representatives into neighbourhoods.
-3. Each neighbourhood's texts meet in a task, where links are confirmed on the full sets. So no
-   link inside a neighbourhood is lost, however crowded it is.
-
-A neighbourhood too large for one task is cut into slices. Two different cuts connect nearly all
-of a true group of copies; the strays that remain are compared with every slice.
+3. `varve.llm.confirmation` finds the links within each neighbourhood on the full sets. So no link
+   inside a neighbourhood is lost, however crowded it is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.llm import arrays
-from varve.llm.corpus import DOCUMENT, Corpus, document_fields, unused_name
-from varve.llm.exchange import Batches, bucket_count
-from varve.llm.links import LINKS, connected, stars
+from varve.llm.confirmation import Confirmation
+from varve.llm.corpus import DOCUMENT, Corpus, unused_name
+from varve.llm.exchange import Batches
+from varve.llm.links import connected
 from varve.llm.minhash import Forest, shingle_sets
-from varve.llm.set_join import Jaccard
 from varve.llm.texts import MEGABYTE, small_batches
 from varve.operators.exclusion import KeySet
 from varve.operators.graph import with_component_totals
 from varve.operators.joins import splittable_join
 from varve.sources.folder import Folder
-from varve.sources.scratch import Stored, materialize, passing_scratch
-
-# Shingles in more sets of a tile than this are counted by a matrix product instead of in pairs.
-_FEW_SETS = 12
+from varve.sources.scratch import materialize, passing_scratch
 
 
 @dataclass(frozen=True)
@@ -79,7 +72,8 @@ class NearDuplicates:
             copies = splittable_join(linkable, copied.toDF("digest", "other"), ["digest"], "inner")
             copies = copies.where(F.col("doc_id") != F.col("other")).select("doc_id", "other")
 
-            links = self._confirmed(self._neighbourhoods(corpus, classes, scratch), scratch)
+            members = self._neighbourhoods(corpus, classes, scratch)
+            links = Confirmation(members, self.shingle_words, self.percent, scratch).links()
             links = materialize(links.union(copies), scratch)
             components = connected(links.rows, links.count, scratch)
             labelled = splittable_join(sets.rows, components, ["doc_id"])
@@ -106,8 +100,8 @@ class NearDuplicates:
         columns = "n_shingles bigint, digest binary, signature binary, sketch binary"
         return corpus.texts().mapInArrow(describe, f"doc_id bigint, variant int, {columns}")
 
-    def _neighbourhoods(self, corpus: Corpus, classes: DataFrame, scratch: Folder) -> Stored:
-        """Each representative that has candidates, with `text`, `hood` and the hood's `slices`."""
+    def _neighbourhoods(self, corpus: Corpus, classes: DataFrame, scratch: Folder) -> DataFrame:
+        """Each representative that has candidates, with the columns that `Confirmation` takes."""
         found = materialize(self.forest.candidates(classes, self.percent), scratch)
         candidates = self.forest.across_partitions(found.rows, self.percent)
         hoods = connected(candidates, found.count, scratch)
@@ -117,128 +111,4 @@ class NearDuplicates:
         members = materialize(with_component_totals(members, slices), scratch)
         wanted = KeySet(members.rows.select(*DOCUMENT), DOCUMENT, members.count)
         texts = wanted.matching(corpus.texts()).dropDuplicates(list(DOCUMENT))
-        with_texts = texts.join(members.rows.withColumnRenamed("component", "hood"), list(DOCUMENT))
-        return materialize(with_texts, scratch, load=F.sum("load"), cut=F.count_if(_is_cut()))
-
-    def _confirmed(self, members: Stored, scratch: Folder) -> DataFrame:
-        cuts = F.when(_is_cut(), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-        sliced = members.rows.withColumn("cut", F.explode(cuts))
-        tile = F.xxhash64("hood", "cut", _dealt("slices", "cut"))
-        links = self._links_in_tiles(sliced, tile, 2 * (members.figures["load"] or 0))
-        if not members.figures["cut"]:
-            return links
-        links = materialize(links, scratch)
-        of_strays = self._links_of_strays(members.rows.where(_is_cut()), links, scratch)
-        return links.rows.union(of_strays)
-
-    def _links_of_strays(self, members: DataFrame, known: Stored, scratch: Folder) -> DataFrame:
-        """Compare the members outside their hood's largest component with the whole hood."""
-        sizes = members.select(*DOCUMENT, "hood", "n_shingles", "load")
-        sizes = sizes.join(self._private_shingles(members), list(DOCUMENT), "left").fillna(0)
-        sizes = sizes.join(connected(known.rows, known.count, scratch), "doc_id", "left")
-        sizes = sizes.withColumn("component", F.coalesce("component", "doc_id"))
-        sizes = materialize(sizes, scratch)
-        size, private = F.col("n_shingles"), F.col("private")
-        least = F.min(size).alias("least_size"), F.min(private).alias("least_private")
-        parts = sizes.rows.groupBy("hood", "component").agg(F.sum("load").alias("load"), *least)
-        hoods = parts.groupBy("hood").agg(
-            F.max(F.struct("load", "component"))["component"].alias("core"),
-            *[F.min(name).alias(name) for name in ("least_size", "least_private")],
-        )
-        # A set can share only what isn't private, and any partner adds so much to their union.
-        added = F.greatest(F.col("least_private"), F.col("least_size") - (size - private))
-        can_link = 100 * (size - private) >= self.percent * (size + added)
-        hopeful = splittable_join(sizes.rows, hoods, ["hood"]).where(can_link)
-        stray = (F.col("component") != F.col("core")).alias("stray")
-        hopeful = with_component_totals(
-            hopeful.select(*DOCUMENT, "load", stray, F.col("hood").alias("component")),
-            F.ceil(F.sum("load")).alias("slices"),
-            F.ceil(F.sum(F.col("load") * F.col("stray").cast("int"))).alias("blocks"),
-        ).where(F.col("blocks") > 0)
-
-        def tile(slice_no: Column, block_no: Column) -> Column:
-            return F.xxhash64("component", slice_no, block_no)
-
-        as_member = F.transform(_below("blocks"), lambda block: tile(_dealt("slices"), block))
-        as_stray = F.transform(_below("slices"), lambda number: tile(number, _dealt("blocks")))
-        tiles = F.when(F.col("stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
-        load = F.sum(F.col("load") * F.size("tiles"))
-        plan = materialize(hopeful.withColumn("tiles", tiles), scratch, load=load)
-        placed = members.select(*DOCUMENT, "text").join(plan.rows, list(DOCUMENT))
-        return self._links_in_tiles(placed, F.explode("tiles"), plan.figures["load"] or 0)
-
-    def _private_shingles(self, members: DataFrame) -> DataFrame:
-        """How many shingles of each document no other one has."""
-        words = self.shingle_words
-
-        def list_shingles(batches: Batches) -> Batches:
-            for batch in small_batches(batches, 4 * MEGABYTE):
-                shingles, counts = shingle_sets(batch["text"], words)
-                shingles, firsts, sets = np.unique(shingles, return_index=True, return_counts=True)
-                owner = document_fields(batch, arrays.owners(counts)[firsts])
-                yield pa.record_batch({"shingle": shingles.view(np.int64), "sets": sets, **owner})
-
-        columns = "shingle bigint, sets bigint, doc_id bigint, variant int"
-        listed = members.select(*DOCUMENT, "text").mapInArrow(list_shingles, columns)
-        owner = [F.min(name).alias(name) for name in DOCUMENT]
-        counted = listed.groupBy("shingle").agg(F.sum("sets").alias("sets"), *owner)
-        private = counted.where(F.col("sets") == 1).groupBy(*DOCUMENT)
-        return private.agg(F.count("*").alias("private"))
-
-    def _links_in_tiles(self, members: DataFrame, tile: Column, load: float) -> DataFrame:
-        """Enough links to connect all similar texts of each tile. Small tiles share a task."""
-        words, similarity = self.shingle_words, Jaccard(self.percent)
-
-        def confirm(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("tile")
-            batches = small_batches(rows.to_batches(), MEGABYTE)
-            sets = [shingle_sets(batch["text"], words) for batch in batches]
-            shingles, sizes = map(np.concatenate, zip(*sets))
-            ids, bounds, found = rows["doc_id"].to_numpy(), arrays.offsets(sizes), []
-            for start, count in zip(*arrays.runs(arrays.changes(rows["tile"].to_numpy()))):
-                own = sizes[start : start + count]
-                shared = _intersections(shingles[bounds[start] : bounds[start + count]], own)
-                first, second = np.nonzero(np.triu(similarity.holds(shared, own[:, None], own), 1))
-                found.append(pa.table(stars(ids[start + first], ids[start + second])))
-            return pa.concat_tables(found).combine_chunks()
-
-        buckets = F.lit(bucket_count(members.sparkSession, load, 2))
-        placed = members.select("doc_id", "text", tile.alias("tile"))
-        dealt = placed.withColumn("bucket", F.pmod("tile", buckets))
-        return dealt.groupBy("bucket").applyInArrow(confirm, LINKS)
-
-
-def _is_cut() -> Column:
-    return F.col("slices") > 1
-
-
-def _dealt(parts: str, *salt: str) -> Column:
-    return F.pmod(F.xxhash64(*DOCUMENT, F.lit(parts), *salt), F.col(parts))
-
-
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles each two sets share, above the diagonal of a square matrix."""
-    count = len(sizes)
-    order = np.argsort(shingles, kind="stable")
-    sets, (_, holders) = arrays.owners(sizes)[order], arrays.runs(arrays.changes(shingles[order]))
-
-    shared = np.zeros(count * count, np.int64)
-    rare = (holders > 1) & (holders <= _FEW_SETS)
-    rare_sets, before = sets[np.repeat(rare, holders)], arrays.ranges(0, holders[rare])
-    for distance in range(1, holders[rare].max(initial=0)):
-        later = np.flatnonzero(before >= distance)
-        np.add.at(shared, rare_sets[later - distance] * count + rare_sets[later], 1)
-    shared = shared.reshape(count, count)
-
-    frequent = holders > _FEW_SETS
-    sets, holders = sets[np.repeat(frequent, holders)], holders[frequent]
-    bounds = arrays.offsets(holders)
-    for part in arrays.portions(np.full(len(holders), count), 1 << 21):
-        held = np.zeros((count, len(holders[part])), np.float32)
-        held[sets[bounds[part.start] : bounds[part.stop]], arrays.owners(holders[part])] = 1
-        shared += (held @ held.T).astype(np.int64)
-    return shared
+        return texts.join(members.rows.withColumnRenamed("component", "hood"), list(DOCUMENT))
