@@ -22,15 +22,25 @@ BLOCKS = "bucket bigint, block binary"
 
 _CELL = np.dtype([("cell", "u4"), ("count", "f4")])
 _CELLS_PER_BUCKET = 1 << 16
+# Spark keeps track of each pair of a sending and a receiving task, so tasks can't grow without end.
+_MOST_TASKS = 1 << 14
 
 
 def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
     """Enough buckets to bound each task's memory, and no fewer than the shuffle partitions."""
-    return max(math.ceil(amount / per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(math.ceil(amount / per_bucket), _shuffle_partitions(spark))
 
 
-def by_bucket(blocks: DataFrame, tasks: int) -> GroupedData:
-    """Group by `bucket`, dealing buckets to tasks in turn. A hash would give some several."""
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_bucket(blocks: DataFrame, buckets: int) -> GroupedData:
+    """Group by `bucket`, dealing buckets to tasks in turn. A hash would deal them unevenly.
+
+    A task that gets several buckets still holds only one of them at a time.
+    """
+    tasks = min(buckets, max(_MOST_TASKS, _shuffle_partitions(blocks.sparkSession)))
     dealt = blocks.withColumn("task", F.pmod("bucket", F.lit(tasks)).cast("int"))
     return dealt.repartitionById(tasks, "task").groupBy("bucket", "task")
 
