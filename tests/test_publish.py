@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -268,6 +270,25 @@ def test_of_two_writers_only_the_first_gets_the_next_record(spark, tmp_path):
     assert list(Journal(Folder(spark, str(tmp_path)))) == [{"by": "first"}]
 
 
+def test_of_writers_at_the_same_instant_one_wins_and_no_draft_is_left(spark, tmp_path):
+    folder, writers, names = Folder(spark, str(tmp_path)), "abcdefgh", set(map(str, range(20)))
+    together = Barrier(len(writers))
+
+    def write(name: str, writer: str) -> str:
+        together.wait(60)
+        try:
+            folder.create_text(name, writer)
+        except FileExistsError:
+            return ""
+        return writer
+
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for name in names:
+            winners = "".join(pool.map(write, [name] * len(writers), writers))
+            assert winners == folder.read_text(name)
+    assert {path.name for path in tmp_path.iterdir()} == names
+
+
 def test_a_journal_finds_its_end_without_listing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Folder, "names", None)
     for number in range(20):

@@ -5,8 +5,11 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from contextlib import suppress
 from typing import Any, ClassVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
@@ -59,8 +62,8 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. Fails if the name is taken.
 
-        Of two writers at the same instant, one is sure to fail only where a rename never replaces
-        a file, as on HDFS.
+        Of two writers at the same instant, one is sure to fail on HDFS and on a mounted file system
+        with hard links. An object store gives no such promise.
         """
         draft = self._at(f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
@@ -68,8 +71,21 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        try:
+            if not self._take_name(draft, name):
+                raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        finally:
+            self._fs.delete(draft, False)
+
+    def _take_name(self, draft: Any, name: str) -> bool:
+        """A local rename would replace another writer's file, but a hard link never does."""
+        target = self._at(name)
+        if self._fs.getUri().getScheme() == "file":
+            link, existing = (self._fs.pathToFile(path).toPath() for path in (target, draft))
+            with suppress(Py4JJavaError, UnsupportedOperationException):
+                getattr(self.spark._jvm, "java.nio.file.Files").createLink(link, existing)
+                return True
+        return not self.exists(name) and self._fs.rename(draft, target)
 
     def move(self, name: str, into: Folder, new_name: str | None = None) -> None:
         """Rename a file or subfolder into a folder that has its parent."""

@@ -89,7 +89,7 @@ class VersionedTable:
     def publish(self, version: Version) -> int:
         """Make a version current and return its number. Fails if another was published since.
 
-        Two writers at the same instant are told apart only where renames are exclusive.
+        On an object store, two writers at the very same instant may both succeed.
         """
         manifest = self._manifests.new_scratch("version")
         record = {"layout": version.layout.to_json(), "pieces": version.pieces}
