@@ -19,16 +19,19 @@ BREAKS = {
 def brute_force(rows: list[Document], unit: str) -> Counter:
     seen, left = set(), {}
     for number, text in sorted({row for row in rows if None not in row}):
-        units = []
-        for part in filter(None, re.split(BREAKS[unit], text.encode().strip())):
+        units, data, end = [], text.encode(), 0
+        for part in filter(None, re.split(BREAKS[unit], data.strip())):
             words = tuple(part.decode().lower().encode().split())
-            units.append((words in seen, part))
+            start = data.index(part, end)
+            end = start + len(part)
+            units.append((words in seen, start, end))
             seen.add(words)
         left[number] = []
         for repeated, run in groupby(units, lambda entry: entry[0]):
-            parts = [part for _, part in run]
-            if not repeated or sum(len(part) for part in parts if len(part) > 20) < 50:
-                left[number] += b" ".join(parts).split()
+            _, starts, ends = zip(*run)
+            passage = data[starts[0] : ends[-1]]
+            if not repeated or len(passage) < 50:
+                left[number] += passage.split()
     return Counter((n, tuple(left.get(n, (text or "").encode().split()))) for n, text in rows)
 
 
@@ -65,3 +68,17 @@ def test_of_two_texts_under_one_id_one_keeps_their_passage(spark):
     passage = " ".join(Writer(2).words(300_000))
     cleaned = remove_repeated_units(frame(spark, [(1, f"a\n{passage}"), (1, f"b\n{passage}")]))
     assert sorted(len(row.removed_spans) for row in cleaned.collect()) == [0, 1]
+
+
+def test_a_shared_list_of_short_clauses_goes(spark):
+    listed = ", ".join(f"item{number}" for number in range(60))
+    rows = [(1, listed), (2, f"Before.\n{listed}\nAfter."), (3, listed)]
+    cleaned = remove_repeated_units(frame(spark, rows))
+    assert bag(cleaned, "doc_id", "text") == Counter([rows[0], (2, "Before.\nAfter."), (3, "")])
+
+
+def test_the_spaces_between_clauses_count_towards_the_minimum(spark):
+    enough, too_short = f"{'a' * 24}, {'b' * 24}", f"{'c' * 24}, {'d' * 23}"
+    rows = [(1, enough), (2, too_short), (3, too_short), (4, enough)]
+    cleaned = remove_repeated_units(frame(spark, rows))
+    assert bag(cleaned, "doc_id", "text") == Counter([*rows[:3], (4, "")])

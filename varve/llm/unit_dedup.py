@@ -43,9 +43,7 @@ _PLACE = np.dtype(
 )
 
 
-def remove_repeated_units(
-    docs: DataFrame, unit: str = "clause", min_bytes: int = 50, trivial_bytes: int = 20
-) -> DataFrame:
+def remove_repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int = 50) -> DataFrame:
     """Keep the earliest occurrence of each unit of text in the corpus, and remove the others.
 
     A `unit` is a paragraph (lines up to a blank one), a line, or a clause: a line cut after each
@@ -53,9 +51,9 @@ def remove_repeated_units(
     Units are equal if their lower-cased words are. Earlier means a smaller `doc_id`, then an
     earlier place in the text.
 
-    Short units repeat by chance. So a run of consecutive repeats is removed only if those of its
-    units that are longer than `trivial_bytes` hold `min_bytes` together. It takes the white
-    space after it along, unless that would join two lines.
+    Short units repeat by chance. So a run of consecutive repeats is removed only if it has at
+    least `min_bytes` from its first word to its last, however short its units are. It takes the
+    white space after it along, unless that would join two lines.
 
     Every row comes back with its `text` cut and with `removed_spans`, the removed ranges of the
     original's UTF-8 bytes; a column of that name is replaced. Null and blank texts and rows
@@ -66,7 +64,7 @@ def remove_repeated_units(
         raise ValueError(f"unit must be one of {UNITS}, not {unit!r}")
     corpus = Corpus.of(docs)
     buckets = bucket_count(docs.sparkSession, corpus.size(), _TEXT_PER_BUCKET)
-    inquiry = _RepeatedUnits(unit, min_bytes, trivial_bytes, buckets)
+    inquiry = _RepeatedUnits(unit, min_bytes, buckets)
     found = inquiry.run(corpus.ranked(), corpus.ids_repeat)
     marked = corpus.with_finding(materialize(found).rows, "removed_spans")
     spans = F.coalesce("removed_spans", F.array().cast(SPANS_TYPE))
@@ -78,7 +76,6 @@ def remove_repeated_units(
 class _RepeatedUnits(Inquiry):
     unit: str
     min_bytes: int
-    trivial_bytes: int
     buckets: int
 
     question = np.dtype([("digest", arrays.DIGEST), ("place", _PLACE)])
@@ -139,8 +136,8 @@ class _RepeatedUnits(Inquiry):
         opens = arrays.changes(units["doc_id"], units["variant"])
         opens[1:] |= units["start"][1:] != units["stop"][:-1]
         firsts, counts = arrays.runs(opens)
-        sizes = units["end"] - units["start"]
-        long = arrays.sums(sizes * (sizes > self.trivial_bytes), counts) >= self.min_bytes
-        first, last = units.take(firsts[long]), units.take((firsts + counts - 1)[long])
+        lasts = firsts + counts - 1
+        long = units["end"][lasts] - units["start"][firsts] >= self.min_bytes
+        first, last = units.take(firsts[long]), units.take(lasts[long])
         joins_lines = last["closes_line"] & ~first["opens_line"]
         return span_rows(first, np.where(joins_lines, last["end"], last["stop"]))
