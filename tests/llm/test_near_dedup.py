@@ -3,11 +3,14 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import Document, Writer, bag, frame, odd_corpus
-from varve.llm import confirmation, links
+from varve.llm import arrays, confirmation, links
 from varve.llm.confirmation import Confirmation
+from varve.llm.minhash import Forest, shingle_sets
 from varve.llm.near_dedup import NearDuplicates
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
@@ -63,6 +66,28 @@ def test_crowds_whose_members_differ_from_each_other_take_linear_work(spark, mon
     assert 10 * sum(loads) < 4 * len(rows)
 
 
+def test_finds_a_pair_that_longer_documents_with_its_passage_separate_in_every_tree(spark):
+    def words(stem: str, count: int) -> str:
+        return " ".join(f"{stem}-{place}" for place in range(count))
+
+    def labels(texts: list[str]) -> np.ndarray:
+        signatures = forest.signatures(*shingle_sets(pa.array(texts), 1))["signature"]
+        return arrays.from_binary(signatures, np.uint16)[0].reshape(len(texts), forest.trees, -1)
+
+    forest, chance, passage = Forest(), np.random.default_rng(1), words("passage", 100)
+    pairs = ([f"{passage} {words(f'{side}{n}', 12)}" for side in "ab"] for n in range(1_000))
+    pair = next(pair for pair in pairs if np.not_equal(*labels(pair)).any(axis=1).all())
+    fillers, longer = np.array(words("filler", 3_000).split()), []
+    # In each tree, either text is buried among 20 longer ones with the very same label.
+    for text in pair:
+        keeps_label = (labels([f"{text} {word}" for word in fillers]) == labels([text])).all(axis=2)
+        for usable in keeps_label.T.repeat(20, axis=0):
+            longer.append(" ".join([text, *chance.choice(fillers[usable], 400, replace=False)]))
+    rows = list(enumerate(pair + longer))
+    dropped = NearDuplicates(shingle_words=1).groups(frame(spark, rows)).where("NOT kept")
+    assert bag(dropped, "doc_id", "component_id") == Counter([(1, 0)])
+
+
 def test_finds_every_pair_at_the_threshold_and_none_below(spark):
     rows = []
     for pair in range(600):

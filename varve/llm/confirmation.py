@@ -65,7 +65,9 @@ class Confirmation:
         hopeful = self._hopeful(self._profiles(), known)
         if (hopeful.figures["blocks"] or 0) > _FEW_BLOCKS:
             profiles = hopeful.rows.select(*_PROFILE)
-            leads = materialize(self._leads(profiles), self._scratch)
+            texts = self._with_texts(profiles)
+            leads = prefix_leads(texts, self._shingle_words, self._percent, self._scratch)
+            leads = materialize(leads, self._scratch)
             to_hubs = self._links_to_hubs(profiles, leads.rows)
             known = materialize(known.rows.union(to_hubs), self._scratch)
             families = connected(leads.rows, leads.count, self._scratch).toDF("doc_id", "hood")
@@ -98,12 +100,6 @@ class Confirmation:
         profiles = self._crowds.join(private, list(DOCUMENT), "left")
         return profiles.select(*_PROFILE, "hood").fillna(0)
 
-    def _can_link(self) -> Column:
-        """Whether a set without its `unshared` shingles can be like one that `_least` describes."""
-        size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("unshared")
-        added_to_union = F.greatest(F.col("least_unshared"), F.col("least_size") - shared)
-        return 100 * shared >= self._percent * (size + added_to_union)
-
     def _hopeful(self, profiles: DataFrame, known: Stored) -> Stored:
         """The members that can have a link, in the hoods where one of them is a `stray`.
 
@@ -117,7 +113,7 @@ class Confirmation:
             F.max(F.struct("load", "component"))["component"].alias("core"),
             *[F.min(name).alias(name) for name in ("least_size", "least_unshared")],
         )
-        hopeful = splittable_join(rows, hoods, ["hood"]).where(self._can_link())
+        hopeful = splittable_join(rows, hoods, ["hood"]).where(_can_link(self._percent))
         stray = (F.col("component") != F.col("core")).alias("stray")
         hopeful = with_component_totals(
             hopeful.select(*_PROFILE, stray, F.col("hood").alias("component")),
@@ -128,38 +124,6 @@ class Confirmation:
         figures = {"load": F.sum(F.col("load") * tiles), "blocks": F.max("blocks")}
         return materialize(hopeful, self._scratch, **figures)
 
-    def _leads(self, profiles: DataFrame) -> DataFrame:
-        """Unconfirmed `LINKS` that connect every two similar documents, without pairing them.
-
-        With shingles in the order of rarity, two sets share nothing in front of their first common
-        one. All sets for which a shingle comes early enough to be that one lead to the same member.
-        """
-        held = self._shingles(self._with_texts(profiles))
-        held = splittable_join(held, held.groupBy("shingle").count(), ["shingle"], "inner")
-        by_rarity = Window.partitionBy(*DOCUMENT).orderBy("count", "shingle")
-        ranked = held.withColumn("unshared", F.row_number().over(by_rarity) - 1).drop("count")
-        size = F.col("n_shingles")
-        is_early = 100 * (size - F.col("unshared")) >= self._percent * size
-        prefixes = materialize(ranked.where(is_early), self._scratch).rows
-        foremost = F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("other")
-        holders = prefixes.groupBy("shingle").agg(foremost, *_least())
-        leads = splittable_join(prefixes, holders, ["shingle"], "inner").where(self._can_link())
-        return leads.where(F.col("doc_id") != F.col("other")).select("doc_id", "other").distinct()
-
-    def _shingles(self, documents: DataFrame) -> DataFrame:
-        words = self._shingle_words
-
-        def list_shingles(batches: Batches) -> Batches:
-            for batch in small_batches(batches, MEGABYTE):
-                shingles, counts = shingle_sets(batch["text"], words)
-                sets = pa.ListArray.from_arrays(arrays.offsets(counts), shingles.view(np.int64))
-                owner = {name: batch[name] for name in DOCUMENT}
-                yield pa.record_batch({**owner, "n_shingles": counts, "shingles": sets})
-
-        columns = "doc_id bigint, variant int, n_shingles bigint, shingles array<bigint>"
-        sets = documents.select(*DOCUMENT, "text").mapInArrow(list_shingles, columns)
-        return sets.select(*DOCUMENT, "n_shingles", F.explode("shingles").alias("shingle"))
-
     def _links_to_hubs(self, profiles: DataFrame, leads: DataFrame) -> DataFrame:
         """Compare each document with those of its leads that most documents have."""
         popular = splittable_join(leads, leads.groupBy("other").count(), ["other"], "inner")
@@ -214,6 +178,47 @@ class Confirmation:
         return dealt.groupBy("bucket").applyInArrow(confirm, LINKS)
 
 
+def prefix_leads(texts: DataFrame, shingle_words: int, percent: int, scratch: Folder) -> DataFrame:
+    """Unconfirmed `LINKS` that connect every two similar documents, without pairing them.
+
+    With shingles in the order of rarity, two sets share nothing in front of their first common
+    one. All sets for which a shingle comes early enough to be that one lead to the same member.
+    """
+    held = _shingles(texts, shingle_words)
+    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
+    held = splittable_join(held, shared, ["shingle"], "inner")
+    # Places are counted from the end, because the shingles that only one set has are left out.
+    commonest_first = Window.partitionBy(*DOCUMENT).orderBy(F.desc("count"), F.desc("shingle"))
+    size = F.col("n_shingles")
+    ranked = held.withColumn("unshared", size - F.row_number().over(commonest_first)).drop("count")
+    is_early = 100 * (size - F.col("unshared")) >= percent * size
+    prefixes = materialize(ranked.where(is_early), scratch).rows
+    foremost = F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("other")
+    holders = prefixes.groupBy("shingle").agg(foremost, *_least())
+    leads = splittable_join(prefixes, holders, ["shingle"], "inner").where(_can_link(percent))
+    return leads.where(F.col("doc_id") != F.col("other")).select("doc_id", "other").distinct()
+
+
+def _shingles(texts: DataFrame, words: int) -> DataFrame:
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in small_batches(batches, MEGABYTE):
+            shingles, counts = shingle_sets(batch["text"], words)
+            sets = pa.ListArray.from_arrays(arrays.offsets(counts), shingles.view(np.int64))
+            owner = {name: batch[name] for name in DOCUMENT}
+            yield pa.record_batch({**owner, "n_shingles": counts, "shingles": sets})
+
+    columns = "doc_id bigint, variant int, n_shingles bigint, shingles array<bigint>"
+    sets = texts.select(*DOCUMENT, "text").mapInArrow(list_shingles, columns)
+    return sets.select(*DOCUMENT, "n_shingles", F.explode("shingles").alias("shingle"))
+
+
+def _can_link(percent: int) -> Column:
+    """Whether a set without its `unshared` shingles can be like one that `_least` describes."""
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("unshared")
+    added_to_union = F.greatest(F.col("least_unshared"), F.col("least_size") - shared)
+    return 100 * shared >= percent * (size + added_to_union)
+
+
 def _is_cut() -> Column:
     return F.col("slices") > 1
 

@@ -43,23 +43,22 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 class Forest:
     """Each of the `trees` sorts all sets by its own `depth` MinHash values.
 
-    A set's candidates are the entries within `reach` of it that share the longest prefix with it:
-    as long a prefix as still leaves `fanout` of them, so long in a crowded region and short in an
-    empty one, and never shorter than `min_depth`. The entries right beside it always count.
+    Entries that share a prefix of `min_depth` form a run. In a run of up to `reach` entries, all
+    are candidates of each other. The members of a longer run are reported as crowded: a near copy
+    may be out of their reach, so the caller must search among them exactly.
 
-    With the defaults, two sets of similarity 0.8 share a prefix of `min_depth` in no tree with a
-    probability of 8e-8.
+    With the defaults, two sets of similarity 0.8 share a run in no tree with a probability of
+    8e-8, and their sketches rule them out with one below 1e-7. Neither depends on the other sets.
     """
 
     trees: int = 16
     depth: int = 8
     min_depth: int = 2
-    fanout: int = 4
     reach: int = 8
 
     def __post_init__(self) -> None:
-        if self.hashes % 4 or not 0 < self.trees <= 256 or not 0 < self.fanout <= self.reach:
-            raise ValueError("need up to 256 trees, hashes in fours, and a fanout within reach")
+        if self.hashes % 4 or not 0 < self.trees <= 256 or self.reach < 1:
+            raise ValueError("need up to 256 trees, hashes in fours, and a positive reach")
 
     @property
     def hashes(self) -> int:
@@ -85,6 +84,7 @@ class Forest:
 
         A candidate is left out if the sketches rule out a similarity of `percent`. Spark cuts the
         sorted trees into ranges, so a crowded region is spread over as many tasks as it needs.
+        A crowded set is marked by a link to itself.
         """
         width = 2 * self.depth
         labels = [
@@ -99,10 +99,11 @@ class Forest:
         )
 
         def walk(batches: Batches) -> Batches:
-            tail = None
+            tail, passed = None, 0
             for batch in batches:
-                if tail is None:
-                    yield batch[: self.reach]
+                if passed < self.reach:
+                    yield batch[: self.reach - passed]
+                passed += len(batch)
                 stretch = batch if tail is None else pa.concat_batches([tail, batch])
                 links = self._links(stretch, percent)
                 none = pa.nulls(len(links["other"]), pa.binary())
@@ -136,22 +137,18 @@ class Forest:
             arrays.from_binary(entries[name], np.uint8)[0].reshape(count, -1)
             for name in ("label", "sketch")
         )
-        equal_bytes = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)
-        with_next = np.append((equal_bytes - 1) // 2, np.full(self.reach, -1))
-        steps = range(self.reach)
-        ahead = np.minimum.accumulate([with_next[step : step + count] for step in steps])
-        behind = [np.roll(ahead[step], step + 1) for step in steps]
-        depth = np.sort(np.vstack([ahead, behind]), axis=0)[-self.fanout]
-
-        step, first = np.nonzero(ahead >= self.min_depth)
-        second = first + step + 1
-        near = (step == 0) | (ahead[step, first] >= np.minimum(depth[first], depth[second]))
-        first, second = first[near], second[near]
+        prefixes = labels[:, : 1 + 2 * self.min_depth]
+        _, lengths = arrays.runs(arrays.changes(*prefixes.T))
+        earlier = np.minimum(arrays.ranges(0, lengths), self.reach)
+        first = arrays.owners(earlier)
+        second = first - arrays.ranges(1, earlier)
         different = sketches[first] ^ sketches[second]
         disagreements = np.bitwise_count((different | different >> 1) & 0b01010101).sum(axis=1)
         plausible = disagreements <= self._most_disagreements(percent)
         ids = entries["doc_id"].to_numpy()
-        return stars(ids[first[plausible]], ids[second[plausible]])
+        links = stars(ids[first[plausible]], ids[second[plausible]])
+        crowded = ids[np.repeat(lengths > self.reach, lengths)]
+        return {name: np.append(ends, crowded) for name, ends in links.items()}
 
     def _most_disagreements(self, percent: int) -> float:
         """Six standard deviations more than expected of two sets that are just similar enough."""

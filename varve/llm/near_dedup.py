@@ -1,7 +1,8 @@
 """Group documents that are near copies of each other.
 
 1. Documents with the same shingles are reduced to one representative.
-2. An LSH forest proposes candidates, which connect representatives into neighbourhoods.
+2. An LSH forest proposes candidates, which connect representatives into neighbourhoods. Where a
+   tree is too crowded to pair them all, an exact join on their rarest shingles connects them.
 3. `varve.llm.confirmation` finds the links within each neighbourhood on the full sets. So no link
    inside a neighbourhood is lost, however crowded it is.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.llm import arrays
-from varve.llm.confirmation import Confirmation
+from varve.llm.confirmation import Confirmation, prefix_leads
 from varve.llm.corpus import DOCUMENT, Corpus, unused_name
 from varve.llm.exchange import Batches
 from varve.llm.links import connected
@@ -25,7 +26,7 @@ from varve.operators.exclusion import KeySet
 from varve.operators.graph import with_component_totals
 from varve.operators.joins import splittable_join
 from varve.sources.folder import Folder
-from varve.sources.scratch import materialize, passing_scratch
+from varve.sources.scratch import Stored, materialize, passing_scratch
 
 
 @dataclass(frozen=True)
@@ -100,11 +101,26 @@ class NearDuplicates:
         columns = "n_shingles bigint, digest binary, signature binary, sketch binary"
         return corpus.texts().mapInArrow(describe, f"doc_id bigint, variant int, {columns}")
 
+    def _candidates(self, corpus: Corpus, classes: DataFrame, scratch: Folder) -> Stored:
+        """Unconfirmed `LINKS`: those of the forest, and the leads among its crowded sets."""
+        found = materialize(self.forest.candidates(classes, self.percent), scratch)
+        is_mark = F.col("doc_id") == F.col("other")
+        links = self.forest.across_partitions(found.rows, self.percent).distinct()
+        links = materialize(links, scratch, crowded=F.count_if(is_mark))
+        if not links.figures["crowded"]:
+            return links
+        ids = links.rows.where(is_mark).select("doc_id")
+        texts = KeySet(ids, ["doc_id"], links.figures["crowded"]).matching(corpus.texts())
+        if corpus.ids_repeat:
+            texts = texts.dropDuplicates(list(DOCUMENT))
+        texts = materialize(texts, scratch).rows
+        leads = prefix_leads(texts, self.shingle_words, self.percent, scratch)
+        return materialize(links.rows.where(~is_mark).union(leads), scratch)
+
     def _neighbourhoods(self, corpus: Corpus, classes: DataFrame, scratch: Folder) -> DataFrame:
         """Each representative that has candidates, with the columns that `Confirmation` takes."""
-        found = materialize(self.forest.candidates(classes, self.percent), scratch)
-        candidates = self.forest.across_partitions(found.rows, self.percent)
-        hoods = connected(candidates, found.count, scratch)
+        candidates = self._candidates(corpus, classes, scratch)
+        hoods = connected(candidates.rows, candidates.count, scratch)
         load = F.greatest(F.col("n_shingles") / 1_000, F.lit(1)) / self.slice_documents
         members = classes.select(*DOCUMENT, "n_shingles", load.alias("load")).join(hoods, "doc_id")
         slices = F.least(F.ceil(F.sum("load")), F.count("*")).alias("slices")
