@@ -48,6 +48,20 @@ def test_unseen_misspellings_count_through_their_ngrams(spark, model, writer):
     assert (scores(spark, model, texts) >= 0.7).mean() > 0.9
 
 
+def test_the_rarer_words_of_a_large_lexicon_count_too(spark):
+    def lexicon(letters: str, size: int) -> list[str]:
+        return ["".join(writer.chance.choices(letters, k=9)) for _ in range(size)]
+
+    writer = Writer(2)
+    common, rare = lexicon("bdgjkqvwxyz", 60), lexicon("αβγδεζηθικλ", 40)
+    kinds = [common] * 900 + [rare] * 200 + [[]] * 2_000
+    docs = frame(spark, [(n, written(writer, kind, 50)) for n, kind in enumerate(kinds)])
+    labels = spark.createDataFrame([(n, int(bool(kind))) for n, kind in enumerate(kinds)], LABELS)
+    model = ToxicityModel.fit(docs, labels)
+    texts = [written(writer, rare * (n % 2), 50) for n in range(200)]
+    assert ((scores(spark, model, texts) >= 0.7) == np.arange(200) % 2).mean() > 0.98
+
+
 def test_the_whole_text_counts_and_no_text_is_clean(spark, model, writer):
     long = written(writer, [], 200_000)
     found = scores(spark, model, [long + " quaxxoth" * 8_000, long, None, "", " ", "x" * 500_000])

@@ -29,6 +29,8 @@ _CELL_BITS = 22
 _FEWEST_HOLDERS = 3
 # Every text counts as this many words longer, so that one word can't sway a very short one.
 _NEUTRAL_WORDS = 60
+# A softmax over two classes depends only on the margin: the toxic logit less the clean one.
+_CONTRAST = np.array([-1.0, 1.0])
 
 
 @dataclass(frozen=True)
@@ -36,13 +38,11 @@ class Training:
     """How a model is fitted.
 
     At most `examples_per_class` labelled documents of each class are used, picked by a hash of
-    their id. Only the `vocabulary` n-grams whose rates differ most surely between the classes get
-    a vector, as millions of rare ones would memorise the examples. These two bound what the
-    optimiser holds in memory.
+    their id. Every n-gram whose rates differ between the classes beyond chance gets a vector; the
+    millions of others would only memorise the examples.
     """
 
     examples_per_class: int = 10_000
-    vocabulary: int = 1_024
     dimensions: int = 8
     epochs: int = 300
     learning_rate: float = 0.05
@@ -71,31 +71,12 @@ class ToxicityModel:
         """
         with passing_scratch(docs.sparkSession, "examples") as scratch:
             examples = materialize(_examples(docs, labels, training), scratch).rows
-            cells, shares = _telling_cells(examples, training.vocabulary)
-
-            def to_bags(batches: Batches) -> Batches:
-                screen = _screen(cells)
-                for batch in small_batches(batches, 2 * MEGABYTE):
-                    texts, *parts = _bags(batch["text"], screen)
-                    counts = np.bincount(texts, minlength=len(batch))
-                    bags = [arrays.to_binary(part, counts) for part in parts]
-                    names = ["doc_id", "toxic", "ngrams", "rates"]
-                    yield pa.record_batch([batch["doc_id"], batch["toxic"], *bags], names)
-
-            columns = "doc_id bigint, toxic int, ngrams binary, rates binary"
-            bags = examples.mapInArrow(to_bags, columns).toArrow().sort_by("doc_id")
-
-        found, counts = arrays.from_binary(bags["ngrams"], np.uint64)
-        rates, toxic = arrays.from_binary(bags["rates"], np.float32)[0], bags["toxic"].to_numpy()
-        texts, (ngrams, rows) = arrays.owners(counts), np.unique(found, return_inverse=True)
-        # Other n-grams have come along only because they share a cell with a telling one.
-        holders = np.bincount(2 * rows + toxic[texts], minlength=2 * len(ngrams)).reshape(-1, 2)
-        evidence = _evidence(holders.T, shares)
-        ngrams, trust = ngrams[evidence > 0], evidence[evidence > 0] / evidence.max(initial=0)
+            ngrams, trust = _telling_ngrams(examples)
+            toxic, texts, words = _training_matrices(examples, ngrams)
+
         # Scaling an n-gram down makes a large vector cost more, so chance finds stay harmless.
-        known = _Bags.of(texts, found, rates, ngrams)
-        known = known._replace(rates=known.rates * trust[known.columns])
-        embeddings, weights, bias = _descend(known, toxic, len(ngrams), training)
+        words = words._replace(values=trust[words.columns])
+        embeddings, weights, bias = _descend(texts, words, toxic, training)
         return cls(ngrams, embeddings * trust[:, None], weights, bias)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
@@ -105,7 +86,8 @@ class ToxicityModel:
         its text alone, however long, so repeated rows score alike and other columns pass through.
         An empty table stays empty.
         """
-        ngrams, effects, bias = self.ngrams, self.embeddings @ self.weights, self.bias
+        ngrams, bias = self.ngrams, self.bias @ _CONTRAST
+        effects = self.embeddings @ self.weights @ _CONTRAST
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -113,8 +95,11 @@ class ToxicityModel:
             for batch in batches:
                 scores = np.empty(len(batch))
                 for part in text_portions(batch, 4 * MEGABYTE):
-                    bags = _Bags.of(*_bags(batch[part], screen), ngrams)
-                    scores[part] = _softmax(bags.times(effects, len(batch[part])) + bias)[:, 1]
+                    owners, codes, words = _words(batch[part])
+                    by_word = _spellings(words, ngrams, screen).times(effects)
+                    lengths = np.bincount(owners, minlength=len(batch[part]))
+                    margins = _rates(arrays.sums(by_word[codes], lengths), lengths)
+                    scores[part] = _chance(margins + bias)
                 yield pa.array(scores)
 
         return docs.withColumn(name, toxicity(valid_text()))
@@ -170,8 +155,8 @@ def _screen(cells: np.ndarray) -> np.ndarray:
     return screen
 
 
-def _telling_cells(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells with the most evidence, and each class's share of all that was counted."""
+def _telling_cells(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All cells with positive evidence, and each class's share of all that was counted."""
 
     def cells_of(batches: Batches) -> Iterator[tuple]:
         for batch in small_batches(batches, MEGABYTE // 2):
@@ -185,9 +170,34 @@ def _telling_cells(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
     counts = count_cells(examples, 2 << _CELL_BITS, cells_of).reshape(2, -1)
     totals = 1 + counts.sum(axis=1, keepdims=True, dtype=np.float64)
     seen, shares = np.flatnonzero(counts.sum(axis=0) >= _FEWEST_HOLDERS), totals / totals.sum()
-    evidence = _evidence(counts[:, seen], shares)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    return seen[best[evidence[best] > 0]], shares
+    return seen[_evidence(counts[:, seen], shares) > 0], shares
+
+
+def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted n-grams with positive evidence, and each one's as a share of the strongest."""
+    cells, shares = _telling_cells(examples)
+
+    def count_holders(batches: Batches) -> Batches:
+        screen = _screen(cells)
+        for batch in small_batches(batches, MEGABYTE):
+            texts, codes, words = _words(batch["text"])
+            texts, codes = _distinct_pairs(texts, codes)
+            found, counts = _screened(words, screen)
+            ngrams, numbers = np.unique(found, return_inverse=True)
+            held = numbers[arrays.ranges(arrays.offsets(counts)[codes], counts[codes])]
+            texts, held = _distinct_pairs(np.repeat(texts, counts[codes]), held)
+            classed = 2 * held + batch["toxic"].to_numpy()[texts]
+            clean, toxic = np.bincount(classed, minlength=2 * len(ngrams)).reshape(-1, 2).T
+            yield pa.record_batch({"ngram": ngrams.view(np.int64), "clean": clean, "toxic": toxic})
+
+    counted = examples.mapInArrow(count_holders, "ngram bigint, clean bigint, toxic bigint")
+    totals = counted.groupBy("ngram").sum("clean", "toxic").toArrow()
+    ngrams, *holders = (column.to_numpy() for column in totals.columns)
+    # Other n-grams have come along only because they share a cell with a telling one.
+    ngrams, evidence = ngrams.view(np.uint64), _evidence(np.array(holders), shares)
+    order = np.argsort(ngrams)
+    telling = order[evidence[order] > 0]
+    return ngrams[telling], evidence[telling] / evidence.max(initial=0)
 
 
 def _evidence(holders: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -204,68 +214,106 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _bags(texts: pa.Array, screen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, n-gram, and its rate per hundred words, for the n-grams whose cell passes `screen`."""
-    owners, codes, words = _words(texts)
+def _screened(words: pa.Array, screen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams whose cell passes `screen`, word by word, and how many each word has."""
     passed = [(word[hit := screen[_cells(ngram)]], ngram[hit]) for word, ngram in _ngrams(words)]
     holders, ngrams = map(np.concatenate, zip(*passed))
-    ngrams, numbers = np.unique(ngrams[np.argsort(holders, kind="stable")], return_inverse=True)
-    per_word = np.bincount(holders, minlength=len(words))
-    used = np.flatnonzero(per_word[codes])
-    counts = per_word[codes[used]]
-    numbers = numbers[arrays.ranges(arrays.offsets(per_word)[codes[used]], counts)]
-    entries = np.sort(np.repeat(owners[used], counts) << 32 | numbers)
-    firsts, occurrences = arrays.runs(arrays.changes(entries))
-    holders, numbers = np.divmod(entries[firsts], 1 << 32)
-    lengths = np.bincount(owners, minlength=len(texts)) + _NEUTRAL_WORDS
-    return holders, ngrams[numbers], (100 * occurrences / lengths[holders]).astype(np.float32)
-
-
-class _Bags(NamedTuple):
-    """A sparse matrix with a row for each text and a column for each n-gram of a vocabulary."""
-
-    rows: np.ndarray
+    return ngrams[np.argsort(holders, kind="stable")], np.bincount(holders, minlength=len(words))
+
+
+def _rates(amounts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Amounts per hundred words, in texts of `lengths` words."""
+    return 100 * amounts / (lengths + _NEUTRAL_WORDS)
+
+
+class _Sparse(NamedTuple):
+    """A matrix of `width` columns, whose rows hold `counts` of the `values` each."""
+
+    counts: np.ndarray
     columns: np.ndarray
-    rates: np.ndarray
+    values: np.ndarray
+    width: int
 
-    @classmethod
-    def of(
-        cls, texts: np.ndarray, found: np.ndarray, rates: np.ndarray, known: np.ndarray
-    ) -> _Bags:
-        columns = np.searchsorted(known, found)
-        is_known = np.searchsorted(known, found, "right") > columns
-        return cls(texts[is_known], columns[is_known], rates[is_known])
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return arrays.sums(vector[self.columns] * self.values, self.counts)
 
-    def times(self, matrix: np.ndarray, row_count: int) -> np.ndarray:
-        weighted = (self.rates * column[self.columns] for column in matrix.T)
-        return np.column_stack([np.bincount(self.rows, terms, row_count) for terms in weighted])
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(vector, self.counts) * self.values, self.width)
 
-    def transposed(self) -> _Bags:
-        return _Bags(self.columns, self.rows, self.rates)
 
+def _spellings(words: pa.Array, ngrams: np.ndarray, screen: np.ndarray) -> _Sparse:
+    """How often each word holds each of the sorted `ngrams`, whose cells `screen` marks."""
+    found, counts = _screened(words, screen)
+    columns = np.searchsorted(ngrams, found)
+    is_known = ngrams.take(columns, mode="clip") == found
+    counts, columns = arrays.sums(is_known.astype(np.int64), counts), columns[is_known]
+    return _Sparse(counts, columns, np.ones(len(columns)), len(ngrams))
+
+
+def _training_matrices(
+    examples: DataFrame, ngrams: np.ndarray
+) -> tuple[np.ndarray, _Sparse, _Sparse]:
+    """The labels, the rate of each word in each text, and the `_spellings` of these words.
+
+    The product of the two, the rates of the n-grams in the texts, is many times larger and is
+    never formed. Words that hold the same of the `ngrams` count as one.
+    """
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    def describe(batches: Batches) -> Batches:
+        screen, names = _screen(_cells(ngrams)), ["key", "toxic", "parts", "rates"]
+        for batch in small_batches(batches, 2 * MEGABYTE):
+            owners, codes, words = _words(batch["text"])
+            counts, columns, *_ = _spellings(words, ngrams, screen)
+            keys = arrays.sums(arrays.mix(columns), counts).view(np.int64)
+            keys, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
+            parts = arrays.to_binary(columns.astype(np.int32), counts).take(firsts)
+            no_label, no_rates = (pa.nulls(len(keys), kind) for kind in (pa.int32(), pa.binary()))
+            yield pa.record_batch([keys, no_label, parts, no_rates], names)
+
+            entries = (owners << 32 | numbers[codes])[counts[codes] > 0]
+            entries, occurrences = np.unique(entries, return_counts=True)
+            texts, held = np.divmod(entries, 1 << 32)
+            rates = _rates(occurrences, np.bincount(owners)[texts]).astype(np.float32)
+            per_text = np.bincount(texts, minlength=len(batch))
+            bags = [arrays.to_binary(part, per_text) for part in (keys[held], rates)]
+            yield pa.record_batch([batch["doc_id"], batch["toxic"], *bags], names)
+
+    rows = examples.mapInArrow(describe, "key bigint, toxic int, parts binary, rates binary")
+    is_word = F.col("toxic").isNull()
+    spelt = rows.where(is_word).select("key", "parts").distinct().toArrow().sort_by("key")
+    columns, counts = arrays.from_binary(spelt["parts"], np.int32)
+    words = _Sparse(counts, columns.astype(np.int64), np.ones(len(columns)), len(ngrams))
+
+    bags = rows.where(~is_word).toArrow().sort_by("key")
+    keys, counts = arrays.from_binary(bags["parts"], np.int64)
+    rates, _ = arrays.from_binary(bags["rates"], np.float32)
+    texts = _Sparse(counts, np.searchsorted(spelt["key"].to_numpy(), keys), rates, len(spelt))
+    return bags["toxic"].to_numpy(), texts, words
+
+
+def _chance(margins: np.ndarray) -> np.ndarray:
+    """The softmax's probability of the toxic class."""
+    return np.exp(-np.logaddexp(0, -margins))
 
 
 def _descend(
-    bags: _Bags, toxic: np.ndarray, vocabulary: int, training: Training
+    texts: _Sparse, words: _Sparse, toxic: np.ndarray, training: Training
 ) -> list[np.ndarray]:
     """Embeddings, weights and bias that minimise the cross entropy, found with Adam."""
-    random, wanted = np.random.default_rng(training.seed), np.eye(2)[toxic]
-    shapes = (vocabulary, training.dimensions), (training.dimensions, 2)
+    random = np.random.default_rng(training.seed)
+    shapes = (words.width, training.dimensions), (training.dimensions, 2)
     embeddings, weights = (random.normal(0, 0.01, shape) for shape in shapes)
     parameters = [embeddings, weights, bias := np.zeros(2)]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for epoch in range(training.epochs):
-        chances = _softmax(bags.times(embeddings @ weights, len(toxic)) + bias)
-        errors = (chances - wanted) / max(1, len(toxic))
-        blame = bags.transposed().times(errors, vocabulary)
+        direction = weights @ _CONTRAST
+        margins = texts.times(words.times(embeddings @ direction)) + bias @ _CONTRAST
+        errors = (_chance(margins) - toxic) / max(1, len(toxic))
+        blame = words.transposed_times(texts.transposed_times(errors))
         gradients = [
-            blame @ weights.T + training.weight_decay * embeddings,
-            embeddings.T @ blame + training.weight_decay * weights,
-            errors.sum(axis=0),
+            np.outer(blame, direction) + training.weight_decay * embeddings,
+            np.outer(blame @ embeddings, _CONTRAST) + training.weight_decay * weights,
+            errors.sum() * _CONTRAST,
         ]
         rate = training.learning_rate * (1 - epoch / training.epochs)
         for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
