@@ -131,3 +131,9 @@ def records(dtype: np.dtype, count: int, **fields: np.ndarray | int) -> np.ndarr
     for name, values in fields.items():
         made[name] = values
     return made
+
+
+def release_freed_memory() -> None:
+    """Return to the system what the allocators of Arrow and NumPy keep of arrays that are gone."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,11 @@ _FEW_SETS = 12
 # Comparing a crowd with up to this many slices of strays costs less than taking it apart.
 _FEW_BLOCKS = 32
 _HUBS_PER_DOCUMENT = 3
+_SHINGLES_PER_BUCKET = 300_000
 
 _PROFILE = (*DOCUMENT, "n_shingles", "load", "unshared")
+_HELD = "home bigint, shingle bigint, holders bigint"
+_PREFIXES = "doc_id bigint, variant int, n_shingles bigint, shingle bigint, unshared bigint"
 
 
 class Confirmation:
@@ -184,32 +188,56 @@ def prefix_leads(texts: DataFrame, shingle_words: int, percent: int, scratch: Fo
     With shingles in the order of rarity, two sets share nothing in front of their first common
     one. All sets for which a shingle comes early enough to be that one lead to the same member.
     """
-    held = _shingles(texts, shingle_words)
-    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
-    held = splittable_join(held, shared, ["shingle"], "inner")
-    # Places are counted from the end, because the shingles that only one set has are left out.
-    commonest_first = Window.partitionBy(*DOCUMENT).orderBy(F.desc("count"), F.desc("shingle"))
-    size = F.col("n_shingles")
-    ranked = held.withColumn("unshared", size - F.row_number().over(commonest_first)).drop("count")
-    is_early = 100 * (size - F.col("unshared")) >= percent * size
-    prefixes = materialize(ranked.where(is_early), scratch).rows
+    prefixes = materialize(_prefixes(texts, shingle_words, percent, scratch), scratch).rows
     foremost = F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("other")
     holders = prefixes.groupBy("shingle").agg(foremost, *_least())
     leads = splittable_join(prefixes, holders, ["shingle"], "inner").where(_can_link(percent))
     return leads.where(F.col("doc_id") != F.col("other")).select("doc_id", "other").distinct()
 
 
+def _prefixes(texts: DataFrame, words: int, percent: int, scratch: Folder) -> DataFrame:
+    """Each set's shared shingles that come early enough, with the number in front as `unshared`.
+
+    Sets stay whole, in buckets. A bucket asks once for the frequency of each of its shingles,
+    however many of its sets hold it, and only the prefixes become rows.
+    """
+
+    def count_holders(rows: pa.Table) -> pa.Table:
+        shingles, _ = arrays.from_binary(rows["shingles"], np.int64)
+        shingles, holders = np.unique(shingles, return_counts=True)
+        home = pa.repeat(rows["bucket"][0], len(shingles))
+        return pa.table({"home": home, "shingle": shingles, "holders": holders})
+
+    def cut(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        shingles, sizes = arrays.from_binary(rows["shingles"], np.int64)
+        found = pc.index_in(shingles, shared["shingle"].combine_chunks())
+        counts = shared["count"].combine_chunks().take(found).fill_null(1).to_numpy()
+        owners, unshared = arrays.owners(sizes), arrays.ranges(0, sizes)
+        order, size = np.lexsort([shingles, counts, owners]), sizes[owners]
+        early = (counts[order] > 1) & (100 * (size - unshared) >= percent * size)
+        columns = {"n_shingles": size, "shingle": shingles[order], "unshared": unshared}
+        return pa.table({**document_fields(rows, owners), **columns}).filter(early)
+
+    sets = materialize(_shingles(texts, words), scratch, shingles=F.sum("n_shingles"))
+    buckets = bucket_count(texts.sparkSession, sets.figures["shingles"] or 0, _SHINGLES_PER_BUCKET)
+    dealt = sets.rows.withColumn("bucket", F.pmod(F.xxhash64(*DOCUMENT), F.lit(buckets)))
+    held = dealt.groupBy("bucket").applyInArrow(count_holders, _HELD)
+    held = materialize(held, scratch).rows
+    counted = held.groupBy("shingle").agg(F.sum("holders").alias("count"))
+    answers = splittable_join(held, counted.where(F.col("count") > 1), ["shingle"], "inner")
+    return dealt.groupBy("bucket").cogroup(answers.groupBy("home")).applyInArrow(cut, _PREFIXES)
+
+
 def _shingles(texts: DataFrame, words: int) -> DataFrame:
     def list_shingles(batches: Batches) -> Batches:
         for batch in small_batches(batches, MEGABYTE):
             shingles, counts = shingle_sets(batch["text"], words)
-            sets = pa.ListArray.from_arrays(arrays.offsets(counts), shingles.view(np.int64))
+            sets = arrays.to_binary(shingles, counts)
             owner = {name: batch[name] for name in DOCUMENT}
             yield pa.record_batch({**owner, "n_shingles": counts, "shingles": sets})
 
-    columns = "doc_id bigint, variant int, n_shingles bigint, shingles array<bigint>"
-    sets = texts.select(*DOCUMENT, "text").mapInArrow(list_shingles, columns)
-    return sets.select(*DOCUMENT, "n_shingles", F.explode("shingles").alias("shingle"))
+    columns = "doc_id bigint, variant int, n_shingles bigint, shingles binary"
+    return texts.select(*DOCUMENT, "text").mapInArrow(list_shingles, columns)
 
 
 def _can_link(percent: int) -> Column:

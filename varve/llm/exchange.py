@@ -54,10 +54,18 @@ def to_blocks(found: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[firsts], "block": blocks})
 
 
-def count_cells(
-    rows: DataFrame, size: int, cells_of: Callable[[Batches], Iterable[tuple]]
-) -> np.ndarray:
-    """Add up the (cells, amounts) that `cells_of` finds in all rows, in a table of fixed size."""
+def summarise_cells(
+    rows: DataFrame,
+    size: int,
+    cells_of: Callable[[Batches], Iterable[tuple]],
+    summarise: Callable[[int, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Add up the (cells, amounts) that `cells_of` finds in all rows, in a table of fixed size.
+
+    The table stays in the tasks, in ranges of an even number of cells. `summarise` gets the first
+    cell and the counts of each range that isn't empty, and makes rows of `schema`.
+    """
 
     def count(batches: Batches) -> Batches:
         table = np.zeros(size, np.int64)
@@ -73,13 +81,28 @@ def count_cells(
         for batch in batches:
             counts, _ = from_binary(batch["block"], _CELL)
             table += np.bincount(counts["cell"] % len(table), counts["count"], len(table))
-        yield to_blocks(table.astype(np.float32), np.full(len(table), key[0].as_py()))
+        first = key[0].as_py() * len(table)
+        yield summarise(first, table[: size - first].astype(np.float32))
+
+    return rows.mapInArrow(count, BLOCKS).groupBy("bucket").applyInArrow(add_up, schema)
+
+
+def count_cells(
+    rows: DataFrame,
+    size: int,
+    cells_of: Callable[[Batches], Iterable[tuple]],
+    narrow: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> np.ndarray:
+    """Fetch the table of `summarise_cells`, after the tasks have applied `narrow` to each count."""
+
+    def packed(first: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"first": [first], "block": [narrow(counts).tobytes()]})
 
-    parts = rows.mapInArrow(count, BLOCKS).groupBy("bucket").applyInArrow(add_up, BLOCKS)
-    table = np.zeros((math.ceil(size / _CELLS_PER_BUCKET), _CELLS_PER_BUCKET), np.float32)
-    for bucket, block in parts.collect():
-        table[bucket] = np.frombuffer(block, np.float32)
-    return table.ravel()[:size]
+    parts = summarise_cells(rows, size, cells_of, packed, "first bigint, block binary")
+    table = np.zeros(size, narrow(np.zeros(0, np.float32)).dtype)
+    for first, block in parts.collect():
+        table[first : first + _CELLS_PER_BUCKET] = np.frombuffer(block, table.dtype)
+    return table
 
 
 class SeenBefore:

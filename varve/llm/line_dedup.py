@@ -75,8 +75,10 @@ def _rarity(corpus: Corpus, cells: int) -> np.ndarray:
         for batch in small_batches(batches, MEGABYTE // 4):
             yield token_cells(Words.of(lower_case(batch["text"])).hashes(), cells), 1
 
-    counts = count_cells(corpus.texts().select("text"), cells, cells_of)
-    return np.minimum(6 * np.log2(counts + 1), 255).astype(np.uint8)
+    def level(counts: np.ndarray) -> np.ndarray:
+        return np.minimum(6 * np.log2(counts + 1), 255).astype(np.uint8)
+
+    return count_cells(corpus.texts().select("text"), cells, cells_of, level)
 
 
 def _line_sets(corpus: Corpus, rarity: np.ndarray, similarity: Jaccard) -> DataFrame:

@@ -7,13 +7,14 @@ their bitmaps differ in few places (Sandes, Teodoro and Melo, 2020). No filter l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varve.llm import arrays
 from varve.llm.exchange import BLOCKS, Batches, bucket_count, by_bucket, count_cells, to_blocks
@@ -93,31 +94,33 @@ class PrefixIndex:
 
     def all_pairs(self, probes: DataFrame) -> DataFrame:
         """`PAIRS` of each of the `probes` with every earlier set that passes all filters."""
-        wanted = self._postings_per_cell(probes)
-        parts = self._parts(wanted, len(self._slices))
+        wanted = self._count_postings(probes, self.cells, lambda counts: counts > 0)
+        parts = self._parts(probes, len(self._slices))
         probing = self._postings(probes, parts, probes=True, indexed=False)
-        index = self._postings(self.sets, parts, probes=False, indexed=True, only=wanted > 0)
+        index = self._postings(self.sets, parts, probes=False, indexed=True, only=wanted)
         return self._pairs(probing.union(index), True)
 
     @cached_property
     def _slices(self) -> np.ndarray:
-        counts = self._postings_per_cell(self.sets)
-        buckets = bucket_count(self.sets.sparkSession, counts.sum(), self.bucket_size)
-        return self._parts(counts, min(buckets, self.cells))
+        postings = self.sets.agg(F.sum(F.octet_length("prefix")) / 8).first()[0] or 0
+        buckets = bucket_count(self.sets.sparkSession, postings, self.bucket_size)
+        return self._parts(self.sets, min(buckets, self.cells))
 
-    def _parts(self, per_cell: np.ndarray, buckets: int) -> np.ndarray:
-        used = np.flatnonzero(per_cell)
-        per_bucket = np.bincount(used % buckets, per_cell[used], buckets)
+    def _parts(self, sets: DataFrame, buckets: int) -> np.ndarray:
+        per_bucket = self._count_postings(sets, buckets)
         return np.maximum(1, per_bucket // self.bucket_size).astype(np.int64)
 
-    def _postings_per_cell(self, sets: DataFrame) -> np.ndarray:
+    def _count_postings(
+        self, sets: DataFrame, buckets: int, narrow: Callable[[np.ndarray], np.ndarray] = np.asarray
+    ) -> np.ndarray:
         cells = self.cells
 
         def cells_of(batches: Batches) -> Iterator[tuple]:
             for batch in batches:
-                yield token_cells(arrays.from_binary(batch["prefix"], np.uint64)[0], cells), 1
+                tokens, _ = arrays.from_binary(batch["prefix"], np.uint64)
+                yield token_cells(tokens, cells) % buckets, 1
 
-        return count_cells(sets.select("prefix"), cells, cells_of)
+        return count_cells(sets.select("prefix"), buckets, cells_of, narrow)
 
     def _postings(
         self,

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from varve.llm import arrays
 from varve.llm.corpus import doc_id, valid_text
-from varve.llm.exchange import Batches, count_cells
+from varve.llm.exchange import Batches, summarise_cells
 from varve.llm.texts import MEGABYTE, small_batches, text_portions
 from varve.sources.scratch import materialize, passing_scratch
 
 _NGRAM_LENGTHS = range(3, 9)
 _CELL_BITS = 22
 _FEWEST_HOLDERS = 3
+_HELD = np.dtype([("cell", "i4"), ("holders", "f4", 2)])
 # Every text counts as this many words longer, so that one word can't sway a very short one.
 _NEUTRAL_WORDS = 60
 # A softmax over two classes depends only on the margin: the toxic logit less the clean one.
@@ -76,7 +77,10 @@ class ToxicityModel:
 
         # Scaling an n-gram down makes a large vector cost more, so chance finds stay harmless.
         words = words._replace(values=trust[words.columns])
+        arrays.release_freed_memory()
         embeddings, weights, bias = _descend(texts, words, toxic, training)
+        del texts, words
+        arrays.release_freed_memory()
         return cls(ngrams, embeddings * trust[:, None], weights, bias)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
@@ -165,12 +169,30 @@ def _telling_cells(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             labels = batch["toxic"].to_numpy().astype(np.int64)
             for owners, ngrams in _ngrams(words.take(codes)):
                 holders, cells = _distinct_pairs(texts[owners], _cells(ngrams))
-                yield labels[holders] << _CELL_BITS | cells, 1
-
-    counts = count_cells(examples, 2 << _CELL_BITS, cells_of).reshape(2, -1)
-    totals = 1 + counts.sum(axis=1, keepdims=True, dtype=np.float64)
-    seen, shares = np.flatnonzero(counts.sum(axis=0) >= _FEWEST_HOLDERS), totals / totals.sum()
-    return seen[_evidence(counts[:, seen], shares) > 0], shares
+                yield cells << 1 | labels[holders], 1
+
+    def frequent(first: int, counts: np.ndarray) -> pa.RecordBatch:
+        holders = counts.reshape(-1, 2)
+        seen = np.flatnonzero(holders.sum(axis=1) >= _FEWEST_HOLDERS)
+        found = arrays.records(_HELD, len(seen), cell=first // 2 + seen, holders=holders[seen])
+        clean, toxic = holders.sum(axis=0, dtype=np.float64)
+        return pa.record_batch({"clean": [clean], "toxic": [toxic], "held": [found.tobytes()]})
+
+    def telling(batches: Batches) -> Batches:
+        for batch in batches:
+            for block in batch["held"]:
+                held = np.frombuffer(block.as_py(), _HELD)
+                cells = held["cell"][_evidence(held["holders"].T, shares) > 0]
+                yield pa.record_batch({"cell": cells})
+
+    columns = "clean double, toxic double, held binary"
+    ranges = summarise_cells(examples, 2 << _CELL_BITS, cells_of, frequent, columns)
+    with passing_scratch(examples.sparkSession, "cells") as scratch:
+        stored = materialize(ranges, scratch, clean=F.sum("clean"), toxic=F.sum("toxic"))
+        totals = 1 + np.array([[stored.figures[name] or 0] for name in ("clean", "toxic")])
+        shares = totals / totals.sum()
+        found = stored.rows.select("held").mapInArrow(telling, "cell int").toArrow()
+    return found["cell"].to_numpy(), shares
 
 
 def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
