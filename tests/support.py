@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import contextlib
 import io
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -117,6 +118,12 @@ def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
     return scheduler.numTotalJobs() - before
 
 
+def shuffle_widths(rows: DataFrame, key: str) -> list[int]:
+    """The number of partitions of each planned shuffle whose last column is `key`."""
+    found = re.findall(rf"Exchange hashpartitioning\(.*{key}#\w+, (\d+)\)", plan_of(rows))
+    return [int(width) for width in found]
+
+
 def side_by_side(request: Any, run: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
     """Start `run` for each selected test of a module, as jobs on tiny tables mostly wait."""
     tests = [item for item in request.session.items if item.module is request.module]

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import Version, bag, duck, frame, plan_of
+from tests.support import Version, bag, duck, frame, plan_of, settings, shuffle_widths
 from varve.jobs import auditing, dimensions, history, loading, marts
-from varve.operators import audit, skew
+from varve.operators import audit, series, skew
 
 JAN, FEB, MAR = (date(2024, month, 10) for month in (1, 2, 3))
 
@@ -64,6 +64,19 @@ def test_only_hot_keys_shrink(lopsided):
     assert list(sizes.values()) == [2] * 30_000
 
 
+def test_more_versions_make_more_tasks_for_the_same_averages(spark):
+    def averages(keys: int) -> DataFrame:
+        one = frame(spark, [Version(0, JAN, MAR)]).drop("id")
+        rows = spark.range(keys).withColumn("amount", F.col("id") % 7).crossJoin(one)
+        return series.monthly_averages(rows, JAN, MAR, "amount")
+
+    expected = bag(averages(20_000))
+    with settings(spark, {"spark.varve.taskRows": "1000"}):
+        (small,), (large,) = (shuffle_widths(averages(keys), "id") for keys in (20_000, 400_000))
+        assert bag(averages(20_000)) == expected
+    assert 15 <= small < 360 <= large
+
+
 def test_all_keys_count_as_hot_when_too_many_are(lopsided, monkeypatch):
     monkeypatch.setattr(skew, "MOST_LISTED_KEYS", 1)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)

@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.operators.partitioning import partition_by_key
+
 ESTIMATE_FROM_SHARE = 0.01
 HOT_ROWS = 2_000
 MOST_LISTED_KEYS = 1_000
@@ -24,10 +26,11 @@ def gather(
     """Partition `rows` by key, so that windows and aggregations per key need no further shuffle.
 
     The rows of hot keys pass through `shrink` first. It must aggregate them into a bounded number
-    of rows with the same columns, which mean the same to the caller.
+    of rows with the same columns, which mean the same to the caller. More rows make more
+    partitions, not larger ones.
     """
-    hot = is_hot(rows, keys)
-    return rows.where(~hot).unionByName(shrink(rows.where(hot))).repartition(*keys)
+    hot, row_count = _estimate(rows, keys)
+    return partition_by_key(rows.where(~hot).unionByName(shrink(rows.where(hot))), keys, row_count)
 
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -35,15 +38,22 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     Should more keys overfill a task than can be listed, it holds for all rows.
     """
+    return _estimate(rows, keys)[0]
+
+
+def _estimate(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, float]:
+    """`is_hot` and about how many rows there are, from one job."""
     key = F.xxhash64(*keys)
-    largest = (
+    sizes = dict(
         rows.sample(ESTIMATE_FROM_SHARE, seed=0)
-        .groupBy(key.alias("key"))
+        .select(key.alias("key"))
+        .rollup("key")
         .agg((F.count("*") / ESTIMATE_FROM_SHARE).alias("size"))
         .where(F.col("size") >= HOT_ROWS)
         .orderBy(F.desc("size"))
-        .take(MOST_LISTED_KEYS)
+        .take(MOST_LISTED_KEYS + 1)
     )
-    if len(largest) == MOST_LISTED_KEYS and largest[-1].size > ROWS_PER_TASK:
-        return F.lit(True)
-    return key.isin([found.key for found in largest])
+    row_count = sizes.pop(None, 0)
+    if len(sizes) == MOST_LISTED_KEYS and min(sizes.values()) > ROWS_PER_TASK:
+        return F.lit(True), row_count
+    return key.isin(list(sizes)), row_count
