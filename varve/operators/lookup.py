@@ -2,6 +2,7 @@
 
 Facts and versions meet in one join on key, cell and share of a `TimeGrid`. Versions are reduced
 to one per period before it and the newest is picked after it, both within the join's own shuffle.
+That shuffle has as many tasks as the grid's rows need.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.values import all_of, or_zero
+from varve.operators.partitioning import partition_by_key
 from varve.operators.range_join import PLACE, TimeGrid
 
 
@@ -42,16 +44,19 @@ def look_up(
         counted = F.count_distinct("_sequence").alias("valid_versions")
         return rows.groupBy(*by, "_start", "_end").agg(*_newest(wanted), counted)
 
+    def by_place(rows: DataFrame) -> DataFrame:
+        return partition_by_key(rows, place, grid.row_count)
+
     # No grid can part a mass of copies. Where one may exist, it shrinks in a shuffle of its own.
     if grid.has_mass_of_versions:
-        periods = grid.place_periods(one_per_period(versions, on), on, "_start", "_end")
+        periods = by_place(grid.place_periods(one_per_period(versions, on), on, "_start", "_end"))
     else:
         placed = grid.place_periods(versions, on, "_start", "_end")
-        periods = one_per_period(placed.repartition(*place), place)
+        periods = one_per_period(by_place(placed), place)
     if grid.has_mass_of_probes:
-        probes = grid.place_days(facts.distinct(), on, day)
+        probes = by_place(grid.place_days(facts.distinct(), on, day))
     else:
-        probes = grid.place_days(facts, on, day).repartition(*place).distinct()
+        probes = by_place(grid.place_days(facts, on, day)).distinct()
 
     theirs = {name: f"_version_{name}" for name in place}
     same_place = all_of(F.col(ours) == F.col(other) for ours, other in theirs.items())

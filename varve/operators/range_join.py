@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from varve.functions.schemas import plain_columns
@@ -40,7 +40,8 @@ class TimeGrid:
     """The busy keys, each with its `_cells`, its `_shares` and the `_last_start` of a version.
 
     A grid only spreads the work: any grid gives the same join results. It also tells whether some
-    key has so many versions or probes that copies among them could overfill a task.
+    key has so many versions or probes that copies among them could overfill a task, and how many
+    versions and probes there are in all, as `row_count`.
     """
 
     busy_keys: DataFrame
@@ -48,6 +49,7 @@ class TimeGrid:
     spec: HistorySpec
     has_mass_of_versions: bool = False
     has_mass_of_probes: bool = False
+    row_count: int = 0
 
     @classmethod
     def of(
@@ -64,6 +66,7 @@ class TimeGrid:
         spans = _span(F.max(start)) - _span(F.min(start)) + 1
         cells = F.least(F.floor(version_count / (busy_versions + 1)) + 1, spans, F.lit(_MOST_CELLS))
         shares = F.least(F.floor(probe_count / rows_per_share) + 1, F.lit(_MOST_SHARES))
+        totals = Observation()
         busy = (
             versions.where(spec.has_days)
             .select(*spec.keys, start)
@@ -75,7 +78,9 @@ class TimeGrid:
                 shares.alias("_shares"),
                 F.max(start).alias("_last_start"),
                 version_count.alias("_versions"),
+                F.count("*").alias("_rows"),
             )
+            .observe(totals, or_zero(F.sum("_rows")).alias("rows"))
             .where((F.col("_versions") > busy_versions) | (F.col("_shares") > 1))
         )
         stored = materialize(
@@ -84,7 +89,8 @@ class TimeGrid:
             probes=F.count_if(F.col("_shares") == _MOST_SHARES) > 0,
         )
         masses = stored.figures["versions"], stored.figures["probes"]
-        return cls(stored.rows.drop("_versions"), stored.count, spec, *masses)
+        busy_keys = stored.rows.drop("_versions", "_rows")
+        return cls(busy_keys, stored.count, spec, *masses, totals.get["rows"])
 
     @property
     def columns(self) -> list[str]:
