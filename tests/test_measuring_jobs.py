@@ -7,7 +7,12 @@ from itertools import product
 import pytest
 
 from tests.support import bag, data_files, duck
+from varve.dataset import DataSet
 from varve.jobs import merging, tuning, upkeep
+from varve.models.merge_tuning import MergeSetting, measure_merges
+from varve.replica import Replica
+from varve.session import SETTINGS
+from varve.sources.folder import Folder
 from varve.sources.publish import Publication
 from varve.sources.table import Table
 
@@ -63,3 +68,31 @@ def test_tuning_tries_every_setting_twice_and_recommends_one(spark, messy_lake):
     assert all(row.trials == 2 and row.spread_seconds > 0 for row in ranked)
     fastest = min(row.predicted_seconds for row in ranked)
     assert [row.predicted_seconds for row in ranked if row.recommended] == [fastest]
+
+
+@pytest.mark.parametrize("links", [True, False])
+def test_trials_share_a_load_but_each_merges_all_rows(
+    spark, messy_lake, tmp_path, monkeypatch, links
+):
+    load, merge, loads, merges = Replica.load, Replica.merge, [], []
+
+    def noted_load(*arguments) -> Replica:
+        loads.append(arguments)
+        return load(*arguments)
+
+    def noted_merge(replica: Replica, *arguments) -> None:
+        before, session = replica.read().count(), replica.table.spark
+        assert {key: session.conf.get(key) for key in SETTINGS if "timeZone" not in key} == {
+            key: spark.conf.get(key) for key in SETTINGS if "timeZone" not in key
+        }
+        merges.append((before, merge(replica, *arguments), replica.read().count()))
+
+    monkeypatch.setattr(Replica, "load", noted_load)
+    monkeypatch.setattr(Replica, "merge", noted_merge)
+    if not links:
+        monkeypatch.setattr(Folder, "link_into", lambda *folders: False)
+    accounts = DataSet(messy_lake, str(tmp_path), "account")
+    measure_merges(spark, accounts, [MergeSetting("zstd", 5_000, tasks) for tasks in (2, 4)], 1)
+    [(merged_rows, *_)] = duck(messy_lake).sql(tuning.MERGED_ACCOUNT_TOTALS_SQL).fetchall()
+    assert len(loads) == 1
+    assert merges == [(accounts.snapshot(spark).count(), True, merged_rows)] * 3

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
 
 from pyspark.ml.feature import RFormula
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from varve.dataset import DataSet
 from varve.functions.schemas import small_table
 from varve.replica import Replica
+from varve.session import with_defaults
 from varve.sources.layout import Storage
 from varve.sources.scratch import passing_scratch
 
@@ -45,22 +46,36 @@ def measure_merges(
     """The `seconds` of `repeats` merges per setting, each into a scratch copy of the snapshot.
 
     An uncounted merge goes first to warm the session up. The passes over the settings alternate
-    in direction, so that a session that is still getting faster favours none.
+    in direction, so that a session that is still getting faster favours none. The snapshot is
+    loaded once for each codec and file size, and that replica is copied for each merge.
     """
-    _time_merge(spark, data_set, settings[-1])
+
+    @cache
+    def loaded(codec: str, rows_per_file: int) -> Replica:
+        snapshot = data_set.snapshot(with_defaults(spark.newSession()))
+        storage = Storage(data_set.file_format, codec, rows_per_file)
+        path = f"{scratch.path}/{codec}_{rows_per_file}"
+        return Replica.load(snapshot, path, storage, data_set.spec)
+
+    def seconds(setting: MergeSetting) -> float:
+        return _time_merge(spark, data_set, loaded(setting.codec, setting.rows_per_file), setting)
+
     order = [setting for repeat in range(repeats) for setting in settings[:: (-1) ** repeat]]
-    trials = [(*astuple(setting), _time_merge(spark, data_set, setting)) for setting in order]
+    with passing_scratch(spark, "replicas") as scratch:
+        seconds(settings[-1])
+        trials = [(*astuple(setting), seconds(setting)) for setting in order]
     return small_table(spark, trials, f"{_SETTING_SCHEMA}, seconds double")
 
 
-def _time_merge(spark: SparkSession, data_set: DataSet, setting: MergeSetting) -> float:
-    session = spark.newSession()
+def _time_merge(
+    spark: SparkSession, data_set: DataSet, original: Replica, setting: MergeSetting
+) -> float:
+    session = with_defaults(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", setting.tasks)
     session.conf.set("spark.sql.files.minPartitionNum", setting.tasks)
-    storage = Storage(data_set.file_format, setting.codec, setting.rows_per_file)
     with passing_scratch(spark, "trial") as scratch:
-        path = f"{scratch.path}/replica"
-        replica = Replica.load(data_set.snapshot(session), path, storage, data_set.spec)
+        path = original.table.scratch_copy(scratch).path
+        replica = Replica.open(session, path, spec=data_set.spec)
         return timed(partial(replica.merge, data_set.increment(session), "trial"))[1]
 
 

@@ -32,7 +32,11 @@ def build_session(
     name: str = "varve", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those of the `SETTINGS` for which it has no value yet."""
     for key, value in SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

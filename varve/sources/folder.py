@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import copy
+import os
 import re
+import shutil
 import uuid
 from contextlib import suppress
 from typing import Any, ClassVar
@@ -92,6 +94,19 @@ class Folder:
         if not self._fs.rename(self._at(name), into._at(new_name or name)):
             raise OSError(f"could not move {name} from {self.path} to {into.path}")
 
+    def link_into(self, other: Folder) -> bool:
+        """Make `other`, which must not exist yet, a tree of hard links to this folder's files.
+
+        Tells whether that worked, which takes one mounted file system that has hard links.
+        """
+        if any(folder._fs.getUri().getScheme() != "file" for folder in (self, other)):
+            return False
+        source, target = (self._fs.pathToFile(folder._at("")).getPath() for folder in (self, other))
+        with suppress(shutil.Error):
+            shutil.copytree(source, target, copy_function=os.link)
+            return True
+        return False
+
     def new_child(self, name: str) -> Folder:
         """Make a subfolder that doesn't exist yet, and that this run may discard."""
         if self.exists(name):

@@ -91,6 +91,18 @@ class Table:
     def path(self) -> str:
         return self.folder.path
 
+    def scratch_copy(self, scratch: Folder) -> Table:
+        """A table with the same rows and layout inside `scratch`, whose changes spare this one.
+
+        Stored files never change, so the two share them where the file system can link files.
+        Elsewhere Spark writes the rows again, without a shuffle.
+        """
+        folder, layout = scratch.new_scratch("copy").child("table"), self.layout
+        if self.folder.link_into(folder):
+            return Table(folder, layout)
+        rows = self.read()
+        return Table.create(rows, folder.path, layout.partition_by, layout.storage, clustered=True)
+
     def widened_to(self, schema: StructType) -> Table:
         """Add the columns that the table lacks. No file changes; stored rows read them as null."""
         gained = new_columns(schema, self.layout.schema)
